@@ -25,4 +25,6 @@ IS_CALLED = "field_name = 'func'"
 CALLEE = f"if(node_type IN ('Name', 'Attribute'), node_label, '{DYNAMIC_CALLEE}')"
 
 IS_IMPORT = "node_type = 'alias'"
-IMPORT_NAME = "concat_ws('.', qualifier, node_label)"
+IMPORT_NAME = "concat_ws('.', trim(LEADING '.' FROM qualifier), node_label)"
+# The name that a definition, import or pattern introduces into its scope.
+BOUND_NAME = "coalesce(import_alias, substring_index(node_label, '.', 1))"

@@ -37,6 +37,7 @@ FILE_COLUMNS: Schema = {
 }
 
 # ``qualifier`` is a Name's context (Load, Store or Del), or the module an alias is imported from.
+# ``import_alias`` is the name after ``as``.
 NODE_COLUMNS: Schema = {
     "node_id": "string",
     "node_path": "string",
@@ -49,6 +50,7 @@ NODE_COLUMNS: Schema = {
     "node_type": "string",
     "node_label": "string",
     "qualifier": "string",
+    "import_alias": "string",
     "code_line": "string",
     "start_line": "int",
     "end_line": "int",
@@ -122,7 +124,7 @@ def _flatten(tree: ast.Module, file_id: str, lines: list[str]) -> list[tuple]:
         values = node.__dict__
         place = (node_id, path, parent_id, parent_type, field, index, len(rows), scope_id or node_id)
         if not values:
-            rows.append((*place, node_type, "", None, "", None, None))
+            rows.append((*place, node_type, "", None, None, "", None, None))
             continue
 
         line = values.get("lineno")
@@ -142,20 +144,23 @@ def _flatten(tree: ast.Module, file_id: str, lines: list[str]) -> list[tuple]:
     return rows
 
 
-def _describe(node_type: str, values: dict, parent: ast.AST | None) -> tuple[str, str | None]:
-    """A node's label and qualifier."""
+def _describe(node_type: str, values: dict, parent: ast.AST | None) -> tuple[str | None, ...]:
+    """A node's label, qualifier and import alias."""
     if node_type == "Name":
-        return values["id"], type(values["ctx"]).__name__
+        return values["id"], type(values["ctx"]).__name__, None
     if node_type == "Constant":
         value = values["value"]
         # Decimal prints integers that are too long for repr().
-        return (str(Decimal(value)) if type(value) is int else repr(value))[:MAX_CONSTANT_LABEL], None
-    if type(parent) is ast.ImportFrom:
-        return values["name"], parent.module or ""
+        text = str(Decimal(value)) if type(value) is int else repr(value)
+        return text[:MAX_CONSTANT_LABEL], None, None
+    if node_type == "alias":
+        is_from = type(parent) is ast.ImportFrom
+        module = "." * parent.level + (parent.module or "") if is_from else None
+        return values["name"], module, values["asname"]
     for field in LABEL_FIELDS:
         if type(values.get(field)) is str:
-            return values[field], None
-    return "", None
+            return values[field], None, None
+    return "", None, None
 
 
 def _to_arrow(

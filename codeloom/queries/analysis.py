@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from codeloom.analysis import calls, flow, structure
+from codeloom.analysis.dispatch import resolve_calls
 from codeloom.analysis.imports import ImportGraph
+from codeloom.analysis.reaching_definitions import reaching_definitions
+from codeloom.operators.discovery import kept_files
+from codeloom.operators.syntax import NODE_COLUMNS, syntax_rows
+from codeloom.plans.staging import stage
 from codeloom.sources.tables import read_table, read_tables
 
 
@@ -84,6 +89,23 @@ def module_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return _imports(spark, data_dir).ranks()
 
 
+def path_sensitive_dataflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data-flow edges of the source tree along which a value can really travel."""
+    return reaching_definitions(_syntax(spark, data_dir))
+
+
+def dynamic_call_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source tree's method calls and computed calls, resolved by their receiver's likely type."""
+    return resolve_calls(_syntax(spark, data_dir))
+
+
+def _syntax(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = kept_files(read_table(spark, data_dir, "source_files"))
+    columns = (name for name in NODE_COLUMNS if name not in ("code_line", "end_line"))
+    rows = syntax_rows(files, ("rel_path", "file_id", *columns))
+    return stage(rows.where("field_name NOT IN ('ctx', 'op', 'ops')"))
+
+
 def _graph(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "graph_nodes", "graph_edges")
 

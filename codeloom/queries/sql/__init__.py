@@ -1 +1,33 @@
-"""x"""
+"""The queries restated in plain DuckDB SQL, one file each, written for clarity and not speed.
+
+They read the exported tables as views of the same names. Steps that several of them share are
+in ``views/``.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+_FOLDER = files(__name__)
+
+
+def restated_queries() -> list[str]:
+    """The names of the queries that have SQL."""
+    return sorted(entry.name[:-4] for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
+
+
+def restatement(name: str) -> str:
+    """One self-contained statement for a query, with the shared views that it uses."""
+    body = (_FOLDER / f"{name}.sql").read_text()
+    views = ",\n".join(f"{view} AS (\n{text})" for view, text in _views_used(body).items())
+    return f"WITH {views}\nFROM (\n{body})" if views else body
+
+
+def _views_used(text: str) -> dict[str, str]:
+    used: dict[str, str] = {}
+    for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
+        view = _FOLDER / "views" / f"{name}.sql"
+        if view.is_file():
+            used |= _views_used(view.read_text()) | {name: view.read_text()}
+    return used

@@ -64,6 +64,11 @@ def graph_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.triples(*read_tables(spark, data_dir, *_GRAPH))
 
 
+def graph_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first hundred triples in key order: a cheap look at a graph of any size."""
+    return inspection.preview_triples(*read_tables(spark, data_dir, *_GRAPH))
+
+
 def file_lookup(spark: SparkSession, data_dir: str, rel_path: str | None = None) -> DataFrame:
     """The stored nodes of one file, by default the largest in the manifest."""
     nodes, entries = read_tables(spark, data_dir, "graph_nodes", "manifest_entries")

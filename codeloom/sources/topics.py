@@ -10,7 +10,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from codeloom.functions.sql import quote
 from codeloom.plans.concurrency import run_together
@@ -21,6 +22,8 @@ from codeloom.sources.message_formats import TOPICS, Topic
 from codeloom.sources.schemas import MESSAGE, ddl
 from codeloom.sources.tables import read_table, stream_parquet, stream_table
 
+KAFKA_FORMAT = "kafka"
+
 
 class TopicReader(ABC):
     """Topics that can be read from their beginning, at once or as a stream."""
@@ -135,11 +138,8 @@ class FolderTopics(Topics):
 class KafkaTopics(Topics):
     """Topics on a Kafka cluster. Needs Spark's Kafka connector on the classpath."""
 
-    def __init__(
-        self, spark: SparkSession, bootstrap_servers: str, source_format: str = "kafka"
-    ) -> None:
+    def __init__(self, spark: SparkSession, bootstrap_servers: str) -> None:
         super().__init__(spark)
-        self._format = source_format
         self._options = {"kafka.bootstrap.servers": bootstrap_servers}
 
     def _read(self, topic: Topic) -> DataFrame:
@@ -148,9 +148,9 @@ class KafkaTopics(Topics):
     def _stream(self, topic: Topic) -> DataFrame:
         return self._subscribe(self.spark.readStream, topic)
 
-    def _subscribe(self, reader, topic: Topic) -> DataFrame:
+    def _subscribe(self, reader: DataFrameReader | DataStreamReader, topic: Topic) -> DataFrame:
         records = reader.load(
-            format=self._format, subscribe=topic.name, startingOffsets="earliest", **self._options
+            format=KAFKA_FORMAT, subscribe=topic.name, startingOffsets="earliest", **self._options
         )
         return records.selectExpr(
             "offset AS msg_offset",
@@ -164,7 +164,7 @@ class KafkaTopics(Topics):
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         records, observed = measure(records, "count(*) AS messages")
         options = {**self._options, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
-        records.write.save(format=self._format, mode="append", topic=topic.name, **options)
+        records.write.save(format=KAFKA_FORMAT, mode="append", topic=topic.name, **options)
         return observed.get["messages"]
 
 
