@@ -83,7 +83,7 @@ def rank_external_callees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def reachable_functions(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Every function that each function reaches through one or more calls, and in how few."""
     links = stage(_function_links(nodes, edges))
-    reached = all_origins(links, links.selectExpr("dst AS vertex", "src AS origin", "1 AS hops"))
+    reached = all_origins(links, links.selectExpr("dst AS vertex", "src AS origin", "1 AS hops", "locality"))
     return reached.selectExpr("origin AS function_id", "vertex AS reached_id", "hops")
 
 
@@ -119,6 +119,6 @@ def _call_sites(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _function_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The distinct links of the call graph whose ends are both functions."""
     sites = stage(_call_sites(nodes, edges).selectExpr("caller_id AS src", "callee_id AS dst").distinct())
-    functions = nodes.where(IS_FUNCTION).select("node_id")
-    callers = lookup_join(sites, functions.toDF("src"), ["src"], "left_semi")
-    return lookup_join(callers, functions.toDF("dst"), ["dst"], "left_semi", keys_like=sites)
+    functions = nodes.where(IS_FUNCTION).selectExpr("node_id AS src", "file_id AS locality").distinct()
+    callers = lookup_join(sites, functions, ["src"])
+    return lookup_join(callers, functions.selectExpr("src AS dst"), ["dst"], "left_semi", keys_like=sites)

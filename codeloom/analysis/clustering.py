@@ -88,7 +88,8 @@ def _assign(shares: Staged, clusters: int) -> DataFrame:
         .persist()
     )
     try:
-        model = KMeans(k=clusters, seed=SEED, maxIter=40, predictionCol="cluster_no").fit(profiles)
-        return stage(model.transform(profiles).drop("features"))
+        # Unlike the block solver, this one copes with fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=SEED, maxIter=40, solver="row", predictionCol="cluster_no")
+        return stage(k_means.fit(profiles).transform(profiles).drop("features"))
     finally:
         profiles.unpersist()

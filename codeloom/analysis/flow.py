@@ -68,7 +68,7 @@ def statement_distances(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     steps = stage(lookup_join(into, sources, ["src"], "left", keys_like=flows))
     reached = nearest_origins(
         steps.where("src_function = origin"),
-        steps.where("src = origin").selectExpr("dst AS vertex", "origin", "1 AS hops"),
+        steps.where("src = origin").selectExpr("dst AS vertex", "origin", "1 AS hops", "locality"),
     )
     return statements.join(reached.selectExpr("vertex AS node_id", "hops"), "node_id", "left")
 
@@ -88,8 +88,8 @@ def tainted_calls(
             "min(node_label) AS sink_name",
         )
     )
-    backwards = stage(_taint_moves(nodes, edges).selectExpr("dst AS src", "src AS dst"))
-    last_moves = backwards.selectExpr("dst AS vertex", "src AS origin", "1 AS hops")
+    backwards = stage(_taint_moves(nodes, edges).selectExpr("dst AS src", "src AS dst", "locality"))
+    last_moves = backwards.selectExpr("dst AS vertex", "src AS origin", "1 AS hops", "locality")
     reached = all_origins(backwards, lookup_join(last_moves, sinks, ["origin"], "left_semi"))
     parameters = nodes.where("node_type = 'arg'").selectExpr("node_id AS vertex", "node_label", "file_id")
     tainting = lookup_join(reached, parameters.distinct(), ["vertex"])
@@ -107,15 +107,16 @@ def _taint_moves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Along data flow, up into enclosing expressions, and from an assignment into its targets."""
     flows, contains = _links(edges, "DFG"), _links(edges, "AST")
     carriers = _ids(nodes, is_one_of("node_type", TAINT_CARRIERS), "src")
-    upwards = lookup_join(contains, carriers, ["src"], "left_semi").selectExpr("dst AS src", "src AS dst")
+    upwards = lookup_join(contains, carriers, ["src"], "left_semi").selectExpr("dst AS src", "src AS dst", "locality")
     assigned = lookup_join(contains, _ids(nodes, "node_type = 'Assign'", "src"), ["src"], "left_semi")
-    definitions = flows.selectExpr("src AS dst").distinct()
+    definitions = flows.selectExpr("src AS dst", "locality").distinct()
     into_targets = lookup_join(assigned, definitions, ["dst"], "left_semi", keys_like=contains)
     return union_all([flows, upwards, into_targets])
 
 
 def _links(edges: DataFrame, edge_type: str) -> DataFrame:
-    return edges.where(f"edge_type = '{edge_type}'").selectExpr("src_id AS src", "dst_id AS dst")
+    family = edges.where(f"edge_type = '{edge_type}'")
+    return family.selectExpr("src_id AS src", "dst_id AS dst", "file_id AS locality")
 
 
 def _ids(nodes: DataFrame, condition: str, name: str) -> DataFrame:

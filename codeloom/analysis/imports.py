@@ -16,12 +16,15 @@ from codeloom.plans.skew import lookup_join
 from codeloom.plans.staging import stage
 from codeloom.plans.traversal import nearest_origins
 
+# Most imports stay within a top-level package.
+_PACKAGE = f"{paths.top_directory('rel_path')} AS locality"
+
 
 class ImportGraph:
     """The files of the document store, each by its current document, and their imports."""
 
     def __init__(self, documents: DataFrame) -> None:
-        self.files = stage(current_documents(documents, "rel_path", "file_hash", "imports"))
+        self.files = stage(current_documents(documents, "rel_path", "file_hash", "imports", _PACKAGE))
 
     def resolved_imports(self) -> DataFrame:
         """One row per importing and imported file. A name goes to the longest module it starts with."""
@@ -66,9 +69,9 @@ class ImportGraph:
         """The files that changed or vanished by the manifest, and all that depend on them."""
         listed = self.files.join(entries.select("file_id", "content_hash"), "file_id", "left")
         triggers = listed.where("content_hash IS NULL OR content_hash != file_hash").selectExpr(
-            "file_id AS vertex", "file_id AS origin", "0 AS hops"
+            "file_id AS vertex", "file_id AS origin", "0 AS hops", "locality"
         )
-        reached = nearest_origins(self._links.selectExpr("dst AS src", "src AS dst"), triggers)
+        reached = nearest_origins(self._links.selectExpr("dst AS src", "src AS dst", "locality"), triggers)
         return self.files.join(reached.withColumnRenamed("vertex", "file_id"), "file_id").selectExpr(
             "file_id", "rel_path", "hops", "origin AS trigger_id"
         )
@@ -98,7 +101,8 @@ class ImportGraph:
 
     @cached_property
     def _links(self) -> DataFrame:
-        return stage(self.resolved_imports().selectExpr("src_file_id AS src", "dst_file_id AS dst"))
+        links = self.resolved_imports().selectExpr("src_file_id AS src", "dst_file_id AS dst")
+        return stage(links.join(self.files.selectExpr("file_id AS src", "locality"), "src"))
 
     def _readings(self) -> DataFrame:
         """Every way to read an import name as a module of the tree, or as something inside one."""

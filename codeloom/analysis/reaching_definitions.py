@@ -44,9 +44,9 @@ def reaching_definitions(syntax: DataFrame) -> DataFrame:
         spark, lambda: stage(_in_order(shared, statements)), lambda: stage(block_links(syntax, statements))
     )
     definitions = events.where("role = 'definition'").selectExpr(
-        "node_id AS vertex", "node_id AS origin", "0 AS hops"
+        "node_id AS vertex", "node_id AS origin", "0 AS hops", "scope_id AS locality"
     )
-    reaching = all_origins(_state_links(events, links), definitions)
+    reaching = all_origins(stage(_state_links(events, links)), definitions)
     flows = pair_join(
         reaching.selectExpr("vertex AS state", "origin AS src_id"),
         events.where("role = 'use'").selectExpr("state", "file_id", "node_id AS dst_id", "var_name"),
@@ -185,17 +185,17 @@ def _state_links(events: DataFrame, links: DataFrame) -> DataFrame:
     steps = stage(pair_join(travelling.drop("travels"), hashed, ["scope_id"]))
     in_block = [*_VARIABLE, "block"]
     bindings = events.where("role != 'use'")
-    successor = f"{_entry_state('successor')} AS dst"
+    onwards = (f"{_entry_state('successor')} AS dst", "scope_id AS locality")
 
     last_bindings = bindings.where("is_last").selectExpr(*in_block, "node_id")
     at_end = steps.where("NOT any_time").join(last_bindings, in_block, "left")
     raised = steps.where("any_time")
     return union_all(
         [
-            at_end.selectExpr(f"coalesce(node_id, {_entry_state('block')}) AS src", successor),
-            raised.selectExpr(f"{_entry_state('block')} AS src", successor),
-            lookup_join(bindings, raised, in_block).selectExpr("node_id AS src", successor),
-            bindings.where("is_optional").selectExpr("state AS src", "node_id AS dst"),
+            at_end.selectExpr(f"coalesce(node_id, {_entry_state('block')}) AS src", *onwards),
+            raised.selectExpr(f"{_entry_state('block')} AS src", *onwards),
+            lookup_join(bindings, raised, in_block).selectExpr("node_id AS src", *onwards),
+            bindings.where("is_optional").selectExpr("state AS src", "node_id AS dst", "scope_id AS locality"),
         ]
     )
 

@@ -9,12 +9,14 @@ from codeloom.plans.grouping import summarise, union_all
 from codeloom.plans.traversal import nearest_origins
 from codeloom.sources.schemas import EDGE_KEY
 
+_BY_FILE = "file_id AS locality"
+
 
 def node_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each node's nearest module along containment edges, and its depth; null if it is cut off."""
-    contains = edges.where("edge_type = 'AST'").selectExpr("src_id AS src", "dst_id AS dst")
+    contains = edges.where("edge_type = 'AST'").selectExpr("src_id AS src", "dst_id AS dst", _BY_FILE)
     modules = nodes.where("node_type = 'Module'").selectExpr(
-        "node_id AS vertex", "node_id AS origin", "0 AS hops"
+        "node_id AS vertex", "node_id AS origin", "0 AS hops", _BY_FILE
     )
     depths = nearest_origins(contains, modules).toDF("node_id", "root_id", "tree_depth")
     return nodes.select("node_id").distinct().join(depths, "node_id", "left")
@@ -22,10 +24,10 @@ def node_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def fragments(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The connected pieces of the graph. A healthy file is one piece with one module."""
-    links = edges.selectExpr("src_id AS src", "dst_id AS dst", "file_id")
+    links = edges.selectExpr("src_id AS src", "dst_id AS dst", _BY_FILE)
     facts = union_all(
         [
-            connected_components(links, locality="file_id"),
+            connected_components(links),
             nodes.selectExpr("node_id AS vertex", "node_type = 'Module' AS is_module", "file_id"),
             edges.select(EDGE_KEY).distinct().selectExpr("src_id AS vertex", "1 AS edge"),
         ]

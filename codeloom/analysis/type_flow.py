@@ -1,7 +1,7 @@
 """What each expression of a tree may evaluate to, found by letting known values flow.
 
 Classes, functions, imports and literals are the known values. They flow between *slots*:
-expressions, variables, fields of ``self`` and the names that modules export. Every slot has
+expressions, variables and fields of ``self``. Every slot has
 three layers: its value, the result of calling it, and its items. A call or a subscript is then
 just a link from one layer to another, and a single reachability search does the rest. The order
 of statements is ignored, and arguments are not followed into parameters.
@@ -68,6 +68,8 @@ IS_NAMED_BLOCK = f"(({roles.IS_FUNCTION} OR node_type = 'ClassDef') AND parent_t
 
 _VARIABLE = f"concat(scope_id, '|', {roles.BOUND_NAME})"
 _BINDS = f"({roles.IS_DEFINITION} OR {roles.IS_IMPORT} OR {IS_NAMED_BLOCK})"
+_IS_TEXT = r"""node_type = 'Constant' AND left(node_label, 1) IN ('\'', '"')"""
+_MAY_HOLD_VALUE = f"node_type NOT IN ('Constant', 'BinOp', 'UnaryOp', 'Compare') OR {_IS_TEXT}"
 _IS_TARGET = "field_name IN ('targets', 'target', 'optional_vars')"
 
 
@@ -83,27 +85,30 @@ def possible_values(syntax: DataFrame) -> DataFrame:
         [
             _local_moves(syntax),
             _assignments(syntax),
+            _import_moves(syntax),
             _field_moves(syntax, receivers),
-            free.where("outer_slot IS NOT NULL").selectExpr("outer_slot AS src", "slot AS dst", "'same' AS move"),
+            free.selectExpr("file_id", "outer_slot AS src", "slot AS dst", "'same' AS move").dropna(),
         ]
     )
-    layers = "if(move = 'same', array('value>value', 'result>result', 'item>item'), array(move))"
-    links = moves.selectExpr("*", f"explode({layers}) AS layers").selectExpr(
+    layers = "split(replace(move, 'same', 'value>value result>result item>item'), ' ')"
+    links = stage(moves).selectExpr("*", f"explode({layers}) AS layers").selectExpr(
         "concat(substring_index(layers, '>', 1), ' ', src) AS src",
         "concat(substring_index(layers, '>', -1), ' ', dst) AS dst",
+        "file_id AS locality",
     )
     builtins = free.where(f"outer_slot IS NULL AND {is_one_of('name', BUILTIN_TYPES)}")
     seeds = union_all(
         [
             _known_values(syntax),
-            builtins.selectExpr("'result ' || slot AS vertex", "'builtin ' || name AS origin"),
+            builtins.selectExpr("file_id", "'result ' || slot AS vertex", "'builtin ' || name AS origin"),
             receivers.selectExpr(
+                "file_id",
                 """stack(2, 'value ' || slot, 'instance ' || class_id,
-                    concat('result ', scope_id, '|super'), 'super ' || class_id) AS (vertex, origin)"""
+                    concat('result ', scope_id, '|super'), 'super ' || class_id) AS (vertex, origin)""",
             ),
         ]
     )
-    reached = all_origins(links, seeds.selectExpr("*", "0 AS hops"))
+    reached = all_origins(links, seeds.selectExpr("*", "0 AS hops", "file_id AS locality"))
     return reached.where("startswith(vertex, 'value ')").selectExpr(
         "substr(vertex, instr(vertex, ' ') + 1) AS slot",
         "substring_index(origin, ' ', 1) AS kind",
@@ -127,45 +132,49 @@ def _imported_name() -> str:
 
 
 def _known_values(syntax: DataFrame) -> DataFrame:
-    is_text = r"""node_type = 'Constant' AND left(node_label, 1) IN ('\'', '"')"""
     value = f"""CASE
         WHEN node_type = 'ClassDef' THEN 'class ' || node_id
         WHEN {roles.IS_FUNCTION} OR node_type = 'Lambda' THEN 'function ' || node_id
         WHEN {roles.IS_IMPORT} THEN 'module ' || {_imported_name()}
-        WHEN {is_text} THEN 'builtin str'
+        WHEN {_IS_TEXT} THEN 'builtin str'
         ELSE 'builtin ' || {_lookup(LITERAL_TYPES, "node_type")} END"""
     result = "if(node_type = 'ClassDef', 'instance ' || node_id, NULL)"
     layers = f"stack(2, 'value ' || node_id, {value}, 'result ' || node_id, {result})"
-    return syntax.selectExpr(f"{layers} AS (vertex, origin)").where("origin IS NOT NULL")
+    return syntax.selectExpr("file_id", f"{layers} AS (vertex, origin)").where("origin IS NOT NULL")
 
 
 def _local_moves(syntax: DataFrame) -> DataFrame:
-    """The moves that follow from a single row: into the parent, a variable, or between modules."""
+    """The moves that follow from a single row: into its parent, or into the variable it names."""
     parent = "if(parent_type = 'Return', scope_id, parent_id)"
     upwards = _lookup(FEEDS_PARENT, "concat(parent_type, '.', field_name)")
-    names_itself = f"{IS_NAMED_BLOCK} OR {roles.IS_IMPORT} OR node_type = 'arg'"
-    is_global = f"{_BINDS} AND NOT node_path RLIKE 'FunctionDef/'"
-    return syntax.selectExpr(
-        f"""stack(4,
-            {SLOT}, {parent}, {upwards},
-            node_id, {_VARIABLE}, if({names_itself}, 'same', NULL),
-            {_VARIABLE}, if({is_global}, concat({MODULE}, '.', {roles.BOUND_NAME}), NULL), 'same',
-            if({roles.IS_IMPORT}, {_imported_name()}, NULL), node_id, 'same'
-        ) AS (src, dst, move)"""
-    ).dropna()
+    binding = f"""CASE WHEN {roles.IS_IMPORT} THEN 'same' WHEN node_type = 'arg' THEN 'value>value'
+        WHEN {IS_NAMED_BLOCK} THEN 'value>value result>result' END"""
+    both = f"stack(2, {SLOT}, {parent}, {upwards}, node_id, {_VARIABLE}, {binding}) AS (src, dst, move)"
+    return syntax.where(_MAY_HOLD_VALUE).selectExpr("file_id", both).dropna()
+
+
+def _import_moves(syntax: DataFrame) -> DataFrame:
+    """From a module's own variable to each alias that imports it."""
+    exported = syntax.where(f"{_BINDS} AND NOT contains(node_path, 'FunctionDef/')").selectExpr(
+        f"concat({MODULE}, '.', {roles.BOUND_NAME}) AS name", f"{_VARIABLE} AS src"
+    )
+    aliases = syntax.where(roles.IS_IMPORT).selectExpr(
+        "file_id", f"{_imported_name()} AS name", "node_id AS dst", "'same' AS move"
+    )
+    return lookup_join(aliases, exported.distinct(), ["name"]).drop("name")
 
 
 def _assignments(syntax: DataFrame) -> DataFrame:
     move = _lookup(FEEDS_TARGETS, "concat(parent_type, '.', field_name)")
-    sources = syntax.selectExpr("parent_id", f"{SLOT} AS src", f"{move} AS move").dropna()
-    targets = syntax.where(_IS_TARGET).selectExpr("parent_id", f"{SLOT} AS dst")
+    sources = syntax.where(_MAY_HOLD_VALUE).selectExpr("parent_id", f"{SLOT} AS src", f"{move} AS move").dropna()
+    targets = syntax.where(_IS_TARGET).selectExpr("file_id", "parent_id", f"{SLOT} AS dst")
     return targets.join(sources, "parent_id").drop("parent_id")
 
 
 def _receiver_parameters(syntax: DataFrame) -> DataFrame:
     """The first parameter of every method that is not static, with the method's class."""
     static = syntax.where("field_name = 'decorator_list' AND node_label = 'staticmethod'")
-    methods = syntax.where(IS_METHOD).selectExpr("node_id AS scope_id", "parent_id AS class_id")
+    methods = syntax.where(IS_METHOD).selectExpr("file_id", "node_id AS scope_id", "parent_id AS class_id")
     positional = "node_type = 'arg' AND field_name IN ('posonlyargs', 'args')"
     first = summarise(
         syntax.where(f"{positional} AND NOT contains(node_path, ':Lambda/')"),
@@ -181,6 +190,7 @@ def _field_moves(syntax: DataFrame, receivers: DataFrame) -> DataFrame:
     on_self = lookup_join(bases.selectExpr(f"{SLOT} AS slot", "parent_id AS node_id"), receivers, ["slot"])
     field = "concat(class_id, '#', node_label)"
     return syntax.where("node_type = 'Attribute'").join(on_self.select("node_id", "class_id"), "node_id").selectExpr(
+        "file_id",
         f"if({_IS_TARGET}, node_id, {field}) AS src",
         f"if({_IS_TARGET}, {field}, node_id) AS dst",
         "'same' AS move",
@@ -200,12 +210,12 @@ def _free_variables(syntax: DataFrame) -> DataFrame:
         variables.where("NOT is_bound")
         .selectExpr("*", f"posexplode({scopes}) AS (depth, scope_path)")
         .selectExpr(
-            "slot", "name", "depth", f"concat({ids.element_id('file_id', 'scope_path')}, '|', name) AS outer_slot"
+            "file_id", "slot", "name", "depth", f"concat({ids.element_id('file_id', 'scope_path')}, '|', name) AS outer_slot"
         )
     )
     bound = syntax.where(_BINDS).selectExpr(f"{_VARIABLE} AS outer_slot", "true AS is_bound").distinct()
     return summarise(
         lookup_join(candidates, bound, ["outer_slot"], "left"),
-        ["slot", "name"],
+        ["file_id", "slot", "name"],
         "max_by(outer_slot, depth) FILTER (WHERE is_bound) AS outer_slot",
     )

@@ -2,17 +2,20 @@
 
 Reading is lenient so that one odd field never costs a whole message: an absent field is null,
 a string field takes any other value as its JSON text, and any other mistyped field is null.
+Of a field that is given twice, the last occurrence that is not mistyped counts.
 Only the value as a whole is held to the standard: it must be exactly one JSON object.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from codeloom.functions.sql import quote, struct_of
 from codeloom.functions.times import rfc3339_micros
+from codeloom.plans.skew import estimated_bytes, use_all_cores
 from codeloom.sources import message_formats as formats
 from codeloom.sources.message_formats import Field
 from codeloom.sources.schemas import EDGE_COUNT_COLUMNS
@@ -27,6 +30,10 @@ _LENIENT_TYPES = {
 _STANDARD_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'flaw')"""
 
+# Drawn anew by each application, so that no value can imitate the frame put around it.
+_SEAL = secrets.randbits(48)
+_FRAME = f"frame{_SEAL}"
+
 
 def json_layout(fields: Iterable[Field], types: Mapping[str, str] = _LENIENT_TYPES) -> str:
     """The schema with which to read ``fields``; kinds that ``types`` lacks become structs."""
@@ -44,15 +51,15 @@ def with_body(messages: DataFrame, layout: str) -> DataFrame:
     only if the value ended cleanly. Values with a flaw, which may be just a mistyped field, get
     a second, purely syntactic pass. All others are parsed once.
     """
-    seal = "xxhash64(msg_value)"
-    sealed = f"""concat('[', msg_value, ',{{"_seal":', {seal}, '}}]')"""
-    frame = quote(f"_sealed array<struct<{layout}, _seal bigint>>, flaw string")
-    parsed = f"""from_json(concat('{{"_sealed":', {sealed}, '}}'), {frame}, {_STANDARD_JSON})"""
-    well_formed = f"from_json({sealed}, 'array<string>', {_STANDARD_JSON}) IS NOT NULL"
-    body = f"""CASE WHEN size(_sealed) = 2 AND get(_sealed, 1)._seal = {seal}
-        AND (flaw IS NULL OR {well_formed}) THEN get(_sealed, 0) END"""
+    if not messages.isStreaming:
+        messages = use_all_cores(messages, estimated_bytes(messages))
+    framed = f"""concat('{{"{_FRAME}":[', msg_value, ',{{"_seal":{_SEAL}}}]}}')"""
+    schema = quote(f"{_FRAME} array<struct<{layout}, _seal bigint>>, flaw string")
+    as_text = f"from_json(flaw, '{_FRAME} array<string>, flaw string', {_STANDARD_JSON})"
+    body = f"""CASE WHEN size({_FRAME}) = 2 AND get({_FRAME}, 1)._seal = {_SEAL}
+        AND (flaw IS NULL OR {as_text}.flaw IS NULL) THEN get({_FRAME}, 0) END"""
     # The generator keeps the optimizer from copying the parse into every later filter.
-    opened = messages.selectExpr("*", f"inline(array({parsed}))")
+    opened = messages.selectExpr("*", f"inline(array(from_json({framed}, {schema}, {_STANDARD_JSON})))")
     return opened.selectExpr(*messages.columns, f"{body} AS body")
 
 

@@ -10,8 +10,13 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from codeloom.functions import ids
+from codeloom.operators import metadata
 from codeloom.operators.code_graph import CodeGraph
+from codeloom.operators.discovery import kept_files
+from codeloom.operators.syntax import syntax_rows
 from codeloom.plans.grouping import summarise, union_all
+from codeloom.plans.staging import stage
 from codeloom.sources.schemas import EDGE_COUNT_COLUMNS, Schema, ddl
 
 BATCH_SIZE = 10_000
@@ -26,8 +31,8 @@ _DIGEST: Schema = {
 _ELEMENT = ["element_kind", "element_id", "element_type", "file_id"]
 _FATES = {"survived": "in_old AND in_new", "stale": "NOT in_new", "new": "NOT in_old"}
 _SUMMARY_METRICS = {
-    "files": "parsed",
-    "errors": "failed",
+    "files": "int(loc IS NOT NULL)",
+    "errors": "int(loc IS NULL)",
     "loc": "loc",
     "nodes": "num_ast_nodes",
     "edges": "num_edges",
@@ -88,21 +93,30 @@ def id_survival(manifest_changes: DataFrame, old: CodeGraph, new: CodeGraph) ->
     )
 
 
-def summarise_revision(old: CodeGraph, new: CodeGraph) -> DataFrame:
-    """One row per whole-tree metric, with its value in both graphs and the difference."""
-
-    def files(graph: CodeGraph, is_new: bool) -> DataFrame:
-        parsed = graph.metadata.selectExpr("*", "1 AS parsed")
-        failed = graph.errors.selectExpr("1 AS failed")
-        return union_all([parsed, failed]).selectExpr("*", f"{is_new} AS is_new")
+def summarise_revision(old_tree: DataFrame, new_tree: DataFrame) -> DataFrame:
+    """One row per whole-tree metric, with its value in both trees and the difference.
 
+    A file that is the same in both is parsed once.
+    """
+    both = kept_files(old_tree).selectExpr("*", "true AS is_old").union(kept_files(new_tree).selectExpr("*", "false"))
+    # No element id leaves this function, so each version can stand in as a file of its own.
+    versions = stage(
+        summarise(
+            both,
+            ["rel_path", "content_hash", f"{ids.element_id('rel_path', 'content_hash')} AS file_id"],
+            "first(file_bytes) AS file_bytes",
+            "bool_or(is_old) AS in_old",
+            "bool_or(NOT is_old) AS in_new",
+        )
+    )
+    documents = metadata.file_metadata(stage(syntax_rows(versions, metadata.INPUT)))
     metrics = ", ".join(
         f"""struct('{metric}' AS metric,
-            coalesce(sum({column}) FILTER (WHERE NOT is_new), 0) AS baseline,
-            coalesce(sum({column}) FILTER (WHERE is_new), 0) AS revised)"""
-        for metric, column in _SUMMARY_METRICS.items()
+            coalesce(sum({value}) FILTER (WHERE in_old), 0) AS baseline,
+            coalesce(sum({value}) FILTER (WHERE in_new), 0) AS revised)"""
+        for metric, value in _SUMMARY_METRICS.items()
     )
-    totals = files(old, False).union(files(new, True)).selectExpr(f"inline(array({metrics}))")
+    totals = versions.join(documents, "file_id", "left").selectExpr(f"inline(array({metrics}))")
     return totals.selectExpr("*", "revised - baseline AS difference")
 
 
@@ -158,7 +172,7 @@ def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_and_hash(sorted_ids: Iterator[str]) -> tuple[int, str]:
     digest, count = sha256(), 0
-    for ids in batched((element_id for element_id, _ in groupby(sorted_ids)), BATCH_SIZE):
-        digest.update((("," if count else "") + ",".join(ids)).encode())
-        count += len(ids)
+    for run in batched((element_id for element_id, _ in groupby(sorted_ids)), BATCH_SIZE):
+        digest.update((("," if count else "") + ",".join(run)).encode())
+        count += len(run)
     return count, digest.hexdigest()

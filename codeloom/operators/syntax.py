@@ -134,10 +134,14 @@ def _flatten(tree: ast.Module, file_id: str, lines: list[str]) -> list[tuple]:
         if node_type in ("Module", "FunctionDef", "AsyncFunctionDef"):
             scope_id = node_id
         for field in reversed(node._fields):
-            children = values[field] if type(values[field]) is list else (values[field],)
-            index = len(children)
-            for child in reversed(children):
-                index -= 1
+            held = values[field]
+            if type(held) is list:
+                children = reversed(list(enumerate(held))) if held else ()
+            elif isinstance(held, ast.AST):
+                children = ((0, held),)
+            else:
+                continue
+            for index, child in children:
                 if isinstance(child, ast.AST):
                     below = f"{path}/{field}[{index}]:{type(child).__name__}"
                     stack.append((child, below, node, node_id, node_type, field, index, scope_id))

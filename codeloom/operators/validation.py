@@ -10,7 +10,7 @@ from codeloom.functions.sql import is_one_of
 from codeloom.functions.times import rfc3339_micros
 from codeloom.operators.decoding import json_layout, with_body
 from codeloom.plans.grouping import count_by
-from codeloom.sources.message_formats import Field, Topic
+from codeloom.sources.message_formats import EVENT_TIME, Field, Topic
 
 _MESSAGE = ["topic", "msg_partition", "msg_offset"]
 
@@ -20,15 +20,19 @@ _VARIANTS = dict.fromkeys(("string", "date-time", "integer", "strings", "counts"
 
 def violations(messages: DataFrame, topic: Topic) -> DataFrame:
     """One row per message of ``topic`` and faulty field, with the first rule that it breaks."""
-    findings = ", ".join(
-        f"struct('{path}' AS field_path, {violation} AS violation)"
-        for path, violation in _checks(topic.fields)
+    faults = ", ".join(f"concat('{path} ', {violation})" for path, violation in _checks(topic.fields))
+    findings = f"if(body IS NULL, ' not_object', nullif(concat_ws(',', {faults}), ''))"
+    # One text per message keeps the checks in generated code, and valid messages at one row.
+    return (
+        with_body(messages, json_layout(topic.fields, _VARIANTS))
+        .selectExpr("*", f"string(body.{EVENT_TIME.name}) AS stated_time")
+        .selectExpr(*_MESSAGE, f"{findings} AS findings")
+        .selectExpr(*_MESSAGE, "explode(split(findings, ',')) AS finding")
+        .selectExpr(
+            *_MESSAGE, "split_part(finding, ' ', 1) AS field_path", "split_part(finding, ' ', 2) AS violation"
+        )
+        .distinct()
     )
-    not_object = "array(struct('' AS field_path, 'not_object' AS violation))"
-    checked = with_body(messages, json_layout(topic.fields, _VARIANTS)).selectExpr(
-        *_MESSAGE, f"inline(if(body IS NULL, {not_object}, array({findings})))"
-    )
-    return checked.where("violation IS NOT NULL").distinct()
 
 
 def validity_counts(messages: DataFrame, found: DataFrame) -> DataFrame:
@@ -65,7 +69,7 @@ def _violation(field: Field, value: str) -> str:
         rules[f"is_variant_null({value})"] = "NULL" if field.nullable else "'type'"
         rules[f"NOT ({_has_kind(value, field.kind)})"] = "'type'"
     if field.kind == "date-time":
-        rules[f"{rfc3339_micros(text)} IS NULL"] = "'format'"
+        rules[f"{rfc3339_micros('stated_time')} IS NULL"] = "'format'"
     return f"CASE {' '.join(f'WHEN {test} THEN {name}' for test, name in rules.items())} END"
 
 

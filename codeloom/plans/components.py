@@ -1,38 +1,42 @@
-"""Connected and strongly connected components of a table of links between string ids."""
+"""Connected and strongly connected components of a table of links between string ids.
 
-from __future__ import annotations
+Links have ``src`` and ``dst``, and may have a ``locality`` that connected links tend to share, such
+as their file. The locality affects only the speed.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from codeloom.plans.blocks import map_blocks, with_locality
 from codeloom.plans.grouping import summarise, union_all
 from codeloom.plans.skew import cluster_by, lookup_join
 from codeloom.plans.staging import stage, stage_measured
 from codeloom.plans.traversal import nearest_origins
 
-LINKS_PER_BLOCK = 500_000
+# Once few links are left, a job costs the same for several hashed orders as for one.
+SPARE_LINKS = 5_000
+MAX_ORDERS = 6
 
 
-def connected_components(links: DataFrame, locality: str = "src") -> DataFrame:
-    """Give both ends of every link (``src``, ``dst``) a ``component``, ignoring direction.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Give both ends of every link a ``component``, ignoring direction.
 
     The component is one of its vertices, with no promise which. Tasks merge the links of
     bounded blocks into pieces; vertices that lie in several pieces link those pieces, and this
-    much smaller graph is treated the same way until no link is left. ``locality`` names a column
-    that linked rows tend to share. It only affects how much the first level can merge.
+    much smaller graph is treated the same way until no link is left.
     """
     levels = []
     while True:
-        ranked = cluster_by(links, [locality]).selectExpr(
+        ranked = cluster_by(with_locality(links, "src"), ["locality"]).selectExpr(
             "src",
             "dst",
             f"xxhash64({len(levels)}, src) AS src_rank",
             f"xxhash64({len(levels)}, dst) AS dst_rank",
         )
-        pieces = stage(ranked.mapInArrow(_merge_blocks, "vertex string, piece_id string"))
+        pieces = stage(map_blocks(ranked, _merge_block, "vertex string, piece_id string"))
         homes = stage_measured(
             summarise(pieces, ["vertex"], "min(piece_id) AS component", "max(piece_id) AS other"),
             "count_if(component != other) AS shared",
@@ -45,7 +49,6 @@ def connected_components(links: DataFrame, locality: str = "src") -> DataFrame:
         links = stage(
             bridges.where("piece_id != component").selectExpr(f"{both_ways} AS (src, dst)").distinct()
         )
-        locality = "src"
 
     components = levels.pop()
     for level in reversed(levels):
@@ -65,66 +68,62 @@ def cyclic_groups(links: DataFrame) -> DataFrame:
     vertex learns the first of its ancestors and the first of its descendants in a hashed order.
     Where both are the same vertex, that vertex names its group. Members of a group always agree
     on both, so links between vertices that disagree are dropped before the next attempt. No
-    step lists the pairs within a group.
+    step lists the pairs within a group. ``links`` is read repeatedly and should be staged.
     """
-    links = stage(links.select("src", "dst").distinct())
-    remaining, found = links, []
-    while True:
-        colours = stage(_colour(remaining, attempt=len(found)))
-        found.append(colours.where("ancestor = descendant").selectExpr("vertex", "ancestor"))
-        undecided = colours.where("ancestor != descendant")
+    remaining, link_count, found = with_locality(links, "src"), links.count(), []
+    while link_count or not found:
+        orders = min(MAX_ORDERS, SPARE_LINKS // (link_count + 1) + 1)
+        colours = _colour(remaining, orders, attempt=len(found))
+        found.append(colours.where("pivot IS NOT NULL").select("vertex", "pivot"))
         coloured = remaining
         for end in ("src", "dst"):
-            ends = undecided.selectExpr(f"vertex AS {end}", f"(ancestor, descendant) AS {end}_colour")
+            ends = colours.where("pivot IS NULL").selectExpr(f"vertex AS {end}", f"colour AS {end}_colour")
             coloured = lookup_join(coloured, ends, [end], keys_like=remaining)
-        agreeing = coloured.where("src_colour = dst_colour").select("src", "dst")
+        agreeing = coloured.where("src_colour = dst_colour").select("src", "dst", "locality")
         left = stage_measured(agreeing, "count(*) AS links")
-        if not left.metrics["links"]:
-            break
-        remaining = left.rows
+        remaining, link_count = left.rows, left.metrics["links"]
 
-    loops = links.where("src = dst").selectExpr("src AS vertex", "true AS loops")
+    loops = links.where("src = dst").selectExpr("src AS vertex", "true AS loops").distinct()
     members = union_all(found)
     groups = summarise(
         members.join(loops, "vertex", "left"),
-        ["ancestor"],
+        ["pivot"],
         "min(vertex) AS group_id",
         "count(*) AS group_size",
         "count(loops) AS loops",
     ).where("group_size > 1 OR loops > 0")
-    return lookup_join(members, stage(groups), ["ancestor"]).drop("ancestor", "loops")
+    return lookup_join(members, stage(groups), ["pivot"]).drop("pivot", "loops")
 
 
-def _colour(links: DataFrame, attempt: int) -> DataFrame:
-    """Search forwards and backwards at once, on two copies of the graph told apart by a prefix."""
-    both_ways = links.selectExpr(
-        "inline(array(('>' || src AS src, '>' || dst AS dst), ('<' || dst AS src, '<' || src AS dst)))"
+def _colour(links: DataFrame, orders: int, attempt: int) -> DataFrame:
+    """Each vertex with a hash of its first ancestors and descendants, and its group's pivot if known.
+
+    All searches run as one, on copies of the graph that are told apart by a prefix.
+    """
+    copies = links.selectExpr("*", f"explode(sequence(1, {orders})) AS copy")
+    both_ways = copies.selectExpr(
+        "locality",
+        """stack(2, concat(copy, '>', src), concat(copy, '>', dst),
+            concat(copy, '<', dst), concat(copy, '<', src)) AS (src, dst)""",
     )
-    seeds = links.selectExpr("explode(array(src, dst)) AS id").selectExpr(
-        "explode(array('>' || id, '<' || id)) AS vertex",
-        f"concat(hex(hash({attempt}, id)), ':', id) AS origin",
+    seeds = copies.selectExpr("locality", "copy", "explode(array(src, dst)) AS id").selectExpr(
+        "locality",
+        "explode(array(concat(copy, '>', id), concat(copy, '<', id))) AS vertex",
+        f"concat(hash({attempt}, copy, id), ':', id) AS origin",
         "0 AS hops",
     )
-    return summarise(
-        nearest_origins(both_ways, seeds, hops_per_link=0).withColumnRenamed("vertex", "copy"),
-        ["substr(copy, 2) AS vertex"],
-        "min(origin) FILTER (WHERE startswith(copy, '>')) AS ancestor",
-        "min(origin) FILTER (WHERE startswith(copy, '<')) AS descendant",
+    firsts = [
+        f"min(origin) FILTER (WHERE startswith(copied, '{copy}{direction}')) AS {name}_{copy}"
+        for copy in range(1, orders + 1)
+        for direction, name in ((">", "ancestor"), ("<", "descendant"))
+    ]
+    pivots = (f"if(ancestor_{n} = descendant_{n}, ancestor_{n}, NULL)" for n in range(1, orders + 1))
+    reached = nearest_origins(both_ways, seeds, hops_per_link=0).withColumnRenamed("vertex", "copied")
+    return summarise(reached, ["substr(copied, 3) AS vertex"], *firsts).selectExpr(
+        "vertex", "xxhash64(* EXCEPT (vertex)) AS colour", f"coalesce({', '.join(pivots)}) AS pivot"
     )
 
 
-def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block, size = [], 0
-    for batch in batches:
-        block.append(batch)
-        size += batch.num_rows
-        if size >= LINKS_PER_BLOCK:
-            yield _merge_block(pa.concat_batches(block))
-            block, size = [], 0
-    if size:
-        yield _merge_block(pa.concat_batches(block))
-
-
 def _merge_block(links: pa.RecordBatch) -> pa.RecordBatch:
     """Union-find over one block; each piece is named after its vertex of the lowest rank."""
     ends = pa.concat_arrays([links["src"], links["dst"]]).dictionary_encode()

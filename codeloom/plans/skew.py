@@ -21,12 +21,28 @@ MAX_SPLIT_KEYS = 100_000
 MAX_PIECES = 4096
 ROWS_PER_PIECE = 100_000
 TILE_SIDE = 256
+MIN_BYTES_PER_TASK = 256 << 10
+MAX_ROW_GROUP_BYTES = 128 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate: true for scans, and on the high side for joins."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark, going by its own size estimate and threshold, would broadcast ``rows``."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def use_all_cores(rows: DataFrame, size_bytes: int) -> DataFrame:
+    """Deal out a modest input before costly work per row, since it may be a single row group.
+
+    A large input has enough splits of its own and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size_bytes // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size_bytes < MAX_ROW_GROUP_BYTES else rows
 
 
 def lookup_join(
@@ -72,10 +88,12 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring the rows of each key into one partition, or into several if the key is heavy."""
+    """Put the rows of each key next to each other, in several partitions if the key is heavy."""
+    if fits_broadcast(rows):
+        return rows.repartition(*keys)
     heavy = _heavy_keys(keys, ROWS_PER_PIECE, pieces=rows)
     dealt = _with_pieces(rows, heavy, keys).selectExpr(*rows.columns, _deal(rows, "piece"))
-    return dealt.repartition(*keys, "piece").drop("piece")
+    return dealt.repartition(*keys, "piece").sortWithinPartitions(*keys).drop("piece")
 
 
 def _key_hash(keys: Sequence[str]) -> str:

@@ -1,10 +1,15 @@
 """Shortest paths over a table of directed links, without a limit on their length.
 
-Plain breadth-first search needs one Spark job per hop. Here every pass also rewrites the
-links: a link that leaves a vertex with a single way in is re-attached to that way's start,
-and a link that leaves a vertex with no way in has nothing more to deliver and is dropped.
-The number of links never grows, and trees, chains and chains of diamonds are finished in a
-number of passes that is logarithmic in their depth.
+Plain breadth-first search needs one Spark job per hop. Two things shorten that here.
+
+First, like a map-side combiner, each task follows the links that happen to lie in the same
+bounded block of rows. Where links stay within files, that finds nearly all paths, and little
+is left for passes over the whole table.
+
+Second, every such pass also rewrites the links: one that leaves a vertex with a single way in
+is re-attached to that way's start, and one that leaves a vertex with no way in has nothing more
+to deliver and is dropped. The number of links never grows, and trees, chains and chains of
+diamonds that span many blocks take a number of passes that is logarithmic in their depth.
 
 The state is one table of (``vertex``, ``via``, ``origin``, ``hops``, ``fresh``). A row with a
 ``via`` is a link from there to ``vertex``. A row without is a known path from ``origin``.
@@ -13,21 +18,33 @@ The state is one table of (``vertex``, ``via``, ``origin``, ``hops``, ``fresh``)
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import partial
+from heapq import heapify, heappop, heappush
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from codeloom.plans.blocks import map_blocks, with_locality
 from codeloom.plans.grouping import summarise
-from codeloom.plans.skew import lookup_join, pair_join
+from codeloom.plans.skew import cluster_by, lookup_join, pair_join
 from codeloom.plans.staging import Staged, stage_measured
 
 # With fewer links times paths than this, no vertex can fan out enough to be worth tiling.
 TILING_THRESHOLD = 200_000_000
+# A block that fans out more than this leaves the rest to the passes, which spread it evenly.
+STEPS_PER_ROW = 8
+
+_UNREACHED = 2**31 - 1
+_BLOCK_ROW = "vertex string, via string, origin string, hops int, expanded boolean"
 
 
 def nearest_origins(links: DataFrame, seeds: DataFrame, hops_per_link: int = 1) -> DataFrame:
     """For every reachable vertex, the fewest hops from any origin and the smallest such origin.
 
     ``links`` has ``src`` and ``dst``. ``seeds`` and the result have ``vertex``, ``origin`` and
-    ``hops``. With ``hops_per_link`` 0 this finds the smallest origin that reaches each vertex.
+    ``hops``. Both inputs may have a ``locality`` that connected rows tend to share; it affects
+    only the speed. With ``hops_per_link`` 0 this finds the smallest origin that reaches a vertex.
     """
     return _search(links, seeds, hops_per_link, every_origin=False)
 
@@ -38,11 +55,12 @@ def all_origins(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _search(links: DataFrame, seeds: DataFrame, hops: int, every_origin: bool) -> DataFrame:
-    known = seeds.selectExpr("vertex", "NULL AS via", "origin", "hops", "true AS fresh")
-    ways = links.selectExpr("dst", "src", "NULL AS origin", f"{hops} AS hops", "true AS fresh")
-    state = _keep_best(known.union(ways), every_origin)
+    known = with_locality(seeds, "vertex").selectExpr("vertex", "NULL AS via", "origin", "hops", "locality")
+    ways = with_locality(links, "src").selectExpr("dst", "src", "NULL", str(hops), "locality")
+    rows = cluster_by(known.union(ways), ["locality"])
+    state = _stage_state(_search_blocks(rows.drop("locality"), every_origin))
     while state.metrics["links"] and state.metrics["fresh_paths"]:
-        outdated, state = state, _keep_best(_extend(state, every_origin), every_origin)
+        outdated, state = state, _stage_state(_keep_best(_extend(state, every_origin), every_origin))
         outdated.discard()
     return state.rows.where("via IS NULL").selectExpr("vertex", "origin", "hops")
 
@@ -73,14 +91,55 @@ def _extend(state: Staged, every_origin: bool) -> DataFrame:
     return extended.union(paths.selectExpr("vertex", "via", "origin", "hops", "false AS fresh"))
 
 
-def _keep_best(rows: DataFrame, every_origin: bool) -> Staged:
+def _keep_best(rows: DataFrame, every_origin: bool) -> DataFrame:
     """Keep the shortest of parallel rows; on a tie the old one, so that the search ends."""
     keys = ["vertex", "via", "origin"] if every_origin else ["vertex", "via"]
     best = "struct(hops, fresh)" if every_origin else "struct(hops, origin, fresh)"
-    shortest = summarise(rows.where("NOT vertex <=> via"), keys, f"min({best}) AS best")
+    return summarise(rows, keys, f"min({best}) AS best").selectExpr(*keys, "best.*")
+
+
+def _stage_state(rows: DataFrame) -> Staged:
     return stage_measured(
-        shortest.selectExpr(*keys, "best.*"),
+        rows.where(f"NOT vertex <=> via AND hops < {_UNREACHED}"),
         "count(via) AS links",
         "count_if(via IS NULL) AS paths",
         "count_if(via IS NULL AND fresh) AS fresh_paths",
     )
+
+
+def _search_blocks(rows: DataFrame, every_origin: bool) -> DataFrame:
+    """The first state. A vertex's best path is fresh only if some block went on from a worse one."""
+    unexpanded = rows.selectExpr("*", "false AS expanded")
+    found = map_blocks(unexpanded, partial(_search_block, every_origin), _BLOCK_ROW)
+    if every_origin:
+        return _keep_best(found.selectExpr("*", "true AS fresh"), every_origin)
+    return summarise(
+        found,
+        ["vertex", "via"],
+        "min(struct(hops, origin)) AS best",
+        "max(struct(hops, origin)) FILTER (WHERE expanded) AS worst_expanded",
+    ).selectExpr("vertex", "via", "best.*", "(best < worst_expanded) IS true AS fresh")
+
+
+def _search_block(every_origin: bool, block: pa.RecordBatch) -> pa.RecordBatch:
+    """The block's rows, and the paths that follow from them alone, expanded shortest first."""
+    ways_out, queue = defaultdict(list), []
+    for vertex, via, origin, hops, _ in zip(*(column.to_numpy(False).tolist() for column in block.columns)):
+        if via is None:
+            queue.append((hops, origin, vertex))
+        else:
+            ways_out[via].append((vertex, hops))
+    heapify(queue)
+    found, steps_left = {}, STEPS_PER_ROW * block.num_rows
+    while queue and steps_left > 0:
+        path = hops, origin, vertex = heappop(queue)
+        if found.setdefault((vertex, origin) if every_origin else vertex, path) is path:
+            for target, length in ways_out.get(vertex, ()):
+                heappush(queue, (hops + length, origin, target))
+                steps_left -= 1
+    unreached = () if every_origin else ((_UNREACHED, None, vertex) for vertex in ways_out.keys() - found)
+    paths = [
+        {"vertex": vertex, "origin": origin, "hops": hops, "expanded": True}
+        for hops, origin, vertex in (*found.values(), *unreached)
+    ]
+    return pa.concat_batches([block, pa.RecordBatch.from_pylist(paths, block.schema)])

@@ -34,5 +34,5 @@ def element_id_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-tree totals before and after a revision, written as JSON."""
-    graphs = proofs.parse_both(*map(kept_files, read_tables(spark, data_dir, *_TREES)))
-    return write_table(revisions.summarise_revision(*graphs), scratch_folder(spark, "summary"), "json")
+    summary = revisions.summarise_revision(*read_tables(spark, data_dir, *_TREES))
+    return write_table(summary, scratch_folder(spark, "summary"), "json")

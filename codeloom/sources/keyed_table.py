@@ -17,7 +17,7 @@ from codeloom.sources.schemas import Schema, conform, ddl, empty_table
 
 MAX_CHANGE_SETS = 16
 REWRITE_SHARE = 0.25
-REWRITE_MIN_BYTES = 8 << 20
+REWRITE_MIN_BYTES = 32 << 20
 
 _EMPTY = "empty"
 _CHANGES = "changes"
@@ -47,6 +47,11 @@ class KeyedTable:
         """Whether nothing was written since the table was created or cleared."""
         return self._live_versions() == (None, [])
 
+    def size_in_bytes(self) -> int:
+        """The size of the files that a reader needs."""
+        full, change_sets = self._live_versions()
+        return sum(filesystem.size_in_bytes(self.spark, v.path) for v in (full, *change_sets) if v)
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not affect the returned DataFrame."""
         full, change_sets = self._live_versions()
@@ -125,8 +130,7 @@ class KeyedTable:
     def _fold_changes_if_due(self) -> None:
         full, change_sets = self._live_versions()
         full_bytes = filesystem.size_in_bytes(self.spark, full.path) if full else 0
-        change_bytes = sum(filesystem.size_in_bytes(self.spark, v.path) for v in change_sets)
-        if change_bytes > max(REWRITE_MIN_BYTES, REWRITE_SHARE * full_bytes):
+        if self.size_in_bytes() - full_bytes > max(REWRITE_MIN_BYTES, REWRITE_SHARE * full_bytes):
             self.replace(self.read())
         elif len(change_sets) > MAX_CHANGE_SETS:
             self._write_changes(self._net_changes(change_sets).drop("version"), _ALL_CHANGES)

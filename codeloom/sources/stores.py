@@ -11,9 +11,10 @@ from codeloom.functions import ids
 from codeloom.functions.sql import struct_of
 from codeloom.plans.concurrency import run_together
 from codeloom.plans.grouping import count_by, last_per_key
+from codeloom.plans.skew import estimated_bytes
 from codeloom.plans.staging import stage_measured
 from codeloom.sources import filesystem, schemas
-from codeloom.sources.keyed_table import KeyedTable
+from codeloom.sources.keyed_table import REWRITE_SHARE, KeyedTable
 from codeloom.sources.message_formats import Topic
 from codeloom.sources.outputs import Output
 from codeloom.sources.schemas import EDGE_KEY, POSITION, Schema
@@ -137,15 +138,12 @@ def merge_messages(table: KeyedTable, rows: DataFrame, first_offset: int) -> Non
 
     ``first_offset`` is the smallest offset among ``rows``. Only stored rows from there on can
     be later, so while a topic is consumed in order Parquet statistics skip nearly all of them.
+    A batch that is about as large as the table is merged with it into a new full copy.
     """
-    latest = last_per_key(schemas.conform(rows, table.schema), table.key, POSITION)
-    if not table.is_blank():
-        rivals = (
-            table.read()
-            .where(f"msg_offset >= {first_offset}")
-            .selectExpr(*table.key, f"{_POSITION} AS stored")
-        )
-        latest = latest.join(rivals, table.key, "left").where(
-            f"stored IS NULL OR {_POSITION} >= stored"
-        )
-    table.upsert(latest)
+    rows = schemas.conform(rows, table.schema)
+    if estimated_bytes(rows) >= REWRITE_SHARE * table.size_in_bytes():
+        table.replace(last_per_key(rows.unionByName(table.read()), table.key, POSITION))
+        return
+    rivals = table.read().where(f"msg_offset >= {first_offset}").selectExpr(*table.key, f"{_POSITION} AS stored")
+    latest = last_per_key(rows, table.key, POSITION).join(rivals, table.key, "left")
+    table.upsert(latest.where(f"stored IS NULL OR {_POSITION} >= stored"))

@@ -16,7 +16,9 @@ from pyspark.sql.streaming import DataStreamReader
 from codeloom.functions.sql import quote
 from codeloom.plans.concurrency import run_together
 from codeloom.plans.grouping import union_all
+from codeloom.plans.skew import estimated_bytes, use_all_cores
 from codeloom.plans.staging import measure
+from codeloom.session import task_count
 from codeloom.sources import filesystem
 from codeloom.sources.message_formats import TOPICS, Topic
 from codeloom.sources.schemas import MESSAGE, ddl
@@ -74,7 +76,8 @@ class ExportedTopics(TopicReader):
 
     def _stream(self, topic: Topic) -> DataFrame:
         name = f"{topic.event_type}_messages"
-        return stream_table(self.spark, self.data_dir, name, self.files_per_batch)
+        stream = stream_table(self.spark, self.data_dir, name, self.files_per_batch)
+        return use_all_cores(stream, estimated_bytes(self._read(topic)))
 
 
 class FolderTopics(Topics):
@@ -150,7 +153,12 @@ class KafkaTopics(Topics):
 
     def _subscribe(self, reader: DataFrameReader | DataStreamReader, topic: Topic) -> DataFrame:
         records = reader.load(
-            format=KAFKA_FORMAT, subscribe=topic.name, startingOffsets="earliest", **self._options
+            format=KAFKA_FORMAT,
+            subscribe=topic.name,
+            startingOffsets="earliest",
+            # Otherwise a topic is read by as few tasks as it has partitions.
+            minPartitions=task_count(self.spark),
+            **self._options,
         )
         return records.selectExpr(
             "offset AS msg_offset",

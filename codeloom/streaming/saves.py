@@ -12,7 +12,7 @@ from codeloom.operators.code_graph import CodeGraph
 from codeloom.operators.discovery import kept_files
 from codeloom.operators.encoding import as_documents
 from codeloom.operators.metadata import current_documents
-from codeloom.operators.sweep import stale_elements
+from codeloom.operators.sweep import superseded_elements
 from codeloom.operators.syntax import parse_failures
 from codeloom.plans.concurrency import run_together
 from codeloom.plans.grouping import summarise, with_counts
@@ -107,7 +107,7 @@ class SaveReplay(StreamJob):
         nodes, edges = self.stores.nodes, self.stores.edges
         run_together(self.spark, lambda: nodes.upsert(graph.nodes), lambda: edges.upsert(graph.edges))
         current = files.selectExpr("file_id", "coalesce(last.content_hash, '') AS content_hash")
-        self.stores.delete_elements(stale_elements(nodes.read(), edges.read(), current))
+        self.stores.delete_elements(superseded_elements(nodes.read(), edges.read(), current))
 
     def _write_documents(self, graph: CodeGraph, deletions: DataFrame) -> None:
         documents = self.stores.documents

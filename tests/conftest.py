@@ -47,6 +47,8 @@ def as_if_huge(spark, monkeypatch):
     """Send small inputs down the paths meant for large ones: no broadcasts, tiny pieces."""
     monkeypatch.setattr("codeloom.plans.skew.ROWS_PER_PIECE", 5)
     monkeypatch.setattr("codeloom.plans.skew.TILE_SIDE", 3)
+    monkeypatch.setattr("codeloom.plans.blocks.ROWS_PER_BLOCK", 50)
+    monkeypatch.setattr("codeloom.sources.stores.REWRITE_SHARE", 1000)
     monkeypatch.setattr("codeloom.plans.ordering.CHUNK_WIDTH", 4)
     monkeypatch.setattr("codeloom.plans.traversal.TILING_THRESHOLD", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -58,9 +58,12 @@ def test_only_one_whole_object_is_a_body(spark):
         wanted = json_object(row["msg_value"])
         assert (row["body"] is None) == (wanted is None), row["msg_value"]
         if wanted is not None:
-            assert row["body"]["loc"] == (wanted["loc"] if type(wanted.get("loc")) is int else None)
-            assert (row["body"]["node"] is None) == (type(wanted.get("node")) is not dict)
-            assert (row["body"]["imports"] is None) == (type(wanted.get("imports")) is not list)
+            fields = json.loads(row["msg_value"], object_pairs_hook=tuple)
+            kinds = {"loc": int, "node": tuple, "imports": list}
+            read = {name: value for name, value in fields if value is None or type(value) is kinds.get(name)}
+            assert row["body"]["loc"] == read.get("loc")
+            assert (row["body"]["node"] is None) == (read.get("node") is None)
+            assert (row["body"]["imports"] is None) == (read.get("imports") is None)
 
 
 def test_date_times(spark):

@@ -81,6 +81,7 @@ def test_rank_runs_on_over_partitions(spark, as_if_huge):
 
 
 def test_deep_chains_of_diamonds_need_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(traversal, "STEPS_PER_ROW", 0)
     links = chain("a", 1500) + [link for n in range(0, 1500, 3) for link in ((f"a{n}", f"b{n}"), (f"b{n}", f"a{n + 3}"))]
     links += [*chain("lost", 40), ("lost40", "lost0"), ("a900", "a100")]
     passes = []
@@ -103,8 +104,7 @@ def test_searches_on_a_tangled_graph(spark, as_if_huge):
     assert_same_rows(traversal.all_origins(*graph), expected)
 
 
-def test_components_that_span_many_blocks(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(components, "LINKS_PER_BLOCK", 50)
+def test_components_that_span_many_blocks(spark, as_if_huge):
     links = chain("a", 300) + random_links(2, 200, 130) + [("hub", f"spoke{number}") for number in range(60)]
     found = rows_of(components.connected_components(links_of(spark, links)))
     groups = plain_search.successors((row["component"], row["vertex"]) for row in found)

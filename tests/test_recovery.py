@@ -50,7 +50,7 @@ def test_a_pipeline_stopped_between_stages_recovers(spark, tmp_path):
     assert report["status"] == "PASS" and read_summary(spark, f"{root}/reports/load") == report
     assert_same_rows(Pipeline(spark, root).elements(), PlainStores(NEW, OLD).elements())
 
-    with stopped_at("codeloom.jobs.pipeline.stale_elements", StageFailed):
+    with stopped_at("codeloom.jobs.pipeline.superseded_elements", StageFailed):
         Pipeline(spark, root).replay(new)
     pipeline = Pipeline(spark, root)
     assert pipeline.replay(old).messages.items() >= {"cpg.metadata": 1, "cpg.errors": 1}.items()
