@@ -73,6 +73,10 @@ _CATCH = f"""concat(nullif({node_paths.nearest("node_path", _TRY_TYPES, _GUARDED
         '#handlers.start', '#handlers.end'))"""
 _LIST_END = "list end"
 
+# Which of its scope's outermost statements a node lies in. Control only moves forward between them.
+REGION = r"coalesce(try_cast(regexp_extract(node_path, r'^(?:.*FunctionDef|Module)/(?:body\[(\d+))?', 1) AS int), 0)"
+_PLACE = ("scope_id", f"{REGION} AS region")
+
 
 def statements_in_blocks(syntax: DataFrame) -> DataFrame:
     """Every statement with the ``block`` that it starts in, and a marker at the end of each list."""
@@ -118,11 +122,11 @@ def block_links(syntax: DataFrame, statements: DataFrame) -> DataFrame:
     cleanups = statements.where("field_name = 'finalbody' AND sibling_index = 0")
     ruled = statements.join(_without_fallthrough(syntax), ["scope_id", "node_path"], "left")
     links = [
-        ruled.selectExpr("scope_id", "dead_end", f"inline({_by_type(by_rule)})")
+        ruled.selectExpr(*_PLACE, "dead_end", f"inline({_by_type(by_rule)})")
         .where("NOT successor <=> dead_end")
         .drop("dead_end"),
-        statements.where("contains(node_path, ':Try')").selectExpr("scope_id", f"inline(array({raised}))"),
-        cleanups.selectExpr("scope_id", f"inline(array({unwound}))"),
+        statements.where("contains(node_path, ':Try')").selectExpr(*_PLACE, f"inline(array({raised}))"),
+        cleanups.selectExpr(*_PLACE, f"inline(array({unwound}))"),
         _jumps_through_cleanups(statements, cleanups),
     ]
     return union_all(links).where("successor IS NOT NULL").distinct()
@@ -147,7 +151,7 @@ def _without_fallthrough(syntax: DataFrame) -> DataFrame:
 def _jumps_through_cleanups(statements: DataFrame, cleanups: DataFrame) -> DataFrame:
     """A ``break`` or ``continue`` also arrives from the ``finally`` blocks that it leaves by."""
     jumps = statements.where("node_type IN ('Break', 'Continue')").selectExpr(
-        "scope_id",
+        *_PLACE,
         f"{_OWNERS['loop']} AS loop",
         f"if(node_type = 'Break', {_port('loop:after')}, {_port('loop:head')}) AS successor",
         f"explode({node_paths.enclosing('node_path', _TRY_TYPES)}) AS guard",
@@ -157,7 +161,9 @@ def _jumps_through_cleanups(statements: DataFrame, cleanups: DataFrame) -> DataF
         jumps.where("length(guard) > length(loop)")
         .distinct()
         .join(guards, ["scope_id", "guard"])
-        .selectExpr("scope_id", "guard || '#finalbody.end' AS block", "successor", "false AS any_time")
+        .selectExpr(
+            "scope_id", "region", "guard || '#finalbody.end' AS block", "successor", "false AS any_time"
+        )
     )
 
 

@@ -66,6 +66,7 @@ def statement_distances(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     into = lookup_join(flows, statements.selectExpr("node_id AS dst", "function_id AS origin"), ["dst"])
     sources = statements.selectExpr("node_id AS src", "function_id AS src_function")
     steps = stage(lookup_join(into, sources, ["src"], "left", keys_like=flows))
+    steps = steps.drop("locality").selectExpr("*", "origin AS locality")
     reached = nearest_origins(
         steps.where("src_function = origin"),
         steps.where("src = origin").selectExpr("dst AS vertex", "origin", "1 AS hops", "locality"),
@@ -107,7 +108,9 @@ def _taint_moves(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Along data flow, up into enclosing expressions, and from an assignment into its targets."""
     flows, contains = _links(edges, "DFG"), _links(edges, "AST")
     carriers = _ids(nodes, is_one_of("node_type", TAINT_CARRIERS), "src")
-    upwards = lookup_join(contains, carriers, ["src"], "left_semi").selectExpr("dst AS src", "src AS dst", "locality")
+    upwards = lookup_join(contains, carriers, ["src"], "left_semi").selectExpr(
+        "dst AS src", "src AS dst", "locality"
+    )
     assigned = lookup_join(contains, _ids(nodes, "node_type = 'Assign'", "src"), ["src"], "left_semi")
     definitions = flows.selectExpr("src AS dst", "locality").distinct()
     into_targets = lookup_join(assigned, definitions, ["dst"], "left_semi", keys_like=contains)

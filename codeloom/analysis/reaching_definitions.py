@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from codeloom.analysis.basic_blocks import STATEMENT_TYPES, block_links, statements_in_blocks
+from codeloom.analysis.basic_blocks import REGION, STATEMENT_TYPES, block_links, statements_in_blocks
 from codeloom.functions import ids, node_paths, roles
 from codeloom.functions.sql import is_one_of
 from codeloom.plans.concurrency import run_together
@@ -22,6 +22,8 @@ from codeloom.plans.skew import lookup_join, pair_join
 from codeloom.plans.staging import stage
 from codeloom.plans.traversal import all_origins
 
+REGIONS_PER_STRETCH = 32
+
 _COMPREHENSIONS = ("ListComp", "SetComp", "DictComp", "GeneratorExp")
 _PRIVATE_SCOPES = ("Lambda", *_COMPREHENSIONS)
 # Below these, an assignment expression is not sure to be evaluated.
@@ -39,7 +41,9 @@ def reaching_definitions(syntax: DataFrame) -> DataFrame:
     statements, private = run_together(
         spark, lambda: stage(statements_in_blocks(syntax)), lambda: stage(_private_flows(names))
     )
-    shared = names.where("binder IS NULL").join(private.selectExpr("dst_id AS node_id"), "node_id", "left_anti")
+    shared = names.where("binder IS NULL").join(
+        private.selectExpr("dst_id AS node_id"), "node_id", "left_anti"
+    )
     events, links = run_together(
         spark, lambda: stage(_in_order(shared, statements)), lambda: stage(block_links(syntax, statements))
     )
@@ -131,13 +135,16 @@ def _in_order(names: DataFrame, statements: DataFrame) -> DataFrame:
         WHEN is_inline THEN if({node_paths.nearest("node_path", _COMPREHENSIONS)} = '', 1, 0)
         WHEN part IN ('target', 'targets', 'self') OR part = 'args' AND role != 'use' THEN 2
         ELSE 1 END"""
-    placed = lookup_join(located, owners, ["file_id", "statement"]).join(_inline_ends(names), "node_id", "left")
+    placed = lookup_join(located, owners, ["file_id", "statement"]).join(
+        _inline_ends(names), "node_id", "left"
+    )
     events = stage(
         placed.selectExpr(
             "file_id",
             *_VARIABLE,
             "node_id",
             "role",
+            f"{REGION} AS region",
             f"is_inline AND {node_paths.nearest('node_path', _SHORT_CIRCUITS)} != '' AS is_optional",
             f"xxhash64({block}) AS block",
             f"if({opens_body}, -1, sibling_index) AS statement_no",
@@ -168,21 +175,31 @@ def _inline_ends(names: DataFrame) -> DataFrame:
         "*", f"explode({node_paths.enclosing('node_path', ['NamedExpr'])}) AS assignment"
     )
     is_target = f"is_inline AND assignment = {node_paths.parent('node_path')}"
-    ends = summarise(inside, key, f"max(if({is_target}, node_id, NULL)) AS node_id", "max(preorder) AS value_end")
+    ends = summarise(
+        inside, key, f"max(if({is_target}, node_id, NULL)) AS node_id", "max(preorder) AS value_end"
+    )
     return ends.drop(*key)
 
 
 def _state_links(events: DataFrame, links: DataFrame) -> DataFrame:
-    """Copy the block links for each variable that is defined and is read across blocks."""
-    travelling = summarise(
+    """Copy the block links for each variable that is read across blocks, as far as it occurs."""
+    variables = summarise(
         events,
         _VARIABLE,
         "bool_or(role = 'definition') AND bool_or(sees_entry AND (role = 'use' OR is_optional)) AS travels",
-    ).where("travels")
+        "min(region) AS first_region",
+        "max(region) AS last_region",
+    )
+    stretches = f"sequence(first_region DIV {REGIONS_PER_STRETCH}, last_region DIV {REGIONS_PER_STRETCH})"
+    travelling = variables.where("travels").selectExpr("*", f"explode({stretches}) AS stretch")
     hashed = links.selectExpr(
-        "scope_id", "xxhash64(block) AS block", "xxhash64(successor) AS successor", "any_time"
+        "* EXCEPT (block, successor)",
+        "xxhash64(block) AS block",
+        "xxhash64(successor) AS successor",
+        f"region DIV {REGIONS_PER_STRETCH} AS stretch",
     )
-    steps = stage(pair_join(travelling.drop("travels"), hashed, ["scope_id"]))
+    copies = pair_join(travelling, hashed, ["scope_id", "stretch"])
+    steps = stage(copies.where("region BETWEEN first_region AND last_region"))
     in_block = [*_VARIABLE, "block"]
     bindings = events.where("role != 'use'")
     onwards = (f"{_entry_state('successor')} AS dst", "scope_id AS locality")
@@ -195,7 +212,9 @@ def _state_links(events: DataFrame, links: DataFrame) -> DataFrame:
             at_end.selectExpr(f"coalesce(node_id, {_entry_state('block')}) AS src", *onwards),
             raised.selectExpr(f"{_entry_state('block')} AS src", *onwards),
             lookup_join(bindings, raised, in_block).selectExpr("node_id AS src", *onwards),
-            bindings.where("is_optional").selectExpr("state AS src", "node_id AS dst", "scope_id AS locality"),
+            bindings.where("is_optional").selectExpr(
+                "state AS src", "node_id AS dst", "scope_id AS locality"
+            ),
         ]
     )
 

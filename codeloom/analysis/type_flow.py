@@ -166,7 +166,9 @@ def _import_moves(syntax: DataFrame) -> DataFrame:
 
 def _assignments(syntax: DataFrame) -> DataFrame:
     move = _lookup(FEEDS_TARGETS, "concat(parent_type, '.', field_name)")
-    sources = syntax.where(_MAY_HOLD_VALUE).selectExpr("parent_id", f"{SLOT} AS src", f"{move} AS move").dropna()
+    sources = syntax.where(_MAY_HOLD_VALUE).selectExpr(
+        "parent_id", f"{SLOT} AS src", f"{move} AS move"
+    ).dropna()
     targets = syntax.where(_IS_TARGET).selectExpr("file_id", "parent_id", f"{SLOT} AS dst")
     return targets.join(sources, "parent_id").drop("parent_id")
 
@@ -189,7 +191,9 @@ def _field_moves(syntax: DataFrame, receivers: DataFrame) -> DataFrame:
     bases = syntax.where("parent_type = 'Attribute' AND node_type = 'Name'")
     on_self = lookup_join(bases.selectExpr(f"{SLOT} AS slot", "parent_id AS node_id"), receivers, ["slot"])
     field = "concat(class_id, '#', node_label)"
-    return syntax.where("node_type = 'Attribute'").join(on_self.select("node_id", "class_id"), "node_id").selectExpr(
+    return syntax.where("node_type = 'Attribute'").join(
+        on_self.select("node_id", "class_id"), "node_id"
+    ).selectExpr(
         "file_id",
         f"if({_IS_TARGET}, node_id, {field}) AS src",
         f"if({_IS_TARGET}, {field}, node_id) AS dst",

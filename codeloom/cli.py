@@ -142,7 +142,9 @@ def drill(spark: SparkSession, args: Namespace) -> dict:
 def sweep(spark: SparkSession, args: Namespace) -> dict:
     """Delete what is left of old versions of the manifest's files."""
     pipeline, path = _pipeline(spark, args), f"{args.workspace}/reports/sweep"
-    report = sweeps.sweep_generations(pipeline.stores, pipeline.manifest.entries, path, args.only, args.dry_run)
+    report = sweeps.sweep_generations(
+        pipeline.stores, pipeline.manifest.entries, path, args.only, args.dry_run
+    )
     return {"status": "PASS" if report.passed else "FAIL", **report.leftovers}
 
 
@@ -173,7 +175,9 @@ def verify(spark: SparkSession, args: Namespace) -> dict:
 @_command("workspace", "--kafka")
 def validate(spark: SparkSession, args: Namespace) -> dict:
     """Check every message against its topic's format."""
-    found = upkeep.validate_topics(_pipeline(spark, args).topics, f"{args.workspace}/reports/validation").count()
+    found = upkeep.validate_topics(
+        _pipeline(spark, args).topics, f"{args.workspace}/reports/validation"
+    ).count()
     return {"status": "FAIL" if found else "PASS", "violations": found}
 
 

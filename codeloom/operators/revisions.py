@@ -98,7 +98,9 @@ def summarise_revision(old_tree: DataFrame, new_tree: DataFrame) -> DataFrame:
 
     A file that is the same in both is parsed once.
     """
-    both = kept_files(old_tree).selectExpr("*", "true AS is_old").union(kept_files(new_tree).selectExpr("*", "false"))
+    both = kept_files(old_tree).selectExpr("*", "true AS is_old").union(
+        kept_files(new_tree).selectExpr("*", "false")
+    )
     # No element id leaves this function, so each version can stand in as a file of its own.
     versions = stage(
         summarise(

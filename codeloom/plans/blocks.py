@@ -1,10 +1,13 @@
-"""Run a small Python combiner over blocks of rows whose size is bounded, whatever the keys."""
+"""Combiners for graphs: work on blocks of rows whose size is bounded, whatever the keys."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 ROWS_PER_BLOCK = 500_000
@@ -18,17 +21,33 @@ def with_locality(rows: DataFrame, fallback: str) -> DataFrame:
 def map_blocks(
     rows: DataFrame, combine: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Apply ``combine`` to consecutive blocks of each partition."""
+    """Apply ``combine`` to consecutive blocks of each partition, and add each one's ``block_id``."""
 
     def combine_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size = [], 0
-        for batch in batches:
-            block.append(batch)
-            size += batch.num_rows
-            if size >= ROWS_PER_BLOCK:
-                yield combine(pa.concat_batches(block))
-                block, size = [], 0
-        if size:
-            yield combine(pa.concat_batches(block))
-
-    return rows.mapInArrow(combine_partition, schema)
+        for block_id, block in zip(count(TaskContext.get().partitionId() << 32), _blocks(batches)):
+            combined = combine(block)
+            yield combined.append_column("block_id", pa.array(np.full(combined.num_rows, block_id)))
+
+    return rows.mapInArrow(combine_partition, f"{schema}, block_id bigint")
+
+
+def lowest_connected(sources: np.ndarray, targets: np.ndarray, vertices: int) -> np.ndarray:
+    """Union-find: for each of the numbered vertices, the lowest one that links connect it to."""
+    roots = np.arange(vertices)
+    while not np.array_equal(left := roots[sources], right := roots[targets]):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(roots, jumped := roots[roots]):
+            roots = jumped
+    return roots
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += batch.num_rows
+        if size >= ROWS_PER_BLOCK:
+            yield pa.concat_batches(block)
+            block, size = [], 0
+    if size:
+        yield pa.concat_batches(block)

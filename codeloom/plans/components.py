@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from codeloom.plans.blocks import map_blocks, with_locality
+from codeloom.plans.blocks import lowest_connected, map_blocks, with_locality
 from codeloom.plans.grouping import summarise, union_all
 from codeloom.plans.skew import cluster_by, lookup_join
 from codeloom.plans.staging import stage, stage_measured
@@ -125,18 +125,13 @@ def _colour(links: DataFrame, orders: int, attempt: int) -> DataFrame:
 
 
 def _merge_block(links: pa.RecordBatch) -> pa.RecordBatch:
-    """Union-find over one block; each piece is named after its vertex of the lowest rank."""
+    """The connected pieces of one block, each named after its vertex of the lowest rank."""
     ends = pa.concat_arrays([links["src"], links["dst"]]).dictionary_encode()
     codes = ends.indices.to_numpy()
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[codes] = np.concatenate([links["src_rank"], links["dst_rank"]])
     by_rank = np.argsort(ranks)
     sources, targets = np.split(np.argsort(by_rank)[codes], 2)
-
-    roots = np.arange(len(ranks))
-    while not np.array_equal(left := roots[sources], right := roots[targets]):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(roots, jumped := roots[roots]):
-            roots = jumped
+    roots = lowest_connected(sources, targets, len(ranks))
     vertices = ends.dictionary.take(by_rank)
     return pa.record_batch({"vertex": vertices, "piece_id": vertices.take(roots)})

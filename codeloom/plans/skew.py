@@ -22,7 +22,8 @@ MAX_PIECES = 4096
 ROWS_PER_PIECE = 100_000
 TILE_SIDE = 256
 MIN_BYTES_PER_TASK = 256 << 10
-MAX_ROW_GROUP_BYTES = 128 << 20
+# Spark does not cut files into splits smaller than this.
+MIN_SPLIT_BYTES = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -36,13 +37,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def use_all_cores(rows: DataFrame, size_bytes: int) -> DataFrame:
-    """Deal out a modest input before costly work per row, since it may be a single row group.
+    """Deal out a modest input before costly work per row, if its splits would leave most cores idle.
 
     A large input has enough splits of its own and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size_bytes // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size_bytes < MAX_ROW_GROUP_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and size_bytes < MIN_SPLIT_BYTES * cores / 2 else rows
 
 
 def lookup_join(

@@ -3,15 +3,16 @@
 Plain breadth-first search needs one Spark job per hop. Two things shorten that here.
 
 First, like a map-side combiner, each task follows the links that happen to lie in the same
-bounded block of rows. Where links stay within files, that finds nearly all paths, and little
-is left for passes over the whole table.
+bounded block of rows. A connected piece of a block that shares no vertex with another block is
+then finished. Where links stay within files that is nearly all of the graph, and only the
+open pieces go on to be searched in passes of joins.
 
 Second, every such pass also rewrites the links: one that leaves a vertex with a single way in
 is re-attached to that way's start, and one that leaves a vertex with no way in has nothing more
 to deliver and is dropped. The number of links never grows, and trees, chains and chains of
 diamonds that span many blocks take a number of passes that is logarithmic in their depth.
 
-The state is one table of (``vertex``, ``via``, ``origin``, ``hops``, ``fresh``). A row with a
+Their state is one table of (``vertex``, ``via``, ``origin``, ``hops``, ``fresh``). A row with a
 ``via`` is a link from there to ``vertex``. A row without is a known path from ``origin``.
 ``fresh`` marks the rows that the last pass added or improved.
 """
@@ -22,21 +23,24 @@ from collections import defaultdict
 from functools import partial
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from codeloom.plans.blocks import map_blocks, with_locality
+from codeloom.functions.sql import struct_of
+from codeloom.plans.blocks import lowest_connected, map_blocks, with_locality
 from codeloom.plans.grouping import summarise
 from codeloom.plans.skew import cluster_by, lookup_join, pair_join
-from codeloom.plans.staging import Staged, stage_measured
+from codeloom.plans.staging import Staged, stage, stage_measured
 
 # With fewer links times paths than this, no vertex can fan out enough to be worth tiling.
 TILING_THRESHOLD = 200_000_000
 # A block that fans out more than this leaves the rest to the passes, which spread it evenly.
 STEPS_PER_ROW = 8
 
-_UNREACHED = 2**31 - 1
-_BLOCK_ROW = "vertex string, via string, origin string, hops int, expanded boolean"
+_PATH = ("vertex", "origin", "hops")
+_PIECE = ["block_id", "piece_no"]
+_SEARCHED = "vertex string, via string, origin string, hops int, piece_no bigint, is_cut_short boolean"
 
 
 def nearest_origins(links: DataFrame, seeds: DataFrame, hops_per_link: int = 1) -> DataFrame:
@@ -57,12 +61,35 @@ def all_origins(links: DataFrame, seeds: DataFrame) -> DataFrame:
 def _search(links: DataFrame, seeds: DataFrame, hops: int, every_origin: bool) -> DataFrame:
     known = with_locality(seeds, "vertex").selectExpr("vertex", "NULL AS via", "origin", "hops", "locality")
     ways = with_locality(links, "src").selectExpr("dst", "src", "NULL", str(hops), "locality")
-    rows = cluster_by(known.union(ways), ["locality"])
-    state = _stage_state(_search_blocks(rows.drop("locality"), every_origin))
+    blocks = cluster_by(known.union(ways), ["locality"]).drop("locality")
+    searched = stage(map_blocks(blocks, partial(_search_block, every_origin), _SEARCHED))
+    open_pieces = stage_measured(_open_pieces(searched), "count(*) AS pieces")
+    found = searched.where("via IS NULL")
+    if not open_pieces.metrics["pieces"]:
+        return found.selectExpr(*_PATH)
+
+    unfinished = searched.join(open_pieces.rows, _PIECE, "left_semi")
+    state = _keep_best(unfinished.selectExpr("*", "true AS fresh"), every_origin)
     while state.metrics["links"] and state.metrics["fresh_paths"]:
-        outdated, state = state, _stage_state(_keep_best(_extend(state, every_origin), every_origin))
+        outdated, state = state, _keep_best(_extend(state, every_origin), every_origin)
         outdated.discard()
-    return state.rows.where("via IS NULL").selectExpr("vertex", "origin", "hops")
+    finished = found.join(open_pieces.rows, _PIECE, "left_anti")
+    return finished.selectExpr(*_PATH).union(state.rows.where("via IS NULL").selectExpr(*_PATH))
+
+
+def _open_pieces(searched: DataFrame) -> DataFrame:
+    """The pieces that share a vertex or were cut short.
+
+    A vertex lies in at most one piece per block. Vertices that share a hash only cause extra work.
+    """
+    mentions = searched.selectExpr("explode(array(vertex, via)) AS id", *_PIECE, "is_cut_short")
+    vertices = summarise(
+        mentions.where("id IS NOT NULL"),
+        ["xxhash64(id)"],
+        f"collect_set({struct_of(_PIECE)}) AS pieces",
+        "bool_or(is_cut_short) AS is_cut_short",
+    )
+    return vertices.where("size(pieces) > 1 OR is_cut_short").selectExpr("inline(pieces)").distinct()
 
 
 def _extend(state: Staged, every_origin: bool) -> DataFrame:
@@ -91,40 +118,23 @@ def _extend(state: Staged, every_origin: bool) -> DataFrame:
     return extended.union(paths.selectExpr("vertex", "via", "origin", "hops", "false AS fresh"))
 
 
-def _keep_best(rows: DataFrame, every_origin: bool) -> DataFrame:
+def _keep_best(rows: DataFrame, every_origin: bool) -> Staged:
     """Keep the shortest of parallel rows; on a tie the old one, so that the search ends."""
     keys = ["vertex", "via", "origin"] if every_origin else ["vertex", "via"]
     best = "struct(hops, fresh)" if every_origin else "struct(hops, origin, fresh)"
-    return summarise(rows, keys, f"min({best}) AS best").selectExpr(*keys, "best.*")
-
-
-def _stage_state(rows: DataFrame) -> Staged:
+    shortest = summarise(rows.where("NOT vertex <=> via"), keys, f"min({best}) AS best")
     return stage_measured(
-        rows.where(f"NOT vertex <=> via AND hops < {_UNREACHED}"),
+        shortest.selectExpr(*keys, "best.*"),
         "count(via) AS links",
         "count_if(via IS NULL) AS paths",
         "count_if(via IS NULL AND fresh) AS fresh_paths",
     )
 
 
-def _search_blocks(rows: DataFrame, every_origin: bool) -> DataFrame:
-    """The first state. A vertex's best path is fresh only if some block went on from a worse one."""
-    unexpanded = rows.selectExpr("*", "false AS expanded")
-    found = map_blocks(unexpanded, partial(_search_block, every_origin), _BLOCK_ROW)
-    if every_origin:
-        return _keep_best(found.selectExpr("*", "true AS fresh"), every_origin)
-    return summarise(
-        found,
-        ["vertex", "via"],
-        "min(struct(hops, origin)) AS best",
-        "max(struct(hops, origin)) FILTER (WHERE expanded) AS worst_expanded",
-    ).selectExpr("vertex", "via", "best.*", "(best < worst_expanded) IS true AS fresh")
-
-
 def _search_block(every_origin: bool, block: pa.RecordBatch) -> pa.RecordBatch:
-    """The block's rows, and the paths that follow from them alone, expanded shortest first."""
+    """The block's links and the paths that follow from its rows alone, each with its piece."""
     ways_out, queue = defaultdict(list), []
-    for vertex, via, origin, hops, _ in zip(*(column.to_numpy(False).tolist() for column in block.columns)):
+    for vertex, via, origin, hops in set(zip(*(column.to_numpy(False).tolist() for column in block.columns))):
         if via is None:
             queue.append((hops, origin, vertex))
         else:
@@ -137,9 +147,12 @@ def _search_block(every_origin: bool, block: pa.RecordBatch) -> pa.RecordBatch:
             for target, length in ways_out.get(vertex, ()):
                 heappush(queue, (hops + length, origin, target))
                 steps_left -= 1
-    unreached = () if every_origin else ((_UNREACHED, None, vertex) for vertex in ways_out.keys() - found)
-    paths = [
-        {"vertex": vertex, "origin": origin, "hops": hops, "expanded": True}
-        for hops, origin, vertex in (*found.values(), *unreached)
-    ]
-    return pa.concat_batches([block, pa.RecordBatch.from_pylist(paths, block.schema)])
+
+    paths = [dict(zip(reversed(_PATH), path)) for path in (*found.values(), *queue)]
+    links = block.filter(block["via"].is_valid())
+    rows = pa.concat_batches([links, pa.RecordBatch.from_pylist(paths, block.schema)])
+    ends = pa.concat_arrays([rows["vertex"], rows["via"].fill_null(rows["vertex"])]).dictionary_encode()
+    targets, sources = np.split(ends.indices.to_numpy(), 2)
+    pieces = lowest_connected(sources, targets, len(ends.dictionary))[targets]
+    cut_short = np.isin(pieces, pieces[rows.num_rows - len(queue) :])
+    return rows.append_column("piece_no", pa.array(pieces)).append_column("is_cut_short", pa.array(cut_short))

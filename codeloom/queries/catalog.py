@@ -7,7 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codeloom.queries import analysis, discovery, estimates, loads, parsing, revisions, stores, streams, topics
+from codeloom.queries import (
+    analysis,
+    discovery,
+    estimates,
+    loads,
+    parsing,
+    revisions,
+    stores,
+    streams,
+    topics,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codeloom.jobs import proofs
 from codeloom.operators import revisions
-from codeloom.operators.discovery import edited_paths, kept_files, listed_files
+from codeloom.operators.discovery import edited_paths, listed_files
 from codeloom.plans.staging import scratch_folder, stage
 from codeloom.sources.outputs import write_table
 from codeloom.sources.tables import read_table, read_tables

@@ -144,6 +144,8 @@ def merge_messages(table: KeyedTable, rows: DataFrame, first_offset: int) -> Non
     if estimated_bytes(rows) >= REWRITE_SHARE * table.size_in_bytes():
         table.replace(last_per_key(rows.unionByName(table.read()), table.key, POSITION))
         return
-    rivals = table.read().where(f"msg_offset >= {first_offset}").selectExpr(*table.key, f"{_POSITION} AS stored")
+    rivals = table.read().where(f"msg_offset >= {first_offset}").selectExpr(
+        *table.key, f"{_POSITION} AS stored"
+    )
     latest = last_per_key(rows, table.key, POSITION).join(rivals, table.key, "left")
     table.upsert(latest.where(f"stored IS NULL OR {_POSITION} >= stored"))

@@ -88,7 +88,9 @@ _FILES = [f"f{number}" for number in range(8)]
 _HASHES = ["h1", "h1", "h1", "h2", "H1", ""]
 _IDS = [*(f"n{number}" for number in range(60)), "TESTNODE1", "TESTNODE2", "testnode3", "", "\u00e9"]
 _PATHS = ["pkg/__init__.py", "pkg/a.py", "pkg/a/b.py", "pkg.a.py", "solo.py", ".dot/x.py", "Pkg/a.py", "c.py"]
-_IMPORTS = ["pkg", "pkg.a.run", "pkg.a.b.run", "pkg.ab", "solo.*", "solo.run", ".dot.x.run", "c.eval", "c", None]
+_IMPORTS = [
+    "pkg", "pkg.a.run", "pkg.a.b.run", "pkg.ab", "solo.*", "solo.run", ".dot.x.run", "c.eval", "c", None
+]
 _TYPES = "Module FunctionDef FunctionDef AsyncFunctionDef Call Name Store arg Assign If ExternalSymbol".split()
 _TIMES = [
     "2025-03-10T23:30:00Z",

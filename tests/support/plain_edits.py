@@ -10,7 +10,9 @@ def edited(content: bytes, with_marker: bool) -> tuple[str, bytes]:
         text = StringIO(content.decode(), newline=None).read()
     except UnicodeDecodeError:
         return "skipped", content
-    pieces = re.split(r"\n*def _replay_marker\([^)]*\):\n(?:[ \t]+[^\n]*\n?)*", text.removeprefix("# replay edit\n"))
+    pieces = re.split(
+        r"\n*def _replay_marker\([^)]*\):\n(?:[ \t]+[^\n]*\n?)*", text.removeprefix("# replay edit\n")
+    )
     lines = ["".join(pieces).rstrip("\n")]
     if with_marker:
         lines = ["# replay edit", *lines, "", "", "def _replay_marker(n):", "    m = n + 1", "    return m"]

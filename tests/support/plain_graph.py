@@ -33,7 +33,9 @@ def is_kept(rel_path: str) -> bool:
 
 
 def kept_tree(folder, table: str = "source_files") -> dict[str, bytes]:
-    return {row["rel_path"]: row["file_bytes"] for row in load_rows(folder, table) if is_kept(row["rel_path"])}
+    return {
+        row["rel_path"]: row["file_bytes"] for row in load_rows(folder, table) if is_kept(row["rel_path"])
+    }
 
 
 def graphs_of(tree: dict[str, bytes]) -> dict[str, "FileGraph"]:

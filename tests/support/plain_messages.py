@@ -17,7 +17,9 @@ def json_object(text):
 
 
 def moment(text):
-    if not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)", text.upper(), re.ASCII):
+    if not re.fullmatch(
+        r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:[0-5]\d)", text.upper(), re.ASCII
+    ):
         return None
     try:
         return datetime.fromisoformat(text.upper())

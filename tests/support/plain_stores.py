@@ -52,7 +52,9 @@ def messages_of(tree):
     messages = []
     for graph in graphs_of(tree).values():
         sent = [("cpg.nodes", "node", row["node_id"], row["node_type"], {}) for row in graph.nodes]
-        sent += [("cpg.edges", "edge", row["edge_id"], row["edge_type"], {"rel_path": None}) for row in graph.edges]
+        sent += [
+            ("cpg.edges", "edge", row["edge_id"], row["edge_type"], {"rel_path": None}) for row in graph.edges
+        ]
         if graph.document:
             sent.append(("cpg.metadata", "metadata", graph.stamp["file_id"], None, {}))
         else:

@@ -51,7 +51,9 @@ def frame(spark, rows: list[tuple], schema: str):
     """A small DataFrame that needs no Python workers to be read."""
     columns = dict(column.split() for column in schema.split(", "))
     arrow_schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], arrow_schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], arrow_schema)
+    )
 
 
 def run_sql(folder, statement: str) -> list[dict]:

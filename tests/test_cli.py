@@ -28,7 +28,9 @@ def test_stages_one_by_one(run, tmp_path):
     assert run("ingest", workspace) == {"batches": 3}
     assert run("watch", "totals", workspace) == {"batches": 1}
     assert run("validate", workspace)["violations"] == 0
-    assert run("rebuild", workspace) == {"nodes_before": 5, "edges_before": 4, "nodes_after": 5, "edges_after": 4}
+    assert run("rebuild", workspace) == {
+        "nodes_before": 5, "edges_before": 4, "nodes_after": 5, "edges_after": 4
+    }
 
 
 def test_load_drill_and_clean_up(run, tmp_path):

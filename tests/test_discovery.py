@@ -37,7 +37,9 @@ def test_a_rerun_replaces_the_manifest(spark, tmp_path):
     limited = discover(spark, tree, path, limit=6)
     assert [row["rel_path"] for row in rows_of(limited.entries)] == IN_ORDER[:6]
     excluded = len(PYTHON_FILES) - len(IN_ORDER)
-    assert limited.totals == {"total_py_found": len(PYTHON_FILES), "excluded_count": excluded, "included_count": 6}
+    assert limited.totals == {
+        "total_py_found": len(PYTHON_FILES), "excluded_count": excluded, "included_count": 6
+    }
     assert sum(row["included"] for row in rows_of(limited.directories)) == len(IN_ORDER)
     with pytest.raises(LookupError):
         only_entry(limited.entries, IN_ORDER[6])
@@ -55,7 +57,9 @@ def test_marker_edits(spark, data_dir, query):
     for path, content in kept_tree(data_dir).items():
         outcome, result = edited(content, query is discovery.apply_marker_edit)
         digest = sha256(result).hexdigest()
-        expected.append({"rel_path": path, "outcome": outcome, "size_bytes": len(result), "content_hash": digest})
+        expected.append(
+            {"rel_path": path, "outcome": outcome, "size_bytes": len(result), "content_hash": digest}
+        )
     assert_same_rows(query(spark, data_dir), expected)
 
 

@@ -66,10 +66,15 @@ greet(stray, keeper)
 def resolved(spark, data_dir, tmp_path_factory):
     """Each resolved call with its own syntax row and that of its target."""
     tree, folder = kept_tree(data_dir) | PROGRAM, tmp_path_factory.mktemp("program")
-    save_rows(folder, "source_files", [{"rel_path": path, "file_bytes": content} for path, content in tree.items()])
+    save_rows(
+        folder, "source_files", [{"rel_path": path, "file_bytes": content} for path, content in tree.items()]
+    )
     nodes = {row["node_id"]: row for graph in graphs_of(tree).values() for row in graph.syntax}
     calls = rows_of(dynamic_call_resolution(spark, str(folder)))
-    indirect = {row["parent_id"] for row in nodes.values() if row["field_name"] == "func" and row["node_type"] != "Name"}
+    indirect = {
+        row["parent_id"]
+        for row in nodes.values() if row["field_name"] == "func" and row["node_type"] != "Name"
+    }
     assert len(calls) == len({row["call_id"] for row in calls} | indirect)
     return [(row, nodes[row["call_id"]], nodes.get(row["target_id"])) for row in calls]
 
@@ -103,7 +108,9 @@ def test_every_target_is_the_function_that_runs(resolved, tmp_path, monkeypatch)
 
 def test_receivers_outside_the_tree_are_typed_but_not_bound(resolved):
     outside = {row["method_name"]: row for row, call, _ in resolved if call["rel_path"] == "outside.py"}
-    assert {name: (row["evidence"], row["receiver_type"], row["target_id"]) for name, row in outside.items()} == {
+    assert {
+        name: (row["evidence"], row["receiver_type"], row["target_id"]) for name, row in outside.items()
+    } == {
         "getcwd": ("module", "os", None),
         "append": ("builtin", "list", None),
         "join": ("builtin", "str", None),

@@ -18,7 +18,9 @@ from tests.support.tables import frame, load_rows, rows_of, save_rows
 
 def assert_near_percentile(value, values, percent, tolerance):
     ordered, count = sorted(values), len(values)
-    first, last = math.floor((percent - tolerance) * count / 100), math.ceil((percent + tolerance) * count / 100)
+    first, last = math.floor((percent - tolerance) * count / 100), math.ceil(
+        (percent + tolerance) * count / 100
+    )
     assert value in ordered[max(first - 1, 0) : last]
 
 
@@ -39,7 +41,9 @@ def test_live_keys_beyond_the_size_of_the_sketch(spark):
     messages = spark.range(600_000).selectExpr(
         "'t' AS topic", "timestamp_seconds(id % 3 * 86400) AS msg_time", "string(id DIV 3) AS msg_key"
     )
-    assert [row["approx_keys"] for row in rows_of(sketches.live_keys(messages))] == [pytest.approx(200_000, rel=0.03)] * 4
+    assert [row["approx_keys"] for row in rows_of(sketches.live_keys(messages))] == [
+        pytest.approx(200_000, rel=0.03)
+    ] * 4
 
 
 def test_delivery_lag(spark, data_dir):
@@ -77,11 +81,15 @@ def assert_frequent(result, uses):
 
 def test_frequent_names(spark, data_dir):
     labels = (row["node_label"] for row in load_rows(data_dir, "graph_nodes") if row["node_type"] == "Name")
-    assert_frequent(estimates.approx_frequent_names(spark, data_dir), Counter(x for x in labels if x is not None))
+    assert_frequent(
+        estimates.approx_frequent_names(spark, data_dir), Counter(x for x in labels if x is not None)
+    )
 
 
 def test_frequent_names_among_more_names_than_are_tracked(spark):
-    nodes = spark.range(400_000).selectExpr("'Name' AS node_type", "string(if(id % 2 = 0, id % 200, id)) AS node_label")
+    nodes = spark.range(400_000).selectExpr(
+        "'Name' AS node_type", "string(if(id % 2 = 0, id % 200, id)) AS node_label"
+    )
     uses = Counter(str(number if number % 2 else number % 200) for number in range(400_000))
     assert_frequent(sketches.frequent_names(nodes), uses)
 
@@ -91,9 +99,13 @@ def predictions(spark, folder, test_factor):
     for number in range(400):
         file_id, size = f"{number % 16:x}{number}", int(chance.lognormvariate(6, 1.5))
         nodes = int(size * chance.uniform(0.1, 0.2)) * (test_factor if file_id < "4" else 1)
-        entries.append({"rel_path": f"{number}.py", "file_id": file_id, "size_bytes": size, "content_hash": "h"})
+        entries.append(
+            {"rel_path": f"{number}.py", "file_id": file_id, "size_bytes": size, "content_hash": "h"}
+        )
         counts = {"num_ast_nodes": nodes, "num_edges": nodes if number % 11 else None}
-        documents.append({"doc_id": file_id, "file_id": file_id, "file_hash": "h" if number % 7 else "old", **counts})
+        documents.append(
+            {"doc_id": file_id, "file_id": file_id, "file_hash": "h" if number % 7 else "old", **counts}
+        )
     entries.append({"rel_path": "empty.py", "file_id": "e", "size_bytes": 0, "content_hash": "h"})
     save_rows(folder, "manifest_entries", entries)
     save_rows(folder, "file_documents", documents)
@@ -110,7 +122,9 @@ def assert_beats_a_constant(rows):
 
 
 def test_size_model_never_sees_test_labels(spark, tmp_path):
-    honest, tampered = predictions(spark, tmp_path / "honest", 1), predictions(spark, tmp_path / "tampered", 50)
+    honest, tampered = predictions(spark, tmp_path / "honest", 1), predictions(
+        spark, tmp_path / "tampered", 50
+    )
     assert_beats_a_constant(honest)
     assert [row["predicted"] for row in honest] == [row["predicted"] for row in tampered]
 
@@ -121,7 +135,9 @@ def test_size_model_on_the_largest_sample(spark, samples):
 
 def profiles_and_distances(result, nodes):
     """The files' profiles, and each one's distance to every cluster's mean."""
-    uses = Counter((file_id, node_type) for _, file_id, node_type in set(nodes) if None not in (file_id, node_type))
+    uses = Counter(
+        (file_id, node_type) for _, file_id, node_type in set(nodes) if None not in (file_id, node_type)
+    )
     types = sorted({node_type for _, node_type in uses})
     assert sorted(row["file_id"] for row in result) == sorted({file_id for file_id, _ in uses})
     counts = np.array([[uses[row["file_id"], node_type] for node_type in types] for row in result])
@@ -130,7 +146,9 @@ def profiles_and_distances(result, nodes):
     means = np.array([profiles[labels == label].mean(0) for label in range(len(numbers))])
     distances = np.linalg.norm(profiles[:, None] - means, axis=2)
     assert set(numbers) <= set(range(8)) and np.allclose(profiles.sum(1), 1)
-    assert [row["centre_distance"] for row in result] == pytest.approx(distances[range(len(result)), labels], abs=1e-9)
+    assert [row["centre_distance"] for row in result] == pytest.approx(
+        distances[range(len(result)), labels], abs=1e-9
+    )
     return profiles, distances
 
 
@@ -151,7 +169,9 @@ def test_clusters_are_tight_and_repeatable(spark, samples, tmp_path):
 def test_clusters_of_few_files_with_very_many_types(spark, tmp_path):
     nodes = [(f"{name}{number}", name, f"T{number % 300}") for name in "ab" for number in range(300)]
     nodes += [("c", "c", "T1"), ("c", "c", "T1"), ("d", None, "T1"), ("e", "e", None)]
-    result = rows_of(cluster_files(frame(spark, nodes, "node_id string, file_id string, node_type string"), str(tmp_path)))
+    result = rows_of(
+        cluster_files(frame(spark, nodes, "node_id string, file_id string, node_type string"), str(tmp_path))
+    )
     profiles_and_distances(result, nodes)
     clusters = {row["file_id"]: row["cluster_no"] for row in result}
     assert clusters["a"] == clusters["b"] != clusters["c"]

@@ -15,10 +15,14 @@ from tests.support.tables import assert_same_rows, load_rows, rows_of, run_sql
 class StoredGraph:
     def __init__(self, folder):
         self.nodes = {row["node_id"]: row for row in load_rows(folder, "graph_nodes")}
-        self.edges = {(row["edge_id"], row["src_id"], row["dst_id"]): row for row in load_rows(folder, "graph_edges")}
+        self.edges = {
+            (row["edge_id"], row["src_id"], row["dst_id"]): row for row in load_rows(folder, "graph_edges")
+        }
         by_id = sorted(load_rows(folder, "file_documents"), key=lambda row: row["doc_id"], reverse=True)
         self.files = {row["file_id"]: row for row in by_id}
-        self.imports = [(r["src_file_id"], r["dst_file_id"]) for r in run_sql(folder, sql.restatement("import_graph"))]
+        self.imports = [
+            (r["src_file_id"], r["dst_file_id"]) for r in run_sql(folder, sql.restatement("import_graph"))
+        ]
         self.calls = {
             (row["caller_id"], row["callee_id"])
             for row in run_sql(folder, sql.restatement("function_call_graph"))
@@ -69,7 +73,9 @@ def test_cfg_reachability(spark, data_dir, graph):
     for function in graph.typed(*FUNCTIONS):
         own = statements[function]
         hops = distances({vertex: following[vertex] & own for vertex in {function, *own}}, function)
-        expected += [(node_id, function, graph.nodes[node_id]["node_type"], hops.get(node_id)) for node_id in own]
+        expected += [
+            (node_id, function, graph.nodes[node_id]["node_type"], hops.get(node_id)) for node_id in own
+        ]
     check(analysis.cfg_reachability(spark, data_dir), expected)
 
 
@@ -107,7 +113,9 @@ def test_graph_fragments(spark, data_dir, graph):
 
 def test_change_impact(spark, data_dir, graph):
     listed = {row["file_id"]: row["content_hash"] for row in load_rows(data_dir, "manifest_entries")}
-    triggers = [f for f, row in graph.files.items() if f not in listed or row["file_hash"] not in (None, listed[f])]
+    triggers = [
+        f for f, row in graph.files.items() if f not in listed or row["file_hash"] not in (None, listed[f])
+    ]
     reached = plain_search.nearest([(imported, importer) for importer, imported in graph.imports], triggers)
     expected = [(file_id, graph.files[file_id]["rel_path"], *best) for file_id, best in reached.items()]
     check(analysis.change_impact(spark, data_dir), expected)

@@ -67,7 +67,9 @@ def test_only_one_whole_object_is_a_body(spark):
 
 
 def test_date_times(spark):
-    clocks = ["2024-02-29T23:59:59", "2025-02-29T00:00:00", "1969-12-31t00:00:00.1234567891", "2025-01-01T24:00:00"]
+    clocks = [
+        "2024-02-29T23:59:59", "2025-02-29T00:00:00", "1969-12-31t00:00:00.1234567891", "2025-01-01T24:00:00"
+    ]
     clocks += ["2025-01-01 00:00:00", "2025-1-1T00:00:00", "2025-01-01T00:00", "2025-01-01T00:00:00.", ""]
     zones = ["Z", "z", "+05:30", "-23:59", "+24:00", "+0100", "", "Z\n"]
     texts = frame(spark, [(clock + zone,) for clock in clocks for zone in zones], "text string")
@@ -84,7 +86,9 @@ def graph(spark):
 
 @pytest.mark.parametrize("topic", TOPICS, ids=lambda topic: topic.name)
 def test_own_messages_are_valid(graph, topic):
-    placed = graph_messages(graph)[topic].selectExpr("*", "'' AS topic", "0 AS msg_partition", "0 AS msg_offset")
+    placed = graph_messages(graph)[topic].selectExpr(
+        "*", "'' AS topic", "0 AS msg_partition", "0 AS msg_offset"
+    )
     assert rows_of(validation.violations(placed, topic)) == []
 
 

@@ -29,7 +29,10 @@ def chain(prefix, length):
 
 
 def largest_share(rows):
-    sizes = [row["count"] for row in rows_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    sizes = [
+        row["count"]
+        for row in rows_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())
+    ]
     return max(sizes) / sum(sizes)
 
 
@@ -82,19 +85,27 @@ def test_rank_runs_on_over_partitions(spark, as_if_huge):
 
 def test_deep_chains_of_diamonds_need_few_passes(spark, monkeypatch):
     monkeypatch.setattr(traversal, "STEPS_PER_ROW", 0)
-    links = chain("a", 1500) + [link for n in range(0, 1500, 3) for link in ((f"a{n}", f"b{n}"), (f"b{n}", f"a{n + 3}"))]
+    links = chain("a", 1500) + [
+        link for n in range(0, 1500, 3) for link in ((f"a{n}", f"b{n}"), (f"b{n}", f"a{n + 3}"))
+    ]
     links += [*chain("lost", 40), ("lost40", "lost0"), ("a900", "a100")]
     passes = []
-    monkeypatch.setattr(traversal, "stage_measured", lambda *args: passes.append(1) or staging.stage_measured(*args))
+    monkeypatch.setattr(
+        traversal, "stage_measured", lambda *args: passes.append(1) or staging.stage_measured(*args)
+    )
     found = rows_of(traversal.nearest_origins(links_of(spark, links), seeds_of(spark, ["a0"])))
-    assert {row["vertex"]: (row["hops"], row["origin"]) for row in found} == plain_search.nearest(links, ["a0"])
+    assert {row["vertex"]: (row["hops"], row["origin"]) for row in found} == plain_search.nearest(
+        links, ["a0"]
+    )
     assert len(passes) < 20
 
 
 def test_searches_on_a_tangled_graph(spark, as_if_huge):
     links, origins = random_links(1, 60, 110), ["v1", "v2", "v3", "alone"]
     graph = links_of(spark, links), seeds_of(spark, origins)
-    nearest = {row["vertex"]: (row["hops"], row["origin"]) for row in rows_of(traversal.nearest_origins(*graph))}
+    nearest = {
+        row["vertex"]: (row["hops"], row["origin"]) for row in rows_of(traversal.nearest_origins(*graph))
+    }
     assert nearest == plain_search.nearest(links, origins)
     expected = [
         {"vertex": vertex, "origin": origin, "hops": hops}

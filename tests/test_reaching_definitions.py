@@ -79,7 +79,9 @@ def observed_flows(program, runs):
 
 
 PLAIN = {f"plain{seed}": random_program(seed, 2, ["if", "while", "jump"]) for seed in range(40)}
-RAISING = {f"raising{seed}": random_program(seed, 3, ["try", "try", "raise", "while", "jump"]) for seed in range(40)}
+RAISING = {
+    f"raising{seed}": random_program(seed, 3, ["try", "try", "raise", "while", "jump"]) for seed in range(40)
+}
 
 
 @pytest.fixture(scope="module")
@@ -88,15 +90,21 @@ def flows(spark, data_dir, tmp_path_factory):
     programs = {name: text for name, (text, _) in CASES.items()} | PLAIN | RAISING
     tree = kept_tree(data_dir) | {f"{name}.py": text.encode() for name, text in programs.items()}
     folder = tmp_path_factory.mktemp("programs")
-    save_rows(folder, "source_files", [{"rel_path": path, "file_bytes": content} for path, content in tree.items()])
+    save_rows(
+        folder, "source_files", [{"rel_path": path, "file_bytes": content} for path, content in tree.items()]
+    )
     graphs = graphs_of(tree).values()
     lines = {row["node_id"]: row["start_line"] for graph in graphs for row in graph.syntax}
-    by_scope = {edge["edge_id"]: edge for graph in graphs for edge in graph.edges if edge["edge_type"] == "DFG"}
+    by_scope = {
+        edge["edge_id"]: edge for graph in graphs for edge in graph.edges if edge["edge_type"] == "DFG"
+    }
     found = defaultdict(set)
     for row in rows_of(path_sensitive_dataflow(spark, str(folder))):
         edge = by_scope.pop(row["edge_id"])
         assert row.items() <= edge.items()
-        found[edge["rel_path"].removesuffix(".py"), row["var_name"]].add((lines[row["src_id"]], lines[row["dst_id"]]))
+        found[edge["rel_path"].removesuffix(".py"), row["var_name"]].add(
+            (lines[row["src_id"]], lines[row["dst_id"]])
+        )
     return found
 
 

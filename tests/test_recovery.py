@@ -77,7 +77,9 @@ def test_a_sweep_stopped_after_its_edges_finishes_later(spark, data_dir, tmp_pat
         sweeps.sweep_generations(stores, entries, f"{tmp_path}/report")
     report = sweeps.sweep_generations(stores, entries, f"{tmp_path}/report")
     undisturbed = f"SELECT rel_path, nodes_after, edges_after FROM ({sql.restatement('generation_sweep')})"
-    assert_same_rows(report.files.select("rel_path", "nodes_after", "edges_after"), run_sql(data_dir, undisturbed))
+    assert_same_rows(
+        report.files.select("rel_path", "nodes_after", "edges_after"), run_sql(data_dir, undisturbed)
+    )
     assert report.leftovers["stale_nodes"] == report.leftovers["stale_edges"] == 0
 
 
@@ -94,7 +96,9 @@ def test_the_metadata_stream_resumes_and_applies_no_batch_twice(spark, tmp_path,
     with pytest.raises(StreamingQueryException):
         crashing.drain()
 
-    save_rows(tmp_path, "metadata_messages", [message(4, {"file_id": "f", "loc": 4}), message(7, {"file_id": "g"})])
+    save_rows(
+        tmp_path, "metadata_messages", [message(4, {"file_id": "f", "loc": 4}), message(7, {"file_id": "g"})]
+    )
     job = ingest.metadata_ingest(topics, stores)
     job.drain()
     ingest.metadata_ingest(topics, stores).drain()
@@ -104,7 +108,9 @@ def test_the_metadata_stream_resumes_and_applies_no_batch_twice(spark, tmp_path,
     assert sorted(map(tuple, documents.collect())) == [("f", 5, 2), ("g", None, 1)]
     lines = [(1, n, r.message) for n, r in enumerate(caplog.records) if r.name.startswith("codeloom")]
     runs = stream_logs.runs(frame(spark, lines, "log_id bigint, line_no bigint, log_line string"))
-    assert [row.resume_kind for row in runs.orderBy("run_no").collect()] == ["initial", "repeated", "resumed", "idle"]
+    assert [row.resume_kind for row in runs.orderBy("run_no").collect()] == [
+        "initial", "repeated", "resumed", "idle"
+    ]
 
 
 def test_placeholders_fill_and_dead_letters_never_repeat(spark, tmp_path):
@@ -116,7 +122,9 @@ def test_placeholders_fill_and_dead_letters_never_repeat(spark, tmp_path):
     ingest.edge_ingest(topics, stores).drain()
     assert stored() == {"a": None, "b": None}
     for _ in range(2):
-        save_rows(tmp_path, "node_messages", [message(0, {"node": {"id": "a", "type": "Call"}}), message(1, [])])
+        save_rows(
+            tmp_path, "node_messages", [message(0, {"node": {"id": "a", "type": "Call"}}), message(1, [])]
+        )
         ingest.node_ingest(topics, stores).drain()
     upkeep.rebuild_graph(topics, stores)
     assert stored() == {"a": "Call", "b": None}
@@ -143,7 +151,12 @@ def test_saves_that_arrive_late_or_twice(spark, tmp_path):
     contents = [b"a = 1\n", None, b"def (", b"b = f(2)\n"]
     orders = {"a.py": [0, 3, 2], "b.py": [0, 1, 2], "c.py": [2, 1, 3], "d.py": [3, 0, 1], "e.py": [3, 2, 0]}
     saves = [
-        {"save_id": step * 10 + number, "rel_path": path, "saved_at": START, "file_bytes": contents[order[step]]}
+        {
+            "save_id": step * 10 + number,
+            "rel_path": path,
+            "saved_at": START,
+            "file_bytes": contents[order[step]],
+        }
         for step in range(3)
         for number, (path, order) in enumerate(orders.items())
     ]
@@ -151,7 +164,9 @@ def test_saves_that_arrive_late_or_twice(spark, tmp_path):
     pipeline.backfill(tree_of(spark, OLD))
     for delivery in (saves[10:], saves[:5], saves[:12]):
         save_rows(tmp_path, "file_saves", delivery)
-        job = SaveReplay(stream_table(spark, str(tmp_path), "file_saves"), pipeline.stores, f"{tmp_path}/saves")
+        job = SaveReplay(
+            stream_table(spark, str(tmp_path), "file_saves"), pipeline.stores, f"{tmp_path}/saves"
+        )
         job.drain()
     in_order = PlainStores(OLD, *({save["rel_path"]: save["file_bytes"]} for save in saves))
     assert_same_rows(pipeline.elements(), in_order.elements())

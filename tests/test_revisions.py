@@ -31,8 +31,12 @@ def test_two_parses_have_the_same_fingerprints(spark, data_dir, old, tmp_path):
             ids = sorted(graph.ids(kind))
             row |= {f"{kind}s": len(ids), f"{kind}_digest": sha256(",".join(ids).encode()).hexdigest()}
         expected += [row] if graph.document else []
-    assert_same_rows(proofs.prove_repeatable(read_table(spark, data_dir, "source_files"), str(tmp_path)), expected)
-    assert read_summary(spark, f"{tmp_path}/summary") == {"status": "PASS", "files": len(expected), "failures": 0}
+    assert_same_rows(
+        proofs.prove_repeatable(read_table(spark, data_dir, "source_files"), str(tmp_path)), expected
+    )
+    assert read_summary(spark, f"{tmp_path}/summary") == {
+        "status": "PASS", "files": len(expected), "failures": 0
+    }
 
 
 def test_only_edited_files_lose_ids(spark, data_dir, old, new, tmp_path):
@@ -42,7 +46,11 @@ def test_only_edited_files_lose_ids(spark, data_dir, old, new, tmp_path):
         row = {"rel_path": path, "hash_changed": before.stamp != after.stamp}
         for kind in ("node", "edge"):
             was, now = before.ids(kind), after.ids(kind)
-            row |= {f"{kind}s_survived": len(was & now), f"{kind}s_stale": len(was - now), f"{kind}s_new": len(now - was)}
+            row |= {
+                f"{kind}s_survived": len(was & now),
+                f"{kind}s_stale": len(was - now),
+                f"{kind}s_new": len(now - was),
+            }
         expected.append(row | {"nodes_delta": row["nodes_stale"] + row["nodes_new"]})
     trees = read_tables(spark, data_dir, "source_files", "revised_files")
     assert_same_rows(proofs.prove_isolation(*trees, str(tmp_path)), expected)
@@ -54,14 +62,18 @@ def fate(was, now):
         return "stale" if was else "new"
     if was.get("node_label") != now.get("node_label"):
         return "relabelled"
-    return "moved" if any(was.get(line) != now.get(line) for line in ("start_line", "end_line")) else "survived"
+    return "moved" if any(
+        was.get(line) != now.get(line) for line in ("start_line", "end_line")
+    ) else "survived"
 
 
 def test_fate_of_each_element(spark, data_dir, old, new):
     expected = []
     for path in (path for path in old.keys() & new.keys() if old[path].stamp != new[path].stamp):
         for kind in ("node", "edge"):
-            was, now = ({row[f"{kind}_id"]: row for row in getattr(tree[path], f"{kind}s")} for tree in (old, new))
+            was, now = (
+                {row[f"{kind}_id"]: row for row in getattr(tree[path], f"{kind}s")} for tree in (old, new)
+            )
             expected += [
                 {
                     "element_kind": kind,
@@ -86,7 +98,12 @@ def test_revision_summary(spark, data_dir, old, new):
 
     before, after = totals(old), totals(new)
     expected = [
-        {"metric": name, "baseline": before[name], "revised": after[name], "difference": after[name] - before[name]}
+        {
+            "metric": name,
+            "baseline": before[name],
+            "revised": after[name],
+            "difference": after[name] - before[name],
+        }
         for name in before
     ]
     assert_same_rows(revisions.revision_summary(spark, data_dir), expected)

@@ -31,7 +31,9 @@ def test_a_keyed_table_behaves_like_a_dict(spark, tmp_path, monkeypatch, limits)
         monkeypatch.setattr(keyed_table, name, value)
     table = KeyedTable(spark, str(tmp_path), {"key": "int", "value": "int"}, ["key"])
     chance, model, history = random.Random(1), {}, []
-    for step, action in enumerate("delete upsert upsert delete upsert clear upsert delete upsert upsert".split()):
+    for step, action in enumerate(
+        "delete upsert upsert delete upsert clear upsert delete upsert upsert".split()
+    ):
         changes = {key: chance.choice([step, None]) for key in chance.sample(range(8), 3)}
         rows = frame(spark, list(changes.items()), "key int, value int")
         if action == "upsert":
@@ -106,7 +108,9 @@ def test_database_exports_carry_the_keys_they_merge_on(spark, data_dir, connecto
     nodes, edges, documents = read_tables(spark, data_dir, "graph_nodes", "graph_edges", "file_documents")
     databases.write_documents(documents, "mongodb://documents.invalid")
     databases.write_graph(nodes, edges, "bolt://graph.invalid")
-    for (options, rows), key_option in zip(connector_writes, ("idFieldList", "node.keys", "relationship.keys"), strict=True):
+    for (options, rows), key_option in zip(
+        connector_writes, ("idFieldList", "node.keys", "relationship.keys"), strict=True
+    ):
         assert rows and all(options[key_option] in row for row in rows)
     files = [row["file_id"] for row in connector_writes[0][1]]
     assert len(files) == len(set(files))
