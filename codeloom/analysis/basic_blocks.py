@@ -74,7 +74,8 @@ _CATCH = f"""concat(nullif({node_paths.nearest("node_path", _TRY_TYPES, _GUARDED
 _LIST_END = "list end"
 
 # Which of its scope's outermost statements a node lies in. Control only moves forward between them.
-REGION = r"coalesce(try_cast(regexp_extract(node_path, r'^(?:.*FunctionDef|Module)/(?:body\[(\d+))?', 1) AS int), 0)"
+_OUTERMOST = r"r'^(?:.*FunctionDef|Module)/(?:body\[(\d+))?'"
+REGION = f"coalesce(try_cast(regexp_extract(node_path, {_OUTERMOST}, 1) AS int), 0)"
 _PLACE = ("scope_id", f"{REGION} AS region")
 
 

@@ -80,7 +80,13 @@ def _indirect_calls(syntax: DataFrame) -> DataFrame:
     Calls of a plain name count only if that name is a variable of the calling scope.
     """
     called = syntax.where(roles.IS_CALLED).selectExpr(
-        "parent_id AS call_id", "file_id", "start_line", "node_id", "node_type", "node_label", f"{SLOT} AS slot"
+        "parent_id AS call_id",
+        "file_id",
+        "start_line",
+        "node_id",
+        "node_type",
+        "node_label",
+        f"{SLOT} AS slot",
     )
     is_first = "field_name IN ('value', 'args') AND sibling_index = 0"
     is_name = "field_name = 'args' AND sibling_index = 1 AND node_type = 'Constant'"

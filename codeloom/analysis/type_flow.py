@@ -210,12 +210,11 @@ def _free_variables(syntax: DataFrame) -> DataFrame:
         "min(node_path) AS node_path",
     )
     scopes = node_paths.enclosing("node_path", ("Module", *roles.FUNCTION_TYPES))
+    scope_id = ids.element_id("file_id", "scope_path")
     candidates = (
         variables.where("NOT is_bound")
         .selectExpr("*", f"posexplode({scopes}) AS (depth, scope_path)")
-        .selectExpr(
-            "file_id", "slot", "name", "depth", f"concat({ids.element_id('file_id', 'scope_path')}, '|', name) AS outer_slot"
-        )
+        .selectExpr("file_id", "slot", "name", "depth", f"concat({scope_id}, '|', name) AS outer_slot")
     )
     bound = syntax.where(_BINDS).selectExpr(f"{_VARIABLE} AS outer_slot", "true AS is_bound").distinct()
     return summarise(

@@ -6,6 +6,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,13 @@ from codeloom.queries.catalog import all_queries
 from codeloom.session import build_session
 from codeloom.sources import databases
 from codeloom.sources.outputs import Output, write_table
-from codeloom.sources.schemas import SOURCE_FILE, ddl
+from codeloom.sources.schemas import FILE_SAVE, SOURCE_FILE, ddl
+from codeloom.sources.tables import stream_parquet
 from codeloom.sources.topics import KafkaTopics
 from codeloom.streaming import ingest as ingest_jobs
 from codeloom.streaming import monitors
 from codeloom.streaming.job import StreamJob
+from codeloom.streaming.saves import SaveReplay
 
 Command = Callable[[SparkSession, Namespace], dict]
 
@@ -39,6 +42,7 @@ _ARGUMENTS = {
     "output": {"help": "where to write the result"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
     "data_dir": {"help": "a folder of exported tables"},
+    "saves": {"help": "a folder in which Parquet files of saves arrive"},
     "monitor": {"choices": list(_MONITORS)},
     "--only": {"metavar": "REL_PATH", "help": "work on this one file"},
     "--limit": {"type": int, "help": "list only the first files"},
@@ -47,6 +51,7 @@ _ARGUMENTS = {
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. every '30 seconds'"},
     "--dry-run": {**_SWITCH, "help": "report, but delete nothing"},
     "--prefix": {"help": "delete the nodes whose id starts with this instead"},
+    "--tables": {"metavar": "DATA_DIR", "help": "write a new folder for the query command"},
     "--mongodb": {"metavar": "URI", "help": "upsert the documents here"},
     "--neo4j": {"metavar": "URL", "help": "merge the graph here"},
 }
@@ -103,6 +108,14 @@ def watch(spark: SparkSession, args: Namespace) -> dict:
     return _run_streams([job], args.every)
 
 
+@_command("saves", "workspace", "--every")
+def follow(spark: SparkSession, args: Namespace) -> dict:
+    """Keep the stores current from a stream of file saves."""
+    saves = stream_parquet(spark, args.saves, FILE_SAVE)
+    job = SaveReplay(saves, _pipeline(spark, args).stores, f"{args.workspace}/saves")
+    return _run_streams([job], args.every)
+
+
 @_command("source", "workspace", "--kafka")
 def load(spark: SparkSession, args: Namespace) -> dict:
     """Discover, parse, publish, ingest and verify a source tree."""
@@ -148,6 +161,14 @@ def sweep(spark: SparkSession, args: Namespace) -> dict:
     return {"status": "PASS" if report.passed else "FAIL", **report.leftovers}
 
 
+@_command("workspace")
+def settle(spark: SparkSession, args: Namespace) -> dict:
+    """Sweep only the files whose current version has fully arrived, and list the others."""
+    pipeline, path = _pipeline(spark, args), f"{args.workspace}/reports/waiting"
+    files = sweeps.sweep_complete_generations(pipeline.stores, pipeline.manifest.entries, path)
+    return dict(files.groupBy("gate").count().collect())
+
+
 @_command("workspace", "--prefix")
 def purge(spark: SparkSession, args: Namespace) -> dict:
     """Delete the files that the manifest no longer lists from the stores."""
@@ -189,15 +210,25 @@ def rebuild(spark: SparkSession, args: Namespace) -> dict:
     return files.selectExpr(*(f"sum({name}) AS {name}" for name in files.columns[1:])).first().asDict()
 
 
-@_command("workspace", "--mongodb", "--neo4j")
+@_command("workspace", "output", "--kafka")
+def tidy(spark: SparkSession, args: Namespace) -> dict:
+    """Write compacted copies of the topics, and one of the errors of the last seven days."""
+    tidied = upkeep.tidy_topics(_pipeline(spark, args).topics, args.output, datetime.now(UTC))
+    return {topic.name: messages.count() for topic, messages in tidied.items()}
+
+
+@_command("workspace", "--tables", "--mongodb", "--neo4j", "--kafka")
 def export(spark: SparkSession, args: Namespace) -> dict:
-    """Upsert the stores into MongoDB and Neo4j."""
-    nodes, edges, documents = _pipeline(spark, args).stores.read()
+    """Export the workspace as tables, or upsert its stores into MongoDB and Neo4j."""
+    pipeline = _pipeline(spark, args)
+    nodes, edges, documents = pipeline.stores.read()
+    if args.tables:
+        pipeline.export_tables(args.tables)
     if args.mongodb:
         databases.write_documents(documents, args.mongodb)
     if args.neo4j:
         databases.write_graph(nodes, edges, args.neo4j)
-    return {"documents": bool(args.mongodb), "graph": bool(args.neo4j)}
+    return {"exported": [target for target in ("tables", "mongodb", "neo4j") if getattr(args, target)]}
 
 
 @_command("name", "data_dir", "output")

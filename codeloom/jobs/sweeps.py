@@ -105,6 +105,7 @@ def purge_removed_files(stores: Stores, entries: DataFrame) -> DataFrame:
     """
     nodes, edges, documents = stores.read()
     removed = stage(sweep.removed_files(entries, nodes, edges, documents))
+    stores.unload(removed)
     purged = stores.delete_elements(sweep.elements_of_files(nodes, edges, removed))
     purged_documents = documents.join(removed, "file_id", "left_semi")
     stores.documents.delete(purged_documents)

@@ -1,8 +1,9 @@
-"""Routine work on topics and stores: validate, drain, sweep, rebuild and redeliver."""
+"""Routine work on topics and stores: validate, tidy, drain, sweep, rebuild and redeliver."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from codeloom.operators import audit, sweep, validation
 from codeloom.operators.decoding import decode_edges, decode_nodes
 from codeloom.operators.metadata import current_documents
+from codeloom.operators.topic_upkeep import compact, retain
 from codeloom.plans.concurrency import run_together
 from codeloom.plans.grouping import count_by, union_all, with_counts
 from codeloom.plans.staging import stage_measured
@@ -38,6 +40,16 @@ def validate_topics(topics: TopicReader, path: str) -> DataFrame:
     return written
 
 
+def tidy_topics(topics: TopicReader, path: str, now: datetime | None = None) -> dict[Topic, DataFrame]:
+    """Write each topic as its policy leaves it: compacted, or without its expired messages."""
+    tidied = {}
+    for topic in TOPICS:
+        messages = topics.read(topic)
+        kept = retain(messages, topic.retention, now) if topic.retention else compact(messages)
+        tidied[topic] = write_table(schemas.conform(kept, schemas.MESSAGE), f"{path}/{topic.name}")
+    return tidied
+
+
 def route_dead_letters(topics: TopicReader, stores: Stores) -> DataFrame:
     """Catch the dead-letter tables up with the node and edge topics, and return their rows."""
 
@@ -87,8 +99,8 @@ def rebuild_graph(topics: TopicReader, stores: Stores) -> DataFrame:
     """Empty the graph and load it from the beginning of its topics; returns sizes per file."""
     nodes_before, edges_before, _ = stores.read()
     stores.forget_progress(NODES, EDGES)
-    stores.edges.clear()
-    stores.nodes.clear()
+    for table in (stores.loaded, stores.edges, stores.nodes):
+        table.clear()
     run_together(
         stores.spark,
         lambda: node_ingest(topics, stores).drain(),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from codeloom.functions.sql import quote, struct_of
 from codeloom.functions.times import rfc3339_micros
-from codeloom.plans.skew import estimated_bytes, use_all_cores
+from codeloom.plans.sizing import estimated_bytes, use_all_cores
 from codeloom.sources import message_formats as formats
 from codeloom.sources.message_formats import Field
 from codeloom.sources.schemas import EDGE_COUNT_COLUMNS

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import batched, chain, groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,10 +16,12 @@ from codeloom.operators.code_graph import CodeGraph
 from codeloom.operators.discovery import kept_files
 from codeloom.operators.syntax import syntax_rows
 from codeloom.plans.grouping import summarise, union_all
+from codeloom.plans.skew import lookup_join
 from codeloom.plans.staging import stage
 from codeloom.sources.schemas import EDGE_COUNT_COLUMNS, Schema, ddl
 
-BATCH_SIZE = 10_000
+IDS_PER_RUN = 1_000
+DIGESTS_PER_BATCH = 10_000
 
 _DIGEST: Schema = {
     "file_id": "string",
@@ -122,34 +124,14 @@ def summarise_revision(old_tree: DataFrame, new_tree: DataFrame) -> DataFrame:
     return totals.selectExpr("*", "revised - baseline AS difference")
 
 
-def fingerprints(graph: CodeGraph) -> DataFrame:
-    """Per file, the number and the SHA-256 of its sorted node ids and edge ids.
-
-    SHA-256 cannot be computed in parts, so the ids go through Spark's spilling sort and are
-    hashed as they stream by. No file's ids are ever held in memory together.
-    """
-    digests = (
-        graph.elements.selectExpr("file_id", "file_hash", "element_kind AS kind", "element_id")
-        .repartition("file_id", "kind")
-        .sortWithinPartitions("file_id", "kind", "element_id")
-        .mapInArrow(_digest_ids, ddl(_DIGEST))
-    )
-    return summarise(
-        digests,
-        ["file_id", "file_hash"],
-        *(f"sum(if(kind = '{kind}', ids, 0)) AS {kind}s" for kind in ("node", "edge")),
-        *(
-            f"coalesce(max(digest) FILTER (WHERE kind = '{kind}'), sha2('', 256)) AS {kind}_digest"
-            for kind in ("node", "edge")
-        ),
-    )
-
-
 def compare_parses(first: CodeGraph, second: CodeGraph) -> DataFrame:
     """Each file's fingerprint in the first parse, and whether the second parse agrees."""
-    paths = first.syntax.where("node_type = 'Module'").select("rel_path", "file_id")
-    again = fingerprints(second).selectExpr("file_id", "struct(*) AS again")
-    both = paths.join(fingerprints(first), "file_id").join(again, "file_id", "left")
+    elements = f"greatest(num_ast_nodes, coalesce(num_edges, {2**31}))"
+    digits = f"int(ceil(log(16, greatest({elements} / {IDS_PER_RUN}, 1))))"
+    files = stage(first.metadata.selectExpr("rel_path", "file_id", f"{digits} AS digits"))
+    large = files.where("digits > 0").drop("rel_path")
+    again = _fingerprints(second, large).selectExpr("file_id", "struct(*) AS again")
+    both = files.join(_fingerprints(first, large), "file_id").join(again, "file_id", "left")
     return both.selectExpr(
         "rel_path",
         "nodes",
@@ -162,19 +144,43 @@ def compare_parses(first: CodeGraph, second: CodeGraph) -> DataFrame:
     )
 
 
-def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(zip(*(c.to_numpy(False) for c in b.columns)) for b in batches)
+def _fingerprints(graph: CodeGraph, large_files: DataFrame) -> DataFrame:
+    """Per file, the number and the SHA-256 of its sorted node ids and edge ids.
+
+    Ids are hashes, so their first ``digits`` cut a large file into even runs that are sorted and
+    joined in parallel. Only SHA-256 itself, which has no parts, then streams over the runs.
+    """
+    sized = lookup_join(graph.elements, large_files, ["file_id"], "left", keys_like=graph.syntax)
+    runs = summarise(
+        sized,
+        ["file_id", "file_hash", "element_kind AS kind", "left(element_id, coalesce(digits, 0)) AS run"],
+        "sort_array(collect_set(element_id)) AS ids",
+    )
     digests = (
-        dict(zip(_DIGEST, (*group, *_count_and_hash(map(itemgetter(3), members)))))
-        for group, members in groupby(rows, itemgetter(0, 1, 2))
+        runs.selectExpr("file_id", "file_hash", "kind", "run", "size(ids)", "array_join(ids, ',')")
+        .repartition("file_id", "kind")
+        .sortWithinPartitions("file_id", "kind", "run")
+        .mapInArrow(_digest_runs, ddl(_DIGEST))
+    )
+    return summarise(
+        digests,
+        ["file_id", "file_hash"],
+        *(f"sum(if(kind = '{kind}', ids, 0)) AS {kind}s" for kind in ("node", "edge")),
+        *(
+            f"coalesce(max(digest) FILTER (WHERE kind = '{kind}'), sha2('', 256)) AS {kind}_digest"
+            for kind in ("node", "edge")
+        ),
     )
-    for done in batched(digests, BATCH_SIZE):
-        yield pa.RecordBatch.from_pylist(done)
 
 
-def _count_and_hash(sorted_ids: Iterator[str]) -> tuple[int, str]:
-    digest, count = sha256(), 0
-    for run in batched((element_id for element_id, _ in groupby(sorted_ids)), BATCH_SIZE):
-        digest.update((("," if count else "") + ",".join(run)).encode())
-        count += len(run)
-    return count, digest.hexdigest()
+def _digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests() -> Iterator[dict]:
+        runs = (run for batch in batches for run in zip(*batch.to_pydict().values()))
+        for group, members in groupby(runs, itemgetter(0, 1, 2)):
+            digest, total = sha256(), 0
+            for *_, count, joined in members:
+                digest.update((f",{joined}" if total else joined).encode())
+                total += count
+            yield dict(zip(_DIGEST, (*group, total, digest.hexdigest())))
+
+    return map(pa.RecordBatch.from_pylist, batched(digests(), DIGESTS_PER_BATCH))

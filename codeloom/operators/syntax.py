@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from codeloom.functions.ids import ELEMENT_ID_LENGTH
-from codeloom.session import task_count
+from codeloom.plans.sizing import tasks_to_expand
 from codeloom.sources.schemas import Schema, ddl
 
 LABEL_FIELDS = ("name", "id", "arg", "attr")
@@ -70,7 +70,7 @@ def parse(files: DataFrame, columns: Iterable[str]) -> DataFrame:
     schema = {name: (FILE_COLUMNS | NODE_COLUMNS)[name] for name in columns}
     sources = files.selectExpr("rel_path", "file_id", "content_hash", "file_bytes")
     # Text is far smaller than its syntax rows, so this is the cheap place to even out the work.
-    balanced = sources.repartition(task_count(files.sparkSession), "file_id", "content_hash")
+    balanced = sources.repartition(tasks_to_expand(sources), "file_id", "content_hash")
     return balanced.mapInArrow(partial(_parse_batches, schema), ddl(schema))
 
 

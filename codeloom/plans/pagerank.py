@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from codeloom.plans.grouping import summarise, union_all
-from codeloom.plans.skew import fits_broadcast, lookup_join
+from codeloom.plans.sizing import fits_broadcast
+from codeloom.plans.skew import lookup_join
 from codeloom.plans.staging import stage, stage_measured
 
 STEPS_PER_JOB = 4

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.plans.grouping import count_by
-from codeloom.session import task_count
+from codeloom.plans.sizing import fits_broadcast, tasks_to_expand
 
 # Only the heaviest keys are split. That bounds the broadcast list of keys to a few MB, while
 # any key that is left whole holds less than a hundred-thousandth of the rows.
@@ -21,29 +21,6 @@ MAX_SPLIT_KEYS = 100_000
 MAX_PIECES = 4096
 ROWS_PER_PIECE = 100_000
 TILE_SIDE = 256
-MIN_BYTES_PER_TASK = 256 << 10
-# Spark does not cut files into splits smaller than this.
-MIN_SPLIT_BYTES = 4 << 20
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: true for scans, and on the high side for joins."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark, going by its own size estimate and threshold, would broadcast ``rows``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def use_all_cores(rows: DataFrame, size_bytes: int) -> DataFrame:
-    """Deal out a modest input before costly work per row, if its splits would leave most cores idle.
-
-    A large input has enough splits of its own and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size_bytes // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size_bytes < MIN_SPLIT_BYTES * cores / 2 else rows
 
 
 def lookup_join(
@@ -75,12 +52,13 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     """
     heavy = _heavy_keys(keys, TILE_SIDE, left_tiles=left, right_tiles=right)
     tile = [*keys, "left_tile", "right_tile"]
+    tasks = max(tasks_to_expand(left), tasks_to_expand(right))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
             _with_pieces(rows, heavy, keys)
             .selectExpr(*rows.columns, _deal(rows, own), _copy(other))
-            .repartition(task_count(rows.sparkSession), *tile)
+            .repartition(tasks, *tile)
         )
 
     right_tiles = tiled(right, "right_tile", "left_tile").hint("merge")

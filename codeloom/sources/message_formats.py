@@ -39,6 +39,11 @@ class Topic:
     payload: tuple[Field, ...]
     retention: timedelta | None = None
 
+    @property
+    def table(self) -> str:
+        """The name under which the topic is exported."""
+        return f"{self.event_type}_messages"
+
     @property
     def fields(self) -> tuple[Field, ...]:
         """The envelope that all messages share, followed by this topic's own fields."""

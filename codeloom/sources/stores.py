@@ -11,7 +11,7 @@ from codeloom.functions import ids
 from codeloom.functions.sql import struct_of
 from codeloom.plans.concurrency import run_together
 from codeloom.plans.grouping import count_by, last_per_key
-from codeloom.plans.skew import estimated_bytes
+from codeloom.plans.sizing import estimated_bytes
 from codeloom.plans.staging import stage_measured
 from codeloom.sources import filesystem, schemas
 from codeloom.sources.keyed_table import REWRITE_SHARE, KeyedTable
@@ -29,6 +29,9 @@ class Stores:
 
     Keeping the position makes a merge independent of the order and the batches in which
     messages arrive. Rows that did not come from a topic have none and yield to any message.
+
+    ``loaded`` lists the file versions that are known to be stored in full, which a replay may
+    skip. Whatever takes elements away from a file also takes it off that list.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -38,6 +41,7 @@ class Stores:
         self.nodes = self._table("nodes", schemas.NODE | POSITION, ["node_id"])
         self.edges = self._table("edges", edge | POSITION, EDGE_KEY)
         self.documents = self._table("documents", schemas.DOCUMENT | POSITION, ["doc_id"])
+        self.loaded = self._table("loaded", schemas.MANIFEST_ENTRY, ["file_id"])
 
     def read(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The nodes, edges and documents as of now."""
@@ -66,6 +70,10 @@ class Stores:
             self.forget_progress(topic)
         return progress.current_path()
 
+    def is_unused(self) -> bool:
+        """Whether no load was ever finished here and no stream ever started."""
+        return self.loaded.is_blank() and not filesystem.exists(self.spark, f"{self.root}/checkpoints")
+
     def forget_progress(self, *topics: Topic) -> None:
         """Give the topics new checkpoints, so that they are read from their beginning again."""
         for topic in topics:
@@ -110,7 +118,12 @@ class Stores:
             .selectExpr("*", f"coalesce(stored.doc_id, {new_id}) AS doc_id")
         )
 
-    def delete_elements(self, elements: DataFrame) -> DataFrame:
+    def unload(self, files: DataFrame) -> None:
+        """Take files off the ``loaded`` list, so that the next replay that has them sends them."""
+        if not self.loaded.is_blank():
+            self.loaded.delete(files.select("file_id").dropna().distinct())
+
+    def delete_elements(self, elements: DataFrame, are_unloaded: bool = False) -> DataFrame:
         """Delete what an operator of :mod:`codeloom.operators.sweep` listed, and return the list.
 
         Edges go first. If the job stops in between, the nodes that are left are found again.
@@ -120,6 +133,8 @@ class Stores:
             "count_if(element_kind = 'edge') AS edges",
             "count_if(element_kind = 'node') AS nodes",
         )
+        if not are_unloaded and any(listed.metrics.values()):
+            self.unload(listed.rows)
         for kind, table in (("edge", self.edges), ("node", self.nodes)):
             if listed.metrics[f"{kind}s"]:
                 keys = listed.rows.where(f"element_kind = '{kind}'")
@@ -144,8 +159,7 @@ def merge_messages(table: KeyedTable, rows: DataFrame, first_offset: int) -> Non
     if estimated_bytes(rows) >= REWRITE_SHARE * table.size_in_bytes():
         table.replace(last_per_key(rows.unionByName(table.read()), table.key, POSITION))
         return
-    rivals = table.read().where(f"msg_offset >= {first_offset}").selectExpr(
-        *table.key, f"{_POSITION} AS stored"
-    )
+    recent = table.read().where(f"msg_offset >= {first_offset}")
+    rivals = recent.selectExpr(*table.key, f"{_POSITION} AS stored")
     latest = last_per_key(rows, table.key, POSITION).join(rivals, table.key, "left")
     table.upsert(latest.where(f"stored IS NULL OR {_POSITION} >= stored"))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from codeloom.functions.sql import quote
 from codeloom.plans.concurrency import run_together
 from codeloom.plans.grouping import union_all
-from codeloom.plans.skew import estimated_bytes, use_all_cores
+from codeloom.plans.sizing import estimated_bytes, use_all_cores
 from codeloom.plans.staging import measure
 from codeloom.session import task_count
 from codeloom.sources import filesystem
@@ -72,11 +72,10 @@ class ExportedTopics(TopicReader):
         self.files_per_batch = files_per_batch
 
     def _read(self, topic: Topic) -> DataFrame:
-        return read_table(self.spark, self.data_dir, f"{topic.event_type}_messages")
+        return read_table(self.spark, self.data_dir, topic.table)
 
     def _stream(self, topic: Topic) -> DataFrame:
-        name = f"{topic.event_type}_messages"
-        stream = stream_table(self.spark, self.data_dir, name, self.files_per_batch)
+        stream = stream_table(self.spark, self.data_dir, topic.table, self.files_per_batch)
         return use_all_cores(stream, estimated_bytes(self._read(topic)))
 
 

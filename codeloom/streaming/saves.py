@@ -55,7 +55,7 @@ class SaveReplay(StreamJob):
         if not batch.metrics["usable"]:
             return batch.metrics
         saves = batch.rows
-        self._record(saves)
+        run_together(self.spark, partial(self._record, saves), partial(self.stores.unload, saves))
         history = lookup_join(self.journal.read(), saves.select("file_id").distinct(), ["file_id"])
         files = stage(_deciding_saves(history))
         sound = saves.join(files.selectExpr("sound.save_id"), "save_id", "left_semi")
@@ -107,7 +107,9 @@ class SaveReplay(StreamJob):
         nodes, edges = self.stores.nodes, self.stores.edges
         run_together(self.spark, lambda: nodes.upsert(graph.nodes), lambda: edges.upsert(graph.edges))
         current = files.selectExpr("file_id", "coalesce(last.content_hash, '') AS content_hash")
-        self.stores.delete_elements(superseded_elements(nodes.read(), edges.read(), current))
+        self.stores.delete_elements(
+            superseded_elements(nodes.read(), edges.read(), current), are_unloaded=True
+        )
 
     def _write_documents(self, graph: CodeGraph, deletions: DataFrame) -> None:
         documents = self.stores.documents

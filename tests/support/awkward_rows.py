@@ -61,7 +61,7 @@ SOURCES = {
     "many/imports.py": b"".join(b"import m%d\n" % number for number in range(130)),
     "many/flows.py": b"def f(v):\n" + b"    v = v + v\n" * 30,
     "marked/once.py": b"# replay edit\nx = 1\n\n\ndef _replay_marker(n):\n    m = n + 1\n    return m\n",
-    "marked/twice.py": b"# replay edit\n# replay edit\ndef _replay_marker():\n\tx\n\n\ndef _replay_marker(a):\n y",
+    "marked/twice.py": b"# replay edit\n" * 2 + b"def _replay_marker():\n\tx\n\n\ndef _replay_marker(a):\n y",
     "Tests/testX.py": b"return 1\n",
     "build.py": b"f()\ndef f(): pass\ndef f(): pass\n",
     ".py": b"pass\n",
@@ -91,7 +91,8 @@ _PATHS = ["pkg/__init__.py", "pkg/a.py", "pkg/a/b.py", "pkg.a.py", "solo.py", ".
 _IMPORTS = [
     "pkg", "pkg.a.run", "pkg.a.b.run", "pkg.ab", "solo.*", "solo.run", ".dot.x.run", "c.eval", "c", None
 ]
-_TYPES = "Module FunctionDef FunctionDef AsyncFunctionDef Call Name Store arg Assign If ExternalSymbol".split()
+_FUNCTION_TYPES = ["FunctionDef", "FunctionDef", "AsyncFunctionDef"]
+_TYPES = ["Module", *_FUNCTION_TYPES, "Call", "Name", "Store", "arg", "Assign", "If", "ExternalSymbol"]
 _TIMES = [
     "2025-03-10T23:30:00Z",
     "2025-03-11T05:19:59.999999+05:30",

@@ -73,7 +73,8 @@ def assert_same_rows(actual, expected) -> None:
     got, wanted = (Counter(map(_frozen, rows_of(rows))) for rows in (actual, expected))
     surplus, missing = list(got - wanted), list(wanted - got)
     assert not surplus and not missing, (
-        f"{len(surplus)} surplus rows, such as {surplus[:3]}\n{len(missing)} missing rows, such as {missing[:3]}"
+        f"{len(surplus)} surplus rows, such as {surplus[:3]}\n"
+        f"{len(missing)} missing rows, such as {missing[:3]}"
     )
 
 

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from codeloom.cli import main
-from tests.support.tables import lay_out
+from tests.support.tables import lay_out, save_rows
 
 
 @pytest.fixture
@@ -27,6 +27,7 @@ def test_stages_one_by_one(run, tmp_path):
     assert run("publish", manifest, tree, workspace, "--only", "pkg/__init__.py") == counts
     assert run("ingest", workspace) == {"batches": 3}
     assert run("watch", "totals", workspace) == {"batches": 1}
+    assert run("tidy", workspace, tmp_path / "tidied") == counts
     assert run("validate", workspace)["violations"] == 0
     assert run("rebuild", workspace) == {
         "nodes_before": 5, "edges_before": 4, "nodes_after": 5, "edges_after": 4
@@ -44,3 +45,19 @@ def test_load_drill_and_clean_up(run, tmp_path):
     assert run("purge", workspace) == {"files": 1}
     assert run("sweep", workspace)["status"] == "PASS"
     assert run("verify", workspace).items() >= {"nodes": 1, "edges": 0, "documents": 1}.items()
+    assert run("replay", first, workspace)["messages"]["cpg.nodes"] == 5
+
+
+def test_a_purged_or_saved_file_is_sent_again_by_the_next_replay(run, tmp_path):
+    both = lay_out(tmp_path / "both", {"a.py": b"import b\n", "b.py": b""})
+    one, workspace = lay_out(tmp_path / "one", {"b.py": b""}), tmp_path / "workspace"
+    assert run("backfill", both, workspace)["status"] == "PASS"
+    assert run("settle", workspace) == {"complete": 2}
+    assert not any(run("replay", one, workspace)["messages"].values())
+    assert run("purge", workspace) == {"files": 1}
+    save_rows(tmp_path, "file_saves", [{"save_id": 1, "rel_path": "b.py", "file_bytes": b"x = 1\n"}])
+    assert run("follow", tmp_path / "file_saves.parquet", workspace) == {"batches": 1}
+
+    assert run("replay", both, workspace)["messages"]["cpg.metadata"] == 2
+    assert run("export", workspace, "--tables", tmp_path / "tables") == {"exported": ["tables"]}
+    assert run("query", "import_graph", tmp_path / "tables", tmp_path / "result")["rows"] == 1

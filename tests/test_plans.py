@@ -119,7 +119,8 @@ def test_components_that_span_many_blocks(spark, as_if_huge):
     links = chain("a", 300) + random_links(2, 200, 130) + [("hub", f"spoke{number}") for number in range(60)]
     found = rows_of(components.connected_components(links_of(spark, links)))
     groups = plain_search.successors((row["component"], row["vertex"]) for row in found)
-    assert {vertex: min(group) for group in groups.values() for vertex in group} == plain_search.components([], links)
+    smallest = {vertex: min(group) for group in groups.values() for vertex in group}
+    assert smallest == plain_search.components([], links)
 
 
 def test_cyclic_groups(spark):
