@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-ROWS_PER_BLOCK = 500_000
+ROWS_PER_BLOCK = 250_000
 
 
 def with_locality(rows: DataFrame, fallback: str) -> DataFrame:

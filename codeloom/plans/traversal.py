@@ -36,7 +36,7 @@ from codeloom.plans.staging import Staged, stage, stage_measured
 # With fewer links times paths than this, no vertex can fan out enough to be worth tiling.
 TILING_THRESHOLD = 200_000_000
 # A block that fans out more than this leaves the rest to the passes, which spread it evenly.
-STEPS_PER_ROW = 8
+STEPS_PER_BLOCK = 1_500_000
 
 _PATH = ("vertex", "origin", "hops")
 _PIECE = ["block_id", "piece_no"]
@@ -133,6 +133,22 @@ def _keep_best(rows: DataFrame, every_origin: bool) -> Staged:
 
 def _search_block(every_origin: bool, block: pa.RecordBatch) -> pa.RecordBatch:
     """The block's links and the paths that follow from its rows alone, each with its piece."""
+    expanded, waiting = _expand(block, every_origin)
+    paths = [(vertex, None, origin, hops) for hops, origin, vertex in (*expanded, *waiting)]
+    links = block.filter(block["via"].is_valid())
+    rows = pa.concat_batches(
+        [links, pa.RecordBatch.from_struct_array(pa.array(paths, pa.struct(block.schema)))]
+    )
+
+    ends = pa.concat_arrays([rows["vertex"], rows["via"].fill_null(rows["vertex"])]).dictionary_encode()
+    targets, sources = np.split(ends.indices.to_numpy(), 2)
+    pieces = lowest_connected(sources, targets, len(ends.dictionary))[targets]
+    cut_short = np.isin(pieces, pieces[rows.num_rows - len(waiting) :])
+    return rows.append_column("piece_no", pa.array(pieces)).append_column("is_cut_short", pa.array(cut_short))
+
+
+def _expand(block: pa.RecordBatch, every_origin: bool) -> tuple[list[tuple], list[tuple]]:
+    """Follow the links from the seeds, shortest first; returns the paths done and those left over."""
     ways_out, queue = defaultdict(list), []
     for vertex, via, origin, hops in set(zip(*(column.to_numpy(False).tolist() for column in block.columns))):
         if via is None:
@@ -140,19 +156,13 @@ def _search_block(every_origin: bool, block: pa.RecordBatch) -> pa.RecordBatch:
         else:
             ways_out[via].append((vertex, hops))
     heapify(queue)
-    found, steps_left = {}, STEPS_PER_ROW * block.num_rows
+    found, steps_left = {}, STEPS_PER_BLOCK
     while queue and steps_left > 0:
-        path = hops, origin, vertex = heappop(queue)
-        if found.setdefault((vertex, origin) if every_origin else vertex, path) is path:
+        hops, origin, vertex = heappop(queue)
+        key = (vertex, origin) if every_origin else vertex
+        if key not in found:
+            found[key] = hops, origin, vertex
             for target, length in ways_out.get(vertex, ()):
                 heappush(queue, (hops + length, origin, target))
                 steps_left -= 1
-
-    paths = [dict(zip(reversed(_PATH), path)) for path in (*found.values(), *queue)]
-    links = block.filter(block["via"].is_valid())
-    rows = pa.concat_batches([links, pa.RecordBatch.from_pylist(paths, block.schema)])
-    ends = pa.concat_arrays([rows["vertex"], rows["via"].fill_null(rows["vertex"])]).dictionary_encode()
-    targets, sources = np.split(ends.indices.to_numpy(), 2)
-    pieces = lowest_connected(sources, targets, len(ends.dictionary))[targets]
-    cut_short = np.isin(pieces, pieces[rows.num_rows - len(queue) :])
-    return rows.append_column("piece_no", pa.array(pieces)).append_column("is_cut_short", pa.array(cut_short))
+    return list(found.values()), queue

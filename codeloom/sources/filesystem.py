@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -40,12 +41,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(target)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, target = resolve(spark, path)
-    if not file_system.exists(target):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(target))
+def names_from_last(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder in descending order, fetched as needed; none if it does not exist."""
+    file_system, pattern = resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) + "/*")
+    # Unlike a plain listing, a glob comes back sorted on every file system.
+    entries = file_system.globStatus(pattern) or ()
+    for index in reversed(range(len(entries))):
+        yield entries[index].getPath().getName()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -41,7 +41,7 @@ class Output:
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for version in reversed(self._started()):
+        for version in self._started():
             if filesystem.exists(self.spark, f"{version.path}/_SUCCESS"):
                 yield version
 
@@ -54,15 +54,14 @@ class Output:
     @contextmanager
     def new_version(self, kind: str = FULL) -> Iterator[Version]:
         """A version to write to; it becomes current if the block ends without an error."""
-        started = self._started()
-        number = started[-1].number + 1 if started else 1
+        number = next((started.number for started in self._started()), 0) + 1
         version = Version(number, kind, f"{self.path}/v{number:08d}-{kind}")
         yield version
         filesystem.touch(self.spark, f"{version.path}/_SUCCESS")
 
-    def _started(self) -> list[Version]:
-        names = map(_VERSION_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
-        return [Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
+    def _started(self) -> Iterator[Version]:
+        names = map(_VERSION_NAME.fullmatch, filesystem.names_from_last(self.spark, self.path))
+        return (Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name)
 
 
 def write_table(

@@ -118,10 +118,10 @@ class FolderTopics(Topics):
         return run["messages"]
 
     def _next_offset(self, topic: Topic) -> int:
-        runs = filesystem.list_names(self.spark, self._folder(topic))
-        first_offset = int(runs[-1].removeprefix("from-")) if runs else 0
+        runs = filesystem.names_from_last(self.spark, self._folder(topic))
+        first_offset = int(next(runs, "from-0").removeprefix("from-"))
         last_run = self._run_folder(topic, first_offset)
-        if not filesystem.list_names(self.spark, last_run):
+        if not any(filesystem.names_from_last(self.spark, last_run)):
             return first_offset
         # The last run was empty or interrupted; whatever it left may have been consumed.
         after_last = f"coalesce(max(msg_offset) + 1, {first_offset})"

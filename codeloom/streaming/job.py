@@ -38,8 +38,8 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, or without one until the waiting input is used up."""
         runs = f"{self.checkpoint}/runs"
-        self.run_no = len(filesystem.list_names(self.spark, runs)) + 1
-        filesystem.touch(self.spark, f"{runs}/{self.run_no}")
+        self.run_no = int(next(filesystem.names_from_last(self.spark, runs), 0)) + 1
+        filesystem.touch(self.spark, f"{runs}/{self.run_no:08d}")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._stream.writeStream.foreachBatch(self._apply_once).trigger(**trigger)
         with _starting, _state_sized_to_cluster(self.spark):

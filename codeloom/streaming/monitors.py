@@ -30,7 +30,9 @@ MATCH_WITHIN_MICROS = MICROS_PER_HOUR
 class TopicRates(Rollup):
     """Messages, files, bytes and late arrivals per topic and UTC hour of event time."""
 
-    group = result_key = ("topic", "hour_start")
+    clock = "hour"
+    group = ("topic", clock)
+    result_key = ("topic", "hour_start")
     detail_key = (*group, "has_file", "file_id")
     result_schema = {
         "topic": "string",
@@ -45,7 +47,7 @@ class TopicRates(Rollup):
         messages = decode_envelopes(topics.stream(*TOPICS)).selectExpr(
             "topic",
             *POSITION,
-            f"timestamp_micros({floor_micros('event_micros', MICROS_PER_HOUR)}) AS hour_start",
+            f"{floor_micros('event_micros', MICROS_PER_HOUR)} AS hour",
             "file_id IS NOT NULL AS has_file",
             "coalesce(file_id, '') AS file_id",
             "octet_length(msg_value) AS value_bytes",
@@ -62,7 +64,8 @@ class TopicRates(Rollup):
 
     def summarise(self, details: DataFrame) -> DataFrame:
         sums = (f"sum({name}) AS {name}" for name in ("messages", "value_bytes", "late_messages"))
-        return summarise(details, self.group, "count_if(has_file) AS files", *sums)
+        hours = ["topic", "timestamp_micros(hour) AS hour_start"]
+        return summarise(details, hours, "count_if(has_file) AS files", *sums)
 
 
 class DirectoryTotals(Rollup):
@@ -188,6 +191,7 @@ class EdgeWaits(Rollup):
     unmatched at once, and corrected if its nodes turn up later.
     """
 
+    clock = "sent"
     group = ("version_hash",)
     detail_key = ("is_edge", *POSITION)
     result_key = ("msg_partition", "msg_offset")
@@ -210,6 +214,12 @@ class EdgeWaits(Rollup):
     def apply(self, rows: DataFrame, batch_id: int) -> dict[str, int]:
         return super().apply(rows.distinct(), batch_id)
 
+    def nearby(self, earliest: int, latest: int) -> str:
+        """The edges that a changed node can match, and all nodes that can match those edges."""
+        edges = super().nearby(earliest - MATCH_WITHIN_MICROS, latest + MATCH_WITHIN_MICROS)
+        nodes = super().nearby(earliest - 2 * MATCH_WITHIN_MICROS, latest + 2 * MATCH_WITHIN_MICROS)
+        return f"{nodes} AND (NOT is_edge OR {edges})"
+
     def summarise(self, details: DataFrame) -> DataFrame:
         timeline = details.selectExpr(
             "* EXCEPT (node_id, src_id, dst_id)",

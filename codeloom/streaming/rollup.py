@@ -29,16 +29,23 @@ class Rollup(StreamJob):
     result_key: Sequence[str]
     # Whether new details can make a result row disappear, as when two sessions merge.
     retracts = False
+    # A time in microseconds by which details are stored, so that a batch reads only nearby ones.
+    clock: str | None = None
 
     def __init__(self, details: DataFrame, path: str) -> None:
         super().__init__(details, f"{path}/checkpoint")
-        self.details = KeyedTable(self.spark, f"{path}/details", dict(details.dtypes), self.detail_key)
+        layout = dict(details.dtypes)
+        self.details = KeyedTable(self.spark, f"{path}/details", layout, self.detail_key, self.clock)
         self.results = KeyedTable(self.spark, f"{path}/results", self.result_schema, self.result_key)
 
     @abstractmethod
     def summarise(self, details: DataFrame) -> DataFrame:
         """The result rows of the groups whose complete ``details`` are given."""
 
+    def nearby(self, earliest: int, latest: int) -> str:
+        """The condition on the details that are needed when those between two times have changed."""
+        return f"{self.clock} BETWEEN {earliest} AND {latest}"
+
     def catch_up(self) -> DataFrame:
         """Apply all input that is waiting and return the results."""
         self.drain()
@@ -49,11 +56,15 @@ class Rollup(StreamJob):
         if self.results.is_blank() or not self.group:
             self.results.replace(self.summarise(self.details.read()))
         else:
-            self._refresh(stage(changed.select(*self.group).distinct()))
+            self._refresh(changed)
         return {}
 
-    def _refresh(self, groups: DataFrame) -> None:
-        fresh = self.summarise(stage(lookup_join(self.details.read(), groups, self.group, "left_semi")))
+    def _refresh(self, changed: DataFrame) -> None:
+        details, groups = self.details.read(), stage(changed.select(*self.group).distinct())
+        if self.clock:
+            earliest, latest = changed.selectExpr(f"min({self.clock})", f"max({self.clock})").first()
+            details = details.where("false" if earliest is None else self.nearby(earliest, latest))
+        fresh = self.summarise(stage(lookup_join(details, groups, self.group, "left_semi")))
         if not self.retracts:
             self.results.upsert(fresh)
             return

@@ -221,7 +221,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "graph_nodes": make.with_repeats([make.node(node_id) for node_id in _IDS if make.random() > 0.1]),
         "graph_edges": make.with_repeats(make.edges()),
         "file_documents": [make.document(number) for number in range(13)],
-        **{f"{topic.event_type}_messages": make.messages(topic) for topic in TOPICS},
+        **{topic.table: make.messages(topic) for topic in TOPICS},
         "stream_log": [
             {
                 "log_id": FIRST_NUMBER + line_no % 3,

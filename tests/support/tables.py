@@ -58,9 +58,8 @@ def frame(spark, rows: list[tuple], schema: str):
 
 def run_sql(folder, statement: str) -> list[dict]:
     with duckdb.connect() as database:
-        for name in LAYOUTS:
-            path = Path(folder, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table().to_pylist()
 
 

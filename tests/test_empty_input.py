@@ -22,3 +22,4 @@ def test_empty_tables(spark, empty_dir, name):
     rows = rows_of(all_queries()[name](spark, empty_dir))
     assert len(rows) == FIXED_ROWS.get(name, 0)
     assert all(None not in row.values() for row in rows)
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty(), "nothing may be left on the executors"

@@ -27,7 +27,7 @@ def assert_near_percentile(value, values, percent, tolerance):
 def test_live_keys(spark, data_dir):
     keys = defaultdict(list)
     for topic in TOPICS:
-        for row in load_rows(data_dir, f"{topic.event_type}_messages"):
+        for row in load_rows(data_dir, topic.table):
             for span in (row["msg_time"].date().isoformat(), "all"):
                 keys[topic.name, span].append(row["msg_key"])
     for row in rows_of(estimates.approx_live_keys(spark, data_dir)):
@@ -49,7 +49,7 @@ def test_live_keys_beyond_the_size_of_the_sketch(spark):
 def test_delivery_lag(spark, data_dir):
     lags = defaultdict(list)
     for topic in TOPICS:
-        for row in load_rows(data_dir, f"{topic.event_type}_messages"):
+        for row in load_rows(data_dir, topic.table):
             if sent := moment(str((json_object(row["msg_value"]) or {}).get("event_time"))):
                 lags[topic.name, row["msg_partition"]].append((row["msg_time"] - sent) // sent.resolution)
     result = rows_of(estimates.approx_delivery_lag(spark, data_dir))

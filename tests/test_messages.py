@@ -26,7 +26,7 @@ SENT_AT = datetime(2025, 3, 3, 12, tzinfo=UTC)
 def test_validation_agrees_with_a_plain_validator(spark, data_dir, tmp_path):
     from_rows, counts = [], []
     for topic in TOPICS:
-        rows = load_rows(data_dir, f"{topic.event_type}_messages")
+        rows = load_rows(data_dir, topic.table)
         bodies = {(row["msg_partition"], row["msg_offset"]): json_object(row["msg_value"]) for row in rows}
         found = [
             (topic.name, *position, *fault)

@@ -84,7 +84,7 @@ def test_rank_runs_on_over_partitions(spark, as_if_huge):
 
 
 def test_deep_chains_of_diamonds_need_few_passes(spark, monkeypatch):
-    monkeypatch.setattr(traversal, "STEPS_PER_ROW", 0)
+    monkeypatch.setattr(traversal, "STEPS_PER_BLOCK", 0)
     links = chain("a", 1500) + [
         link for n in range(0, 1500, 3) for link in ((f"a{n}", f"b{n}"), (f"b{n}", f"a{n + 3}"))
     ]
@@ -100,7 +100,8 @@ def test_deep_chains_of_diamonds_need_few_passes(spark, monkeypatch):
     assert len(passes) < 20
 
 
-def test_searches_on_a_tangled_graph(spark, as_if_huge):
+def test_searches_on_a_tangled_graph(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(traversal, "STEPS_PER_BLOCK", 3)
     links, origins = random_links(1, 60, 110), ["v1", "v2", "v3", "alone"]
     graph = links_of(spark, links), seeds_of(spark, origins)
     nearest = {

@@ -3,6 +3,7 @@
 import json
 import logging
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -147,6 +148,26 @@ def test_a_monitor_survives_a_crash_after_its_batch(spark, data_dir, tmp_path):
     assert resumed.ready(versions).count() == sum(row["is_complete"] for row in expected)
 
 
+@pytest.mark.parametrize(
+    ("monitor", "query"), [
+        (monitors.EdgeWaits, "stream_early_edges"), (monitors.TopicRates, "stream_topic_rates")
+    ]
+)
+def test_late_messages_correct_the_results_around_their_time(spark, tmp_path, monitor, query):
+    def sent(minute, body):
+        time = START + timedelta(minutes=minute)
+        return message(minute, body | {"file_hash": "h", "event_time": time.isoformat()}) | {"msg_time": time}
+
+    loop = {"edge": {"id": "e", "src_id": "n", "dst_id": "n"}}
+    save_rows(tmp_path, "edge_messages", [sent(minute, loop) for minute in range(0, 600, 15)])
+    for name in ("metadata_messages", "error_messages"):
+        save_rows(tmp_path, name, [])
+    for minutes in ([190, 400], [300], [0]):
+        save_rows(tmp_path, "node_messages", [sent(minute, {"node": {"id": "n"}}) for minute in minutes])
+        results = monitor(ExportedTopics(spark, str(tmp_path)), f"{tmp_path}/monitor").catch_up()
+        assert_same_rows(results, run_sql(tmp_path, sql.restatement(query)))
+
+
 def test_saves_that_arrive_late_or_twice(spark, tmp_path):
     contents = [b"a = 1\n", None, b"def (", b"b = f(2)\n"]
     orders = {"a.py": [0, 3, 2], "b.py": [0, 1, 2], "c.py": [2, 1, 3], "d.py": [3, 0, 1], "e.py": [3, 2, 0]}
