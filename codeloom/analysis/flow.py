@@ -56,13 +56,11 @@ def statement_distances(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each function's statements with the fewest flow edges from its entry; null if unreached."""
     flows = _links(edges, "CFG")
     ends = flows.selectExpr("explode(array(src, dst)) AS node_id").distinct()
-    on_flow = nodes.join(ends, "node_id", "left_semi")
+    placed = nodes.select("node_id", "scope_id", "node_type").distinct()
+    on_flow = placed.join(ends, "node_id", "left_semi")
     functions = _ids(nodes, IS_FUNCTION, "scope_id")
-    statements = stage(
-        lookup_join(on_flow, functions, ["scope_id"], "left_semi", keys_like=nodes)
-        .selectExpr("node_id", "scope_id AS function_id", "node_type")
-        .distinct()
-    )
+    in_functions = lookup_join(on_flow, functions, ["scope_id"], "left_semi", keys_like=nodes)
+    statements = stage(in_functions.selectExpr("node_id", "scope_id AS function_id", "node_type"))
     into = lookup_join(flows, statements.selectExpr("node_id AS dst", "function_id AS origin"), ["dst"])
     sources = statements.selectExpr("node_id AS src", "function_id AS src_function")
     steps = stage(lookup_join(into, sources, ["src"], "left", keys_like=flows))

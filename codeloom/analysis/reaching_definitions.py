@@ -22,6 +22,7 @@ from codeloom.plans.skew import lookup_join, pair_join
 from codeloom.plans.staging import stage
 from codeloom.plans.traversal import all_origins
 
+# Variables meet the links of their scope in stretches of this many outermost statements.
 REGIONS_PER_STRETCH = 32
 
 _COMPREHENSIONS = ("ListComp", "SetComp", "DictComp", "GeneratorExp")
@@ -41,11 +42,12 @@ def reaching_definitions(syntax: DataFrame) -> DataFrame:
     statements, private = run_together(
         spark, lambda: stage(statements_in_blocks(syntax)), lambda: stage(_private_flows(names))
     )
-    shared = names.where("binder IS NULL").join(
-        private.selectExpr("dst_id AS node_id"), "node_id", "left_anti"
-    )
+    captured = private.selectExpr("dst_id AS node_id")
+    shared = names.where("binder IS NULL").join(captured, "node_id", "left_anti")
     events, links = run_together(
-        spark, lambda: stage(_in_order(shared, statements)), lambda: stage(block_links(syntax, statements))
+        spark, lambda: stage(_with_states(stage(_events(shared, statements)))), lambda: stage(
+            block_links(syntax, statements)
+        )
     )
     definitions = events.where("role = 'definition'").selectExpr(
         "node_id AS vertex", "node_id AS origin", "0 AS hops", "scope_id AS locality"
@@ -98,10 +100,9 @@ def _private_flows(names: DataFrame) -> DataFrame:
     key = [*_VARIABLE, "binder"]
     bound = names.where("binder IS NOT NULL").selectExpr(*key, "node_id AS src_id")
     nested = names.where(f"role = 'use' AND node_path RLIKE ':({'|'.join(_PRIVATE_SCOPES)})/'")
+    binders = node_paths.enclosing("node_path", _PRIVATE_SCOPES)
     # Default values and the first iterable are evaluated outside.
-    inside = nested.drop("binder").selectExpr(
-        "*", f"explode({node_paths.enclosing('node_path', _PRIVATE_SCOPES)}) AS binder"
-    ).where(
+    inside = nested.selectExpr("* EXCEPT (binder)", f"explode({binders}) AS binder").where(
         """NOT startswith(node_path, binder || '/args[')
         AND NOT startswith(node_path, binder || '/generators[0]:comprehension/iter[')"""
     )
@@ -113,8 +114,9 @@ def _private_flows(names: DataFrame) -> DataFrame:
     return lookup_join(innermost, bound, key).select("file_id", "src_id", "dst_id", "var_name")
 
 
-def _in_order(names: DataFrame, statements: DataFrame) -> DataFrame:
-    """Place each name in its block, with the ``state`` before it and whether it binds last there."""
+def _events(names: DataFrame, statements: DataFrame) -> DataFrame:
+    """Place each name in its block; ``statement_no``, ``phase`` and ``step`` give the order there."""
+    # With one more step on its path, a statement that binds its own name counts as its own owner.
     below = "node_path || '/self['"
     located = names.selectExpr(
         "*",
@@ -135,23 +137,23 @@ def _in_order(names: DataFrame, statements: DataFrame) -> DataFrame:
         WHEN is_inline THEN if({node_paths.nearest("node_path", _COMPREHENSIONS)} = '', 1, 0)
         WHEN part IN ('target', 'targets', 'self') OR part = 'args' AND role != 'use' THEN 2
         ELSE 1 END"""
-    placed = lookup_join(located, owners, ["file_id", "statement"]).join(
-        _inline_ends(names), "node_id", "left"
-    )
-    events = stage(
-        placed.selectExpr(
-            "file_id",
-            *_VARIABLE,
-            "node_id",
-            "role",
-            f"{REGION} AS region",
-            f"is_inline AND {node_paths.nearest('node_path', _SHORT_CIRCUITS)} != '' AS is_optional",
-            f"xxhash64({block}) AS block",
-            f"if({opens_body}, -1, sibling_index) AS statement_no",
-            f"{phase} AS phase",
-            "coalesce(value_end * 2 + 1, preorder * 2) AS step",
-        )
+    placed = lookup_join(located, owners, ["file_id", "statement"])
+    return placed.join(_inline_ends(names), "node_id", "left").selectExpr(
+        "file_id",
+        *_VARIABLE,
+        "node_id",
+        "role",
+        f"{REGION} AS region",
+        f"is_inline AND {node_paths.nearest('node_path', _SHORT_CIRCUITS)} != '' AS is_optional",
+        f"xxhash64({block}) AS block",
+        f"if({opens_body}, -1, sibling_index) AS statement_no",
+        f"{phase} AS phase",
+        "coalesce(value_end * 2 + 1, preorder * 2) AS step",
     )
+
+
+def _with_states(events: DataFrame) -> DataFrame:
+    """Add the ``state`` before each event, and whether any binding follows it in its block."""
     binding = "if(role = 'use', NULL, node_id)"
     ordered = with_running(
         events,

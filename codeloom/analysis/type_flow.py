@@ -191,9 +191,8 @@ def _field_moves(syntax: DataFrame, receivers: DataFrame) -> DataFrame:
     bases = syntax.where("parent_type = 'Attribute' AND node_type = 'Name'")
     on_self = lookup_join(bases.selectExpr(f"{SLOT} AS slot", "parent_id AS node_id"), receivers, ["slot"])
     field = "concat(class_id, '#', node_label)"
-    return syntax.where("node_type = 'Attribute'").join(
-        on_self.select("node_id", "class_id"), "node_id"
-    ).selectExpr(
+    attributes = syntax.where("node_type = 'Attribute'")
+    return attributes.join(on_self.select("node_id", "class_id"), "node_id").selectExpr(
         "file_id",
         f"if({_IS_TARGET}, node_id, {field}) AS src",
         f"if({_IS_TARGET}, {field}, node_id) AS dst",
@@ -202,7 +201,7 @@ def _field_moves(syntax: DataFrame, receivers: DataFrame) -> DataFrame:
 
 
 def _free_variables(syntax: DataFrame) -> DataFrame:
-    """Names that a scope reads without binding them, with the ``outer_slot`` variable that they mean."""
+    """Names that a scope reads without binding them, with the ``outer_slot`` that they mean."""
     variables = summarise(
         syntax.where(f"{roles.IS_USE} OR {_BINDS}"),
         ["file_id", f"{roles.BOUND_NAME} AS name", f"{_VARIABLE} AS slot"],

@@ -1,8 +1,9 @@
 """Joins and shuffles that stay balanced when one key holds a large share of the rows.
 
 A narrow counting pass finds the heavy keys. Their rows are dealt into pieces by a hash of the
-row, never at random, so a retried task deals them the same way. Other keys are left alone,
-and the result is always that of the plain operation.
+row and of the partition that it is in. That parts even identical copies, yet a retried task
+deals its rows the same way. Other keys are left alone, and the result is always that of the
+plain operation.
 """
 
 from __future__ import annotations
@@ -98,7 +99,8 @@ def _with_pieces(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> Data
 
 
 def _deal(rows: DataFrame, piece: str) -> str:
-    return f"int(pmod(xxhash64({', '.join(rows.columns)}), coalesce({piece}s, 1))) AS {piece}"
+    salt = f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})"
+    return f"if({piece}s > 1, int(pmod({salt}, {piece}s)), 0) AS {piece}"
 
 
 def _copy(piece: str) -> str:

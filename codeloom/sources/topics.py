@@ -123,8 +123,9 @@ class FolderTopics(Topics):
         last_run = self._run_folder(topic, first_offset)
         if not any(filesystem.names_from_last(self.spark, last_run)):
             return first_offset
-        # The last run was empty or interrupted; whatever it left may have been consumed.
-        after_last = f"coalesce(max(msg_offset) + 1, {first_offset})"
+        # The last run was empty or interrupted. Its messages may have been consumed, and its
+        # uncommitted files would be committed along with anything else written to its folder.
+        after_last = f"coalesce(max(msg_offset), {first_offset}) + 1"
         return self._scan(last_run).selectExpr(after_last).first()[0]
 
     def _scan(self, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from codeloom.plans.skew import lookup_join
 from codeloom.sources.message_formats import EDGES, ERRORS, METADATA, NODES, TOPICS
 from codeloom.sources.schemas import POSITION
 from codeloom.sources.topics import TopicReader
-from codeloom.streaming.rollup import Rollup
+from codeloom.streaming.rollup import Rollup, without_copies
 
 LATE_AFTER_MICROS = 10 * MICROS_PER_MINUTE
 MATCH_WITHIN_MICROS = MICROS_PER_HOUR
@@ -54,7 +54,7 @@ class TopicRates(Rollup):
             f"unix_micros(msg_time) - event_micros > {LATE_AFTER_MICROS} AS is_late",
         )
         per_file = summarise(
-            messages.dropDuplicates(["topic", *POSITION]),
+            without_copies(messages, ["topic", *POSITION]),
             self.detail_key,
             "count(*) AS messages",
             "sum(value_bytes) AS value_bytes",

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from codeloom.plans.grouping import union_all
@@ -74,3 +75,19 @@ class Rollup(StreamJob):
         self.results.change(
             union_all([fresh.selectExpr("*", "false AS deleted"), gone.selectExpr("*", "true AS deleted")])
         )
+
+
+def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the rows whose ``key`` was seen before, in any batch.
+
+    Spark's streaming deduplication has no map side, so each task first drops its own copies.
+    Otherwise all copies of a much-repeated row would be sent to a single task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(
+                batch.column_names, use_threads=False
+            ).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(key))

@@ -22,7 +22,7 @@ from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.schemas import Schema
 from codeloom.sources.stores import Stores
 from codeloom.streaming.job import StreamJob
-from codeloom.streaming.rollup import Rollup
+from codeloom.streaming.rollup import Rollup, without_copies
 
 BURST_GAP_MICROS = 5 * MICROS_PER_MINUTE
 
@@ -147,7 +147,7 @@ class SaveBursts(Rollup):
             "save_id AS replay_save_id",
             f"{ids.content_hash('file_bytes')} AS content_hash",
         )
-        super().__init__(_merge_bursts(singles.dropDuplicates(["replay_save_id"]), "slot"), path)
+        super().__init__(_merge_bursts(without_copies(singles, ["replay_save_id"]), "slot"), path)
 
     def summarise(self, details: DataFrame) -> DataFrame:
         in_order = "OVER (PARTITION BY rel_path ORDER BY slot)"

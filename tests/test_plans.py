@@ -56,6 +56,11 @@ def test_a_hot_key_does_not_end_up_in_one_task(spark, skewed, as_if_huge):
     assert max(map(largest_share, (pairs, looked_up, skew.cluster_by(skewed, ["key"])))) < 0.45
 
 
+def test_identical_copies_do_not_end_up_in_one_task(spark, as_if_huge):
+    copies = spark.range(0, 3000, numPartitions=60).selectExpr("id DIV 3000 AS key")
+    assert largest_share(skew.lookup_join(copies, spark.range(9).toDF("key"), ["key"])) < 0.45
+
+
 def test_running_values_equal_plain_windows(skewed, as_if_huge):
     rows = skewed.dropna().selectExpr("key", "id - 50 AS place", "if(id % 13 < 2, id, NULL) AS value")
     window = "OVER (PARTITION BY key ORDER BY place)"

@@ -11,7 +11,7 @@ from codeloom.sources import databases, keyed_table
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.message_formats import ERRORS, NODES
 from codeloom.sources.outputs import Output, write_table
-from codeloom.sources.schemas import MESSAGE
+from codeloom.sources.schemas import MESSAGE, conform
 from codeloom.sources.tables import read_tables
 from codeloom.sources.topics import FolderTopics, KafkaTopics
 from tests.support.tables import frame, rows_of
@@ -72,6 +72,17 @@ def test_offsets_keep_rising_after_empty_and_interrupted_runs(spark, tmp_path, m
     assert len({(row["msg_key"], row["msg_partition"]) for row in messages}) == 20
 
 
+def test_files_of_a_killed_run_are_never_committed_by_the_next(spark, tmp_path):
+    topics = FolderTopics(spark, str(tmp_path))
+    messages = spark.range(5).selectExpr("string(id) AS msg_key", "'sent' AS msg_value")
+    uncommitted = f"{tmp_path}/{NODES.name}/from-{0:019d}/_temporary/0/task_1_m_0"
+    conform(
+        messages.selectExpr("0 AS msg_offset", "'killed' AS msg_value"), MESSAGE
+    ).write.parquet(uncommitted)
+    topics.publish({NODES: messages})
+    assert [row["msg_value"] for row in rows_of(topics.read(NODES))] == ["sent"] * 5
+
+
 @pytest.fixture
 def connector_writes(monkeypatch, tmp_path):
     """Stands in for connectors that are not installed: keeps each write's options and rows."""
