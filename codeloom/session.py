@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Replays write many small files; at the default cost they are packed into tasks by count.
+    "spark.sql.files.openCostInBytes": "512k",
     # Monitors never drop late data, so their state has to live on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
