@@ -16,7 +16,7 @@ from codeloom.sources.message_formats import NODES
 from codeloom.sources.outputs import read_summary
 from codeloom.sources.stores import Stores
 from codeloom.sources.tables import read_tables, stream_table
-from codeloom.sources.topics import ExportedTopics
+from codeloom.sources.topics import ExportedTopics, FolderTopics
 from codeloom.streaming import ingest, monitors
 from codeloom.streaming.saves import SaveReplay
 from tests.support.awkward_rows import START
@@ -114,6 +114,22 @@ def test_the_metadata_stream_resumes_and_applies_no_batch_twice(spark, tmp_path,
     ]
 
 
+def test_a_stream_that_keeps_running_picks_up_new_messages(spark, tmp_path):
+    stores = Stores(spark, f"{tmp_path}/stores")
+    topics = FolderTopics(spark, f"{tmp_path}/topics")
+    running = ingest.node_ingest(topics, stores).start("1 second")
+    try:
+        for node_type in ("Name", "Call"):
+            value = json.dumps({"node": {"id": "a", "type": node_type}})
+            topics.publish({NODES: frame(spark, [("a", value)], "msg_key string, msg_value string")})
+            # The first wait can be ended by a look at the topic from just before the publish.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert [row["node_type"] for row in rows_of(stores.nodes.read())] == [node_type]
+    finally:
+        running.stop()
+
+
 def test_placeholders_fill_and_dead_letters_never_repeat(spark, tmp_path):
     def stored():
         return {row.node_id: row.node_type for row in stores.nodes_and_placeholders().collect()}
