@@ -18,6 +18,11 @@ def with_locality(rows: DataFrame, fallback: str) -> DataFrame:
     return rows if "locality" in rows.columns else rows.selectExpr("*", f"{fallback} AS locality")
 
 
+def fits_one_block(row_count: int) -> bool:
+    """Whether so many rows in one partition reach the combiner together."""
+    return row_count <= ROWS_PER_BLOCK
+
+
 def map_blocks(
     rows: DataFrame, combine: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:

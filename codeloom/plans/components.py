@@ -1,4 +1,4 @@
-"""Connected and strongly connected components of a table of links between string ids.
+"""Connected and strongly connected components of a table of links between ids.
 
 Links have ``src`` and ``dst``, and may have a ``locality`` that connected links tend to share, such
 as their file. The locality affects only the speed.
@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from codeloom.plans.blocks import lowest_connected, map_blocks, with_locality
+from codeloom.plans.blocks import fits_one_block, lowest_connected, map_blocks, with_locality
 from codeloom.plans.grouping import summarise, union_all
 from codeloom.plans.skew import cluster_by, lookup_join
 from codeloom.plans.staging import stage, stage_measured
@@ -21,22 +21,28 @@ SPARE_LINKS = 5_000
 MAX_ORDERS = 6
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, link_count: int | None = None) -> DataFrame:
     """Give both ends of every link a ``component``, ignoring direction.
 
     The component is one of its vertices, with no promise which. Tasks merge the links of
     bounded blocks into pieces; vertices that lie in several pieces link those pieces, and this
-    much smaller graph is treated the same way until no link is left.
+    much smaller graph is treated the same way until no link is left. A known ``link_count``
+    saves jobs where the links fill only one block.
     """
-    levels = []
+    levels, id_type = [], dict(links.dtypes)["src"]
     while True:
-        ranked = cluster_by(with_locality(links, "src"), ["locality"]).selectExpr(
+        is_last = link_count is not None and fits_one_block(link_count)
+        dealt = links.coalesce(1) if is_last else cluster_by(with_locality(links, "src"), ["locality"])
+        ranked = dealt.selectExpr(
             "src",
             "dst",
             f"xxhash64({len(levels)}, src) AS src_rank",
             f"xxhash64({len(levels)}, dst) AS dst_rank",
         )
-        pieces = stage(map_blocks(ranked, _merge_block, "vertex string, piece_id string"))
+        pieces = stage(map_blocks(ranked, _merge_block, f"vertex {id_type}, piece_id {id_type}"))
+        if is_last:
+            levels.append(pieces.selectExpr("vertex", "piece_id AS component"))
+            break
         homes = stage_measured(
             summarise(pieces, ["vertex"], "min(piece_id) AS component", "max(piece_id) AS other"),
             "count_if(component != other) AS shared",
@@ -46,9 +52,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         bridges = lookup_join(pieces, homes.rows.where("component != other"), ["vertex"])
         both_ways = "inline(array((piece_id AS a, component AS b), (component AS a, piece_id AS b)))"
-        links = stage(
-            bridges.where("piece_id != component").selectExpr(f"{both_ways} AS (src, dst)").distinct()
+        between_pieces = stage_measured(
+            bridges.where("piece_id != component").selectExpr(f"{both_ways} AS (src, dst)").distinct(),
+            "count(*) AS links",
         )
+        links, link_count = between_pieces.rows, between_pieces.metrics["links"]
 
     components = levels.pop()
     for level in reversed(levels):

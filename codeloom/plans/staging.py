@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from codeloom.functions.sql import exprs
 from codeloom.sources import filesystem
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _run_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
@@ -49,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder. Whatever is put there lasts until the application ends."""
+    """A new, fully qualified path in the shared folder. Its content lasts until the application ends."""
     parent = _block_folder.get() or _run_folder(spark)
     return f"{parent}/{label}-{uuid.uuid4().hex[:12]}"
 
@@ -66,6 +68,20 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
         _remove_scratch(spark, folder)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as the query ends.
+
+    It otherwise waits for a garbage collection, and a chain of staged steps holds them all at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a written table."""
     return stage_measured(rows).rows
@@ -91,11 +107,10 @@ def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
     if run not in _run_folders:
-        folder = f"{shared}/codeloom-{uuid.uuid4().hex}"
-        file_system, path = filesystem.resolve(spark, folder)
+        file_system, path = filesystem.resolve(spark, f"{shared}/codeloom-{uuid.uuid4().hex}")
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
-        _run_folders[run] = folder
+        _run_folders[run] = file_system.makeQualified(path).toString()
     return _run_folders[run]
 
 
