@@ -8,7 +8,7 @@ also where the labellers abstain or disagree. The corpus is read twice and never
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.llm.arrays import as_lists, as_matrix, offsets_of
-from codeloom.llm.quality_signals import ABSTAIN, BAD, GOOD, LABELLERS, WordForms
+from codeloom.llm.quality_signals import ABSTAIN, BAD, GOOD, KINDS, LABELLERS, WordForms
 from codeloom.llm.texts import doc_id, spread, text_rows, text_slices, whole_text
 from codeloom.plans.staging import stage
 
@@ -31,18 +31,20 @@ _SAMPLE_KEYS = 1 << 62
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and each labeller's accuracy on good and on bad ones."""
+    """Class 0 is the good documents, and every further class one kind of junk.
 
-    good_share: float
-    accuracy_on_good: np.ndarray
-    accuracy_on_bad: np.ndarray
+    ``alarm_rates[c, n]`` is how often labeller n votes bad on class c: its accuracy there, or for
+    class 0 its error rate.
+    """
+
+    shares: np.ndarray
+    alarm_rates: np.ndarray
 
     def posteriors(self, votes: np.ndarray) -> np.ndarray:
-        """For each row of votes, the probability that its document is good."""
-        for_good = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
-        for_bad = np.log(self.accuracy_on_bad / (1 - self.accuracy_on_good))
-        prior = np.log(self.good_share / (1 - self.good_share))
-        return _logistic(prior + (votes == GOOD) @ for_good - (votes == BAD) @ for_bad)
+        """For each row of votes, the probability of each class."""
+        rates = self.alarm_rates.T
+        joint = np.log(self.shares) + (votes == BAD) @ np.log(rates) + (votes == GOOD) @ np.log(1 - rates)
+        return np.exp(joint - np.logaddexp.reduce(joint, axis=1, keepdims=True))
 
 
 @dataclass(frozen=True)
@@ -93,26 +95,28 @@ def fit_quality_model(docs: DataFrame, sample_size: int = 10_000) -> QualityMode
     labellers = fit_label_model(_matrix(patterns["votes"], len(LABELLERS)), patterns["count"].to_numpy())
     sample = voted.where(f"key < {key_limit}").orderBy("key").limit(sample_size).toArrow()
     votes, features = _matrix(sample["votes"], len(LABELLERS)), _matrix(sample["features"], DIMENSIONS)
-    return QualityModel(labellers, _fit_scorer(features, labellers.posteriors(votes)))
+    return QualityModel(labellers, _fit_scorer(features, labellers.posteriors(votes)[:, 0]))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, kinds: Sequence[str] = KINDS) -> LabelModel:
     """Expectation-maximisation over rows of votes, each of which ``counts`` documents received.
 
-    A labeller knows only some kinds of junk and finds the others good. So the search starts from
-    calling a document bad if two labellers do, not from the majority.
+    A labeller knows one of the ``kinds`` of junk and finds the others good. So each kind is a
+    class of its own, and the search starts from calling a document junk if two labellers do.
     """
-    counts, good = counts * (votes != ABSTAIN).any(axis=1), ((votes == BAD).sum(axis=1) < 2).astype(float)
-
-    def accuracy(weights: np.ndarray, right_vote: int) -> np.ndarray:
-        right, cast = weights @ (votes == right_vote), weights @ (votes != ABSTAIN)
-        return (right + PRIOR_ACCURACY * PRIOR_VOTES) / (cast + PRIOR_VOTES)
-
+    knows = np.array([[kind == own for own in kinds] for kind in (None, *dict.fromkeys(kinds))])
+    expected_alarms = PRIOR_VOTES * np.where(knows, PRIOR_ACCURACY, 1 - PRIOR_ACCURACY)
+    counts, is_alarm = counts * (votes != ABSTAIN).any(axis=1), votes == BAD
+    suspected = (is_alarm @ knows.T.astype(int)).argmax(axis=1)
+    memberships = np.eye(len(knows))[np.where(is_alarm.sum(axis=1) < 2, 0, suspected)]
     for _ in range(_MAX_STEPS):
-        share = (counts @ good + 1) / (counts.sum() + 2)
-        model = LabelModel(share, accuracy(counts * good, GOOD), accuracy(counts * (1 - good), BAD))
-        previous, good = good, model.posteriors(votes)
-        if np.abs(good - previous).max(initial=0) < _TOLERANCE:
+        members = memberships.T * counts
+        model = LabelModel(
+            (members.sum(axis=1) + 1) / (counts.sum() + len(knows)),
+            (members @ is_alarm + expected_alarms) / (members @ (votes != ABSTAIN) + PRIOR_VOTES),
+        )
+        previous, memberships = memberships, model.posteriors(votes)
+        if np.abs(memberships - previous).max(initial=0) < _TOLERANCE:
             break
     return model
 

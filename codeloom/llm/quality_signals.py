@@ -14,24 +14,30 @@ from codeloom.llm.texts import split_words
 
 GOOD, BAD, ABSTAIN = 1, -1, 0
 
-# Per labeller, the value of its measure up to which it votes good, and that from which it votes
-# bad. In between it abstains. They overlap on purpose: their agreement reveals their accuracy.
+# Per labeller: the kind of junk that it knows, the value of its measure up to which it votes good,
+# and that from which it votes bad. In between it abstains. Labellers overlap on purpose, because
+# their agreement is what reveals their accuracy.
 LABELLERS = {
-    "symbol_characters": (0.01, 0.05),
-    "non_letter_characters": (0.10, 0.20),
-    "irregular_words": (0.10, 0.30),
-    "words_without_letters": (0.05, 0.25),
-    "words_ending_in_several_marks": (0.05, 0.25),
-    "capital_letters": (0.15, 0.40),
-    "shouted_words": (0.10, 0.30),
-    "stuttered_words": (0.05, 0.25),
-    "repeated_word_pairs": (0.30, 0.60),
-    "repeated_word_triples": (0.20, 0.55),
-    "long_words": (0.80, 0.90),
-    "unpunctuated_words": (0.97, 0.995),
+    "symbol_characters": ("noise", 0.01, 0.05),
+    "mark_characters": ("noise", 0.08, 0.20),
+    "irregular_words": ("noise", 0.10, 0.20),
+    "words_ending_in_several_marks": ("noise", 0.05, 0.25),
+    "capital_letters": ("shouting", 0.15, 0.40),
+    "shouted_words": ("shouting", 0.10, 0.30),
+    "stuttered_words": ("repetition", 0.05, 0.25),
+    "echoed_words": ("repetition", 0.12, 0.30),
+    "repeated_word_pairs": ("repetition", 0.30, 0.80),
+    "repeated_word_triples": ("repetition", 0.20, 0.85),
+    "words_of_marks_only": ("keywords", 0.05, 0.15),
+    "long_words": ("keywords", 0.80, 0.90),
+    "unpunctuated_words": ("keywords", 0.97, 0.995),
 }
+KINDS, _GOOD_UP_TO, _BAD_FROM = zip(*LABELLERS.values())
 # Below this many words the shares of long and of unpunctuated words say nothing.
 MIN_WORDS_FOR_STYLE = 30
+# Every text counts as if it had this many more unremarkable words, so one odd word cannot condemn a short one.
+BENEFIT_OF_DOUBT = 8
+_CHARACTERS_PER_WORD = 5
 
 _CLAUSE_ENDS = list(".,;:!?…。，、；：！？،؛؟।")
 _PUNCTUATION = [*_CLAUSE_ENDS, *"'\"()-–—‘’“”„«»¿¡"]
@@ -66,7 +72,9 @@ class WordForms:
         self._is_shouted = (self._capitals > 1) & (self._small == 0)
         own = scramble((self._texts << 32 | self._codes).view(np.uint64))
         pairs = scramble(own) + np.roll(own, 1)
-        self._stutters = (own == np.roll(own, 1)) & (np.arange(len(own)) > self._offsets[self._texts])
+        self._places = np.arange(len(own)) - self._offsets[self._texts]
+        same_as = [(own == np.roll(own, back)) & (self._places >= back) for back in (1, 2, 3)]
+        self._stutters, self._echoes = same_as[0], np.logical_or.reduce(same_as)
         self._repeats_pair = self._seen_before(pairs, 2)
         self._triples = scramble(pairs) + np.roll(own, 2)
 
@@ -78,8 +86,7 @@ class WordForms:
         """One row per text, with the vote of each labeller."""
         measures = self._measures()
         values = np.column_stack([measures[name] for name in LABELLERS])
-        good_up_to, bad_from = np.array(list(LABELLERS.values())).T
-        return np.select([values <= good_up_to, values >= bad_from], [GOOD, BAD], ABSTAIN).astype(np.int8)
+        return np.select([values <= _GOOD_UP_TO, values >= _BAD_FROM], [GOOD, BAD], ABSTAIN).astype(np.int8)
 
     def features(self, dimensions: int) -> np.ndarray:
         """One row per text: the shares of its word forms and of pairs of neighbouring forms, hashed."""
@@ -100,27 +107,31 @@ class WordForms:
         for feature in (forms, before << np.uint64(16) | forms):
             slots = (scramble(feature) >> np.uint64(32)).view(np.int64) * dimensions >> 32
             counts += np.bincount(self._texts * dimensions + slots, minlength=len(counts))
-        return (counts.reshape(-1, dimensions) / np.maximum(np.diff(self._offsets), 1)[:, None]).astype(np.float32)
+        counts = counts.reshape(-1, dimensions)
+        counts[:, 0] += 2 * BENEFIT_OF_DOUBT
+        return (counts / (np.diff(self._offsets) + BENEFIT_OF_DOUBT)[:, None]).astype(np.float32)
 
     def _measures(self) -> dict[str, np.ndarray]:
         """Shares between 0 and 1, or NaN where a measure does not apply."""
-        words, lettered = np.diff(self._offsets), self._total(self._letters > 0)
-        characters, letters = self._total(self._length), self._total(self._letters)
+        length, lettered = np.diff(self._offsets), self._total(self._letters > 0)
+        words, doubt = length + BENEFIT_OF_DOUBT, BENEFIT_OF_DOUBT * _CHARACTERS_PER_WORD
+        characters, letters = self._total(self._length) + doubt, self._total(self._letters) + doubt
         # Scripts without case tend to have no spaces or no short words, so their style is not judged.
-        has_style = (words >= MIN_WORDS_FOR_STYLE) & (2 * self._total(self._capitals + self._small) > letters)
+        has_style = (length >= MIN_WORDS_FOR_STYLE) & (2 * self._total(self._capitals + self._small) > letters)
         shares = {
             "symbol_characters": (self._total(self._symbols), characters),
-            "non_letter_characters": (self._total(self._marks + self._digits), characters),
-            "irregular_words": (self._total((self._symbols > 0) | (self._marks > 1)), words),
-            "words_without_letters": (words - lettered, words),
+            "mark_characters": (self._total(self._marks), characters),
+            "irregular_words": (self._total((self._symbols + self._marks > 1) & (self._digits == 0)), words),
+            "words_of_marks_only": (self._total(self._marks == self._length), words),
             "words_ending_in_several_marks": (self._total(self._ends_in_marks), words),
             "capital_letters": (self._total(self._capitals), letters),
             "shouted_words": (self._total(self._is_shouted), words),
             "stuttered_words": (row_sums(self._stutters, self._offsets), words),
+            "echoed_words": (row_sums(self._echoes, self._offsets), words),
             "repeated_word_pairs": (row_sums(self._repeats_pair, self._offsets), words),
             "repeated_word_triples": (row_sums(self._seen_before(self._triples, 3), self._offsets), words),
             "long_words": (self._total(self._letters > 3), lettered * has_style),
-            "unpunctuated_words": (words - self._total(self._ends_clause), words * has_style),
+            "unpunctuated_words": (length - self._total(self._ends_clause), length * has_style),
         }
         return {name: part / np.where(whole > 0, whole, np.nan) for name, (part, whole) in shares.items()}
 
@@ -129,7 +140,7 @@ class WordForms:
 
     def _seen_before(self, phrases: np.ndarray, length: int) -> np.ndarray:
         """Whether the phrase of ``length`` words that ends at each word came earlier in its text."""
-        whole = np.flatnonzero(np.arange(len(phrases)) - self._offsets[self._texts] >= length - 1)
+        whole = np.flatnonzero(self._places >= length - 1)
         numbers = pa.array(phrases[whole]).dictionary_encode().indices.to_numpy()
         seen = np.zeros(len(phrases), bool)
         seen[whole[1:]] = numbers[1:] <= np.maximum.accumulate(numbers)[:-1]

@@ -52,15 +52,16 @@ def test_the_label_model_recovers_accuracies_without_labels():
     truth = np.where(chance.random((20_000, 1)) < 0.7, GOOD, BAD)
     votes = np.where(chance.random((20_000, 5)) < accuracies, truth, -truth)
     votes[chance.random(votes.shape) < 0.2] = ABSTAIN
-    model = quality.fit_label_model(*np.unique(votes, axis=0, return_counts=True))
-    assert model.good_share == pytest.approx(0.7, abs=0.02)
-    assert [*model.accuracy_on_good, *model.accuracy_on_bad] == pytest.approx([*accuracies] * 2, abs=0.03)
+    model = quality.fit_label_model(*np.unique(votes, axis=0, return_counts=True), ["junk"] * 5)
+    assert model.shares[0] == pytest.approx(0.7, abs=0.02)
+    assert [*(1 - model.alarm_rates[0]), *model.alarm_rates[1]] == pytest.approx([*accuracies] * 2, abs=0.03)
 
 
 def test_the_scorer_separates_unseen_junk_from_prose(spark):
     training = with_odd_rows([*(prose(n, 20 + 3 * n) for n in range(200)), *map(junk, range(60))])
     model = quality.fit_quality_model(documents(spark, training), sample_size=200)
     good = [*(prose(n, 100, parts) for n, parts in enumerate(SYLLABLES.values())), prose(0, 70_000)]
+    good += ["So.", "Call +1 (555) 010-0000 or see 10.0.0.1."]
     rows = [*enumerate([*good, *map(junk, range(100, 112)), None, "", "1 2 3"]), (0, good[0]), (None, good[1])]
     docs = documents(spark, rows)
     scores = quality.score_quality(docs, model).collect()
