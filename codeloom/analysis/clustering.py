@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from codeloom.plans.grouping import summarise
+from codeloom.plans.ordering import with_rank
 from codeloom.plans.skew import lookup_join
-from codeloom.plans.staging import Staged, stage, stage_measured
+from codeloom.plans.staging import Staged, scratch_folder, stage, stage_measured
 from codeloom.sources.outputs import write_table
 
-# The grammar has about 120 types. Should a store hold more than this, the rarest share a dimension.
-DIMENSIONS = 160
-FILES_PER_PARTITION = 100_000
+MAX_FILES_PER_PARTITION = 100_000
 SEED = 7
 
 
@@ -66,30 +68,28 @@ def _assign(shares: Staged, clusters: int) -> DataFrame:
     files = shares.metrics["files"]
     if not files:
         return shares.rows.selectExpr("file_id", "0 AS cluster_no")
-    common_types = (
-        summarise(shares.rows, ["node_type"], "count(*) AS files")
-        .orderBy(F.desc("files"), "node_type")
-        .limit(DIMENSIONS - 1)
-        .selectExpr("node_type", "row_number() OVER (ORDER BY node_type) AS dimension")
-    )
-    coordinates = summarise(
-        shares.rows.join(F.broadcast(common_types), "node_type", "left"),
-        ["file_id"],
-        "map_from_entries(collect_list((dimension, share)) FILTER (WHERE dimension > 0)) AS common",
-        "sum(if(dimension IS NULL, share, 0)) AS rare",
-    )
-    vector = f"""array_append(transform(sequence(1, {DIMENSIONS - 1}),
-        dimension -> coalesce(try_element_at(common, dimension), 0)), rare)"""
-    # K-means samples by partition, so a fixed layout of the rows is what makes reruns agree.
-    profiles = (
-        coordinates.repartition(files // FILES_PER_PARTITION + 1, "file_id")
-        .sortWithinPartitions("file_id")
-        .select("file_id", array_to_vector(F.expr(vector)).alias("features"))
-        .persist()
-    )
+    # K-means samples by partition, so a layout that only the data decides is what makes reruns agree.
+    partitions = max(isqrt(files) // 8, files // MAX_FILES_PER_PARTITION) + 2
+    profiles = _profiles(shares.rows).repartition(partitions, "file_id").sortWithinPartitions("file_id").persist()
     try:
         # Unlike the block solver, this one copes with fewer distinct profiles than clusters.
         k_means = KMeans(k=clusters, seed=SEED, maxIter=40, solver="row", predictionCol="cluster_no")
         return stage(k_means.fit(profiles).transform(profiles).drop("features"))
     finally:
         profiles.unpersist()
+
+
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Each file's shares as a sparse vector with one dimension for every type."""
+    spark = shares.sparkSession
+    types = with_rank(shares.select("node_type").distinct(), "type_no", "node_type")
+    entries = summarise(
+        lookup_join(shares, types, ["node_type"]),
+        ["file_id"],
+        "sort_array(collect_list((int(type_no - 1) AS dimension, share))) AS entries",
+    )
+    sparse = f"struct(0Y AS type, {types.count()} AS size, entries.dimension AS indices, entries.share AS values)"
+    # This struct is how Parquet holds a vector, so reading it back converts it without Python.
+    path = scratch_folder(spark, "profiles")
+    entries.selectExpr("file_id", f"{sparse} AS features").write.parquet(path)
+    return spark.read.schema(StructType().add("file_id", "string").add("features", VectorUDT())).parquet(path)

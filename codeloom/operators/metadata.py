@@ -28,6 +28,17 @@ INPUT = (*_FILE, *_PLACE, "loc", "node_type", "node_label", "qualifier")
 
 
 def file_metadata(syntax: DataFrame) -> DataFrame:
+    """:func:`file_counts` in the 32 bits that documents have. A count beyond that fails, naming its file."""
+
+    def narrowed(name: str) -> str:
+        problem = f"concat(rel_path, ': {name} is ', {name}, ', more than a document can hold')"
+        return f"if({name} > {2**31 - 1}, raise_error({problem}), int({name})) AS {name}"
+
+    counts = file_counts(syntax)
+    return counts.selectExpr(*(narrowed(name) if kind == "bigint" else name for name, kind in counts.dtypes))
+
+
+def file_counts(syntax: DataFrame) -> DataFrame:
     """Lines, node and edge counts, functions, classes and imports of each parsed file.
 
     Edges are counted without being built: a variable's data-flow edges, for one, number its
@@ -64,11 +75,11 @@ def file_metadata(syntax: DataFrame) -> DataFrame:
         .selectExpr(
             *_FILE,
             "loc",
-            "int(nodes + symbols) AS num_ast_nodes",
-            f"try_cast({' + '.join(counts)} AS int) AS num_edges",
-            *(f"try_cast(nullif({count}, 0) AS int) AS {count}" for count in counts),
-            "int(functions) AS num_functions",
-            "int(classes) AS num_classes",
+            "nodes + symbols AS num_ast_nodes",
+            f"{' + '.join(counts)} AS num_edges",
+            *(f"nullif({count}, 0) AS {count}" for count in counts),
+            "functions AS num_functions",
+            "classes AS num_classes",
             "coalesce(imports, array()) AS imports",
         )
     )

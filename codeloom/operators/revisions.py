@@ -113,7 +113,7 @@ def summarise_revision(old_tree: DataFrame, new_tree: DataFrame) -> DataFrame:
             "bool_or(NOT is_old) AS in_new",
         )
     )
-    documents = metadata.file_metadata(stage(syntax_rows(versions, metadata.INPUT)))
+    documents = metadata.file_counts(stage(syntax_rows(versions, metadata.INPUT)))
     metrics = ", ".join(
         f"""struct('{metric}' AS metric,
             coalesce(sum({value}) FILTER (WHERE in_old), 0) AS baseline,
@@ -126,9 +126,8 @@ def summarise_revision(old_tree: DataFrame, new_tree: DataFrame) -> DataFrame:
 
 def compare_parses(first: CodeGraph, second: CodeGraph) -> DataFrame:
     """Each file's fingerprint in the first parse, and whether the second parse agrees."""
-    elements = f"greatest(num_ast_nodes, coalesce(num_edges, {2**31}))"
-    digits = f"int(ceil(log(16, greatest({elements} / {IDS_PER_RUN}, 1))))"
-    files = stage(first.metadata.selectExpr("rel_path", "file_id", f"{digits} AS digits"))
+    digits = f"int(ceil(log(16, greatest(greatest(num_ast_nodes, num_edges) / {IDS_PER_RUN}, 1))))"
+    files = stage(metadata.file_counts(first.syntax).selectExpr("rel_path", "file_id", f"{digits} AS digits"))
     large = files.where("digits > 0").drop("rel_path")
     again = _fingerprints(second, large).selectExpr("file_id", "struct(*) AS again")
     both = files.join(_fingerprints(first, large), "file_id").join(again, "file_id", "left")

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from functools import partial
 from hashlib import sha1
+from itertools import batched, count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -93,13 +94,15 @@ def _parse_batches(schema: Schema, batches: Iterator[pa.RecordBatch]) -> Iterato
             lines = text.removesuffix("\n").split("\n") if text else []
             tree, error_type, error_message = _try_parse(text)
             nodes = _flatten(tree, file_id, lines) if tree and wants_nodes else [_NO_NODE]
-            rows += nodes
-            file_of_row += [len(files)] * len(nodes)
-            files.append((rel_path, file_id, file_hash, len(lines), error_type, error_message))
-            if len(rows) >= ROWS_PER_BATCH:
-                yield from _to_arrow(schema, files, file_of_row, rows)
-                files, file_of_row, rows = [], [], []
-    yield from _to_arrow(schema, files, file_of_row, rows)
+            for some_nodes in batched(nodes, ROWS_PER_BATCH):
+                rows += some_nodes
+                file_of_row += [len(files)] * len(some_nodes)
+                files.append((rel_path, file_id, file_hash, len(lines), error_type, error_message))
+                if len(rows) >= ROWS_PER_BATCH:
+                    yield _to_arrow(schema, files, file_of_row, rows)
+                    files, file_of_row, rows = [], [], []
+    if rows:
+        yield _to_arrow(schema, files, file_of_row, rows)
 
 
 def _try_parse(text: str) -> tuple[ast.Module | None, str | None, str | None]:
@@ -107,29 +110,32 @@ def _try_parse(text: str) -> tuple[ast.Module | None, str | None, str | None]:
         with warnings.catch_warnings(action="ignore"):
             return ast.parse(text, "<source>"), None, None
     except (SyntaxError, ValueError, RecursionError, MemoryError) as error:
+        # The parser reports its own nesting limit as a MemoryError. A real shortage is no fault of the file.
+        if isinstance(error, MemoryError) and "too complex" not in str(error):
+            raise
         error_type = type(error).__name__
         message = str(error).encode("utf-8", "replace").decode() or error_type
         return None, error_type, message[:MAX_ERROR_MESSAGE]
 
 
-def _flatten(tree: ast.Module, file_id: str, lines: list[str]) -> list[tuple]:
+def _flatten(tree: ast.Module, file_id: str, lines: list[str]) -> Iterator[tuple]:
     """Rows of ``NODE_COLUMNS`` in preorder. An explicit stack copes with any nesting depth."""
     code_lines = [line.strip()[:MAX_CODE_LINE] for line in lines]
-    rows = []
+    preorder = count()
     stack = [(tree, "Module", None, None, None, None, None, None)]
     while stack:
         node, path, parent, parent_id, parent_type, field, index, scope_id = stack.pop()
         node_id = sha1(f"{file_id}|{path}".encode()).hexdigest()[:ELEMENT_ID_LENGTH]
         node_type = type(node).__name__
         values = node.__dict__
-        place = (node_id, path, parent_id, parent_type, field, index, len(rows), scope_id or node_id)
+        place = (node_id, path, parent_id, parent_type, field, index, next(preorder), scope_id or node_id)
         if not values:
-            rows.append((*place, node_type, "", None, None, "", None, None))
+            yield *place, node_type, "", None, None, "", None, None
             continue
 
         line = values.get("lineno")
         position = (code_lines[line - 1], line, node.end_lineno) if line else ("", None, None)
-        rows.append((*place, node_type, *_describe(node_type, values, parent), *position))
+        yield *place, node_type, *_describe(node_type, values, parent), *position
 
         if node_type in ("Module", "FunctionDef", "AsyncFunctionDef"):
             scope_id = node_id
@@ -145,7 +151,6 @@ def _flatten(tree: ast.Module, file_id: str, lines: list[str]) -> list[tuple]:
                 if isinstance(child, ast.AST):
                     below = f"{path}/{field}[{index}]:{type(child).__name__}"
                     stack.append((child, below, node, node_id, node_type, field, index, scope_id))
-    return rows
 
 
 def _describe(node_type: str, values: dict, parent: ast.AST | None) -> tuple[str | None, ...]:
@@ -167,16 +172,12 @@ def _describe(node_type: str, values: dict, parent: ast.AST | None) -> tuple[str
     return "", None, None
 
 
-def _to_arrow(
-    schema: Schema, files: list[tuple], file_of_row: list[int], rows: list[tuple]
-) -> Iterator[pa.RecordBatch]:
+def _to_arrow(schema: Schema, files: list[tuple], file_of_row: list[int], rows: list[tuple]) -> pa.RecordBatch:
     def chosen(names: Schema, records: list[tuple]) -> dict[str, pa.Array]:
         columns = zip(names, zip(*records))
         return {n: pa.array(values, _ARROW_TYPES[schema[n]]) for n, values in columns if n in schema}
 
-    per_file = chosen(FILE_COLUMNS, files)
-    for start in range(0, len(rows), ROWS_PER_BATCH):
-        owners = pa.array(file_of_row[start : start + ROWS_PER_BATCH])
-        columns = {name: values.take(owners) for name, values in per_file.items()}
-        columns |= chosen(NODE_COLUMNS, rows[start : start + ROWS_PER_BATCH])
-        yield pa.record_batch({name: columns[name] for name in schema})
+    owners = pa.array(file_of_row)
+    columns = {name: values.take(owners) for name, values in chosen(FILE_COLUMNS, files).items()}
+    columns |= chosen(NODE_COLUMNS, rows)
+    return pa.record_batch({name: columns[name] for name in schema})

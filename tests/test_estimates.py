@@ -175,3 +175,16 @@ def test_clusters_of_few_files_with_very_many_types(spark, tmp_path):
     profiles_and_distances(result, nodes)
     clusters = {row["file_id"]: row["cluster_no"] for row in result}
     assert clusters["a"] == clusters["b"] != clusters["c"]
+
+
+def test_groups_that_differ_only_in_rare_types_are_found(spark, tmp_path):
+    common = [f"Common{number}" for number in range(170)]
+    nodes = [
+        (f"{file} {number}", str(file), node_type)
+        for file in range(70)
+        for number, node_type in enumerate(common + [f"Rare{file % 7}"] * (60 + file // 7))
+    ]
+    table = frame(spark, nodes, "node_id string, file_id string, node_type string")
+    result = rows_of(cluster_files(table, str(tmp_path)))
+    profiles, _ = profiles_and_distances(result, nodes)
+    assert sum(row["centre_distance"] ** 2 for row in result) <= 0.2 * np.sum((profiles - profiles.mean(0)) ** 2)
