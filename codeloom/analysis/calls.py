@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from codeloom.functions.roles import IS_FUNCTION
 from codeloom.functions.sql import is_one_of
 from codeloom.plans.components import cyclic_groups
-from codeloom.plans.grouping import count_by, summarise
+from codeloom.plans.grouping import summarise
 from codeloom.plans.ordering import with_rank
 from codeloom.plans.skew import lookup_join
 from codeloom.plans.staging import stage
@@ -72,11 +72,9 @@ def rank_external_callees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "node_id AS dst_id", "node_label AS callee", "file_id"
     )
     sites = lookup_join(_calls(edges), symbols.drop("file_id").distinct(), ["dst_id"])
-    usage = count_by(
-        ["callee"],
-        files=symbols.where("file_id IS NOT NULL").select("callee", "file_id").distinct(),
-        call_sites=sites.select("callee", "src_id").distinct(),
-    )
+    files = summarise(symbols, ["callee"], "count(DISTINCT file_id) AS files")
+    calls = summarise(sites, ["callee"], "count(DISTINCT src_id) AS call_sites")
+    usage = files.join(calls, "callee", "left").fillna(0, ["call_sites"])
     return with_rank(usage, "callee_rank", F.desc("files"), F.desc("call_sites"), "callee")
 
 

@@ -13,8 +13,8 @@ from codeloom.plans.grouping import summarise
 
 # 2^15 registers give distinct counts a standard error of about 0.6%.
 KEY_SKETCH_BITS = 15
-# Quantiles are off by at most one part in this many of the ranks.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size is off by about 0.02% of the ranks, and holds 64-bit values unrounded.
+QUANTILE_SKETCH_SIZE = 16_384
 # Name counts are off by less than 0.04% of all names.
 TRACKED_NAMES = 10_000
 
@@ -74,9 +74,10 @@ def _quantiles(
         keys,
         f"count(*) AS {count_name}",
         f"max({value}) AS max_{value}",
-        f"percentile_approx({value}, array({shares}), {QUANTILE_ACCURACY}) AS quantiles",
+        f"kll_sketch_agg_bigint(bigint({value}), {QUANTILE_SKETCH_SIZE}) AS sketch",
     )
-    labelled = f"map_from_arrays(array({', '.join(map(str, percents))}), quantiles)"
+    quantiles = f"cast(kll_sketch_get_quantile_bigint(sketch, array({shares})) AS array<{dict(rows.dtypes)[value]}>)"
+    labelled = f"map_from_arrays(array({', '.join(map(str, percents))}), {quantiles})"
     return sketched.selectExpr("*", f"explode({labelled}) AS (pct, approx_{value})").selectExpr(
         *keys, "pct", count_name, f"max_{value}", f"approx_{value}"
     )
