@@ -46,6 +46,54 @@ def lowest_connected(sources: np.ndarray, targets: np.ndarray, vertices: int) ->
     return roots
 
 
+class Links:
+    """Directed links between numbered vertices, followed a whole frontier at a time."""
+
+    def __init__(self, sources: np.ndarray, targets: np.ndarray, vertices: int) -> None:
+        self.degrees = np.bincount(sources, minlength=vertices)
+        self._ends = np.cumsum(self.degrees)
+        self._targets = targets[np.argsort(sources)]
+
+    def follow(self, frontier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every link that leaves the frontier, its place in the frontier and its target."""
+        degrees = self.degrees[frontier]
+        places = np.repeat(np.arange(len(frontier)), degrees)
+        return places, self._targets[(self._ends[frontier] - np.cumsum(degrees))[places] + np.arange(len(places))]
+
+    def spread_lowest(
+        self, labels: np.ndarray, frontier: np.ndarray, increase: int = 0, steps: float = np.inf
+    ) -> np.ndarray:
+        """Lower each label, in place, to the lowest that reaches it plus ``increase`` per link.
+
+        Returns the frontier that is left when no more than ``steps`` links may be followed.
+        """
+        while len(frontier) and (steps := steps - self.degrees[frontier].sum()) >= 0:
+            places, targets = self.follow(frontier)
+            offers = labels[frontier][places] + increase
+            better = offers < labels[targets]
+            np.minimum.at(labels, targets[better], offers[better])
+            frontier = np.unique(targets[better])
+        return frontier
+
+
+def mutually_reachable(sources: np.ndarray, targets: np.ndarray, vertices: int) -> np.ndarray:
+    """For each of the numbered vertices, one vertex that stands for its strongly connected component."""
+    pivots, chance = np.arange(vertices), np.random.default_rng(0)
+    while len(sources):
+        involved = chance.permutation(np.union1d(sources, targets))
+        ancestors = np.zeros(vertices, np.int64)
+        ancestors[involved] = np.arange(len(involved))
+        descendants = ancestors.copy()
+        Links(sources, targets, vertices).spread_lowest(ancestors, involved)
+        Links(targets, sources, vertices).spread_lowest(descendants, involved)
+        settled = involved[ancestors[involved] == descendants[involved]]
+        pivots[settled] = involved[ancestors[settled]]
+        colours = ancestors * vertices + descendants
+        is_open = (colours[sources] == colours[targets]) & (ancestors != descendants)[sources]
+        sources, targets = sources[is_open], targets[is_open]
+    return pivots
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block, size = [], 0
     for batch in batches:

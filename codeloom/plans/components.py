@@ -10,15 +10,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from codeloom.plans.blocks import fits_one_block, lowest_connected, map_blocks, with_locality
+from codeloom.plans.blocks import fits_one_block, lowest_connected, map_blocks, mutually_reachable, with_locality
 from codeloom.plans.grouping import summarise, union_all
 from codeloom.plans.skew import cluster_by, lookup_join
-from codeloom.plans.staging import stage, stage_measured
+from codeloom.plans.staging import Staged, stage, stage_measured
 from codeloom.plans.traversal import nearest_origins
 
-# Once few links are left, a job costs the same for several hashed orders as for one.
-SPARE_LINKS = 5_000
-MAX_ORDERS = 6
+# Trimming is repeated while it leaves at most this share of the links.
+WORTHWHILE_TRIM = 0.9
 
 
 def connected_components(links: DataFrame, link_count: int | None = None) -> DataFrame:
@@ -72,24 +71,23 @@ def connected_components(links: DataFrame, link_count: int | None = None) -> Dat
 def cyclic_groups(links: DataFrame) -> DataFrame:
     """The vertices that lie on a directed cycle, grouped by mutual reachability.
 
-    Returns ``vertex``, ``group_id`` (the group's smallest vertex) and ``group_size``. Every
-    vertex learns the first of its ancestors and the first of its descendants in a hashed order.
-    Where both are the same vertex, that vertex names its group. Members of a group always agree
-    on both, so links between vertices that disagree are dropped before the next attempt. No
-    step lists the pairs within a group. ``links`` is read repeatedly and should be staged.
+    Returns ``vertex``, ``group_id`` (the group's smallest vertex) and ``group_size``. Vertices
+    without a way in or out are trimmed off. Every other one learns the first of its ancestors and
+    the first of its descendants in a hashed order. Where both are the same vertex, that vertex
+    names its group. Members of a group always agree on both, so links between vertices that
+    disagree are dropped before the next attempt, until one task can finish the rest. No step
+    lists the pairs within a group. ``links`` is read repeatedly and should be staged.
     """
-    remaining, link_count, found = with_locality(links, "src"), links.count(), []
-    while link_count or not found:
-        orders = min(MAX_ORDERS, SPARE_LINKS // (link_count + 1) + 1)
-        colours = _colour(remaining, orders, attempt=len(found))
-        found.append(colours.where("pivot IS NOT NULL").select("vertex", "pivot"))
-        coloured = remaining
-        for end in ("src", "dst"):
-            ends = colours.where("pivot IS NULL").selectExpr(f"vertex AS {end}", f"colour AS {end}_colour")
-            coloured = lookup_join(coloured, ends, [end], keys_like=remaining)
-        agreeing = coloured.where("src_colour = dst_colour").select("src", "dst", "locality")
-        left = stage_measured(agreeing, "count(*) AS links")
+    remaining, link_count, found, may_trim = with_locality(links, "src"), links.count(), [], True
+    while not fits_one_block(link_count):
+        colours = _passable(remaining) if may_trim else _colour(remaining, attempt=len(found))
+        if not may_trim:
+            found.append(colours.where("pivot IS NOT NULL").select("vertex", "pivot"))
+        left = _within_colours(remaining, colours.where("pivot IS NULL"))
+        may_trim = not may_trim or left.metrics["links"] <= WORTHWHILE_TRIM * link_count
         remaining, link_count = left.rows, left.metrics["links"]
+    last_block = map_blocks(remaining.select("src", "dst").coalesce(1), _group_block, "vertex string, pivot string")
+    found.append(stage(last_block.drop("block_id")))
 
     loops = links.where("src = dst").selectExpr("src AS vertex", "true AS loops").distinct()
     members = union_all(found)
@@ -103,33 +101,51 @@ def cyclic_groups(links: DataFrame) -> DataFrame:
     return lookup_join(members, stage(groups), ["pivot"]).drop("pivot", "loops")
 
 
-def _colour(links: DataFrame, orders: int, attempt: int) -> DataFrame:
-    """Each vertex with a hash of its first ancestors and descendants, and its group's pivot if known.
+def _passable(links: DataFrame) -> DataFrame:
+    """The vertices with both a way in and a way out, all in one colour."""
+    ends = links.selectExpr("posexplode(array(src, dst)) AS (side, vertex)")
+    vertices = summarise(ends, ["vertex"], "min(side) < max(side) AS is_passable").where("is_passable")
+    return stage(vertices.selectExpr("vertex", "0 AS colour", "string(NULL) AS pivot"))
 
-    All searches run as one, on copies of the graph that are told apart by a prefix.
+
+def _colour(links: DataFrame, attempt: int) -> DataFrame:
+    """Each vertex with a hash of its first ancestor and descendant, and its group's pivot if known.
+
+    Both searches run as one, on copies of the graph that are told apart by a prefix.
     """
-    copies = links.selectExpr("*", f"explode(sequence(1, {orders})) AS copy")
-    both_ways = copies.selectExpr(
-        "locality",
-        """stack(2, concat(copy, '>', src), concat(copy, '>', dst),
-            concat(copy, '<', dst), concat(copy, '<', src)) AS (src, dst)""",
+    both_ways = links.selectExpr(
+        "locality", "stack(2, '>' || src, '>' || dst, '<' || dst, '<' || src) AS (src, dst)"
     )
-    seeds = copies.selectExpr("locality", "copy", "explode(array(src, dst)) AS id").selectExpr(
+    seeds = links.selectExpr("locality", "explode(array(src, dst)) AS id").distinct().selectExpr(
         "locality",
-        "explode(array(concat(copy, '>', id), concat(copy, '<', id))) AS vertex",
-        f"concat(hash({attempt}, copy, id), ':', id) AS origin",
+        "explode(array('>' || id, '<' || id)) AS vertex",
+        f"concat(hash({attempt}, id), ':', id) AS origin",
         "0 AS hops",
     )
-    firsts = [
-        f"min(origin) FILTER (WHERE startswith(copied, '{copy}{direction}')) AS {name}_{copy}"
-        for copy in range(1, orders + 1)
-        for direction, name in ((">", "ancestor"), ("<", "descendant"))
-    ]
-    pivots = (f"if(ancestor_{n} = descendant_{n}, ancestor_{n}, NULL)" for n in range(1, orders + 1))
     reached = nearest_origins(both_ways, seeds, hops_per_link=0).withColumnRenamed("vertex", "copied")
-    return summarise(reached, ["substr(copied, 3) AS vertex"], *firsts).selectExpr(
-        "vertex", "xxhash64(* EXCEPT (vertex)) AS colour", f"coalesce({', '.join(pivots)}) AS pivot"
+    firsts = summarise(
+        reached,
+        ["substr(copied, 2) AS vertex"],
+        "min(origin) FILTER (WHERE startswith(copied, '>')) AS ancestor",
+        "min(origin) FILTER (WHERE startswith(copied, '<')) AS descendant",
     )
+    pivot = "if(ancestor = descendant, substr(ancestor, instr(ancestor, ':') + 1), NULL) AS pivot"
+    return stage(firsts.selectExpr("vertex", "xxhash64(ancestor, descendant) AS colour", pivot))
+
+
+def _within_colours(links: DataFrame, colours: DataFrame) -> Staged:
+    coloured = links
+    for end in ("src", "dst"):
+        ends = colours.selectExpr(f"vertex AS {end}", f"colour AS {end}_colour")
+        coloured = lookup_join(coloured, ends, [end], keys_like=links)
+    agreeing = coloured.where("src_colour = dst_colour").select("src", "dst", "locality")
+    return stage_measured(agreeing, "count(*) AS links")
+
+
+def _group_block(links: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pa.concat_arrays([links["src"], links["dst"]]).dictionary_encode()
+    pivots = mutually_reachable(*np.split(ends.indices.to_numpy(), 2), len(ends.dictionary))
+    return pa.record_batch({"vertex": ends.dictionary, "pivot": ends.dictionary.take(pivots)})
 
 
 def _merge_block(links: pa.RecordBatch) -> pa.RecordBatch:

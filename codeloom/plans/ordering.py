@@ -33,6 +33,20 @@ def with_rank(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     )
 
 
+def first_distinct(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """The distinct rows of the ``count`` smallest values of a non-null ``key``, shuffling only those.
+
+    A top-k search finds the last key that is wanted. If copies use it up, the next one goes on behind it.
+    """
+    keys, rest = [], rows.select(*key)
+    while len(keys) < count and (found := rest.orderBy(*key).take(2 * count)):
+        keys = [*keys, *dict.fromkeys(found)][:count]
+        is_later = F.struct(*key) > F.struct(*(F.lit(value).alias(name) for name, value in zip(key, keys[-1])))
+        rest = rest.where(is_later)
+    # The bound on the first column alone is one that Parquet statistics can use.
+    return rows.where((F.col(key[0]) <= keys[-1][0]) & ~is_later).distinct() if keys else rows.limit(0)
+
+
 @dataclass(frozen=True)
 class Running:
     """A window function that can be computed chunk by chunk.

@@ -5,7 +5,7 @@ Plain breadth-first search needs one Spark job per hop. Two things shorten that
 First, like a map-side combiner, each task follows the links that happen to lie in the same
 bounded block of rows. A connected piece of a block that shares no vertex with another block is
 then finished. Where links stay within files that is nearly all of the graph, and only the
-open pieces go on to be searched in passes of joins.
+open pieces go on: as one more block if they fill no more, otherwise in passes of joins.
 
 Second, every such pass also rewrites the links: one that leaves a vertex with a single way in
 is re-attached to that way's start, and one that leaves a vertex with no way in has nothing more
@@ -19,16 +19,14 @@ Their state is one table of (``vertex``, ``via``, ``origin``, ``hops``, ``fresh`
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import partial
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from codeloom.functions.sql import struct_of
-from codeloom.plans.blocks import lowest_connected, map_blocks, with_locality
+from codeloom.plans.blocks import Links, fits_one_block, lowest_connected, map_blocks, with_locality
 from codeloom.plans.grouping import summarise
 from codeloom.plans.skew import cluster_by, lookup_join, pair_join
 from codeloom.plans.staging import Staged, stage, stage_measured
@@ -36,9 +34,10 @@ from codeloom.plans.staging import Staged, stage, stage_measured
 # With fewer links times paths than this, no vertex can fan out enough to be worth tiling.
 TILING_THRESHOLD = 200_000_000
 # A block that fans out more than this leaves the rest to the passes, which spread it evenly.
-STEPS_PER_BLOCK = 1_500_000
+STEPS_PER_BLOCK = 2_000_000
 
 _PATH = ("vertex", "origin", "hops")
+_UNREACHED = np.iinfo(np.int64).max
 _PIECE = ["block_id", "piece_no"]
 _SEARCHED = "vertex string, via string, origin string, hops int, piece_no bigint, is_cut_short boolean"
 
@@ -62,19 +61,32 @@ def _search(links: DataFrame, seeds: DataFrame, hops: int, every_origin: bool) -
     known = with_locality(seeds, "vertex").selectExpr("vertex", "NULL AS via", "origin", "hops", "locality")
     ways = with_locality(links, "src").selectExpr("dst", "src", "NULL", str(hops), "locality")
     blocks = cluster_by(known.union(ways), ["locality"]).drop("locality")
-    searched = stage(map_blocks(blocks, partial(_search_block, every_origin), _SEARCHED))
-    open_pieces = stage_measured(_open_pieces(searched), "count(*) AS pieces")
-    found = searched.where("via IS NULL")
+    return _search_blocks(blocks, hops, every_origin)
+
+
+def _search_blocks(blocks: DataFrame, hops: int, every_origin: bool) -> DataFrame:
+    searched = stage_measured(
+        map_blocks(blocks, partial(_search_block, hops, every_origin), _SEARCHED),
+        "count_if(is_cut_short) AS cut_short",
+        "min(block_id) < max(block_id) AS is_split",
+    )
+    found = searched.rows.where("via IS NULL")
+    if not any(searched.metrics.values()):
+        return found.selectExpr(*_PATH)
+    open_pieces = stage_measured(_open_pieces(searched.rows), "count(*) AS pieces")
     if not open_pieces.metrics["pieces"]:
         return found.selectExpr(*_PATH)
 
-    unfinished = searched.join(open_pieces.rows, _PIECE, "left_semi")
+    finished = found.join(open_pieces.rows, _PIECE, "left_anti").selectExpr(*_PATH)
+    unfinished = searched.rows.join(open_pieces.rows, _PIECE, "left_semi")
     state = _keep_best(unfinished.selectExpr("*", "true AS fresh"), every_origin)
+    if not searched.metrics["cut_short"] and fits_one_block(state.metrics["links"] + state.metrics["paths"]):
+        block = state.rows.select("vertex", "via", "origin", "hops").coalesce(1)
+        return finished.union(_search_blocks(block, hops, every_origin))
     while state.metrics["links"] and state.metrics["fresh_paths"]:
         outdated, state = state, _keep_best(_extend(state, every_origin), every_origin)
         outdated.discard()
-    finished = found.join(open_pieces.rows, _PIECE, "left_anti")
-    return finished.selectExpr(*_PATH).union(state.rows.where("via IS NULL").selectExpr(*_PATH))
+    return finished.union(state.rows.where("via IS NULL").selectExpr(*_PATH))
 
 
 def _open_pieces(searched: DataFrame) -> DataFrame:
@@ -82,14 +94,11 @@ def _open_pieces(searched: DataFrame) -> DataFrame:
 
     A vertex lies in at most one piece per block. Vertices that share a hash only cause extra work.
     """
-    mentions = searched.selectExpr("explode(array(vertex, via)) AS id", *_PIECE, "is_cut_short")
-    vertices = summarise(
-        mentions.where("id IS NOT NULL"),
-        ["xxhash64(id)"],
-        f"collect_set({struct_of(_PIECE)}) AS pieces",
-        "bool_or(is_cut_short) AS is_cut_short",
-    )
-    return vertices.where("size(pieces) > 1 OR is_cut_short").selectExpr("inline(pieces)").distinct()
+    ends = searched.selectExpr("explode(array(vertex, via)) AS id", *_PIECE).where("id IS NOT NULL")
+    mentions = ends.selectExpr("xxhash64(id) AS id", *_PIECE)
+    shared = summarise(mentions, ["id"], "min(block_id) < max(block_id) AS is_shared").where("is_shared")
+    sharing = lookup_join(mentions, stage(shared), ["id"], "left_semi").select(_PIECE)
+    return sharing.union(searched.where("is_cut_short").select(_PIECE)).distinct()
 
 
 def _extend(state: Staged, every_origin: bool) -> DataFrame:
@@ -131,38 +140,47 @@ def _keep_best(rows: DataFrame, every_origin: bool) -> Staged:
     )
 
 
-def _search_block(every_origin: bool, block: pa.RecordBatch) -> pa.RecordBatch:
+def _search_block(hops_per_link: int, every_origin: bool, block: pa.RecordBatch) -> pa.RecordBatch:
     """The block's links and the paths that follow from its rows alone, each with its piece."""
-    expanded, waiting = _expand(block, every_origin)
-    paths = [(vertex, None, origin, hops) for hops, origin, vertex in (*expanded, *waiting)]
-    links = block.filter(block["via"].is_valid())
-    rows = pa.concat_batches(
-        [links, pa.RecordBatch.from_struct_array(pa.array(paths, pa.struct(block.schema)))]
-    )
-
-    ends = pa.concat_arrays([rows["vertex"], rows["via"].fill_null(rows["vertex"])]).dictionary_encode()
-    targets, sources = np.split(ends.indices.to_numpy(), 2)
-    pieces = lowest_connected(sources, targets, len(ends.dictionary))[targets]
-    cut_short = np.isin(pieces, pieces[rows.num_rows - len(waiting) :])
+    ways, seeds = block.filter(block["via"].is_valid()), block.filter(block["via"].is_null())
+    ids = pa.concat_arrays([ways["via"], ways["vertex"], seeds["vertex"]]).dictionary_encode()
+    sources, targets, starts = np.split(ids.indices.to_numpy().astype(np.int64), [len(ways), 2 * len(ways)])
+    names = seeds["origin"].unique().sort()
+    known = (starts, pc.index_in(seeds["origin"], names).to_numpy(), seeds["hops"].to_numpy())
+    expand = _every_origin if every_origin else partial(_nearest_origin, hops_per_link)
+    (vertices, origins, hops), waiting = expand(Links(sources, targets, len(ids.dictionary)), np.array(known))
+
+    columns = [ids.dictionary.take(vertices), pa.nulls(len(hops)), names.take(origins), hops.astype(np.int32)]
+    rows = pa.concat_batches([ways, pa.record_batch(columns, block.schema)])
+    roots = lowest_connected(sources, targets, len(ids.dictionary))
+    pieces = roots[np.append(targets, vertices)]
+    cut_short = np.isin(pieces, roots[waiting])
     return rows.append_column("piece_no", pa.array(pieces)).append_column("is_cut_short", pa.array(cut_short))
 
 
-def _expand(block: pa.RecordBatch, every_origin: bool) -> tuple[list[tuple], list[tuple]]:
-    """Follow the links from the seeds, shortest first; returns the paths done and those left over."""
-    ways_out, queue = defaultdict(list), []
-    for vertex, via, origin, hops in set(zip(*(column.to_numpy(False).tolist() for column in block.columns))):
-        if via is None:
-            queue.append((hops, origin, vertex))
-        else:
-            ways_out[via].append((vertex, hops))
-    heapify(queue)
-    found, steps_left = {}, STEPS_PER_BLOCK
-    while queue and steps_left > 0:
-        hops, origin, vertex = heappop(queue)
-        key = (vertex, origin) if every_origin else vertex
-        if key not in found:
-            found[key] = hops, origin, vertex
-            for target, length in ways_out.get(vertex, ()):
-                heappush(queue, (hops + length, origin, target))
-                steps_left -= 1
-    return list(found.values()), queue
+def _nearest_origin(hops_per_link: int, links: Links, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Paths are columns of (vertex, origin, hops). Returns those found, and the vertices left waiting."""
+    starts, origins, hops = seeds
+    width = origins.max(initial=0) + 1
+    labels = np.full(len(links.degrees), _UNREACHED)
+    np.minimum.at(labels, starts, hops * width + origins)
+    waiting = links.spread_lowest(labels, np.unique(starts), hops_per_link * width, STEPS_PER_BLOCK)
+    reached = np.flatnonzero(labels != _UNREACHED)
+    return np.array([reached, labels[reached] % width, labels[reached] // width]), waiting
+
+
+def _every_origin(links: Links, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Likewise, breadth first over pairs of origin and vertex, with one hop per link."""
+    width, steps_left, seen, paths = len(links.degrees), STEPS_PER_BLOCK, set(), []
+    while seeds.size:
+        hops = seeds[2].min()
+        (vertices, origins, _), later = seeds[:, seeds[2] == hops], seeds[:, seeds[2] > hops]
+        new = set((origins * width + vertices).tolist()) - seen
+        origins, vertices = np.divmod(np.fromiter(new, np.int64, len(new)), width)
+        if (steps_left := steps_left - links.degrees[vertices].sum()) < 0:
+            break
+        seen |= new
+        paths.append([vertices, origins, np.full(len(new), hops)])
+        places, targets = links.follow(vertices)
+        seeds = np.hstack([later, [targets, origins[places], np.full(len(places), hops + 1)]])
+    return np.hstack([*paths, seeds]), seeds[0]

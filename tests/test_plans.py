@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from codeloom.plans import components, ordering, skew, staging, traversal
+from codeloom.plans import components, ordering, sieve, skew, staging, traversal
 from codeloom.plans.pagerank import page_rank
 from tests.support import plain_search
 from tests.support.tables import assert_same_rows, frame, rows_of
@@ -105,8 +105,10 @@ def test_deep_chains_of_diamonds_need_few_passes(spark, monkeypatch):
     assert len(passes) < 20
 
 
-def test_searches_on_a_tangled_graph(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(traversal, "STEPS_PER_BLOCK", 3)
+@pytest.mark.parametrize(("steps", "block_rows"), [(3, 50), (10_000, 1000)])
+def test_searches_on_a_tangled_graph(spark, as_if_huge, monkeypatch, steps, block_rows):
+    monkeypatch.setattr(traversal, "STEPS_PER_BLOCK", steps)
+    monkeypatch.setattr("codeloom.plans.blocks.ROWS_PER_BLOCK", block_rows)
     links, origins = random_links(1, 60, 110), ["v1", "v2", "v3", "alone"]
     graph = links_of(spark, links), seeds_of(spark, origins)
     nearest = {
@@ -129,7 +131,9 @@ def test_components_that_span_many_blocks(spark, as_if_huge):
     assert smallest == plain_search.components([], links)
 
 
-def test_cyclic_groups(spark):
+@pytest.mark.parametrize("block_rows", [1000, 40])
+def test_cyclic_groups(spark, monkeypatch, block_rows):
+    monkeypatch.setattr("codeloom.plans.blocks.ROWS_PER_BLOCK", block_rows)
     rings = [link for name in "abc" for link in (*chain(name, 30), (f"{name}30", f"{name}0"))]
     links = rings + [("a5", "b5"), ("b9", "c1"), ("c2", "self"), ("self", "self")] + random_links(3, 40, 55)
     expected = [
@@ -139,6 +143,26 @@ def test_cyclic_groups(spark):
     assert_same_rows(components.cyclic_groups(links_of(spark, links)), expected)
 
 
+def test_a_hub_is_trimmed_off_without_a_search(spark, monkeypatch):
+    monkeypatch.setattr("codeloom.plans.blocks.ROWS_PER_BLOCK", 50)
+    monkeypatch.delattr(components, "nearest_origins")
+    links = [*((f"user{n}", "hub") for n in range(500)), *chain("user", 2), ("hub", "user0")]
+    found = rows_of(components.cyclic_groups(links_of(spark, links)))
+    assert sorted(row["vertex"] for row in found) == ["hub", "user0", "user1", "user2"]
+
+
+def test_a_sieve_keeps_every_match_and_few_others(spark, as_if_huge):
+    rows = spark.range(20_000).selectExpr("id", "-nullif(id DIV 2, 7) AS half")
+    sifted = sieve.sift(rows, (["id"], spark.range(100, 150)), (["half"], spark.range(-5009, -4999)))
+    passed = {row["id"] for row in rows_of(sifted)}
+    assert passed >= {*range(100, 150), *range(10_000, 10_020)} and len(passed) < 80
+
+
+def test_first_distinct_rows_behind_many_copies(spark):
+    rows = spark.range(200).selectExpr("greatest(id - 150, 0) DIV 4 AS major", "greatest(id - 150, 0) % 2 AS minor")
+    assert_same_rows(ordering.first_distinct(rows, rows.columns, 5), rows.distinct().orderBy(rows.columns).limit(5))
+
+
 def test_page_rank_is_the_same_without_broadcasts(spark, request):
     vertices = spark.range(30).selectExpr("concat('v', id) AS vertex")
     links = links_of(spark, set(random_links(4, 25, 60)) | {("v0", f"v{number}") for number in range(20)})
