@@ -17,6 +17,11 @@ def python_files(tree: DataFrame) -> DataFrame:
     return tree.where(paths.is_python("rel_path"))
 
 
+def overlay(tree: DataFrame, additions: DataFrame) -> DataFrame:
+    """One tree with the files of both; where they share a path, that of ``additions`` counts."""
+    return additions.unionByName(tree.join(additions.select("rel_path"), "rel_path", "left_anti"))
+
+
 def classify_paths(tree: DataFrame) -> DataFrame:
     """Tell for each Python file whether it is included, or which rules exclude it."""
     return python_files(tree).selectExpr(
@@ -42,15 +47,17 @@ def listed_files(tree: DataFrame, entries: DataFrame) -> DataFrame:
     return kept_files(tree.join(entries.select("rel_path"), "rel_path", "left_semi"), exclude=False)
 
 
-def manifest_entries(tree: DataFrame, exclude: bool = True) -> DataFrame:
-    """One entry per kept file, without its content."""
+def manifest_entries(tree: DataFrame, exclude: bool = True, limit: int | None = None) -> DataFrame:
+    """One entry per kept file, without its content. With a ``limit`` only the first files are hashed."""
+    if limit is not None:
+        first = in_manifest_order(kept_files(tree, exclude).select("rel_path")).limit(limit)
+        tree = tree.join(first, "rel_path", "left_semi")
     return kept_files(tree, exclude).selectExpr("rel_path", "file_id", "size_bytes", "content_hash")
 
 
-def in_manifest_order(entries: DataFrame, limit: int | None = None) -> DataFrame:
-    """Sort by path components, keeping only the first ``limit`` files if one is given."""
-    ordered = entries.orderBy(F.expr(_PATH_ORDER))
-    return ordered if limit is None else ordered.limit(limit)
+def in_manifest_order(entries: DataFrame) -> DataFrame:
+    """Sort by path components."""
+    return entries.orderBy(F.expr(_PATH_ORDER))
 
 
 def number_files(entries: DataFrame) -> DataFrame:
@@ -88,7 +95,7 @@ def run_totals(tree: DataFrame, exclude: bool = True, limit: int | None = None)
 
 def first_files(tree: DataFrame, limit: int) -> DataFrame:
     """A limited discovery: the first kept files, numbered, beside the totals of the whole tree."""
-    first = in_manifest_order(manifest_entries(tree), limit).selectExpr(
+    first = manifest_entries(tree, limit=limit).selectExpr(
         "rel_path",
         f"bigint(row_number() OVER (ORDER BY {_PATH_ORDER})) AS file_no",
         "file_id",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from codeloom.functions.sql import quote
 from codeloom.plans.grouping import count_by, summarise, with_totals
-from codeloom.plans.ordering import with_rank
+from codeloom.plans.ordering import first_distinct, with_rank
 from codeloom.plans.skew import lookup_join
 from codeloom.plans.staging import stage
 from codeloom.sources.schemas import EDGE, EDGE_KEY, NODE
@@ -139,6 +139,6 @@ def triples(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def preview_triples(nodes: DataFrame, edges: DataFrame, count: int = PREVIEW_TRIPLES) -> DataFrame:
     """The first ``count`` triples in key order. Only their own nodes are joined."""
-    first = stage(edges.selectExpr(*EDGE).distinct().orderBy(EDGE_KEY).limit(count))
+    first = stage(first_distinct(edges.selectExpr(*EDGE), EDGE_KEY, count))
     ends = first.selectExpr("explode(array(src_id, dst_id)) AS node_id")
     return triples(nodes.join(ends, "node_id", "left_semi"), first).orderBy(EDGE_KEY)
