@@ -3,21 +3,30 @@
 A block is a run of plain statements together with the header of the branching statement that
 ends it. Blocks are named by a structural path and a suffix, so the links of a statement follow
 from its own row and one table of rules.
+
+A ``finally`` body resumes whatever entered it. It is not copied for each way in. Instead every
+way in has a ``resume`` link straight to where it goes on, which counts if the body, searched on
+its own, lets anything through.
 """
 
 from __future__ import annotations
 
 import ast
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
 from codeloom.functions import node_paths
 from codeloom.functions.sql import is_one_of
 from codeloom.plans.grouping import summarise, union_all
-from codeloom.plans.ordering import previous, with_running
+from codeloom.plans.ordering import following, previous, with_running
+from codeloom.plans.skew import lookup_join
+from codeloom.plans.staging import stage
+from codeloom.plans.traversal import all_origins
 
 # Handlers and cases are tried one after another, so they count as statements of their list.
-STATEMENT_TYPES = (*(cls.__name__ for cls in ast.stmt.__subclasses__()), "ExceptHandler", "match_case")
+_CLAUSES = ("ExceptHandler", "match_case")
+STATEMENT_TYPES = (*(cls.__name__ for cls in ast.stmt.__subclasses__()), *_CLAUSES)
 
 _LOOP = (
     ("entry", "head"),
@@ -25,15 +34,18 @@ _LOOP = (
     ("head", "orelse.start"),
     ("body.end", "head"),
     ("orelse.end", "after"),
+    ("break", "after"),
+    ("continue", "head"),
 )
-_WITH = (("entry", "body.start"), ("body.end", "after"))
+_WITH = (("entry", "body.start"), ("body.end", "after"), ("raise", "after"), ("raise", "outer:raise"))
 _TRY = (
     ("entry", "body.start"),
     ("body.end", "orelse.start"),
-    ("orelse.end", "finalbody.start"),
-    ("finalbody.end", "after"),
-    ("handlers.end", "catch"),
+    ("orelse.end", "done"),
+    ("handlers.end", "raise"),
 )
+# The ways out of a try statement, each with where it goes on after the finally body, if any.
+_RESUMED = (("done", "after"), *((way, f"outer:{way}") for way in ("raise", "break", "continue")))
 _TRIED = (("entry", "body.start"), ("entry", "after"))
 
 FLOW_RULES = {
@@ -50,44 +62,50 @@ FLOW_RULES = {
     "AsyncWith": _WITH,
     "Try": _TRY,
     "TryStar": _TRY,
-    "ExceptHandler": (*_TRIED, ("body.end", "parent:finalbody.start")),
+    "ExceptHandler": (*_TRIED, ("body.end", "parent:done")),
     "Match": (("entry", "cases.start"), ("cases.end", "after")),
     "match_case": (*_TRIED, ("body.end", "parent:after")),
-    # A class body sees the names around it, but what it binds stays inside.
-    "ClassDef": _TRIED,
-    "Break": (("entry", "loop:after"),),
-    "Continue": (("entry", "loop:head"),),
+    "ClassDef": (("entry", "body.start"), ("body.end", "after", "control"), ("entry", "after", "data")),
+    "Break": (("entry", "outer:break"),),
+    "Continue": (("entry", "outer:continue"),),
+    # These reach a finally body as the exception does that may arise before any statement.
     "Return": (),
     "Raise": (),
 }
 
-_TRY_TYPES, _GUARDED_FIELDS = ("Try", "TryStar"), ("body", "handlers", "orelse")
-_OWNERS = {
-    "": "node_path",
-    "parent": node_paths.parent("node_path"),
-    "loop": node_paths.nearest("node_path", ("While", "For", "AsyncFor"), ["body"]),
+_IN_TRY = r"(?:Try|TryStar)(?=/(?:body|handlers|orelse)\[)"
+_TAKES_JUMP = rf"^.*:(?:{_IN_TRY}|(?:While|For|AsyncFor)(?=/body\[))"
+_TAKES_EXCEPTION = rf"^.*:(?:{_IN_TRY}(?:/body)?|(?:With|AsyncWith|ClassDef)(?=/body\[))"
+_PARENT = node_paths.parent("node_path")
+_PORTS = {
+    "entry": "block",
+    "outer:break": f"regexp_substr(node_path, r'{_TAKES_JUMP}') || '#break'",
+    "outer:continue": f"regexp_substr(node_path, r'{_TAKES_JUMP}') || '#continue'",
+    # Only an exception from the body of a try statement is offered to its handlers.
+    "outer:raise": f"""replace(regexp_substr(node_path, r'{_TAKES_EXCEPTION}') || '#raise',
+        '/body#raise', '#handlers.start')""",
 }
-# Where an exception goes: to the handlers, or past them if it is raised in or after one.
-_CATCH = f"""concat(nullif({node_paths.nearest("node_path", _TRY_TYPES, _GUARDED_FIELDS)}, ''),
-    if({node_paths.field_in_nearest("node_path", _TRY_TYPES, _GUARDED_FIELDS)} = 'body',
-        '#handlers.start', '#handlers.end'))"""
 _LIST_END = "list end"
 
 # Which of its scope's outermost statements a node lies in. Control only moves forward between them.
 _OUTERMOST = r"r'^(?:.*FunctionDef|Module)/(?:body\[(\d+))?'"
 REGION = f"coalesce(try_cast(regexp_extract(node_path, {_OUTERMOST}, 1) AS int), 0)"
-_PLACE = ("scope_id", f"{REGION} AS region")
+# How many finally bodies a node lies in.
+DEPTH = "regexp_count(node_path, '/finalbody')"
+_PLACE = ("scope_id", f"{REGION} AS region", f"{DEPTH} AS depth")
 
 
 def statements_in_blocks(syntax: DataFrame) -> DataFrame:
     """Every statement with the ``block`` that it starts in, and a marker at the end of each list."""
     place = ("parent_id", "field_name", "sibling_index")
-    columns = ("file_id", "scope_id", "node_id", "node_path", "node_type", *place)
+    columns = ("file_id", "scope_id", "node_id", "node_path", "node_type", "start_line", *place)
     statements = syntax.where(is_one_of("node_type", STATEMENT_TYPES)).selectExpr(*columns)
     lists = {
-        node_type: [f"'{port.removesuffix('.end')}'" for port, _ in rules if port.endswith(".end")]
+        node_type: [f"'{port.removesuffix('.end')}'" for port, *_ in rules if port.endswith(".end")]
         for node_type, rules in FLOW_RULES.items()
     }
+    for node_type in ("Try", "TryStar"):
+        lists[node_type].append("'finalbody'")
     list_ends = statements.selectExpr("*", f"explode({_by_type(lists)}) AS list").selectExpr(
         "file_id",
         "scope_id",
@@ -102,81 +120,135 @@ def statements_in_blocks(syntax: DataFrame) -> DataFrame:
         ["parent_id", "field_name"],
         ["sibling_index"],
         branching=previous(f"if({is_one_of('node_type', FLOW_RULES)}, node_path, NULL)"),
+        next_type=following("node_type"),
+    )
+    list_start = f"concat({_PARENT}, '#', field_name, '.start')"
+    return placed.selectExpr(
+        *columns,
+        f"coalesce(branching || '#after', {list_start}) AS block",
+        f"next_type <=> '{_LIST_END}' AS ends_list",
     )
-    list_start = f"concat({_OWNERS['parent']}, '#', field_name, '.start')"
-    return placed.selectExpr(*columns, f"coalesce(branching || '#after', {list_start}) AS block")
 
 
 def block_links(syntax: DataFrame, statements: DataFrame) -> DataFrame:
-    """Per scope, the links from ``block`` to ``successor``; ``any_time`` ones are exceptions.
+    """Per scope, the links from ``block`` to ``successor``, each of a ``kind``.
 
-    A ``finally`` block is shared by all ways into it, so it may seem to join paths that do not
-    meet. Context managers are taken not to swallow exceptions.
+    A ``step`` leaves a block at its end and a ``raise`` at any time. A ``resume`` passes through
+    the finally body that ``cleanup`` names. What a class body binds stays inside, so values take
+    a ``data`` link around it, and only the flow of ``control`` leaves it.
     """
     by_rule = {
-        node_type: [_link(_port(start), _port(end)) for start, end in rules]
+        node_type: [_link(_port(start), _port(end), *kind) for start, end, *kind in rules]
         for node_type, rules in FLOW_RULES.items()
     }
-    by_rule[_LIST_END] = [_link("block", f"concat({_OWNERS['parent']}, '#', field_name, '.end')")]
-    raised = _link("block", _CATCH, any_time=True)
-    unwound = _link(_port("parent:handlers.end"), "block")
-    cleanups = statements.where("field_name = 'finalbody' AND sibling_index = 0")
-    ruled = statements.join(_without_fallthrough(syntax), ["scope_id", "node_path"], "left")
+    by_rule[_LIST_END] = [_link("block", f"concat({_PARENT}, '#', field_name, '.end')")]
+    ruled = statements.join(_closed_exits(syntax), ["scope_id", "node_path"], "left").selectExpr(
+        *_PLACE, "exit", "exit_kind", f"inline({_by_type(by_rule)})"
+    )
+    guarded = statements.where(f"node_type != '{_LIST_END}' AND node_path RLIKE ':(Try|With|AsyncWith)'")
+    bodies = statements.where("field_name = 'finalbody' AND sibling_index = 0").selectExpr(
+        "parent_id AS node_id", f"{_port('parent:finalbody')} AS cleanup"
+    )
+    tries = statements.where("node_type IN ('Try', 'TryStar')").join(bodies, "node_id", "left")
+    with_cleanup, ways_in = tries.where("cleanup IS NOT NULL"), ((way, "finalbody.start") for way, _ in _RESUMED)
     links = [
-        ruled.selectExpr(*_PLACE, "dead_end", f"inline({_by_type(by_rule)})")
-        .where("NOT successor <=> dead_end")
-        .drop("dead_end"),
-        statements.where("contains(node_path, ':Try')").selectExpr(*_PLACE, f"inline(array({raised}))"),
-        cleanups.selectExpr(*_PLACE, f"inline(array({unwound}))"),
-        _jumps_through_cleanups(statements, cleanups),
+        ruled.selectExpr("* EXCEPT (exit, exit_kind, kind)", "if(successor = exit, exit_kind, kind) AS kind"),
+        guarded.selectExpr(*_PLACE, _links([("entry", "outer:raise")], "raise")),
+        tries.where("cleanup IS NULL").selectExpr(*_PLACE, _links(_RESUMED, "step")),
+        with_cleanup.selectExpr(*_PLACE, _links(ways_in, "step")),
+        with_cleanup.selectExpr(*_PLACE, _links(_RESUMED, "resume"), "cleanup"),
     ]
-    return union_all(links).where("successor IS NOT NULL").distinct()
+    return union_all(links).where("successor IS NOT NULL AND kind IS NOT NULL").distinct()
+
 
+def live_blocks(statements: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``scope_id`` and ``block`` of all that some path from the top of a module or function reaches."""
 
-def _without_fallthrough(syntax: DataFrame) -> DataFrame:
-    """``while True`` loops and cases that match anything, with the way out that they never take."""
-    endless = syntax.where(
-        "parent_type = 'While' AND node_type = 'Constant' AND node_label IN ('True', '1')"
-    ).selectExpr(
-        "scope_id", f"{_OWNERS['parent']} AS node_path", f"{_port('parent:orelse.start')} AS dead_end"
+    def vertex(block: str) -> str:
+        return f"concat(scope_id, ' ', {block})"
+
+    flow = links.where("kind != 'data'").selectExpr(
+        f"{vertex('block')} AS src",
+        f"{vertex('successor')} AS dst",
+        *(f"{vertex(f"cleanup || '.{side}'")} AS cleanup_{side}" for side in ("start", "end")),
+        "depth",
+        "scope_id AS locality",
     )
-    cases = summarise(
-        syntax.where("parent_type IN ('match_case', 'MatchAs') AND field_name != 'body'"),
-        ["scope_id", f"{node_paths.nearest('node_path', ['match_case'])} AS case_path"],
-        "bool_and(node_type = 'MatchAs') AS matches_all",
+    tops = statements.where("parent_id = scope_id AND sibling_index = 0").selectExpr(
+        f"{vertex('block')} AS vertex", "scope_id AS origin", "0 AS depth", "scope_id AS locality"
     )
-    catch_all = cases.where("matches_all").selectExpr("scope_id", "case_path", "case_path || '#after'")
-    return endless.union(catch_all)
+    return follow_links(flow, tops).selectExpr("origin AS scope_id", "substr(vertex, length(origin) + 2) AS block")
 
 
-def _jumps_through_cleanups(statements: DataFrame, cleanups: DataFrame) -> DataFrame:
-    """A ``break`` or ``continue`` also arrives from the ``finally`` blocks that it leaves by."""
-    jumps = statements.where("node_type IN ('Break', 'Continue')").selectExpr(
-        *_PLACE,
-        f"{_OWNERS['loop']} AS loop",
-        f"if(node_type = 'Break', {_port('loop:after')}, {_port('loop:head')}) AS successor",
-        f"explode({node_paths.enclosing('node_path', _TRY_TYPES)}) AS guard",
-    )
-    guards = cleanups.selectExpr("scope_id", f"{_OWNERS['parent']} AS guard")
-    return (
-        jumps.where("length(guard) > length(loop)")
-        .distinct()
-        .join(guards, ["scope_id", "guard"])
-        .selectExpr(
-            "scope_id", "region", "guard || '#finalbody.end' AS block", "successor", "false AS any_time"
-        )
+def follow_links(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every ``vertex`` with each ``origin`` that reaches it along paths that finally bodies really resume.
+
+    A resuming link has the ``cleanup_start`` and ``cleanup_end`` of its body. The bodies are
+    searched first, the deepest ones before those around them. The link holds if the start reaches
+    the end, and other origins that reach the end go on at the link's target.
+    """
+    resuming = links.where("cleanup_start IS NOT NULL")
+    steps = links.where("cleanup_start IS NULL").select("src", "dst", "depth", "locality")
+    seeds = seeds.select("vertex", "origin", "depth", "locality")
+    for (depth,) in sorted(resuming.select("depth").distinct().collect(), reverse=True):
+        level = resuming.where(f"depth = {depth}")
+        starts = level.selectExpr("cleanup_start", "cleanup_start", "depth", "locality")
+        inner_seeds = seeds.where(f"depth > {depth}").union(starts).selectExpr("*", "0 AS hops")
+        reached = all_origins(steps.where(f"depth > {depth}"), inner_seeds)
+        passed = stage(level.join(reached.withColumnRenamed("vertex", "cleanup_end"), "cleanup_end"))
+        steps = steps.union(passed.where("origin = cleanup_start").select(steps.columns))
+        seeds = seeds.union(passed.where("origin != cleanup_start").select("dst", "origin", "depth", "locality"))
+    return all_origins(steps, seeds.selectExpr("*", "0 AS hops"))
+
+
+def dead_statements(syntax: DataFrame) -> DataFrame:
+    """The statements of staged syntax rows that no path reaches.
+
+    Every test may go either way but that of ``while True``, an exception may arise before any
+    statement, and ``with`` may swallow it. A function's body counts as reached even if its
+    definition is not.
+    """
+    statements = stage(statements_in_blocks(syntax))
+    live = live_blocks(statements, stage(block_links(syntax, statements)))
+    proper = statements.where(f"NOT {is_one_of('node_type', (*_CLAUSES, _LIST_END))}")
+    dead = lookup_join(proper, live, ["scope_id", "block"], "left_anti")
+    return dead.select("node_id", "file_id", "node_type", "start_line", "scope_id")
+
+
+def _closed_exits(syntax: DataFrame) -> DataFrame:
+    """Endless loops, and handlers and cases that match anything, with the ``exit`` that they never take.
+
+    No value leaves by the exit of ``while 1`` either, but the code behind it is not called dead.
+    """
+    endless = syntax.where("parent_type = 'While' AND node_type = 'Constant' AND node_label IN ('True', '1')")
+    is_header = f"{is_one_of('node_type', _CLAUSES)} OR field_name IN ('type', 'guard')"
+    is_alternative = r"node_path RLIKE r':match_case(/patterns?\[\d+\]:Match(As|Or)(?=/))*+/pattern[^/]*$'"
+    # A capture that wraps no further pattern matches anything, also as one of several alternatives.
+    clauses = summarise(
+        syntax.where(f"{is_header} OR field_name LIKE 'pattern%' AND {is_alternative}"),
+        ["scope_id", "regexp_substr(node_path, '^.*:(ExceptHandler|match_case)') AS clause"],
+        """NOT bool_or(field_name IN ('type', 'guard')) AND (bool_or(node_type = 'ExceptHandler')
+            OR count_if(node_type = 'MatchAs') > count_if(parent_type = 'MatchAs')) AS matches_all""",
     )
+    return endless.selectExpr(
+        "scope_id",
+        f"{_PARENT} AS node_path",
+        f"{_port('parent:orelse.start')} AS exit",
+        "if(node_label = '1', 'control', NULL) AS exit_kind",
+    ).union(clauses.where("matches_all").selectExpr("scope_id", "clause", "clause || '#after'", "NULL"))
 
 
 def _port(name: str) -> str:
-    if name in ("entry", "catch"):
-        return "block" if name == "entry" else _CATCH
     owner, _, suffix = name.rpartition(":")
-    return f"concat({_OWNERS[owner]}, '#{suffix}')"
+    return _PORTS.get(name) or f"concat({_PARENT if owner else 'node_path'}, '#{suffix}')"
+
+
+def _link(block: str, successor: str, kind: str = "step") -> str:
+    return f"struct({block} AS block, {successor} AS successor, '{kind}' AS kind)"
 
 
-def _link(block: str, successor: str, any_time: bool = False) -> str:
-    return f"struct({block} AS block, {successor} AS successor, {any_time} AS any_time)"
+def _links(ports: Iterable[tuple[str, str]], kind: str) -> str:
+    return f"inline(array({', '.join(_link(_port(start), _port(end), kind) for start, end in ports)}))"
 
 
 def _by_type(items: dict[str, list[str]]) -> str:

@@ -5,14 +5,26 @@ keeps only those with a path between them on which the name is not bound again o
 
 A variable has a *state* at the entry of each block and after each of its bindings. States are
 linked as the blocks are, definitions are sent along those links, and each use reads the state
-that precedes it.
+that precedes it. Code that no path reaches takes no part.
+
+The body of a lambda or generator runs later, so a use there also sees the definitions that can
+follow its creation. Those are found the same way, on a shadow variable for which such uses are
+the definitions and the real definitions are the uses.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from codeloom.analysis.basic_blocks import REGION, STATEMENT_TYPES, block_links, statements_in_blocks
+from codeloom.analysis.basic_blocks import (
+    DEPTH,
+    REGION,
+    STATEMENT_TYPES,
+    block_links,
+    follow_links,
+    live_blocks,
+    statements_in_blocks,
+)
 from codeloom.functions import ids, node_paths, roles
 from codeloom.functions.sql import is_one_of
 from codeloom.plans.concurrency import run_together
@@ -20,7 +32,6 @@ from codeloom.plans.grouping import summarise, union_all
 from codeloom.plans.ordering import following, previous, with_running
 from codeloom.plans.skew import lookup_join, pair_join
 from codeloom.plans.staging import stage
-from codeloom.plans.traversal import all_origins
 
 # Variables meet the links of their scope in stretches of this many outermost statements.
 REGIONS_PER_STRETCH = 32
@@ -31,6 +42,8 @@ _PRIVATE_SCOPES = ("Lambda", *_COMPREHENSIONS)
 _SHORT_CIRCUITS = ("BoolOp", "IfExp", "Assert", "match_case", *_PRIVATE_SCOPES)
 # These bind a name without being definitions of the graph, so they only end earlier ones.
 _OTHER_BINDINGS = (*roles.FUNCTION_TYPES, "ClassDef", "alias", "ExceptHandler", "MatchAs", "MatchStar")
+_IS_DEFERRED = r"node_path RLIKE r':Lambda/body|:GeneratorExp/(?!generators\[0\]:comprehension/iter)'"
+_SHADOW = "later "
 
 _VARIABLE = ["scope_id", "var_name"]
 
@@ -45,20 +58,30 @@ def reaching_definitions(syntax: DataFrame) -> DataFrame:
     captured = private.selectExpr("dst_id AS node_id")
     shared = names.where("binder IS NULL").join(captured, "node_id", "left_anti")
     events, links = run_together(
-        spark, lambda: stage(_with_states(stage(_events(shared, statements)))), lambda: stage(
-            block_links(syntax, statements)
-        )
+        spark,
+        lambda: stage(_with_states(_events(shared, statements))),
+        lambda: stage(block_links(syntax, statements)),
     )
+    live = stage(live_blocks(statements, links))
+    links = stage(lookup_join(links.where("kind != 'control'"), live, ["scope_id", "block"], "left_semi"))
+    live = live.selectExpr("scope_id", "xxhash64(block) AS block")
+    events = stage(lookup_join(events, live, ["scope_id", "block"], "left_semi"))
     definitions = events.where("role = 'definition'").selectExpr(
-        "node_id AS vertex", "node_id AS origin", "0 AS hops", "scope_id AS locality"
+        "node_id AS vertex", "node_id AS origin", "depth", "scope_id AS locality"
     )
-    reaching = all_origins(stage(_state_links(events, links)), definitions)
+    reaching = follow_links(stage(_state_links(events, links)), definitions)
+    is_shadow = f"startswith(var_name, '{_SHADOW}')"
     flows = pair_join(
-        reaching.selectExpr("vertex AS state", "origin AS src_id"),
-        events.where("role = 'use'").selectExpr("state", "file_id", "node_id AS dst_id", "var_name"),
+        reaching.selectExpr("vertex AS state", "origin"),
+        events.where("role = 'use'").select("state", "file_id", "node_id", "var_name"),
         ["state"],
+    ).selectExpr(
+        "file_id",
+        f"if({is_shadow}, node_id, origin) AS src_id",
+        f"if({is_shadow}, origin, node_id) AS dst_id",
+        f"replace(var_name, '{_SHADOW}') AS var_name",
     )
-    return union_all([flows, private]).selectExpr(
+    return union_all([flows.distinct(), private]).selectExpr(
         f"""{ids.element_id("'DFG'", "src_id", "dst_id", "var_name")} AS edge_id""",
         "file_id",
         "src_id",
@@ -75,14 +98,14 @@ def _names(syntax: DataFrame) -> DataFrame:
         WHEN node_type = 'arg' THEN {node_paths.nearest("node_path", ["Lambda"], ["args"])}
         WHEN qualifier = 'Store' AND parent_type != 'NamedExpr'
             THEN {node_paths.nearest("node_path", _COMPREHENSIONS, ["generators"])} END"""
-    bare_annotations = summarise(
-        syntax.where("parent_type = 'AnnAssign'"),
+    last_targets = summarise(
+        syntax.where("parent_type IN ('Assign', 'AnnAssign', 'AugAssign')"),
         ["parent_id"],
-        "max(if(field_name = 'target', node_id, NULL)) AS node_id",
+        "max_by(node_id, preorder) FILTER (WHERE field_name IN ('target', 'targets')) AS node_id",
         "bool_or(field_name = 'value') AS assigns",
-    ).where("NOT assigns")
+    ).drop("parent_id")
     named = syntax.where(f"{is_one_of('node_type', ('Name', 'arg', *_OTHER_BINDINGS))} AND node_label != ''")
-    return named.join(bare_annotations.select("node_id"), "node_id", "left_anti").selectExpr(
+    return named.join(last_targets, "node_id", "left").where("assigns IS NOT false").selectExpr(
         "file_id",
         "scope_id",
         "node_id",
@@ -92,6 +115,7 @@ def _names(syntax: DataFrame) -> DataFrame:
         f"{role} AS role",
         f"nullif({binder}, '') AS binder",
         "parent_type = 'NamedExpr' AND field_name = 'target' AS is_inline",
+        "assigns IS true AS ends_statement",
     )
 
 
@@ -124,11 +148,13 @@ def _events(names: DataFrame, statements: DataFrame) -> DataFrame:
         f"{node_paths.field_in_nearest(below, STATEMENT_TYPES)} AS part",
     )
     owners = statements.selectExpr(
-        "file_id", "node_path AS statement", "node_type AS owner", "sibling_index", "block"
+        "file_id", "node_path AS statement", "node_type AS owner", "sibling_index", "block", "ends_list"
     )
-    # Parameters, loop targets and captured names are bound on the way into the body.
+    # Parameters, loop targets and captured names are bound on the way into the body, and
+    # the later items of a with statement are already under the protection of the first.
     opens_body = f"""({is_one_of("owner", roles.FUNCTION_TYPES)} AND part != 'self'
         OR owner IN ('For', 'AsyncFor') AND part = 'target'
+        OR part = 'items' AND NOT startswith(node_path, statement || '/items[0]')
         OR owner IN ('ExceptHandler', 'match_case') AND role = 'unbinding')"""
     block = f"""CASE WHEN {opens_body} THEN statement || '#body.start'
         WHEN owner = 'While' THEN statement || '#head'
@@ -138,18 +164,33 @@ def _events(names: DataFrame, statements: DataFrame) -> DataFrame:
         WHEN part IN ('target', 'targets', 'self') OR part = 'args' AND role != 'use' THEN 2
         ELSE 1 END"""
     placed = lookup_join(located, owners, ["file_id", "statement"])
-    return placed.join(_inline_ends(names), "node_id", "left").selectExpr(
+    events = placed.join(_inline_ends(names), "node_id", "left").selectExpr(
         "file_id",
         *_VARIABLE,
         "node_id",
         "role",
         f"{REGION} AS region",
+        f"{DEPTH} AS depth",
+        "NOT (ends_statement AND ends_list) AS may_precede_exception",
         f"is_inline AND {node_paths.nearest('node_path', _SHORT_CIRCUITS)} != '' AS is_optional",
         f"xxhash64({block}) AS block",
         f"if({opens_body}, -1, sibling_index) AS statement_no",
         f"{phase} AS phase",
         "coalesce(value_end * 2 + 1, preorder * 2) AS step",
+        f"role = 'use' AND {_IS_DEFERRED} AS is_deferred",
+    )
+    return _with_shadows(stage(events))
+
+
+def _with_shadows(events: DataFrame) -> DataFrame:
+    read_later = events.where("is_deferred").select(_VARIABLE).distinct()
+    shadows = lookup_join(events.where("is_deferred OR role = 'definition'"), read_later, _VARIABLE).selectExpr(
+        "* EXCEPT (var_name, role, is_optional)",
+        f"'{_SHADOW}' || var_name AS var_name",
+        "if(is_deferred, 'definition', 'use') AS role",
+        "is_deferred AS is_optional",
     )
+    return events.unionByName(shadows)
 
 
 def _with_states(events: DataFrame) -> DataFrame:
@@ -204,18 +245,23 @@ def _state_links(events: DataFrame, links: DataFrame) -> DataFrame:
     steps = stage(copies.where("region BETWEEN first_region AND last_region"))
     in_block = [*_VARIABLE, "block"]
     bindings = events.where("role != 'use'")
-    onwards = (f"{_entry_state('successor')} AS dst", "scope_id AS locality")
+    onwards = (f"{_entry_state('successor')} AS dst", "depth", "scope_id AS locality")
+    cleanup = (
+        f"if(kind = 'resume', {_entry_state(f"xxhash64(cleanup || '.{side}')")}, NULL) AS cleanup_{side}"
+        for side in ("start", "end")
+    )
 
     last_bindings = bindings.where("is_last").selectExpr(*in_block, "node_id")
-    at_end = steps.where("NOT any_time").join(last_bindings, in_block, "left")
-    raised = steps.where("any_time")
+    at_end = steps.where("kind != 'raise'").join(last_bindings, in_block, "left")
+    raised = steps.where("kind = 'raise'")
+    interrupted = bindings.where("may_precede_exception").select(*in_block, "node_id")
     return union_all(
         [
-            at_end.selectExpr(f"coalesce(node_id, {_entry_state('block')}) AS src", *onwards),
+            at_end.selectExpr(f"coalesce(node_id, {_entry_state('block')}) AS src", *onwards, *cleanup),
             raised.selectExpr(f"{_entry_state('block')} AS src", *onwards),
-            lookup_join(bindings, raised, in_block).selectExpr("node_id AS src", *onwards),
+            lookup_join(interrupted, raised, in_block).selectExpr("node_id AS src", *onwards),
             bindings.where("is_optional").selectExpr(
-                "state AS src", "node_id AS dst", "scope_id AS locality"
+                "state AS src", "node_id AS dst", "depth", "scope_id AS locality"
             ),
         ]
     )
