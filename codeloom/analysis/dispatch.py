@@ -2,23 +2,25 @@
 
 The graph's own call edges match a bare name within one file, so ``obj.close()`` binds to any
 ``close`` there and ``handlers[key]()`` to nothing. Here the receiver's possible values decide,
-across files and up the class hierarchy.
+across files and in the method resolution order of its class.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from codeloom.analysis.type_flow import IS_METHOD, IS_NAMED_BLOCK, MODULE, SLOT, possible_values
+from codeloom.analysis.hierarchy import methods, resolution_orders
+from codeloom.analysis.type_flow import SLOT, module_variables, possible_values
 from codeloom.functions import roles
 from codeloom.plans.concurrency import run_together
 from codeloom.plans.grouping import summarise, union_all
 from codeloom.plans.skew import lookup_join, pair_join
 from codeloom.plans.staging import stage
-from codeloom.plans.traversal import all_origins
 
 _REQUEST = ["slot", "member"]
-_CLASS_KINDS = "kind IN ('instance', 'class', 'super')"
+_VALUE = ["kind", "ref", "member"]
+# Of equally near values the one that is defined later wins, which does not depend on any file's name.
+_LIKELIEST = "hops, lateness, ref_name"
 
 
 def resolve_calls(syntax: DataFrame) -> DataFrame:
@@ -27,29 +29,27 @@ def resolve_calls(syntax: DataFrame) -> DataFrame:
     ``evidence`` is the kind of value that the receiver was found to hold. If nothing is known
     of it, it is ``only_class`` where just one class of the file has such a method, and otherwise
     ``unknown``. ``target_id`` is null if the target lies outside the tree or is not known, and
-    ``candidates`` counts the different targets that are possible.
+    ``candidates`` counts the different targets that are possible, overrides in subclasses included.
     """
     calls, values = run_together(
-        syntax.sparkSession, lambda: stage(_indirect_calls(syntax)), lambda: possible_values(syntax)
+        syntax.sparkSession, lambda: stage(_indirect_calls(syntax)), lambda: stage(_named_values(syntax))
     )
-    asked, ancestors = run_together(
+    asked, orders = run_together(
         syntax.sparkSession,
         lambda: stage(pair_join(calls.select(_REQUEST).distinct(), values, ["slot"])),
-        lambda: _ancestors(syntax, values),
-    )
-    methods = summarise(
-        syntax.where(IS_METHOD),
-        ["file_id", "parent_id AS class_id", "node_label AS member"],
-        "max_by(node_id, preorder) AS method_id",
+        lambda: stage(_orders(syntax, values)),
     )
     best = summarise(
-        _with_targets(asked, syntax, methods, ancestors),
+        _with_targets(asked, syntax, values, orders),
         _REQUEST,
-        "min(struct(target_id IS NULL, hops, target_id, kind, ref)) AS best",
+        f"min(struct(target_id IS NULL, distance, {_LIKELIEST}, subclass_name, target_id, kind, ref)) AS best",
         "count(DISTINCT target_id) AS targets",
     )
     sole_owners = summarise(
-        methods, ["file_id", "member"], "count(*) AS owners", "min(struct(class_id, method_id)) AS sole"
+        syntax.where(roles.IS_METHOD),
+        ["file_id", "node_label AS member"],
+        "count(DISTINCT parent_id) AS owners",
+        "max_by(struct(parent_id AS class_id, node_id AS method_id), preorder) AS sole",
     ).where("owners = 1")
 
     typed = lookup_join(calls, stage(best), _REQUEST, "left")
@@ -112,35 +112,67 @@ def _indirect_calls(syntax: DataFrame) -> DataFrame:
     )
 
 
-def _ancestors(syntax: DataFrame, values: DataFrame) -> DataFrame:
-    """Each class (``ref``) with itself and all of its base classes, by ``distance``."""
-    bases = syntax.where("field_name = 'bases'").selectExpr(f"{SLOT} AS slot", "parent_id AS dst")
-    known = values.where("kind = 'class'").selectExpr("slot", "ref AS src")
-    classes = syntax.where("node_type = 'ClassDef'")
-    inherited = all_origins(
-        lookup_join(bases, known, ["slot"]),
-        classes.selectExpr("node_id AS vertex", "node_id AS origin", "0 AS hops"),
-    )
-    return inherited.toDF("ref", "class_id", "distance")
-
-
-def _with_targets(
-    asked: DataFrame, syntax: DataFrame, methods: DataFrame, ancestors: DataFrame
-) -> DataFrame:
-    """Add to each request and possible value what would be called, if it is in the tree."""
-    value = ["kind", "ref", "member"]
-    lookups = asked.where(f"{_CLASS_KINDS} AND member != ''").select(value).distinct()
-    searched = lookup_join(lookups, ancestors, ["ref"]).where("distance > 0 OR kind != 'super'")
-    in_classes = summarise(
-        lookup_join(searched, methods, ["class_id", "member"]),
-        value,
-        "min(struct(distance, method_id)).method_id AS member_id",
-    )
-    in_modules = summarise(
-        syntax.where(f"{IS_NAMED_BLOCK} AND parent_type = 'Module'"),
-        [f"{MODULE} AS ref", "node_label AS member"],
-        "max_by(node_id, (preorder, node_id)) AS member_id",
-    ).selectExpr("*", "'module' AS kind")
-    found = lookup_join(asked, stage(in_classes.unionByName(in_modules)), value, "left")
+def _named_values(syntax: DataFrame) -> DataFrame:
+    definitions = syntax.where(f"{roles.IS_FUNCTION} OR node_type IN ('ClassDef', 'Lambda')").selectExpr(
+        "node_id AS ref", "-preorder AS lateness", "node_label AS ref_name"
+    )
+    return lookup_join(possible_values(syntax), definitions, ["ref"], "left")
+
+
+def _orders(syntax: DataFrame, values: DataFrame) -> DataFrame:
+    """The method resolution order of each class, over the likeliest class for each of its bases."""
+    written = syntax.where("field_name = 'bases'").selectExpr(
+        f"{SLOT} AS slot",
+        "if(node_type = 'Subscript', 'declared', 'class') AS kind",
+        "parent_id AS class_id",
+        "sibling_index AS base_no",
+    )
+    bases = summarise(
+        lookup_join(written, values, ["slot", "kind"]).where("ref != class_id"),
+        ["class_id", "base_no"],
+        f"min(struct({_LIKELIEST}, ref)).ref AS base_id",
+    )
+    classes = syntax.where("node_type = 'ClassDef'").selectExpr("node_id AS class_id", "node_label")
+    return resolution_orders(classes, stage(bases)).join(classes, "class_id")
+
+
+def _with_targets(asked: DataFrame, syntax: DataFrame, values: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add to each request and possible value everything in the tree that it may call."""
+    lookups = asked.where("member != ''").select(_VALUE).distinct()
+    names = lookups.where("kind = 'module'").selectExpr("*", "concat(ref, '.', member) AS name")
+    callables = values.where("kind IN ('function', 'class')").selectExpr(
+        "slot", "ref AS member_id", f"struct({_LIKELIEST}, ref) AS likelihood"
+    )
+    in_modules = lookup_join(callables, names.join(module_variables(syntax), "name"), ["slot"]).selectExpr(
+        *_VALUE, "member_id", "rank() OVER (PARTITION BY name ORDER BY likelihood) - 1 AS distance"
+    )
+    members = stage(union_all([_class_members(lookups, methods(syntax), orders), in_modules]))
+    found = pair_join(asked, members, _VALUE).withColumnRenamed("member_id", "target_id")
     is_callable = "member = '' AND kind IN ('function', 'class')"
-    return found.selectExpr("*", f"if({is_callable}, ref, member_id) AS target_id")
+    return union_all([found, asked.selectExpr("*", f"if({is_callable}, ref, NULL) AS target_id", "0 AS distance")])
+
+
+def _class_members(lookups: DataFrame, defined: DataFrame, orders: DataFrame) -> DataFrame:
+    """The method that each lookup finds, for every class that its object may really have.
+
+    ``self``, an annotated name and ``super()`` may belong to any subclass, at some ``distance``.
+    ``super()`` searches that subclass's order from behind the class in which it is written.
+    """
+    open_kinds = "kind IN ('declared', 'super')"
+    subclasses = orders.selectExpr(
+        "ancestor_id AS ref", "class_id", "mro_position AS distance", "node_label AS subclass_name"
+    )
+    receivers = union_all(
+        [
+            pair_join(lookups.where(open_kinds), subclasses, ["ref"]),
+            lookups.where("kind IN ('instance', 'class')").selectExpr("*", "ref AS class_id", "0 AS distance"),
+        ]
+    )
+    searched = lookup_join(stage(receivers), orders, ["class_id"]).where("kind != 'super' OR mro_position > distance")
+    found = summarise(
+        lookup_join(searched, defined, ["ancestor_id", "member"]),
+        [*_VALUE, "class_id", "distance", "subclass_name"],
+        "min_by(method_id, mro_position) AS member_id",
+    )
+    nearest = summarise(found, [*_VALUE, "member_id"], "min(struct(distance, subclass_name)) AS nearest")
+    return nearest.selectExpr(*_VALUE, "member_id", "nearest.*")

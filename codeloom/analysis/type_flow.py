@@ -3,7 +3,8 @@
 Classes, functions, imports and literals are the known values. They flow between *slots*:
 expressions, variables and fields of ``self``. Every slot has
 three layers: its value, the result of calling it, and its items. A call or a subscript is then
-just a link from one layer to another, and a single reachability search does the rest. The order
+just a link from one layer to another, and a single reachability search does the rest. An annotation
+reads the items of its class, which stand for an instance of it or of any subclass. The order
 of statements is ignored, and arguments are not followed into parameters.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from codeloom.analysis.symbols import dotted_names
 from codeloom.functions import ids, node_paths, paths, roles
 from codeloom.functions.sql import is_one_of
 from codeloom.plans.grouping import summarise, union_all
@@ -34,9 +36,9 @@ FEEDS_PARENT = {
     "Call.func": "result>value",
     "Lambda.body": "value>result",
     "Return.value": "value>result",
-    "FunctionDef.returns": "result>result",
-    "AsyncFunctionDef.returns": "result>result",
-    "arg.annotation": "result>value",
+    "FunctionDef.returns": "item>result",
+    "AsyncFunctionDef.returns": "item>result",
+    "arg.annotation": "item>value",
 }
 # How a child feeds the targets beside it.
 FEEDS_TARGETS = {
@@ -44,7 +46,7 @@ FEEDS_TARGETS = {
     "AnnAssign.value": "same",
     "NamedExpr.value": "same",
     "withitem.context_expr": "same",
-    "AnnAssign.annotation": "result>value",
+    "AnnAssign.annotation": "item>value",
     "For.iter": "item>value",
     "AsyncFor.iter": "item>value",
     "comprehension.iter": "item>value",
@@ -62,8 +64,6 @@ LITERAL_TYPES = {
 BUILTIN_TYPES = ("str", "bytes", "int", "float", "list", "dict", "set", "tuple")
 
 SLOT = "if(node_type = 'Name', concat(scope_id, '|', node_label), node_id)"
-MODULE = paths.module_name("rel_path")
-IS_METHOD = f"({roles.IS_FUNCTION} AND parent_type = 'ClassDef')"
 IS_NAMED_BLOCK = f"(({roles.IS_FUNCTION} OR node_type = 'ClassDef') AND parent_type != 'ClassDef')"
 
 _VARIABLE = f"concat(scope_id, '|', {roles.BOUND_NAME})"
@@ -76,16 +76,20 @@ _IS_TARGET = "field_name IN ('targets', 'target', 'optional_vars')"
 def possible_values(syntax: DataFrame) -> DataFrame:
     """For staged syntax rows: each ``slot`` with the ``kind`` and ``ref`` of what it may hold.
 
-    ``ref`` is a node id for the kinds ``class``, ``instance``, ``super`` and ``function``, and a
-    name for ``module`` (anything imported) and ``builtin``. ``hops`` tells how far it came.
+    ``ref`` is a node id for the kinds ``class``, ``instance``, ``declared`` (an instance of the
+    class or of a subclass), ``super`` and ``function``, and a name for ``module`` (anything
+    imported) and ``builtin``. ``hops`` tells how far it came.
     """
     receivers = stage(_receiver_parameters(syntax))
     free = stage(_free_variables(syntax))
+    imported = stage(_imported_names(syntax, free))
     moves = union_all(
         [
             _local_moves(syntax),
             _assignments(syntax),
-            _import_moves(syntax),
+            lookup_join(imported, module_variables(syntax), ["name"]).selectExpr(
+                "file_id", "slot AS src", "node_id AS dst", "'same' AS move"
+            ),
             _field_moves(syntax, receivers),
             free.selectExpr("file_id", "outer_slot AS src", "slot AS dst", "'same' AS move").dropna(),
         ]
@@ -100,10 +104,15 @@ def possible_values(syntax: DataFrame) -> DataFrame:
     seeds = union_all(
         [
             _known_values(syntax),
-            builtins.selectExpr("file_id", "'result ' || slot AS vertex", "'builtin ' || name AS origin"),
+            imported.selectExpr("file_id", "'value ' || node_id AS vertex", "'module ' || name AS origin"),
+            builtins.selectExpr(
+                "file_id",
+                "explode(array('result ' || slot, 'item ' || slot)) AS vertex",
+                "'builtin ' || name AS origin",
+            ),
             receivers.selectExpr(
                 "file_id",
-                """stack(2, 'value ' || slot, 'instance ' || class_id,
+                """stack(2, 'value ' || slot, 'declared ' || class_id,
                     concat('result ', scope_id, '|super'), 'super ' || class_id) AS (vertex, origin)""",
             ),
         ]
@@ -117,29 +126,27 @@ def possible_values(syntax: DataFrame) -> DataFrame:
     )
 
 
-def _lookup(table: dict[str, str], key: str) -> str:
-    return f"CASE {key} " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in table.items()) + " END"
+def module_variables(syntax: DataFrame) -> DataFrame:
+    """The ``slot`` of every variable of a module, under the dotted ``name`` by which others import it."""
+    variables = syntax.where(f"{_BINDS} AND NOT contains(node_path, 'FunctionDef/')")
+    return variables.selectExpr(
+        f"concat({paths.module_name('rel_path')}, '.', {roles.BOUND_NAME}) AS name", f"{_VARIABLE} AS slot"
+    ).distinct()
 
 
-def _imported_name() -> str:
-    """The full dotted name that an alias binds, with relative imports made absolute."""
-    module = "trim(LEADING '.' FROM qualifier)"
-    level = f"length(qualifier) - length({module})"
-    package = f"substring_index(rel_path, '/', greatest(size(split(rel_path, '/')) - ({level}), 0))"
-    base = f"if({level} > 0, nullif(replace({package}, '/', '.'), ''), NULL)"
-    return f"""if(qualifier IS NULL AND import_alias IS NULL, {roles.BOUND_NAME},
-        concat_ws('.', {base}, nullif({module}, ''), node_label))"""
+def _lookup(table: dict[str, str], key: str) -> str:
+    return f"CASE {key} " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in table.items()) + " END"
 
 
 def _known_values(syntax: DataFrame) -> DataFrame:
     value = f"""CASE
         WHEN node_type = 'ClassDef' THEN 'class ' || node_id
         WHEN {roles.IS_FUNCTION} OR node_type = 'Lambda' THEN 'function ' || node_id
-        WHEN {roles.IS_IMPORT} THEN 'module ' || {_imported_name()}
         WHEN {_IS_TEXT} THEN 'builtin str'
         ELSE 'builtin ' || {_lookup(LITERAL_TYPES, "node_type")} END"""
-    result = "if(node_type = 'ClassDef', 'instance ' || node_id, NULL)"
-    layers = f"stack(2, 'value ' || node_id, {value}, 'result ' || node_id, {result})"
+    own_class = "if(node_type = 'ClassDef', node_id, NULL)"
+    layers = f"""stack(3, 'value ' || node_id, {value}, 'result ' || node_id, 'instance ' || {own_class},
+        'item ' || node_id, 'declared ' || {own_class})"""
     return syntax.selectExpr("file_id", f"{layers} AS (vertex, origin)").where("origin IS NOT NULL")
 
 
@@ -147,21 +154,28 @@ def _local_moves(syntax: DataFrame) -> DataFrame:
     """The moves that follow from a single row: into its parent, or into the variable it names."""
     parent = "if(parent_type = 'Return', scope_id, parent_id)"
     upwards = _lookup(FEEDS_PARENT, "concat(parent_type, '.', field_name)")
-    binding = f"""CASE WHEN {roles.IS_IMPORT} THEN 'same' WHEN node_type = 'arg' THEN 'value>value'
-        WHEN {IS_NAMED_BLOCK} THEN 'value>value result>result' END"""
+    binding = f"""CASE WHEN {roles.IS_IMPORT} OR {IS_NAMED_BLOCK} THEN 'same'
+        WHEN node_type = 'arg' THEN 'value>value' END"""
     both = f"stack(2, {SLOT}, {parent}, {upwards}, node_id, {_VARIABLE}, {binding}) AS (src, dst, move)"
     return syntax.where(_MAY_HOLD_VALUE).selectExpr("file_id", both).dropna()
 
 
-def _import_moves(syntax: DataFrame) -> DataFrame:
-    """From a module's own variable to each alias that imports it."""
-    exported = syntax.where(f"{_BINDS} AND NOT contains(node_path, 'FunctionDef/')").selectExpr(
-        f"concat({MODULE}, '.', {roles.BOUND_NAME}) AS name", f"{_VARIABLE} AS src"
-    )
+def _imported_names(syntax: DataFrame, free: DataFrame) -> DataFrame:
+    """Each alias, and each chain of attributes on one, with the absolute dotted ``name`` that it spells."""
     aliases = syntax.where(roles.IS_IMPORT).selectExpr(
-        "file_id", f"{_imported_name()} AS name", "node_id AS dst", "'same' AS move"
+        "file_id", "node_id", f"{roles.IMPORTED_NAME} AS name", f"{_VARIABLE} AS slot"
+    ).dropna()
+    chains = dotted_names(syntax.where("'Attribute' IN (node_type, parent_type)")).where("size(parts) > 1")
+    rooted = lookup_join(
+        stage(chains).selectExpr("*", "concat(scope_id, '|', parts[0]) AS slot"),
+        free.select("slot", "outer_slot"),
+        ["slot"],
+        "left",
+    ).selectExpr("file_id", "node_id", "parts", "coalesce(outer_slot, slot) AS slot")
+    members = lookup_join(rooted, aliases.select("slot", "name").distinct(), ["slot"])
+    return aliases.drop("slot").union(
+        members.selectExpr("file_id", "node_id", "concat_ws('.', name, slice(parts, 2, size(parts)))")
     )
-    return lookup_join(aliases, exported.distinct(), ["name"]).drop("name")
 
 
 def _assignments(syntax: DataFrame) -> DataFrame:
@@ -176,7 +190,7 @@ def _assignments(syntax: DataFrame) -> DataFrame:
 def _receiver_parameters(syntax: DataFrame) -> DataFrame:
     """The first parameter of every method that is not static, with the method's class."""
     static = syntax.where("field_name = 'decorator_list' AND node_label = 'staticmethod'")
-    methods = syntax.where(IS_METHOD).selectExpr("file_id", "node_id AS scope_id", "parent_id AS class_id")
+    methods = syntax.where(roles.IS_METHOD).selectExpr("file_id", "node_id AS scope_id", "parent_id AS class_id")
     positional = "node_type = 'arg' AND field_name IN ('posonlyargs', 'args')"
     first = summarise(
         syntax.where(f"{positional} AND NOT contains(node_path, ':Lambda/')"),

@@ -9,6 +9,7 @@ BLOCK_FIELDS = ("body", "orelse", "finalbody")
 DYNAMIC_CALLEE = "<dynamic>"
 
 IS_FUNCTION = is_one_of("node_type", FUNCTION_TYPES)
+IS_METHOD = f"({IS_FUNCTION} AND parent_type = 'ClassDef')"
 
 # Lambda and IfExp have fields of the same names, which hold a single expression.
 IS_STATEMENT = f"({is_one_of('field_name', BLOCK_FIELDS)} AND parent_type NOT IN ('Lambda', 'IfExp'))"
@@ -28,3 +29,12 @@ IS_IMPORT = "node_type = 'alias'"
 IMPORT_NAME = "concat_ws('.', trim(LEADING '.' FROM qualifier), node_label)"
 # The name that a definition, import or pattern introduces into its scope.
 BOUND_NAME = "coalesce(import_alias, substring_index(node_label, '.', 1))"
+
+_FROM = "trim(LEADING '.' FROM qualifier)"
+_FOLDERS_KEPT = f"size(split(rel_path, '/')) - (length(qualifier) - length({_FROM}))"
+# The absolute name of the module that an alias is imported from; null if it is not below the root.
+IMPORTED_FROM = f"""CASE WHEN qualifier = {_FROM} THEN qualifier WHEN {_FOLDERS_KEPT} > 0 THEN concat_ws('.',
+    replace(substring_index(rel_path, '/', {_FOLDERS_KEPT}), '/', '.'), nullif({_FROM}, '')) END"""
+# The absolute dotted name of what an alias binds.
+IMPORTED_NAME = f"""CASE WHEN qualifier IS NOT NULL THEN concat({IMPORTED_FROM}, '.', node_label)
+    WHEN import_alias IS NULL THEN {BOUND_NAME} ELSE node_label END"""

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from codeloom.analysis import calls, flow, structure
+from codeloom.analysis.basic_blocks import dead_statements
 from codeloom.analysis.dispatch import resolve_calls
+from codeloom.analysis.hierarchy import ancestors_and_methods
 from codeloom.analysis.imports import ImportGraph
 from codeloom.analysis.reaching_definitions import reaching_definitions
-from codeloom.operators.discovery import kept_files
+from codeloom.analysis.symbols import SymbolTable
+from codeloom.operators.discovery import kept_files, overlay
 from codeloom.operators.syntax import NODE_COLUMNS, syntax_rows
 from codeloom.plans.staging import stage
 from codeloom.sources.tables import read_table, read_tables
@@ -91,19 +94,37 @@ def module_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_sensitive_dataflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data-flow edges of the source tree along which a value can really travel."""
-    return reaching_definitions(_syntax(spark, data_dir))
+    return reaching_definitions(_syntax(read_table(spark, data_dir, "source_files")))
 
 
 def dynamic_call_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source tree's method calls and computed calls, resolved by their receiver's likely type."""
-    return resolve_calls(_syntax(spark, data_dir))
+    return resolve_calls(_syntax(read_table(spark, data_dir, "source_files")))
 
 
-def _syntax(spark: SparkSession, data_dir: str) -> DataFrame:
-    files = kept_files(read_table(spark, data_dir, "source_files"))
+def unreachable_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead code in the tree and its libraries: statements that no jump, loop or exception leads to."""
+    return dead_statements(_syntax(_with_libraries(spark, data_dir)))
+
+
+def module_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every module-level name of the tree and its libraries, traced through imports to what it means."""
+    return SymbolTable(_syntax(_with_libraries(spark, data_dir))).symbols
+
+
+def class_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every class's ancestors in method resolution order, with the methods that each one supplies."""
+    return ancestors_and_methods(_syntax(_with_libraries(spark, data_dir)))
+
+
+def _with_libraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlay(*read_tables(spark, data_dir, "source_files", "library_files"))
+
+
+def _syntax(tree: DataFrame) -> DataFrame:
     columns = (name for name in NODE_COLUMNS if name not in ("code_line", "end_line"))
-    rows = syntax_rows(files, ("rel_path", "file_id", *columns))
-    return stage(rows.where("field_name NOT IN ('ctx', 'op', 'ops')"))
+    rows = syntax_rows(kept_files(tree), ("rel_path", "file_id", *columns))
+    return stage(rows.where("(field_name IN ('ctx', 'op', 'ops')) IS NOT true"))
 
 
 def _graph(spark: SparkSession, data_dir: str) -> list[DataFrame]:

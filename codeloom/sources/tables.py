@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codeloom.session import task_count
 from codeloom.sources import filesystem, schemas
 from codeloom.sources.schemas import Schema, ddl
 
+# A backlog is drained in batches of this size per task, so that a stop loses little of its progress.
+BATCH_BYTES_PER_TASK = 64 << 20
+
 LAYOUTS: dict[str, Schema] = {
     "source_files": schemas.SOURCE_FILE,
     "revised_files": schemas.SOURCE_FILE,
+    "library_files": schemas.SOURCE_FILE,
     "file_saves": schemas.FILE_SAVE,
     "manifest_entries": schemas.MANIFEST_ENTRY,
     "graph_nodes": schemas.NODE,
@@ -43,12 +48,14 @@ def stream_table(
 def stream_parquet(
     spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file, or all Parquet files that are or will be below a folder."""
+    """Stream a Parquet file, or all Parquet files that are or will be below a folder, in bounded batches."""
     reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", "true")
     # By default Spark ignores a file whose modification time lags the newest by a week.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark))
     if filesystem.is_file(spark, path):
         # The file source takes folders and patterns only, so the name becomes a pattern.
         folder, slash, name = path.rpartition("/")

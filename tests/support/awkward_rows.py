@@ -197,6 +197,45 @@ class _Maker(random.Random):
         return self.with_repeats(rows)
 
 
+LIBRARY = {
+    next(iter(SOURCES)): b"class Replaced: pass\n",
+    "rooted.py": b"from . import kit\nfrom .kit import A\nimport kit.deep.leaf, outside.thing\nimport kit.no as no\n",
+    "kit/__init__.py": b"from . import shapes, absent\nfrom .shapes import A as Alias, ring\nfrom .. import up\n",
+    "kit/deep/leaf.py": b"""\
+import kit.shapes
+from ..shapes import *
+from kit import Alias, deep, ring
+first = second = (third, fourth) = 1, 2
+typed: int = 1
+declared: int
+class Near(kit.shapes.D[int][str], Unknown, first, kit.shapes.A.inner, kit[0].Alias):
+    hidden = 1
+    async def run(self): pass
+def make():
+    class Local(deep.leaf.Near, Alias): pass
+""",
+    "kit/shapes.py": b"""\
+from kit import ring
+class A:
+    def run(self): pass
+    def stop(self): pass
+class B(A): pass
+class C(A):
+    def stop(self): pass
+    if A:
+        def nested(self): pass
+class D(B, C): pass
+class Twice(A, A): pass
+class Contrary(A, B): pass
+class Heir(Contrary):
+    def own(self): pass
+class Hen(Egg): pass
+class Egg(Hen, A): pass
+class Own(Own): pass
+""",
+}
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every table. They keep the tables' keys and non-null columns, and little else."""
     make = _Maker(seed)
@@ -213,6 +252,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return {
         "source_files": [{"rel_path": path, "file_bytes": content} for path, content in SOURCES.items()],
         "revised_files": [{"rel_path": path, "file_bytes": content} for path, content in revised.items()],
+        "library_files": [{"rel_path": path, "file_bytes": content} for path, content in LIBRARY.items()],
         "file_saves": make.with_repeats(saves),
         "manifest_entries": [
             {"rel_path": path, "file_id": file_id, "size_bytes": 10**9, "content_hash": "h1"}

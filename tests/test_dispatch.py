@@ -2,6 +2,7 @@
 
 import runpy
 import sys
+from collections import Counter
 
 import pytest
 
@@ -57,6 +58,31 @@ for pet in [stray]:
 keeper = Keeper()
 keeper.work()
 greet(stray, keeper)
+""",
+    "mixins.py": b"""\
+import zoo.animals
+class Root:
+    def run(self): pass
+    def go(self):
+        self.step()
+    def step(self): pass
+class Left(Root): pass
+class Right(Root):
+    def run(self): pass
+    def step(self): pass
+class Apart:
+    def run(self): pass
+class First(Right, Apart): pass
+class Deep(Left, Apart): pass
+class Diamond(Left, Right): pass
+class Puppy(zoo.animals.Dog): pass
+First().run()
+Deep().run()
+Diamond().run()
+Root().go()
+zoo.animals.feed()
+zoo.animals.Cat().speak()
+Puppy().sleep()
 """,
     "outside.py": b"import os\nos.getcwd()\nnames = []\nnames.append(1)\n', '.join(names)\nmystery.close()\n",
 }
@@ -65,7 +91,8 @@ greet(stray, keeper)
 @pytest.fixture(scope="module")
 def resolved(spark, data_dir, tmp_path_factory):
     """Each resolved call with its own syntax row and that of its target."""
-    tree, folder = kept_tree(data_dir) | PROGRAM, tmp_path_factory.mktemp("program")
+    renamed = {f"renamed{number}.py": PROGRAM["mixins.py"] for number in range(8)}
+    tree, folder = kept_tree(data_dir) | PROGRAM | renamed, tmp_path_factory.mktemp("program")
     save_rows(
         folder, "source_files", [{"rel_path": path, "file_bytes": content} for path, content in tree.items()]
     )
@@ -91,6 +118,7 @@ def calls_that_happen(root):
     sys.setprofile(record)
     try:
         runpy.run_path(f"{root}/visit.py")
+        runpy.run_path(f"{root}/mixins.py")
     finally:
         sys.setprofile(None)
     return happened
@@ -99,11 +127,22 @@ def calls_that_happen(root):
 def test_every_target_is_the_function_that_runs(resolved, tmp_path, monkeypatch):
     monkeypatch.syspath_prepend(lay_out(tmp_path, PROGRAM))
     happened = calls_that_happen(str(tmp_path))
-    checked = [found for found in resolved if found[1]["rel_path"] in ("visit.py", "zoo/animals.py")]
-    assert len(checked) == 15
+    checked = [found for found in resolved if found[1]["rel_path"] in PROGRAM.keys() - {"outside.py"}]
+    assert len(checked) == 24
     for row, call, target in checked:
-        assert target and row["candidates"] == 1, call["code_line"]
-        assert (call["rel_path"], call["start_line"], target["rel_path"], target["start_line"]) in happened
+        assert target and row["candidates"] == (2 if call["code_line"] == "self.step()" else 1), call["code_line"]
+        link = (call["rel_path"], call["start_line"], target["rel_path"], target["start_line"])
+        # Creating a Cat runs no function of the program, so the trace cannot show it.
+        assert link in happened or row["method_name"] == target["node_label"] == "Cat"
+
+
+def test_renaming_a_file_changes_no_target(resolved):
+    targets = Counter(
+        (call["preorder"], target["preorder"], row["candidates"])
+        for row, call, target in resolved
+        if call["rel_path"].startswith(("renamed", "mixins"))
+    )
+    assert list(targets.values()) == [9] * 9
 
 
 def test_receivers_outside_the_tree_are_typed_but_not_bound(resolved):

@@ -7,8 +7,9 @@ from textwrap import indent
 
 import pytest
 
-from codeloom.queries.analysis import path_sensitive_dataflow
-from tests.support.plain_graph import graphs_of, kept_tree
+from codeloom.queries.analysis import path_sensitive_dataflow, unreachable_statements
+from tests.support.plain_graph import graphs_of, kept_tree, short_hash
+from tests.support.plain_paths import Paths
 from tests.support.tables import rows_of, save_rows
 
 # Each case lists the (definition line, use line) pairs of the variable x.
@@ -29,7 +30,17 @@ CASES = {
     "handler_name": ("x = 1\ntry: f()\nexcept E as x:\n  use(x)\nuse(x)", {(1, 5)}),
     "catch_all": ("x = 1\nmatch c:\n  case 1: x = 2\n  case _: x = 3\nuse(x)", {(3, 5), (4, 5)}),
     "guarded": ("x = 1\nmatch c:\n  case [x]: use(x)\n  case _ if d: x = 3\nuse(x)", {(1, 5), (4, 5)}),
-    "cleanup": ("while c:\n  try: break\n  finally: x = 1\n  x = 2\nuse(x)", {(3, 5), (4, 5)}),
+    "cleanup": ("while c:\n  try: break\n  finally: x = 1\n  x = 2\nuse(x)", {(3, 5)}),
+    "dead_definition": ("def f():\n  x = 1\n  if c:\n    return\n    x = 2\n    use(x)\n  use(x)", {(2, 7)}),
+    "resumed": ("x = 0\ntry:\n  g()\n  x = 1\nfinally:\n  use(x)\nuse(x)", {(1, 6), (4, 6), (4, 7)}),
+    "nested_cleanups": (
+        "x = 0\ntry: x = 1\nfinally:\n  try:\n    if c: x = 2; raise E\n  finally:\n    if c: x = 3\nuse(x)",
+        {(2, 8), (7, 8)},
+    ),
+    "last_in_try": ("x = 0\ntry:\n  x = g()\nexcept E:\n  use(x)", {(1, 5)}),
+    "swallowed": ("with suppress(E):\n  x = 1\n  g()\n  x = 2\nuse(x)", {(2, 5), (4, 5)}),
+    "deferred": ("x = 0\nx = 1\nif c:\n  f = lambda: x\nelse:\n  x = 2\nx = 3\nf()", {(2, 4), (7, 4)}),
+    "generator": ("x = 1\ng = (x for _ in\n  x)\nx = 2\nlist(g)", {(1, 2), (1, 3), (4, 2)}),
 }
 
 
@@ -53,6 +64,10 @@ def random_block(chance, depth, shapes, in_loop=False):
                 statements.append(f"while flip():\n{body(True)}" + chance.choice(["", f"else:\n{body()}"]))
             case "raise":
                 statements.append(f"if flip():\n  raise {chance.choice(['KeyError', 'OSError'])}\n")
+            case "leave":
+                statements.append(f"{jump}\n")
+            case "with":
+                statements.append(f"with suppress(KeyError):\n{body()}")
             case "try":
                 handlers = f"except KeyError:\n{body()}" + chance.choice(["", f"else:\n{body()}"])
                 cleanup = f"finally:\n{body()}"
@@ -69,7 +84,7 @@ def random_program(seed, depth, shapes):
 
 def observed_flows(program, runs):
     chance, seen, bias = random.Random(0), set(), 0.5
-    names = {"flip": lambda: chance.random() < bias, "use": lambda *flow: seen.add(flow)}
+    names = {"flip": lambda: chance.random() < bias, "use": lambda *flow: seen.add(flow), "suppress": suppress}
     exec(program, names)
     for _ in range(runs):
         bias = chance.choice([0.3, 0.5, 0.65])
@@ -81,6 +96,8 @@ def observed_flows(program, runs):
 PLAIN = {f"plain{seed}": random_program(seed, 2, ["if", "while", "jump"]) for seed in range(40)}
 RAISING = {
     f"raising{seed}": random_program(seed, 3, ["try", "try", "raise", "while", "jump"]) for seed in range(40)
+} | {
+    f"leaving{seed}": random_program(seed, 3, ["try", "try", "with", "while", "if", "leave"]) for seed in range(30)
 }
 
 
@@ -121,3 +138,35 @@ def test_without_exceptions_it_finds_exactly_the_flows_that_happen(flows):
 def test_with_exceptions_it_misses_no_flow_that_happens(flows):
     for name, program in RAISING.items():
         assert flows[name, "x"] | flows[name, "y"] >= observed_flows(program, 3_000), program
+
+
+def test_with_exceptions_it_finds_only_flows_that_some_path_has(flows):
+    for name, program in RAISING.items():
+        assert flows[name, "x"] | flows[name, "y"] == Paths(program).flows, program
+
+
+# Each case lists the lines of its dead statements.
+DEAD = {
+    "endless": ("while 1: f()\nwhile True:\n  f()\nelse:\n  f()\ndef g():\n  f()", [5, 6]),
+    "broken": ("while True:\n  try: break\n  finally: continue\nf()", [4]),
+    "swallowed": ("def g():\n  with a: return\n  assert False\n  raise E\n  f()", [5]),
+    "class_body": ("class C:\n  raise E\n  f()\nf()", [3, 4]),
+    "handlers": ("try: raise E\nexcept: raise\nexcept E: f()\nelse: f()\nfinally: f()\nf()", [3, 4, 6]),
+    "groups": ("try: pass\nexcept* E: f()\nf()", []),
+    "cases": (
+        "match a:\n  case [_] | (1 as b): f()\n  case c if d: f()\n  case (2 | _) as e: f()\n  case 3: f()",
+        [5],
+    ),
+    "deep": ("".join(f"{' ' * n}try: pass\n{' ' * n}finally:\n" for n in range(4)) + "     raise E\nf()", [10]),
+}
+
+
+def test_unreachable_statements(spark, tmp_path):
+    programs = DEAD | {name: (program, Paths(program).dead_lines) for name, program in RAISING.items()}
+    files = [{"rel_path": f"{name}.py", "file_bytes": text.encode()} for name, (text, _) in programs.items()]
+    save_rows(tmp_path, "source_files", [*files[3:], {"rel_path": "endless.py", "file_bytes": b"raise E; f()"}])
+    save_rows(tmp_path, "library_files", files[:3])
+    dead = rows_of(unreachable_statements(spark, str(tmp_path)))
+    for name, (text, lines) in programs.items():
+        file_id = short_hash(f"{name}.py", length=16)
+        assert sorted(row["start_line"] for row in dead if row["file_id"] == file_id) == lines, text
