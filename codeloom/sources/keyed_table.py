@@ -52,15 +52,18 @@ class KeyedTable:
         full, change_sets = self._live_versions()
         return sum(filesystem.size_in_bytes(self.spark, v.path) for v in (full, *change_sets) if v)
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not affect the returned DataFrame."""
+    def read(self, keys: str = "true") -> DataFrame:
+        """The rows as of now. Later writes do not affect the returned DataFrame.
+
+        ``keys`` is a condition that depends on the key alone. It reaches the scans of all files.
+        """
         full, change_sets = self._live_versions()
         rows = self._scan([full], self.schema) if full else empty_table(self.spark, self.schema)
         if not change_sets:
-            return rows
-        changed_keys = self._scan(change_sets, {name: self.schema[name] for name in self.key})
+            return rows.where(keys)
+        changed_keys = self._scan(change_sets, self.schema).where(keys).select(self.key)
         written = self._net_changes(change_sets).where("NOT deleted").drop(*_CHANGE_COLUMNS)
-        return written.unionByName(rows.join(changed_keys, self.key, "left_anti"))
+        return written.unionByName(rows.join(changed_keys, self.key, "left_anti")).where(keys)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, one per key, the whole table. Returns them as written."""

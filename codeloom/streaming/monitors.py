@@ -18,20 +18,24 @@ from codeloom.operators.metadata import SIZE_TOTALS
 from codeloom.plans.grouping import last_per_key, summarise, union_all
 from codeloom.plans.ordering import following, with_running
 from codeloom.plans.skew import lookup_join
+from codeloom.plans.staging import stage
+from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.message_formats import EDGES, ERRORS, METADATA, NODES, TOPICS
-from codeloom.sources.schemas import POSITION
+from codeloom.sources.schemas import POSITION, Schema
 from codeloom.sources.topics import TopicReader
-from codeloom.streaming.rollup import Rollup, without_copies
+from codeloom.streaming.rollup import GroupedTable, Monitor, Rollup, SeenMessages
 
 LATE_AFTER_MICROS = 10 * MICROS_PER_MINUTE
 MATCH_WITHIN_MICROS = MICROS_PER_HOUR
 
 
 class TopicRates(Rollup):
-    """Messages, files, bytes and late arrivals per topic and UTC hour of event time."""
+    """Messages, files, bytes and late arrivals per topic and UTC hour of event time.
 
-    clock = "hour"
-    group = ("topic", clock)
+    The stream itself has no state. Each batch adds its unseen messages to counts per file and hour.
+    """
+
+    group = ("topic", "hour")
     result_key = ("topic", "hour_start")
     detail_key = (*group, "has_file", "file_id")
     result_schema = {
@@ -53,14 +57,21 @@ class TopicRates(Rollup):
             "octet_length(msg_value) AS value_bytes",
             f"unix_micros(msg_time) - event_micros > {LATE_AFTER_MICROS} AS is_late",
         )
-        per_file = summarise(
-            without_copies(messages, ["topic", *POSITION]),
-            self.detail_key,
-            "count(*) AS messages",
-            "sum(value_bytes) AS value_bytes",
-            "count_if(is_late) AS late_messages",
-        )
-        super().__init__(per_file, path)
+        super().__init__(messages, path)
+        self.seen = SeenMessages(self.spark, f"{path}/seen")
+
+    def detail_table(self, path: str, layout: Schema) -> KeyedTable:
+        counts = dict.fromkeys(("messages", "value_bytes", "late_messages", "batch_id"), "bigint")
+        return super().detail_table(path, {name: layout[name] for name in self.detail_key} | counts)
+
+    def apply(self, rows: DataFrame, batch_id: int) -> dict[str, int]:
+        unseen = self.seen.unseen(stage(rows.distinct()))
+        counts = ("count(*) AS messages", "sum(value_bytes) AS value_bytes", "count_if(is_late) AS late_messages")
+        amounts = stage(summarise(unseen, self.detail_key, *counts))
+        self.details.add(amounts, batch_id)
+        self.refresh(amounts)
+        self.seen.mark(unseen)
+        return {}
 
     def summarise(self, details: DataFrame) -> DataFrame:
         sums = (f"sum({name}) AS {name}" for name in ("messages", "value_bytes", "late_messages"))
@@ -68,13 +79,12 @@ class TopicRates(Rollup):
         return summarise(details, hours, "count_if(has_file) AS files", *sums)
 
 
-class DirectoryTotals(Rollup):
-    """Totals per top-level directory, in which a replayed file replaces its earlier share."""
+class DirectoryTotals(Monitor):
+    """Totals per top-level directory, in which a replayed file replaces its earlier share.
+
+    A batch adds its files' new shares to the totals and takes their old ones off.
+    """
 
-    detail_key = ("file_id",)
-    # A file's share can move between directories, so all of them are summed again.
-    group = ()
-    result_key = ("top_dir",)
     result_schema = {"top_dir": "string", "files": "bigint", **dict.fromkeys(SIZE_TOTALS, "bigint")}
 
     def __init__(self, topics: TopicReader, path: str) -> None:
@@ -84,11 +94,23 @@ class DirectoryTotals(Rollup):
             f"coalesce({paths.top_directory('rel_path')}, '') AS top_dir",
             *SIZE_TOTALS.values(),
         )
-        super().__init__(last_per_key(shares, self.detail_key, POSITION), path)
+        super().__init__(last_per_key(shares, ["file_id"], POSITION), f"{path}/checkpoint")
+        self.details = GroupedTable(self.spark, f"{path}/details", dict(shares.dtypes), ["file_id"], ["file_id"])
+        totals = self.result_schema | {"batch_id": "bigint"}
+        self.results = GroupedTable(self.spark, f"{path}/results", totals, ["top_dir"], ["top_dir"])
 
-    def summarise(self, details: DataFrame) -> DataFrame:
-        sums = (f"coalesce(sum({field}), 0) AS {total}" for total, field in SIZE_TOTALS.items())
-        return summarise(details, self.result_key, "count(*) AS files", *sums)
+    def current(self) -> DataFrame:
+        return super().current().where("files > 0")
+
+    def apply(self, rows: DataFrame, batch_id: int) -> dict[str, int]:
+        new = stage(rows)
+        old = self.details.of_groups(new)
+        signed = union_all([new.selectExpr("*", "1L AS sign"), old.selectExpr("*", "-1L AS sign")])
+        sums = (f"sum(sign * {field}) AS {total}" for total, field in SIZE_TOTALS.items())
+        # Totals go first. If the job stops after the shares too, the batch finds no difference next time.
+        self.results.add(summarise(signed, ["top_dir"], "sum(sign) AS files", *sums), batch_id)
+        self.details.upsert(new)
+        return {}
 
 
 class BrokenFiles(Rollup):
@@ -178,7 +200,7 @@ class GenerationArrivals(Rollup):
 
     def ready(self, entries: DataFrame) -> DataFrame:
         """The manifest entries whose version has fully arrived, and that a sweep may take."""
-        complete = self.results.read().where("is_complete")
+        complete = self.current().where("is_complete")
         versions = complete.selectExpr("file_id", "file_hash AS content_hash")
         return entries.join(versions, ["file_id", "content_hash"], "left_semi")
 
@@ -191,7 +213,6 @@ class EdgeWaits(Rollup):
     unmatched at once, and corrected if its nodes turn up later.
     """
 
-    clock = "sent"
     group = ("version_hash",)
     detail_key = ("is_edge", *POSITION)
     result_key = ("msg_partition", "msg_offset")
@@ -214,11 +235,18 @@ class EdgeWaits(Rollup):
     def apply(self, rows: DataFrame, batch_id: int) -> dict[str, int]:
         return super().apply(rows.distinct(), batch_id)
 
-    def nearby(self, earliest: int, latest: int) -> str:
+    def detail_table(self, path: str, layout: Schema) -> KeyedTable:
+        return KeyedTable(self.spark, path, layout, self.detail_key, sort_by="sent")
+
+    def details_around(self, changed: DataFrame) -> DataFrame:
         """The edges that a changed node can match, and all nodes that can match those edges."""
-        edges = super().nearby(earliest - MATCH_WITHIN_MICROS, latest + MATCH_WITHIN_MICROS)
-        nodes = super().nearby(earliest - 2 * MATCH_WITHIN_MICROS, latest + 2 * MATCH_WITHIN_MICROS)
-        return f"{nodes} AND (NOT is_edge OR {edges})"
+        earliest, latest = changed.selectExpr("coalesce(min(sent), 0)", "coalesce(max(sent), 0)").first()
+        edges, nodes = (
+            f"sent BETWEEN {earliest - reach} AND {latest + reach}"
+            for reach in (MATCH_WITHIN_MICROS, 2 * MATCH_WITHIN_MICROS)
+        )
+        nearby = self.details.read(f"{nodes} AND (NOT is_edge OR {edges})")
+        return lookup_join(nearby, stage(changed.select(*self.group).distinct()), self.group, "left_semi")
 
     def summarise(self, details: DataFrame) -> DataFrame:
         timeline = details.selectExpr(

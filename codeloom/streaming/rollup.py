@@ -6,72 +6,145 @@ from abc import abstractmethod
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from codeloom.plans.grouping import union_all
+from codeloom.functions.sql import quote
+from codeloom.plans.grouping import summarise, union_all
 from codeloom.plans.skew import lookup_join
 from codeloom.plans.staging import stage
 from codeloom.sources.keyed_table import KeyedTable
+from codeloom.sources.outputs import Version
 from codeloom.sources.schemas import Schema
 from codeloom.streaming.job import StreamJob
 
+ROWS_PER_PAGE = 256
+# A batch that touches more groups than this scans the table instead of seeking each one.
+MAX_SEEKS = 1024
 
-class Rollup(StreamJob):
+
+class GroupedTable(KeyedTable):
+    """A keyed table whose files are sorted by a hash of the ``group`` columns, in small pages.
+
+    Parquet's page index then finds a few groups at a cost that does not follow the table's size.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], group: Sequence[str]
+    ) -> None:
+        super().__init__(spark, path, schema | {"group_hash": "bigint"}, key)
+        self._group = list(group)
+
+    def of_groups(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the groups that ``rows`` belong to."""
+        if self.is_blank():
+            return self.read()
+        groups = rows.select(self._group).distinct()
+        hashes = [row[0] for row in groups.select(F.xxhash64(*self._group)).take(MAX_SEEKS + 1)]
+        if len(hashes) <= MAX_SEEKS:
+            return self.read(_is_any_of(hashes))
+        return lookup_join(self.read(), stage(groups), self._group, "left_semi")
+
+    def add(self, amounts: DataFrame, batch_id: int) -> None:
+        """Add one row of ``amounts`` per key to the stored sums, unless this batch has done so before."""
+        sums = [name for name in amounts.columns if name not in self.key]
+        stored = self.of_groups(amounts).selectExpr(*self.key, "struct(*) AS stored")
+        added = amounts.join(stored, self.key, "left").where(f"NOT stored.batch_id <=> {batch_id}")
+        totals = (f"coalesce({name}, 0) + coalesce(stored.{name}, 0) AS {name}" for name in sums)
+        self.upsert(added.selectExpr(*self.key, *totals, f"{batch_id} AS batch_id"))
+
+    def _write(self, rows: DataFrame, version: Version) -> None:
+        hashed = rows.withColumn("group_hash", F.xxhash64(*self._group)).sortWithinPartitions("group_hash")
+        hashed.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(version.path)
+
+
+class SeenMessages:
+    """The positions of the messages that a job has counted, as bits in words of 64 offsets."""
+
+    _WORD: Schema = {"topic": "string", "msg_partition": "int", "word_no": "bigint"}
+    _BIT = ("shiftright(msg_offset, 6) AS word_no", "shiftleft(1L, int(msg_offset & 63)) AS bit")
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._words = KeyedTable(spark, path, self._WORD | {"bits": "bigint"}, list(self._WORD), "word_no")
+
+    def unseen(self, messages: DataFrame) -> DataFrame:
+        """The staged messages that were never marked, each with the ``bits`` that its word has so far."""
+        placed = messages.selectExpr("*", *self._BIT)
+        if self._words.is_blank():
+            return placed.selectExpr("*", "0L AS bits")
+        ranges = summarise(placed, ["topic"], "min(word_no)", "max(word_no)").collect()
+        near = (f"topic = {quote(topic)} AND word_no BETWEEN {first} AND {last}" for topic, first, last in ranges)
+        words = self._words.read(" OR ".join(["false", *near]))
+        return placed.join(words, self._words.key, "left").fillna(0, ["bits"]).where("bits & bit = 0")
+
+    def mark(self, unseen: DataFrame) -> None:
+        """Remember what :meth:`unseen` returned."""
+        self._words.upsert(summarise(unseen, self._words.key, "bit_or(bits | bit) AS bits"))
+
+
+class Monitor(StreamJob):
+    """A stream that keeps a written table of ``results``."""
+
+    results: KeyedTable
+    result_schema: Schema
+
+    def current(self) -> DataFrame:
+        """The results as of now."""
+        return self.results.read().select(*self.result_schema)
+
+    def catch_up(self) -> DataFrame:
+        """Apply all input that is waiting and return the results."""
+        self.drain()
+        return self.current()
+
+
+class Rollup(Monitor):
     """Two levels of aggregation, which Spark cannot chain without a watermark that drops data.
 
     The first level is a streaming query that emits the fine-grained *details* that a batch
     changed. They are upserted into a table, and only the *groups* that they belong to are
-    summarised again. Subclasses state the layout and both levels.
+    read and summarised again. Subclasses state the layout and both levels.
     """
 
     detail_key: Sequence[str]
     group: Sequence[str]
-    result_schema: Schema
     result_key: Sequence[str]
     # Whether new details can make a result row disappear, as when two sessions merge.
     retracts = False
-    # A time in microseconds by which details are stored, so that a batch reads only nearby ones.
-    clock: str | None = None
 
     def __init__(self, details: DataFrame, path: str) -> None:
         super().__init__(details, f"{path}/checkpoint")
-        layout = dict(details.dtypes)
-        self.details = KeyedTable(self.spark, f"{path}/details", layout, self.detail_key, self.clock)
-        self.results = KeyedTable(self.spark, f"{path}/results", self.result_schema, self.result_key)
+        self.details = self.detail_table(f"{path}/details", dict(details.dtypes))
+        layout = (self.spark, f"{path}/results", self.result_schema, self.result_key)
+        self.results = GroupedTable(*layout, self.group) if self.retracts else KeyedTable(*layout)
 
     @abstractmethod
     def summarise(self, details: DataFrame) -> DataFrame:
         """The result rows of the groups whose complete ``details`` are given."""
 
-    def nearby(self, earliest: int, latest: int) -> str:
-        """The condition on the details that are needed when those between two times have changed."""
-        return f"{self.clock} BETWEEN {earliest} AND {latest}"
+    def detail_table(self, path: str, layout: Schema) -> KeyedTable:
+        """Where the details are kept."""
+        return GroupedTable(self.spark, path, layout, self.detail_key, self.group)
 
-    def catch_up(self) -> DataFrame:
-        """Apply all input that is waiting and return the results."""
-        self.drain()
-        return self.results.read()
+    def details_around(self, changed: DataFrame) -> DataFrame:
+        """The details that are needed to summarise again after some have changed."""
+        return self.details.of_groups(changed)
 
     def apply(self, rows: DataFrame, batch_id: int) -> dict[str, int]:
-        changed = self.details.upsert(rows)
-        if self.results.is_blank() or not self.group:
-            self.results.replace(self.summarise(self.details.read()))
-        else:
-            self._refresh(changed)
+        self.refresh(self.details.upsert(rows))
         return {}
 
-    def _refresh(self, changed: DataFrame) -> None:
-        details, groups = self.details.read(), stage(changed.select(*self.group).distinct())
-        if self.clock:
-            earliest, latest = changed.selectExpr(f"min({self.clock})", f"max({self.clock})").first()
-            details = details.where("false" if earliest is None else self.nearby(earliest, latest))
-        fresh = self.summarise(stage(lookup_join(details, groups, self.group, "left_semi")))
+    def refresh(self, changed: DataFrame) -> None:
+        """Bring the results up to the details, of which those in ``changed`` are new."""
+        if self.results.is_blank():
+            self.results.replace(self.summarise(self.details.read()))
+            return
+        fresh = self.summarise(stage(self.details_around(changed)))
         if not self.retracts:
             self.results.upsert(fresh)
             return
         fresh = stage(fresh)
-        earlier = lookup_join(self.results.read(), groups, self.group, "left_semi")
-        gone = earlier.join(fresh, list(self.result_key), "left_anti")
+        gone = self.results.of_groups(changed).join(fresh, list(self.result_key), "left_anti")
         self.results.change(
             union_all([fresh.selectExpr("*", "false AS deleted"), gone.selectExpr("*", "true AS deleted")])
         )
@@ -91,3 +164,11 @@ def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
             ).aggregate([]).to_batches()
 
     return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(key))
+
+
+def _is_any_of(hashes: Sequence[int]) -> str:
+    """A balanced tree of equalities. Of an IN list, the page index would use only the smallest and largest."""
+    if len(hashes) < 2:
+        return f"group_hash = {hashes[0]}L" if hashes else "false"
+    middle = len(hashes) // 2
+    return f"({_is_any_of(hashes[:middle])} OR {_is_any_of(hashes[middle:])})"
