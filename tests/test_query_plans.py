@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from codeloom.operators.sweep import stale_elements
+from codeloom.plans.staging import stage
 from codeloom.queries.catalog import all_queries
+from codeloom.sources.tables import read_tables
 
 
 @pytest.fixture
@@ -48,3 +52,41 @@ def test_messages_are_decoded_once_and_in_the_jvm(plan_of):
 @pytest.mark.parametrize("name", ["all_edges", "verify_stores", "manifest_first_files", "graph_triples"])
 def test_no_cross_joins(plan_of, as_if_huge, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan_of(name))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of everything that is written, staged steps included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return plans
+
+
+def test_a_sweep_shuffles_no_edge_that_stays(spark, data_dir, as_if_huge, written_plans):
+    tables = read_tables(spark, data_dir, "graph_nodes", "graph_edges", "manifest_entries")
+    # This filter keeps every row, and shows which plans read the edge table.
+    tables[1] = tables[1].where("edge_type <=> edge_type || ''")
+    stage(stale_elements(*tables))
+    counting, sifting = [plan for plan in written_plans if "edge_type" in plan]
+    assert counting.count("HashAggregate(keys=[file_id") == 2 and "src_id" not in counting
+    assert "hashpartitioning" not in sifting
+
+
+def test_a_preview_shuffles_only_its_own_edges(spark, data_dir, written_plans):
+    all_queries()["graph_preview"](spark, data_dir)
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(edge_id", written_plans[0])
+
+
+def test_only_the_first_files_are_hashed(plan_of):
+    steps = plan_of("manifest_first_files").split("\n\n")[1:]
+    join, hashing = ([n for n, step in enumerate(steps) if word in step] for word in ("LeftSemi", "sha2("))
+    assert max(join) < min(hashing)
+
+
+def test_topic_heads_are_cut_before_any_shuffle(plan_of):
+    assert re.search(r"^\(\d+\) (Exchange|WindowGroupLimit)", plan_of("topic_head"), re.M)[1] == "WindowGroupLimit"
