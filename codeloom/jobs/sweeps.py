@@ -9,10 +9,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from codeloom.functions.sql import quote
 from codeloom.jobs.discovery import only_entry
 from codeloom.operators import audit, sweep
 from codeloom.plans.concurrency import run_together
-from codeloom.plans.grouping import count_by, with_counts, with_totals
+from codeloom.plans.grouping import count_by, summarise, union_all, with_counts, with_totals
 from codeloom.plans.staging import stage
 from codeloom.sources.outputs import write_summary, write_table
 from codeloom.sources.stores import Stores
@@ -42,27 +43,33 @@ def sweep_generations(
 ) -> SweepReport:
     """Delete the elements of old versions of all listed files, or of ``only`` one."""
     entries = only_entry(entries, only)
+    # As a literal, this reaches the Parquet scans. Only the search for detached edges reads other files.
+    in_scope = "true" if only is None else f"file_id = {quote(entries.first().file_id)}"
     nodes, edges, _ = stores.read()
-    stale = sweep.stale_elements(nodes, edges, entries)
+    before = stage(sweep.generation_rows(nodes.where(in_scope), edges.where(in_scope)))
+    stale = sweep.elements_of_generations(nodes.where(in_scope), edges, sweep.stale_generations(before, entries))
     swept = stage(stale) if dry_run else stores.delete_elements(stale)
 
-    nodes_after, edges_after, documents = stores.read()
-    files = with_counts(
-        entries.select("rel_path", "file_id"),
-        "file_id",
-        nodes_before=nodes,
-        edges_before=edges,
-        stale_nodes=swept.where(_NODE),
-        stale_edges=swept.where(f"{_EDGE} AND reason = 'stale'"),
-        detached_edges=swept.where("reason = 'detached'"),
-        nodes_after=nodes_after,
-        edges_after=edges_after,
+    nodes_after, edges_after, documents = (rows.where(in_scope) for rows in stores.read())
+    after = before if dry_run else stage(sweep.generation_rows(nodes_after, edges_after))
+    counts = union_all(
+        [
+            before.selectExpr("file_id", "nodes AS nodes_before", "edges AS edges_before"),
+            swept.selectExpr(
+                "file_id",
+                f"int({_NODE}) AS stale_nodes",
+                f"int({_EDGE} AND reason = 'stale') AS stale_edges",
+                "int(reason = 'detached') AS detached_edges",
+            ),
+            after.selectExpr("file_id", "nodes AS nodes_after", "edges AS edges_after"),
+        ]
     )
+    sums = summarise(counts, ["file_id"], *(f"sum({name}) AS {name}" for name in counts.columns[1:]))
+    files = entries.join(sums, "file_id", "left").select("rel_path", *counts.columns).fillna(0)
 
     def count_leftovers() -> dict[str, int]:
-        still_stale = audit.file_sizes(nodes_after, edges_after, entries).selectExpr(
-            "coalesce(sum(stale_nodes), 0) AS stale_nodes",
-            "coalesce(sum(stale_edges), 0) AS stale_edges",
+        still_stale = sweep.stale_generations(after, entries).selectExpr(
+            "coalesce(sum(nodes), 0) AS stale_nodes", "coalesce(sum(edges), 0) AS stale_edges"
         )
         totals = audit.store_totals(nodes_after, edges_after, documents)
         duplicates = totals.select("duplicate_nodes", "duplicate_edges")
@@ -108,7 +115,7 @@ def purge_removed_files(stores: Stores, entries: DataFrame) -> DataFrame:
     stores.unload(removed)
     purged = stores.delete_elements(sweep.elements_of_files(nodes, edges, removed))
     purged_documents = documents.join(removed, "file_id", "left_semi")
-    stores.documents.delete(purged_documents)
+    stores.delete_documents(purged_documents)
 
     nodes_left, edges_left, documents_left = stores.read()
     counts = count_by(

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from codeloom.operators import audit, sweep, validation
 from codeloom.operators.decoding import decode_edges, decode_nodes
+from codeloom.operators.encoding import stored_messages
 from codeloom.operators.metadata import current_documents
-from codeloom.operators.topic_upkeep import compact, retain
+from codeloom.operators.topic_upkeep import cut
 from codeloom.plans.concurrency import run_together
 from codeloom.plans.grouping import count_by, union_all, with_counts
 from codeloom.plans.staging import stage_measured
@@ -19,7 +20,7 @@ from codeloom.sources import schemas
 from codeloom.sources.message_formats import EDGES, METADATA, NODES, TOPICS, Topic
 from codeloom.sources.outputs import write_table
 from codeloom.sources.stores import Stores
-from codeloom.sources.topics import TopicReader
+from codeloom.sources.topics import TopicReader, Topics
 from codeloom.streaming.ingest import DeadLetterRouting, edge_ingest, metadata_ingest, node_ingest
 
 _COMPARED_FIELDS = {
@@ -42,19 +43,14 @@ def validate_topics(topics: TopicReader, path: str) -> DataFrame:
 
 def tidy_topics(topics: TopicReader, path: str, now: datetime | None = None) -> dict[Topic, DataFrame]:
     """Write each topic as its policy leaves it: compacted, or without its expired messages."""
-    tidied = {}
-    for topic in TOPICS:
-        messages = topics.read(topic)
-        kept = retain(messages, topic.retention, now) if topic.retention else compact(messages)
-        tidied[topic] = write_table(schemas.conform(kept, schemas.MESSAGE), f"{path}/{topic.name}")
-    return tidied
+    return {topic: write_table(cut(topics.read(topic), topic, now), f"{path}/{topic.name}") for topic in TOPICS}
 
 
 def route_dead_letters(topics: TopicReader, stores: Stores) -> DataFrame:
     """Catch the dead-letter tables up with the node and edge topics, and return their rows."""
 
     def route(topic: Topic, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        checkpoint = f"{stores.root}/checkpoints/dead_letters/{topic.name}"
+        checkpoint = f"{stores.checkpoints}/dead_letters/{topic.name}"
         DeadLetterRouting(decode(topics.stream(topic)), stores.dead_letters(topic), checkpoint).drain()
         return stores.dead_letters(topic).read()
 
@@ -72,11 +68,20 @@ def drain_into_stores(topics: TopicReader, stores: Stores) -> None:
     )
 
 
+def synchronise(topics: TopicReader, stores: Stores, entries: DataFrame) -> DataFrame:
+    """Drain the topics, then sweep old generations; returns what was swept.
+
+    The databases of the stores' mirror get the whole content once, and from then on only the
+    changes of each batch and the deletes of the sweep.
+    """
+    stores.copy_to_mirror()
+    drain_into_stores(topics, stores)
+    return stores.delete_elements(sweep.stale_elements(stores.nodes.read(), stores.edges.read(), entries))
+
+
 def maintenance_cycle(topics: TopicReader, stores: Stores, entries: DataFrame) -> DataFrame:
     """Drain the topics, then sweep old generations, then check each file against its document."""
-    drain_into_stores(topics, stores)
-    nodes, edges, documents = stores.read()
-    swept = stores.delete_elements(sweep.stale_elements(nodes, edges, entries))
+    swept, documents = synchronise(topics, stores, entries), stores.documents.read()
     files = with_counts(
         entries.select("rel_path", "file_id", "content_hash"),
         "file_id",
@@ -96,7 +101,17 @@ def maintenance_cycle(topics: TopicReader, stores: Stores, entries: DataFrame) -
 
 
 def rebuild_graph(topics: TopicReader, stores: Stores) -> DataFrame:
-    """Empty the graph and load it from the beginning of its topics; returns sizes per file."""
+    """Empty the graph and load it from the beginning of its topics; returns sizes per file.
+
+    Rows that were written past the topics, by a backfill or from saves, are published first.
+    """
+    if stores.is_ahead_of_topics():
+        if not isinstance(topics, Topics):
+            raise ValueError("the stores hold rows that these read-only topics lack; a rebuild would lose them")
+        # Waiting messages are newer than those rows, and must not be overtaken by them.
+        drain_into_stores(topics, stores)
+        topics.publish(stored_messages(*(rows.where("msg_offset IS NULL") for rows in stores.read())))
+        stores.set_ahead_of_topics(False)
     nodes_before, edges_before, _ = stores.read()
     stores.forget_progress(NODES, EDGES)
     for table in (stores.loaded, stores.edges, stores.nodes):

@@ -1,54 +1,185 @@
-"""Upsert store rows into MongoDB and Neo4j, for people who browse the graph there.
+"""The databases in which people browse the graph and the documents, and the shapes they expect there.
 
-Each needs its vendor's Spark connector on the classpath. The writes merge by key, so a retried
-task or a second export adds nothing. They do not delete what a sweep removed from the stores.
+Every write merges by key, so repeating it adds nothing. MongoDB and Neo4j need their vendors' Spark
+connectors on the classpath. The folder databases behave alike and need no server.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from codeloom.operators.metadata import current_documents
-from codeloom.sources.schemas import DOCUMENT, EDGE, EDGE_ATTRIBUTES, NODE, conform
-
-MONGODB_FORMAT = "mongodb"
-NEO4J_FORMAT = "org.neo4j.spark.DataSource"
-
-
-def write_documents(
-    documents: DataFrame, uri: str, database: str = "cpg", collection: str = "file_metadata"
-) -> None:
-    """Upsert each file's current document on its ``file_id``."""
-    fields = (name for name in DOCUMENT if name not in ("doc_id", "file_id"))
-    options = {
-        "connection.uri": uri,
-        "database": database,
-        "collection": collection,
-        "idFieldList": "file_id",
-        "operationType": "update",
-    }
-    current_documents(documents, *fields).write.save(format=MONGODB_FORMAT, mode="append", **options)
-
-
-def write_graph(
-    nodes: DataFrame, edges: DataFrame, url: str, label: str = "CpgNode", relationship: str = "CPG_EDGE"
-) -> None:
-    """Merge nodes on their id and edges on their id and ends, creating ends that are missing.
-
-    Credentials come from the session's ``neo4j.authentication.*`` settings. For this connector
-    the save mode ``overwrite`` means MERGE; nothing is dropped.
-    """
-    node_options = {"labels": f":{label}", "node.keys": "node_id", "schema.optimization.node.keys": "UNIQUE"}
-    conform(nodes, NODE).write.save(format=NEO4J_FORMAT, mode="overwrite", url=url, **node_options)
-
-    edge_options = {
-        "relationship": relationship,
-        "relationship.save.strategy": "keys",
-        "relationship.keys": "edge_id",
-    }
-    for side, column in (("source", "src_id"), ("target", "dst_id")):
-        edge_options[f"relationship.{side}.labels"] = f":{label}"
-        edge_options[f"relationship.{side}.node.keys"] = f"{column}:node_id"
-        edge_options[f"relationship.{side}.save.mode"] = "Overwrite"
-    rows = conform(edges, EDGE | EDGE_ATTRIBUTES)
-    rows.write.save(format=NEO4J_FORMAT, mode="overwrite", url=url, **edge_options)
+from dataclasses import dataclass
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+
+from codeloom.plans.grouping import union_all
+from codeloom.sources.keyed_table import KeyedTable
+from codeloom.sources.schemas import DOCUMENT, EDGE, EDGE_COUNT_COLUMNS, NODE, Schema
+
+NODE_LABEL, EDGE_LABEL, COLLECTION = "CpgNode", "CPG_EDGE", "file_metadata"
+
+_PROPERTY_NAMES = {
+    "node_id": "id",
+    "node_type": "type",
+    "node_label": "label",
+    "code_line": "code",
+    "edge_id": "id",
+    "edge_type": "type",
+}
+NODE_RECORD: Schema = {_PROPERTY_NAMES.get(name, name): kind for name, kind in NODE.items()}
+EDGE_RECORD: Schema = {_PROPERTY_NAMES.get(name, name): kind for name, kind in EDGE.items()}
+DOCUMENT_RECORD: Schema = {name: kind for name, kind in DOCUMENT.items() if name != "doc_id"}
+DOCUMENT_RECORD["edge_counts"] = "map<string, int>"
+
+
+def node_records(nodes: DataFrame) -> DataFrame:
+    """Stored nodes as ``NODE_RECORD``."""
+    return nodes.select(*NODE).toDF(*NODE_RECORD)
+
+
+def edge_records(edges: DataFrame) -> DataFrame:
+    """Stored edges as ``EDGE_RECORD``; ``src_id`` and ``dst_id`` name the ends and are no properties."""
+    return edges.select(*EDGE).toDF(*EDGE_RECORD)
+
+
+def document_records(documents: DataFrame) -> DataFrame:
+    """Stored documents as ``DOCUMENT_RECORD``, whose ``edge_counts`` names the edge types that occur."""
+    entries = ", ".join(f"'{kind}', edge_counts.{column}" for kind, column in EDGE_COUNT_COLUMNS.items())
+    counts = f"if(edge_counts IS NULL, NULL, map_filter(map({entries}), (kind, n) -> n IS NOT NULL))"
+    return documents.selectExpr(*(f"{counts} AS {n}" if n == "edge_counts" else n for n in DOCUMENT_RECORD))
+
+
+class GraphDatabase(Protocol):
+    """A property graph."""
+
+    def merge_nodes(self, records: DataFrame) -> None:
+        """Replace the properties of the nodes with these ids, creating those that are missing."""
+
+    def merge_edges(self, records: DataFrame) -> None:
+        """Likewise for edges, by id and ends. A missing end is created with only its id."""
+
+    def delete_edges(self, keys: DataFrame) -> None:
+        """Delete by ``id``, ``src_id`` and ``dst_id``."""
+
+    def delete_nodes(self, keys: DataFrame) -> None:
+        """Delete by ``id``."""
+
+
+class DocumentDatabase(Protocol):
+    """A collection with one document per file."""
+
+    def merge_documents(self, records: DataFrame) -> None:
+        """Replace the documents of these files, creating those that are missing."""
+
+    def delete_documents(self, keys: DataFrame) -> None:
+        """Delete by ``file_id``."""
+
+
+@dataclass(frozen=True)
+class Neo4j:
+    """Credentials come from the session's ``neo4j.authentication.*`` settings."""
+
+    url: str
+
+    def merge_nodes(self, records: DataFrame) -> None:
+        self._write(records, {"labels": f":{NODE_LABEL}", "node.keys": "id", "schema.optimization.node.keys": "UNIQUE"})
+
+    def merge_edges(self, records: DataFrame) -> None:
+        options = {
+            "relationship": EDGE_LABEL,
+            "relationship.save.strategy": "keys",
+            "relationship.keys": "id",
+            "relationship.properties": "type,file_id,file_hash",
+        }
+        for side, column in (("source", "src_id"), ("target", "dst_id")):
+            options[f"relationship.{side}.labels"] = f":{NODE_LABEL}"
+            options[f"relationship.{side}.node.keys"] = f"{column}:id"
+            options[f"relationship.{side}.save.mode"] = "Overwrite"
+        self._write(records, options)
+
+    def delete_edges(self, keys: DataFrame) -> None:
+        source, target = (f"(:{NODE_LABEL} {{id: event.{end}}})" for end in ("src_id", "dst_id"))
+        self._write(keys, {"query": f"MATCH {source}-[edge:{EDGE_LABEL} {{id: event.id}}]->{target} DELETE edge"})
+
+    def delete_nodes(self, keys: DataFrame) -> None:
+        self._write(keys, {"query": f"MATCH (node:{NODE_LABEL} {{id: event.id}}) DETACH DELETE node"})
+
+    def _write(self, rows: DataFrame, options: dict[str, str]) -> None:
+        # For this connector the save mode "overwrite" means MERGE; nothing is dropped.
+        rows.write.save(format="org.neo4j.spark.DataSource", mode="overwrite", url=self.url, **options)
+
+
+@dataclass(frozen=True)
+class MongoDB:
+    """The connector cannot delete, so a deleted file's document is replaced by one that says ``deleted``."""
+
+    uri: str
+    database: str = "cpg"
+
+    def merge_documents(self, records: DataFrame) -> None:
+        options = {"connection.uri": self.uri, "idFieldList": "file_id", "operationType": "replace"}
+        records.write.save(format="mongodb", mode="append", database=self.database, collection=COLLECTION, **options)
+
+    def delete_documents(self, keys: DataFrame) -> None:
+        self.merge_documents(keys.selectExpr("file_id", "true AS deleted"))
+
+
+class FolderGraph:
+    """A graph database as keyed tables below a folder."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._nodes = KeyedTable(spark, f"{path}/nodes", NODE_RECORD, ["id"])
+        self._edges = KeyedTable(spark, f"{path}/edges", EDGE_RECORD, ["id", "src_id", "dst_id"])
+        # Ends have a table of their own, so that nodes and edges can be merged at the same time.
+        self._ends = KeyedTable(spark, f"{path}/ends", {"id": "string"}, ["id"])
+
+    def merge_nodes(self, records: DataFrame) -> None:
+        self._nodes.upsert(records)
+
+    def merge_edges(self, records: DataFrame) -> None:
+        self._ends.upsert(records.selectExpr("explode(array(src_id, dst_id)) AS id").distinct())
+        self._edges.upsert(records)
+
+    def delete_edges(self, keys: DataFrame) -> None:
+        self._edges.delete(keys)
+
+    def delete_nodes(self, keys: DataFrame) -> None:
+        self._ends.delete(keys)
+        self._nodes.delete(keys)
+
+    def records(self) -> DataFrame:
+        """Every node and edge, with its non-null properties as sorted ``name=value`` texts."""
+        nodes, ends = self._nodes.read(), ("src_id", "dst_id")
+        nodes = union_all([nodes, self._ends.read().join(nodes, "id", "left_anti")])
+        edge_properties = [name for name in EDGE_RECORD if name not in ends]
+        edges = _listing(self._edges.read(), EDGE_LABEL, ["id", *ends], _texts(edge_properties))
+        return _listing(nodes, NODE_LABEL, ["id", "''", "''"], _texts(list(NODE_RECORD))).union(edges)
+
+
+class FolderDocuments:
+    """A document database as a keyed table in a folder."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._documents = KeyedTable(spark, path, DOCUMENT_RECORD, ["file_id"])
+
+    def merge_documents(self, records: DataFrame) -> None:
+        self._documents.upsert(records)
+
+    def delete_documents(self, keys: DataFrame) -> None:
+        self._documents.delete(keys)
+
+    def records(self) -> DataFrame:
+        """Every document, listed like the records of a :class:`FolderGraph`; nested names have a dot."""
+        plain = _texts([name for name in DOCUMENT_RECORD if name not in ("edge_counts", "imports")])
+        counts = "transform(map_entries(edge_counts), n -> concat('edge_counts.', n.key, '=', n.value))"
+        imports = "transform(imports, (name, place) -> concat('imports.', place, '=', name))"
+        properties = f"flatten(array_compact(array({plain}, {counts}, {imports})))"
+        return _listing(self._documents.read(), COLLECTION, ["file_id", "''", "''"], properties)
+
+
+def _texts(names: list[str]) -> str:
+    return f"""array({", ".join(f"concat('{name}=', {name})" for name in names)})"""
+
+
+def _listing(rows: DataFrame, kind: str, identity: list[str], properties: str) -> DataFrame:
+    listed = rows.selectExpr(f"'{kind}'", *identity, f"sort_array(array_compact({properties}))")
+    return listed.toDF("record_kind", "record_id", "src_id", "dst_id", "properties")

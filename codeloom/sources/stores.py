@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from codeloom.functions import ids
 from codeloom.functions.sql import struct_of
 from codeloom.plans.concurrency import run_together
-from codeloom.plans.grouping import count_by, last_per_key
+from codeloom.plans.grouping import count_by, first_per_key, last_per_key
 from codeloom.plans.sizing import estimated_bytes
 from codeloom.plans.staging import stage_measured
 from codeloom.sources import filesystem, schemas
 from codeloom.sources.keyed_table import REWRITE_SHARE, KeyedTable
-from codeloom.sources.message_formats import Topic
-from codeloom.sources.outputs import Output
+from codeloom.sources.message_formats import EDGES, NODES, Topic
+from codeloom.sources.mirror import Mirror
+from codeloom.sources.outputs import Output, read_summary, write_summary
 from codeloom.sources.schemas import EDGE_KEY, POSITION, Schema
 
 DEAD_LETTER: Schema = {"topic": "string", **schemas.MESSAGE, "reason": "string"}
@@ -32,11 +33,18 @@ class Stores:
 
     ``loaded`` lists the file versions that are known to be stored in full, which a replay may
     skip. Whatever takes elements away from a file also takes it off that list.
+
+    Jobs forward what they change to the ``mirror``. Deletes are sent before they are made here and
+    upserts before their batch counts as done, so a stop may repeat a change but never loses one.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, mirror: Mirror = Mirror(), checkpoints: str | None = None
+    ) -> None:
         self.spark = spark
         self.root = root
+        self.mirror = mirror
+        self.checkpoints = checkpoints or f"{root}/checkpoints"
         edge = schemas.EDGE | schemas.EDGE_ATTRIBUTES
         self.nodes = self._table("nodes", schemas.NODE | POSITION, ["node_id"])
         self.edges = self._table("edges", edge | POSITION, EDGE_KEY)
@@ -72,7 +80,7 @@ class Stores:
 
     def is_unused(self) -> bool:
         """Whether no load was ever finished here and no stream ever started."""
-        return self.loaded.is_blank() and not filesystem.exists(self.spark, f"{self.root}/checkpoints")
+        return self.loaded.is_blank() and not filesystem.exists(self.spark, self.checkpoints)
 
     def forget_progress(self, *topics: Topic) -> None:
         """Give the topics new checkpoints, so that they are read from their beginning again."""
@@ -80,6 +88,34 @@ class Stores:
             with self._progress(topic).new_version() as version:
                 filesystem.make_folder(self.spark, version.path)
 
+    def is_ahead_of_topics(self) -> bool:
+        """Whether rows were written here that the topics could not bring back."""
+        path = f"{self.root}/standing"
+        return any(Output(self.spark, path).versions()) and read_summary(self.spark, path)["ahead_of_topics"]
+
+    def set_ahead_of_topics(self, is_ahead: bool) -> None:
+        """To be set before writing past the topics, and cleared once those rows are published."""
+        if is_ahead != self.is_ahead_of_topics():
+            write_summary(self.spark, {"ahead_of_topics": is_ahead}, f"{self.root}/standing")
+
+    def superseded_paths(self) -> list[str]:
+        """Folders that new readers no longer need, for a retention policy to remove."""
+        tables = (self.nodes, self.edges, self.documents, self.loaded, *map(self.dead_letters, (NODES, EDGES)))
+        return [path for table in tables for path in table.superseded_paths()]
+
+    def copy_to_mirror(self, again: bool = False) -> None:
+        """Send each database of the mirror the whole content, unless it has had that before."""
+        for name, database in vars(self.mirror).items():
+            marker = f"{self.root}/mirrored/{name}"
+            if database is None or filesystem.exists(self.spark, marker) and not again:
+                continue
+            if name == "graph":
+                self.mirror.merge_nodes(self.nodes.read())
+                self.mirror.merge_edges(self.edges.read())
+            else:
+                self.mirror.merge_documents(first_per_key(self.documents.read(), ["file_id"], ["doc_id"]))
+            filesystem.touch(self.spark, marker)
+
     def restore(
         self,
         nodes: DataFrame | None = None,
@@ -118,6 +154,11 @@ class Stores:
             .selectExpr("*", f"coalesce(stored.doc_id, {new_id}) AS doc_id")
         )
 
+    def delete_documents(self, documents: DataFrame) -> None:
+        """Delete stored documents; all documents of a file must go together."""
+        self.mirror.delete_documents(documents)
+        self.documents.delete(documents)
+
     def unload(self, files: DataFrame) -> None:
         """Take files off the ``loaded`` list, so that the next replay that has them sends them."""
         if not self.loaded.is_blank():
@@ -135,6 +176,7 @@ class Stores:
         )
         if not are_unloaded and any(listed.metrics.values()):
             self.unload(listed.rows)
+        self.mirror.delete_elements(listed.rows)
         for kind, table in (("edge", self.edges), ("node", self.nodes)):
             if listed.metrics[f"{kind}s"]:
                 keys = listed.rows.where(f"element_kind = '{kind}'")
@@ -142,7 +184,7 @@ class Stores:
         return listed.rows
 
     def _progress(self, topic: Topic) -> Output:
-        return Output(self.spark, f"{self.root}/checkpoints/{topic.name}")
+        return Output(self.spark, f"{self.checkpoints}/{topic.name}")
 
     def _table(self, name: str, schema: Schema, key: list[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, sort_by="file_id")

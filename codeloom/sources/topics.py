@@ -21,10 +21,12 @@ from codeloom.plans.staging import measure
 from codeloom.session import task_count
 from codeloom.sources import filesystem
 from codeloom.sources.message_formats import TOPICS, Topic
+from codeloom.sources.outputs import Output
 from codeloom.sources.schemas import MESSAGE, ddl
 from codeloom.sources.tables import read_table, stream_parquet, stream_table
 
 KAFKA_FORMAT = "kafka"
+KAFKA_BATCH_MESSAGES_PER_TASK = 1_000_000
 
 
 class TopicReader(ABC):
@@ -84,6 +86,7 @@ class FolderTopics(Topics):
 
     A key always lands in the same partition. Offsets are unique and rise from run to run.
     They are not consecutive, which lets every task number its own rows without a shuffle.
+    A topic that is cut down moves to a new folder; streams follow it when they are restarted.
     """
 
     def __init__(self, spark: SparkSession, root: str, files_per_batch: int | None = None) -> None:
@@ -94,6 +97,28 @@ class FolderTopics(Topics):
         for topic in TOPICS:
             filesystem.make_folder(spark, self._folder(topic))
 
+    def copy_from(self, source: TopicReader, *topics: Topic) -> FolderTopics:
+        """Start the given topics anew as copies of those of ``source``."""
+        run_together(self.spark, *(partial(self.switch_to, topic, source.read(topic)) for topic in topics))
+        return self
+
+    def switch_to(self, topic: Topic, messages: DataFrame) -> None:
+        """Make ``messages``, with their partitions and offsets, all that the topic holds from now on.
+
+        The switch is one step, and publishing goes on behind every offset that was ever used.
+        """
+        next_offset = self._next_offset(topic)
+        kept, observed = measure(messages.select(*MESSAGE), "greatest(max(msg_offset), 0) + 1 AS next_offset")
+        with self._homes(topic).new_version() as home:
+            kept.write.parquet(f"{home.path}/{_run_name(0)}")
+            next_run = _run_name(max(next_offset, observed.get["next_offset"]))
+            filesystem.make_folder(self.spark, f"{home.path}/{next_run}")
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that topics have left, for a retention policy to remove."""
+        homes = ([*(home.path for home in self._homes(t).versions()), f"{self.root}/{t.name}"] for t in TOPICS)
+        return [path for paths in homes for path in paths[1:] if filesystem.exists(self.spark, path)]
+
     def _read(self, topic: Topic) -> DataFrame:
         return self._scan(self._folder(topic))
 
@@ -131,11 +156,14 @@ class FolderTopics(Topics):
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(ddl(MESSAGE)).parquet(folder, recursiveFileLookup=True)
 
+    def _homes(self, topic: Topic) -> Output:
+        return Output(self.spark, f"{self.root}/moved/{topic.name}")
+
     def _folder(self, topic: Topic) -> str:
-        return f"{self.root}/{topic.name}"
+        return next((home.path for home in self._homes(topic).versions()), f"{self.root}/{topic.name}")
 
     def _run_folder(self, topic: Topic, first_offset: int) -> str:
-        return f"{self._folder(topic)}/from-{first_offset:019d}"
+        return f"{self._folder(topic)}/{_run_name(first_offset)}"
 
 
 class KafkaTopics(Topics):
@@ -149,7 +177,8 @@ class KafkaTopics(Topics):
         return self._subscribe(self.spark.read, topic)
 
     def _stream(self, topic: Topic) -> DataFrame:
-        return self._subscribe(self.spark.readStream, topic)
+        batch_size = KAFKA_BATCH_MESSAGES_PER_TASK * task_count(self.spark)
+        return self._subscribe(self.spark.readStream.option("maxOffsetsPerTrigger", batch_size), topic)
 
     def _subscribe(self, reader: DataFrameReader | DataStreamReader, topic: Topic) -> DataFrame:
         records = reader.load(
@@ -176,5 +205,9 @@ class KafkaTopics(Topics):
         return observed.get["messages"]
 
 
+def _run_name(first_offset: int) -> str:
+    return f"from-{first_offset:019d}"
+
+
 def _named(messages: DataFrame, topic: Topic) -> DataFrame:
     return messages.selectExpr(f"{quote(topic.name)} AS topic", "*")

@@ -7,6 +7,7 @@ and the order in which the topics are read all leave the result the same.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from codeloom.operators.decoding import decode_edges, decode_metadata, decode_no
 from codeloom.operators.stream_logs import BATCH_REPORT, RUN_MARKER
 from codeloom.plans.concurrency import run_together
 from codeloom.plans.grouping import last_per_key, summarise
-from codeloom.plans.staging import stage_measured
+from codeloom.plans.staging import Staged, stage_measured
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.message_formats import EDGES, METADATA, NODES
 from codeloom.sources.schemas import POSITION, Schema
@@ -26,32 +27,43 @@ from codeloom.streaming.job import StreamJob
 
 RECEIPT: Schema = {"batch_id": "bigint", **POSITION, "file_id": "string", "run_no": "int"}
 
-_COUNTS = ("count_if(reason IS NULL) AS usable", "count(reason) AS unusable")
+_COUNTS = ("count_if(reason IS NULL) AS usable", "count(reason) AS unusable", "min(msg_offset) AS first_offset")
 
 _log = logging.getLogger(__name__)
 
 
 class GraphIngest(StreamJob):
-    """Merge decoded messages into one table of the graph, and set the unusable ones aside."""
+    """Merge decoded messages into one table of the graph, and set the unusable ones aside.
+
+    ``forward`` is given the rows that each batch has changed.
+    """
 
     def __init__(
-        self, decoded: DataFrame, table: KeyedTable, dead_letters: KeyedTable, checkpoint: str
+        self,
+        decoded: DataFrame,
+        table: KeyedTable,
+        dead_letters: KeyedTable,
+        checkpoint: str,
+        forward: Callable[[DataFrame], int] | None = None,
     ) -> None:
         # The raw text is kept only where it may have to be looked at.
         columns = (name for name in decoded.columns if name not in ("msg_key", "msg_value"))
         raw = (f"if(reason IS NULL, NULL, {name}) AS {name}" for name in ("msg_key", "msg_value"))
         super().__init__(decoded.selectExpr(*columns, *raw), checkpoint)
         self.table = table
+        self.forward = forward
         self.dead_letters = dead_letters
 
     def apply(self, rows: DataFrame, batch_id: int) -> dict[str, int]:
-        batch = stage_measured(rows, *_COUNTS, "min(msg_offset) AS first_offset")
+        batch = stage_measured(rows, *_COUNTS)
         counts, writes = batch.metrics, []
         if counts["usable"]:
             writes.append(partial(merge_messages, self.table, usable(batch.rows), counts["first_offset"]))
         if counts["unusable"]:
             writes.append(partial(self.dead_letters.upsert, _unusable(batch.rows).distinct()))
         run_together(self.spark, *writes)
+        if self.forward:
+            counts["forwarded"] = self.forward(_written_by(batch, self.table))
         return counts
 
 
@@ -89,6 +101,9 @@ class MetadataIngest(StreamJob):
                 partial(self.stores.upsert_documents, last_per_key(messages, ["file_id"], POSITION)),
                 partial(self.receipts.upsert, receipts),
             )
+        if self.stores.mirror:
+            changed = _written_by(batch, self.stores.documents)
+            batch.metrics["forwarded"] = self.stores.mirror.merge_documents(changed)
         _log.info(BATCH_REPORT.format(batch_id, batch.metrics["usable"]))
         return batch.metrics
 
@@ -107,14 +122,14 @@ class MetadataIngest(StreamJob):
 
 def node_ingest(topics: TopicReader, stores: Stores) -> GraphIngest:
     """The job that merges the node topic on node id."""
-    decoded = decode_nodes(topics.stream(NODES))
-    return GraphIngest(decoded, stores.nodes, stores.dead_letters(NODES), stores.checkpoint(NODES))
+    decoded, forward = decode_nodes(topics.stream(NODES)), stores.mirror.merge_nodes if stores.mirror else None
+    return GraphIngest(decoded, stores.nodes, stores.dead_letters(NODES), stores.checkpoint(NODES), forward)
 
 
 def edge_ingest(topics: TopicReader, stores: Stores) -> GraphIngest:
     """The job that merges the edge topic. An edge never waits for its nodes."""
-    decoded = decode_edges(topics.stream(EDGES))
-    return GraphIngest(decoded, stores.edges, stores.dead_letters(EDGES), stores.checkpoint(EDGES))
+    decoded, forward = decode_edges(topics.stream(EDGES)), stores.mirror.merge_edges if stores.mirror else None
+    return GraphIngest(decoded, stores.edges, stores.dead_letters(EDGES), stores.checkpoint(EDGES), forward)
 
 
 def metadata_ingest(topics: TopicReader, stores: Stores) -> MetadataIngest:
@@ -122,5 +137,11 @@ def metadata_ingest(topics: TopicReader, stores: Stores) -> MetadataIngest:
     return MetadataIngest(topics.stream(METADATA), stores, stores.checkpoint(METADATA))
 
 
+def _written_by(batch: Staged, table: KeyedTable) -> DataFrame:
+    """The stored rows that came from the batch. They are the same when it is applied a second time."""
+    recent = table.read().where(f"msg_offset >= {batch.metrics['first_offset'] or 0}")
+    return recent.join(usable(batch.rows).select(*POSITION).distinct(), list(POSITION), "left_semi")
+
+
 def _unusable(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").selectExpr(*DEAD_LETTER)

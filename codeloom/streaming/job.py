@@ -15,6 +15,7 @@ from codeloom.session import task_count
 from codeloom.sources import filesystem
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_BATCH_RECORD = "batch_id long, run_no int, usable long, unusable long, forwarded long"
 _starting = threading.Lock()
 
 
@@ -33,7 +34,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch_id: int) -> dict[str, int]:
-        """Write one batch, and return the ``usable`` and ``unusable`` counts to record, if any."""
+        """Write one batch, and return any ``usable``, ``unusable`` and ``forwarded`` counts to record."""
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, or without one until the waiting input is used up."""
@@ -53,7 +54,7 @@ class StreamJob(ABC):
         """The batches applied on this checkpoint so far, over all runs."""
         folder = f"{self.checkpoint}/batches"
         filesystem.make_folder(self.spark, folder)
-        return self.spark.read.json(folder, "batch_id long, run_no int, usable long, unusable long")
+        return self.spark.read.json(folder, _BATCH_RECORD)
 
     def _apply_once(self, rows: DataFrame, batch_id: int) -> None:
         record = f"{self.checkpoint}/batches/{batch_id}.json"

@@ -55,6 +55,7 @@ class SaveReplay(StreamJob):
         if not batch.metrics["usable"]:
             return batch.metrics
         saves = batch.rows
+        self.stores.set_ahead_of_topics(True)
         run_together(self.spark, partial(self._record, saves), partial(self.stores.unload, saves))
         history = lookup_join(self.journal.read(), saves.select("file_id").distinct(), ["file_id"])
         files = stage(_deciding_saves(history))
@@ -106,15 +107,18 @@ class SaveReplay(StreamJob):
         """Upsert, then sweep. No element has the hash of broken content or of a deletion."""
         nodes, edges = self.stores.nodes, self.stores.edges
         run_together(self.spark, lambda: nodes.upsert(graph.nodes), lambda: edges.upsert(graph.edges))
+        self.stores.mirror.merge_nodes(graph.nodes)
+        self.stores.mirror.merge_edges(graph.edges)
         current = files.selectExpr("file_id", "coalesce(last.content_hash, '') AS content_hash")
         self.stores.delete_elements(
             superseded_elements(nodes.read(), edges.read(), current), are_unloaded=True
         )
 
     def _write_documents(self, graph: CodeGraph, deletions: DataFrame) -> None:
-        documents = self.stores.documents
-        self.stores.upsert_documents(as_documents(graph.metadata))
-        documents.delete(documents.read().join(deletions, "file_id", "left_semi"))
+        documents = as_documents(graph.metadata)
+        self.stores.upsert_documents(documents)
+        self.stores.mirror.merge_documents(documents)
+        self.stores.delete_documents(self.stores.documents.read().join(deletions, "file_id", "left_semi"))
 
 
 class SaveBursts(Rollup):

@@ -7,13 +7,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
+from codeloom.operators.sweep import stale_elements
 from codeloom.sources import databases, keyed_table
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.message_formats import ERRORS, NODES
+from codeloom.sources.mirror import Mirror
 from codeloom.sources.outputs import Output, write_table
 from codeloom.sources.schemas import MESSAGE, conform
+from codeloom.sources.stores import Stores
 from codeloom.sources.tables import read_tables
 from codeloom.sources.topics import FolderTopics, KafkaTopics
+from codeloom.streaming.rollup import GroupedTable
 from tests.support.tables import frame, rows_of
 
 
@@ -52,6 +56,16 @@ def test_a_keyed_table_behaves_like_a_dict(spark, tmp_path, monkeypatch, limits)
     assert table.superseded_paths() and needed.isdisjoint(table.superseded_paths())
 
 
+@pytest.mark.parametrize("history", [50_000, 500_000])
+def test_reading_some_groups_costs_the_same_however_long_the_history(spark, tmp_path, history):
+    table = GroupedTable(spark, str(tmp_path), {"id": "bigint", "owner": "bigint"}, ["id"], ["owner"])
+    table.replace(spark.range(history, numPartitions=1).selectExpr("id", "id DIV 4 AS owner"))
+    found = table.of_groups(spark.range(20).toDF("owner"))
+    assert sorted(row.id for row in found.collect()) == list(range(80))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 8000
+
+
 def test_offsets_keep_rising_after_empty_and_interrupted_runs(spark, tmp_path, monkeypatch):
     def publish(run, count):
         messages = spark.range(count).selectExpr("string(id) AS msg_key", f"'{run}' AS msg_value")
@@ -115,13 +129,20 @@ def test_kafka_topics_speak_the_connectors_columns(spark, monkeypatch, connector
     assert sent == [{"key": "k", "value": "{}"}]
 
 
-def test_database_exports_carry_the_keys_they_merge_on(spark, data_dir, connector_writes):
-    nodes, edges, documents = read_tables(spark, data_dir, "graph_nodes", "graph_edges", "file_documents")
-    databases.write_documents(documents, "mongodb://documents.invalid")
-    databases.write_graph(nodes, edges, "bolt://graph.invalid")
-    for (options, rows), key_option in zip(
-        connector_writes, ("idFieldList", "node.keys", "relationship.keys"), strict=True
-    ):
+def test_database_writes_have_the_shapes_that_people_query(spark, data_dir, tmp_path, connector_writes):
+    *tables, entries = read_tables(spark, data_dir, "graph_nodes", "graph_edges", "file_documents", "manifest_entries")
+    mirror = Mirror(databases.Neo4j("bolt://graph.invalid"), databases.MongoDB("mongodb://documents.invalid"))
+    stores = Stores(spark, f"{tmp_path}/stores", mirror).restore(*tables)
+    stores.copy_to_mirror()
+    stores.copy_to_mirror()
+    stores.delete_elements(stale_elements(*tables[:2], entries))
+    nodes, edges, documents, edge_deletes, node_deletes = connector_writes
+    for (options, rows), key_option in ((documents, "idFieldList"), (nodes, "node.keys"), (edges, "relationship.keys")):
         assert rows and all(options[key_option] in row for row in rows)
-    files = [row["file_id"] for row in connector_writes[0][1]]
-    assert len(files) == len(set(files))
+    assert set().union(*nodes[1]) == {
+        *("id", "type", "label", "code", "start_line", "end_line", "scope_id", "file_id", "rel_path", "file_hash")
+    }
+    assert set().union(*edges[1]) == {"id", "type", "src_id", "dst_id", "file_id", "file_hash"}
+    assert set().union(*(row.get("edge_counts", ()) for row in documents[1])) == {"AST", "CFG", "DFG", "CALL"}
+    assert len(documents[1]) == len({row["file_id"] for row in documents[1]})
+    assert edge_deletes[0]["query"].endswith("DELETE edge") and node_deletes[0]["query"].endswith("DELETE node")
