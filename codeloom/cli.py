@@ -10,15 +10,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codeloom.jobs import discovery, parsing, proofs, sweeps, upkeep
+from codeloom.jobs import acceptance, discovery, parsing, proofs, recovery, sweeps, upkeep
 from codeloom.jobs.pipeline import Pipeline
 from codeloom.queries.catalog import all_queries
 from codeloom.session import build_session
-from codeloom.sources import databases
-from codeloom.sources.outputs import Output, write_table
+from codeloom.sources.databases import FolderDocuments, FolderGraph, MongoDB, Neo4j
+from codeloom.sources.mirror import Mirror
+from codeloom.sources.outputs import Output, read_summary, write_table
 from codeloom.sources.schemas import FILE_SAVE, SOURCE_FILE, ddl
+from codeloom.sources.stores import Stores
 from codeloom.sources.tables import stream_parquet
-from codeloom.sources.topics import KafkaTopics
+from codeloom.sources.topics import FolderTopics, KafkaTopics
 from codeloom.streaming import ingest as ingest_jobs
 from codeloom.streaming import monitors
 from codeloom.streaming.job import StreamJob
@@ -52,9 +54,13 @@ _ARGUMENTS = {
     "--dry-run": {**_SWITCH, "help": "report, but delete nothing"},
     "--prefix": {"help": "delete the nodes whose id starts with this instead"},
     "--tables": {"metavar": "DATA_DIR", "help": "write a new folder for the query command"},
-    "--mongodb": {"metavar": "URI", "help": "upsert the documents here"},
-    "--neo4j": {"metavar": "URL", "help": "merge the graph here"},
+    "--mongodb": {"metavar": "URI", "help": "keep the documents current here"},
+    "--neo4j": {"metavar": "URL", "help": "keep the graph current here"},
+    "--databases": {"metavar": "FOLDER", "help": "keep both current in folder databases instead"},
+    "--files-per-batch": {"type": int, "help": "bound batches by topic files instead of bytes"},
 }
+_MIRROR = ("--mongodb", "--neo4j", "--databases")
+_OPTIONAL = ("kafka", "mongodb", "neo4j", "databases", "files_per_batch", "only")
 
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -93,7 +99,7 @@ def publish(spark: SparkSession, args: Namespace) -> dict:
     return parsing.publish_graph(graph, _pipeline(spark, args).topics)
 
 
-@_command("workspace", "--kafka", "--every")
+@_command("workspace", "--kafka", "--every", "--files-per-batch", *_MIRROR)
 def ingest(spark: SparkSession, args: Namespace) -> dict:
     """Stream the topics into the stores."""
     pipeline = _pipeline(spark, args)
@@ -101,14 +107,14 @@ def ingest(spark: SparkSession, args: Namespace) -> dict:
     return _run_streams([job(pipeline.topics, pipeline.stores) for job in jobs], args.every)
 
 
-@_command("monitor", "workspace", "--kafka", "--every")
+@_command("monitor", "workspace", "--kafka", "--every", "--files-per-batch")
 def watch(spark: SparkSession, args: Namespace) -> dict:
     """Keep one of the live tables about the topics."""
     job = _MONITORS[args.monitor](_pipeline(spark, args).topics, f"{args.workspace}/monitors/{args.monitor}")
     return _run_streams([job], args.every)
 
 
-@_command("saves", "workspace", "--every")
+@_command("saves", "workspace", "--every", *_MIRROR)
 def follow(spark: SparkSession, args: Namespace) -> dict:
     """Keep the stores current from a stream of file saves."""
     saves = stream_parquet(spark, args.saves, FILE_SAVE)
@@ -116,13 +122,13 @@ def follow(spark: SparkSession, args: Namespace) -> dict:
     return _run_streams([job], args.every)
 
 
-@_command("source", "workspace", "--kafka")
+@_command("source", "workspace", "--kafka", "--files-per-batch", *_MIRROR)
 def load(spark: SparkSession, args: Namespace) -> dict:
     """Discover, parse, publish, ingest and verify a source tree."""
     return _pipeline(spark, args).load(_tree(spark, args))
 
 
-@_command("source", "workspace", "--kafka")
+@_command("source", "workspace", "--kafka", *_MIRROR)
 def backfill(spark: SparkSession, args: Namespace) -> dict:
     """Fill new stores directly, without sending the graph through the topics."""
     pipeline = _pipeline(spark, args)
@@ -130,28 +136,28 @@ def backfill(spark: SparkSession, args: Namespace) -> dict:
     return pipeline.verify()
 
 
-@_command("source", "workspace", "--only", "--kafka")
+@_command("source", "workspace", "--only", "--kafka", *_MIRROR)
 def replay(spark: SparkSession, args: Namespace) -> dict:
     """Bring the stores up to a new revision."""
     done = _pipeline(spark, args).replay(_tree(spark, args), args.only)
     return {"messages": done.messages, "swept": done.swept.count()}
 
 
-@_command("source", "workspace", "--kafka")
+@_command("source", "workspace", "--kafka", *_MIRROR)
 def judge(spark: SparkSession, args: Namespace) -> dict:
     """Replay a new revision between two snapshots, and write a verdict per edited file."""
     path = f"{args.workspace}/reports/judgement"
     return _verdict_counts(proofs.judge_replay(_pipeline(spark, args), _tree(spark, args), path))
 
 
-@_command("source", "workspace", "--kafka")
+@_command("source", "workspace", "--kafka", *_MIRROR)
 def drill(spark: SparkSession, args: Namespace) -> dict:
     """Replay the standard edit of every loaded file into the stores, and judge the result."""
     path = f"{args.workspace}/reports/drill"
     return _verdict_counts(proofs.marker_drill(_pipeline(spark, args), _tree(spark, args), path))
 
 
-@_command("workspace", "--only", "--dry-run")
+@_command("workspace", "--only", "--dry-run", *_MIRROR)
 def sweep(spark: SparkSession, args: Namespace) -> dict:
     """Delete what is left of old versions of the manifest's files."""
     pipeline, path = _pipeline(spark, args), f"{args.workspace}/reports/sweep"
@@ -161,7 +167,7 @@ def sweep(spark: SparkSession, args: Namespace) -> dict:
     return {"status": "PASS" if report.passed else "FAIL", **report.leftovers}
 
 
-@_command("workspace")
+@_command("workspace", *_MIRROR)
 def settle(spark: SparkSession, args: Namespace) -> dict:
     """Sweep only the files whose current version has fully arrived, and list the others."""
     pipeline, path = _pipeline(spark, args), f"{args.workspace}/reports/waiting"
@@ -169,7 +175,7 @@ def settle(spark: SparkSession, args: Namespace) -> dict:
     return dict(files.groupBy("gate").count().collect())
 
 
-@_command("workspace", "--prefix")
+@_command("workspace", "--prefix", *_MIRROR)
 def purge(spark: SparkSession, args: Namespace) -> dict:
     """Delete the files that the manifest no longer lists from the stores."""
     pipeline = _pipeline(spark, args)
@@ -189,10 +195,24 @@ def evidence(spark: SparkSession, args: Namespace) -> dict:
 
 @_command("workspace", "--kafka")
 def verify(spark: SparkSession, args: Namespace) -> dict:
-    """Count the stores, and check them for duplicates and lost files."""
+    """Count the stores, and check them for duplicates and for lost or incomplete files."""
     return _pipeline(spark, args).verify()
 
 
+@_command("workspace", "--kafka")
+def accept(spark: SparkSession, args: Namespace) -> dict:
+    """Check every file's stored graph against its document, and write the list of files to replay."""
+    pipeline, path = _pipeline(spark, args), f"{args.workspace}/reports/acceptance"
+    return acceptance.accept(*pipeline.stores.read(), pipeline.manifest.entries, pipeline.topics, path).summary
+
+
+@_command("workspace", "--kafka", "--files-per-batch", *_MIRROR)
+def sync(spark: SparkSession, args: Namespace) -> dict:
+    """Drain the topics and sweep, forwarding every change to the databases."""
+    pipeline = _pipeline(spark, args)
+    return {"swept": upkeep.synchronise(pipeline.topics, pipeline.stores, pipeline.manifest.entries).count()}
+
+
 @_command("workspace", "--kafka")
 def validate(spark: SparkSession, args: Namespace) -> dict:
     """Check every message against its topic's format."""
@@ -217,18 +237,37 @@ def tidy(spark: SparkSession, args: Namespace) -> dict:
     return {topic.name: messages.count() for topic, messages in tidied.items()}
 
 
-@_command("workspace", "--tables", "--mongodb", "--neo4j", "--kafka")
-def export(spark: SparkSession, args: Namespace) -> dict:
-    """Export the workspace as tables, or upsert its stores into MongoDB and Neo4j."""
+@_command("workspace")
+def compact(spark: SparkSession, args: Namespace) -> dict:
+    """Cut the topic folders down, try a rebuild from what remains, and list what may be deleted."""
+    pipeline, path = _pipeline(spark, args), f"{args.workspace}/reports/compaction"
+    elements = recovery.cut_and_recover(pipeline.topics, path, datetime.now(UTC))
+    summary = read_summary(spark, f"{path}/summary") | dict(elements.groupBy("outcome").count().collect())
+    return summary | {"superseded": [*summary["superseded"], *pipeline.stores.superseded_paths()]}
+
+
+@_command("workspace")
+def superseded(spark: SparkSession, args: Namespace) -> dict:
+    """List the topic and store folders that nothing reads any more. They are yours to delete."""
     pipeline = _pipeline(spark, args)
-    nodes, edges, documents = pipeline.stores.read()
+    return {"superseded": [*pipeline.topics.superseded_paths(), *pipeline.stores.superseded_paths()]}
+
+
+@_command("workspace", "--kafka")
+def reseed(spark: SparkSession, args: Namespace) -> dict:
+    """Publish the stored elements that the topics lack."""
+    pipeline, path = _pipeline(spark, args), f"{args.workspace}/reports/reseed"
+    recovery.reseed(pipeline.topics, pipeline.stores, path)
+    return read_summary(spark, f"{path}/summary")
+
+
+@_command("workspace", "--tables", "--kafka", *_MIRROR)
+def export(spark: SparkSession, args: Namespace) -> dict:
+    """Export the workspace as tables, or send the databases the stores' whole content again."""
+    Stores(spark, f"{args.workspace}/stores", _mirror(spark, args)).copy_to_mirror(again=True)
     if args.tables:
-        pipeline.export_tables(args.tables)
-    if args.mongodb:
-        databases.write_documents(documents, args.mongodb)
-    if args.neo4j:
-        databases.write_graph(nodes, edges, args.neo4j)
-    return {"exported": [target for target in ("tables", "mongodb", "neo4j") if getattr(args, target)]}
+        _pipeline(spark, args).export_tables(args.tables)
+    return {"exported": [name for name in ("tables", "mongodb", "neo4j", "databases") if getattr(args, name)]}
 
 
 @_command("name", "data_dir", "output")
@@ -244,7 +283,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, (function, arguments) in _commands.items():
         subparser = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
-        subparser.set_defaults(run=function, kafka=None)
+        subparser.set_defaults(run=function, **dict.fromkeys(_OPTIONAL))
         for argument in arguments:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
@@ -258,13 +297,23 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _tree(spark: SparkSession, args: Namespace) -> DataFrame:
     if not args.source.endswith(".parquet"):
-        return discovery.as_tree(spark, args.source)
+        return discovery.as_tree(spark, args.source, args.only)
     scanned = next(Output(spark, args.source).versions(), None)
     return spark.read.schema(ddl(SOURCE_FILE)).parquet(scanned.path if scanned else args.source)
 
 
 def _pipeline(spark: SparkSession, args: Namespace) -> Pipeline:
-    return Pipeline(spark, args.workspace, KafkaTopics(spark, args.kafka) if args.kafka else None)
+    if args.kafka:
+        topics = KafkaTopics(spark, args.kafka)
+    else:
+        topics = FolderTopics(spark, f"{args.workspace}/topics", args.files_per_batch)
+    return Pipeline(spark, args.workspace, topics, _mirror(spark, args))
+
+
+def _mirror(spark: SparkSession, args: Namespace) -> Mirror:
+    if folder := args.databases:
+        return Mirror(FolderGraph(spark, f"{folder}/graph"), FolderDocuments(spark, f"{folder}/documents"))
+    return Mirror(args.neo4j and Neo4j(args.neo4j), args.mongodb and MongoDB(args.mongodb))
 
 
 def _run_streams(jobs: Sequence[StreamJob], interval: str | None) -> dict:

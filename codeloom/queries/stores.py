@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeloom.jobs import sweeps
+from codeloom.jobs.acceptance import accept
 from codeloom.jobs.discovery import only_entry
 from codeloom.jobs.proofs import write_evidence
 from codeloom.operators import audit, inspection, metadata, sweep
 from codeloom.plans.skew import lookup_join
-from codeloom.plans.staging import scratch_folder
+from codeloom.plans.staging import scratch_folder, stage
 from codeloom.sources.stores import Stores
 from codeloom.sources.tables import read_table, read_tables
+from codeloom.sources.topics import ExportedTopics
 
 _GRAPH = ("graph_nodes", "graph_edges")
 _STORES = (*_GRAPH, "file_documents")
@@ -23,6 +25,12 @@ def verify_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.closing_checks(*read_tables(spark, data_dir, *_STORES, "manifest_entries"))
 
 
+def accept_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each manifest file's faults and verdict, from its stored graph and document, and whether the load passes."""
+    tables = read_tables(spark, data_dir, *_STORES, "manifest_entries")
+    return accept(*tables, ExportedTopics(spark, data_dir), scratch_folder(spark, "acceptance")).files
+
+
 def evidence_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write for every file the counts that a replay verdict needs."""
     tables = read_tables(spark, data_dir, *_STORES, "manifest_entries")
@@ -82,8 +90,8 @@ def sweep_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element that a generation sweep would delete, and why."""
     nodes, edges, entries = read_tables(spark, data_dir, *_GRAPH, "manifest_entries")
     current = entries.selectExpr("file_id", "content_hash AS current_hash")
-    stale = sweep.stale_elements(nodes, edges, entries)
-    explained = lookup_join(stale, current, ["file_id"], "left", keys_like=edges)
+    stale = stage(sweep.stale_elements(nodes, edges, entries))
+    explained = lookup_join(stale, current, ["file_id"], "left")
     return explained.selectExpr(*stale.drop("reason").columns, "current_hash", "reason")
 
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codeloom.jobs import upkeep
+from codeloom.jobs import recovery, upkeep
 from codeloom.operators import inspection
 from codeloom.plans.grouping import union_all
 from codeloom.plans.staging import scratch_folder
 from codeloom.sources import schemas
+from codeloom.sources.databases import FolderDocuments, FolderGraph
+from codeloom.sources.message_formats import COMPACTED_TOPICS, TOPICS
+from codeloom.sources.mirror import Mirror
 from codeloom.sources.stores import Stores
 from codeloom.sources.tables import read_table, read_tables, stream_table
-from codeloom.sources.topics import ExportedTopics
+from codeloom.sources.topics import ExportedTopics, FolderTopics
 from codeloom.streaming import ingest, monitors
 from codeloom.streaming.saves import SaveBursts
 
@@ -89,6 +92,30 @@ def drain_and_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.maintenance_cycle(ExportedTopics(spark, data_dir), stores, entries)
 
 
+def sync_databases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of a graph and a document database that have followed a maintenance cycle."""
+    folder = scratch_folder(spark, "databases")
+    graph, documents = FolderGraph(spark, f"{folder}/graph"), FolderDocuments(spark, f"{folder}/documents")
+    stores = Stores(spark, f"{folder}/stores", Mirror(graph, documents), f"{folder}/checkpoints")
+    stores.restore(*read_tables(spark, data_dir, *_STORES))
+    upkeep.synchronise(ExportedTopics(spark, data_dir), stores, read_table(spark, data_dir, "manifest_entries"))
+    return graph.records().union(documents.records())
+
+
+def compact_and_recover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut copies of the topics down, and tell for each element whether a rebuild still gets it."""
+    folder = scratch_folder(spark, "recovery")
+    topics = FolderTopics(spark, f"{folder}/topics").copy_from(ExportedTopics(spark, data_dir), *TOPICS)
+    return recovery.cut_and_recover(topics, folder)
+
+
+def reseed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish what the stores hold and copies of the topics lack, and list the stores rebuilt from those."""
+    folder = scratch_folder(spark, "reseed")
+    topics = FolderTopics(spark, f"{folder}/topics").copy_from(ExportedTopics(spark, data_dir), *COMPACTED_TOPICS)
+    return recovery.reseed(topics, _new_stores(spark).restore(*read_tables(spark, data_dir, *_STORES)), folder)
+
+
 def stream_topic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, files, bytes and late arrivals per topic and hour of event time."""
     topics = ExportedTopics(spark, data_dir)

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from codeloom.cli import main
+from codeloom.sources.databases import FolderGraph
 from tests.support.tables import lay_out, save_rows
 
 
@@ -29,6 +30,8 @@ def test_stages_one_by_one(run, tmp_path):
     assert run("watch", "totals", workspace) == {"batches": 1}
     assert run("tidy", workspace, tmp_path / "tidied") == counts
     assert run("validate", workspace)["violations"] == 0
+    compaction = run("compact", workspace)
+    assert compaction["same"] == 10 and set(run("superseded", workspace)["superseded"]) <= set(compaction["superseded"])
     assert run("rebuild", workspace) == {
         "nodes_before": 5, "edges_before": 4, "nodes_after": 5, "edges_after": 4
     }
@@ -53,6 +56,8 @@ def test_a_purged_or_saved_file_is_sent_again_by_the_next_replay(run, tmp_path):
     one, workspace = lay_out(tmp_path / "one", {"b.py": b""}), tmp_path / "workspace"
     assert run("backfill", both, workspace)["status"] == "PASS"
     assert run("settle", workspace) == {"complete": 2}
+    # No file fails, but such a small tree lacks three of the four edge types.
+    assert run("accept", workspace, exit_code=1) == {"status": "FAIL", "files": 2, "failed": 0, "unparsable": 0}
     assert not any(run("replay", one, workspace)["messages"].values())
     assert run("purge", workspace) == {"files": 1}
     save_rows(tmp_path, "file_saves", [{"save_id": 1, "rel_path": "b.py", "file_bytes": b"x = 1\n"}])
@@ -61,3 +66,16 @@ def test_a_purged_or_saved_file_is_sent_again_by_the_next_replay(run, tmp_path):
     assert run("replay", both, workspace)["messages"]["cpg.metadata"] == 2
     assert run("export", workspace, "--tables", tmp_path / "tables") == {"exported": ["tables"]}
     assert run("query", "import_graph", tmp_path / "tables", tmp_path / "result")["rows"] == 1
+
+
+def test_folder_databases_follow_a_one_file_replay(spark, run, tmp_path):
+    first = lay_out(tmp_path / "first", {"a.py": b"x = 1\nf(x)\n", "b.py": b"import a\n", "c.py": b"def ("})
+    second, workspace = lay_out(tmp_path / "second", {"b.py": b""}), tmp_path / "workspace"
+    run("backfill", first, workspace, "--databases", tmp_path)
+    assert run("replay", second, workspace, "--only", "b.py", "--databases", tmp_path)["swept"] == 4
+    assert run("sync", workspace, "--databases", tmp_path) == {"swept": 0}
+    assert run("accept", workspace) == {"status": "PASS", "files": 3, "failed": 0, "unparsable": 1}
+    totals, records = run("verify", workspace), FolderGraph(spark, f"{tmp_path}/graph").records()
+    assert dict(records.groupBy("record_kind").count().collect()) == {
+        "CpgNode": totals["nodes"], "CPG_EDGE": totals["edges"]
+    }

@@ -8,11 +8,14 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from codeloom.jobs import sweeps, upkeep
+from codeloom.jobs import recovery, sweeps, upkeep
 from codeloom.jobs.pipeline import Pipeline, StageFailed
 from codeloom.operators import stream_logs
+from codeloom.plans.staging import stage
 from codeloom.queries import sql
-from codeloom.sources.message_formats import NODES
+from codeloom.sources.databases import FolderDocuments, FolderGraph
+from codeloom.sources.message_formats import NODES, TOPICS
+from codeloom.sources.mirror import Mirror
 from codeloom.sources.outputs import read_summary
 from codeloom.sources.stores import Stores
 from codeloom.sources.tables import read_tables, stream_table
@@ -61,6 +64,117 @@ def test_a_pipeline_stopped_between_stages_recovers(spark, tmp_path):
         pipeline.replay(old, only="unknown.py")
 
 
+def test_a_load_that_is_run_again_reports_each_error_once_and_notices_a_short_graph(spark, tmp_path):
+    pipeline = Pipeline(spark, str(tmp_path))
+    with stopped_at("codeloom.jobs.pipeline.node_ingest", StageFailed):
+        pipeline.load(tree_of(spark, OLD))
+    assert pipeline.load(tree_of(spark, OLD))["status"] == "PASS"
+    errors = pipeline.inventory(pipeline.manifest.entries).select("rel_path", "errors")
+    assert dict(errors.collect()) == {"a.py": 0, "b.py": 0, "c.py": 1}
+
+    pipeline.stores.edges.delete(pipeline.stores.edges.read().where("edge_type = 'CALL'"))
+    assert pipeline.verify().items() >= {"status": "FAIL", "incomplete_files": 1}.items()
+    pipeline.stores.nodes.clear()
+    assert pipeline.verify().items() >= {"status": "FAIL", "incomplete_files": 2}.items()
+
+
+def test_a_one_file_replay_and_a_rebuild_leave_other_files_whole(spark, tmp_path):
+    pipeline, revised = Pipeline(spark, f"{tmp_path}/workspace"), NEW | {"b.py": b"edited = 1\n"}
+    pipeline.backfill(tree_of(spark, OLD))
+    unreadable = "if(rel_path = 'a.py', file_bytes, raise_error('another file was read')) AS file_bytes"
+    pipeline.replay(stage(tree_of(spark, revised)).selectExpr("rel_path", unreadable), only="a.py")
+    upkeep.rebuild_graph(pipeline.topics, pipeline.stores)
+    assert sweeps.sweep_generations(pipeline.stores, pipeline.manifest.entries, f"{tmp_path}/report").passed
+    assert_same_rows(pipeline.elements(), PlainStores(OLD, {"a.py": NEW["a.py"]}).elements())
+    assert pipeline.verify()["status"] == "PASS"
+
+
+def test_databases_lose_no_change_when_their_sync_is_stopped(spark, data_dir, tmp_path):
+    *tables, entries = read_tables(spark, data_dir, "graph_nodes", "graph_edges", "file_documents", "manifest_entries")
+    graph, documents = FolderGraph(spark, f"{tmp_path}/graph"), FolderDocuments(spark, f"{tmp_path}/documents")
+    stores = Stores(spark, f"{tmp_path}/stores", Mirror(graph, documents)).restore(*tables)
+    topics = ExportedTopics(spark, data_dir, files_per_batch=2)
+    stores.copy_to_mirror()
+    for step, error in (("merge_edges", StreamingQueryException), ("delete_nodes", OSError)):
+        with stopped_at(f"codeloom.sources.databases.FolderGraph.{step}", error):
+            upkeep.synchronise(topics, stores, entries)
+    upkeep.synchronise(topics, stores, entries)
+    assert_same_rows(graph.records().union(documents.records()), run_sql(data_dir, sql.restatement("sync_databases")))
+    assert all(0 < row.forwarded <= row.usable for row in ingest.edge_ingest(topics, stores).batches().collect())
+
+
+def test_cut_topics_never_reuse_an_offset_and_streams_follow_them(spark, tmp_path):
+    def publish(*pairs):
+        values = [(key, kind and json.dumps({"node": {"id": key, "type": kind}})) for key, kind in pairs]
+        topics.publish({NODES: frame(spark, values, "msg_key string, msg_value string")})
+        return {row.msg_offset for row in topics.read(NODES).collect()}
+
+    topics, stores = FolderTopics(spark, f"{tmp_path}/topics"), Stores(spark, f"{tmp_path}/stores")
+    used = publish(("a", "Name"), ("a", "Call"), ("b", "Name"), ("b", None))
+    ingest.node_ingest(topics, stores).drain()
+    with stopped_at("codeloom.jobs.recovery.drain_into_stores", OSError):
+        recovery.cut_and_recover(topics, f"{tmp_path}/report")
+    elements = recovery.cut_and_recover(topics, f"{tmp_path}/report")
+    outcomes = elements.select("element_id", "messages_before", "messages_after", "outcome")
+    assert sorted(map(tuple, outcomes.collect())) == [("a", 2, 1, "same"), ("b", 1, 0, "lost")]
+    summary = read_summary(spark, f"{tmp_path}/report/summary")
+    assert [summary[moment]["cpg.nodes"]["messages"] for moment in ("before", "after")] == [4, 1]
+    assert f"{tmp_path}/topics/cpg.nodes" in summary["superseded"]
+    assert not any(path in file for path in summary["superseded"] for file in topics.read(*TOPICS).inputFiles())
+
+    assert max(publish(("a", "Load"))) > max(used)
+    ingest.node_ingest(topics, stores).drain()
+    assert dict(stores.nodes.read().select("node_id", "node_type").collect()) == {"a": "Load", "b": "Name"}
+
+
+def test_reseeded_topics_give_back_every_stored_field_and_are_seeded_once(spark, data_dir, tmp_path):
+    nodes, edges, documents = read_tables(spark, data_dir, "graph_nodes", "graph_edges", "file_documents")
+    stores = Stores(spark, f"{tmp_path}/original").restore(nodes, edges, documents)
+    topics = FolderTopics(spark, f"{tmp_path}/topics")
+    with stopped_at("codeloom.jobs.recovery.drain_into_stores", OSError):
+        recovery.reseed(topics, stores, str(tmp_path))
+    assert recovery.reseed(topics, stores, str(tmp_path)).where("NOT reseeded").isEmpty()
+    assert not any(read_summary(spark, f"{tmp_path}/summary")["appended"].values())
+    rebuilt = Stores(spark, f"{tmp_path}/stores").read()
+    assert_same_rows(rebuilt[0].select(nodes.columns), nodes.distinct().dropna(thresh=2))
+    assert_same_rows(rebuilt[1].select(edges.columns), edges.distinct())
+    first = "SELECT * EXCLUDE (doc_id) FROM file_documents QUALIFY doc_id = min(doc_id) OVER (PARTITION BY file_id)"
+    assert_same_rows(rebuilt[2].select(documents.columns[1:]), run_sql(data_dir, first))
+
+
+def test_a_backlog_drains_in_bounded_batches_and_resumes_in_the_middle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("codeloom.sources.tables.BATCH_BYTES_PER_TASK", 1)
+    save_rows(tmp_path, "node_messages", [message(n, {"node": {"id": str(n)}}) for n in range(3)], files=3)
+    topics, stores = ExportedTopics(spark, str(tmp_path)), Stores(spark, f"{tmp_path}/stores")
+    crashing = ingest.node_ingest(topics, stores)
+    apply = crashing.apply
+    crashing.apply = lambda rows, batch_id: 1 / 0 if batch_id else apply(rows, batch_id)
+    with pytest.raises(StreamingQueryException):
+        crashing.drain()
+    ingest.node_ingest(topics, stores).drain()
+    assert sorted(row[:3] for row in crashing.batches().collect()) == [(0, 1, 1), (1, 2, 1), (2, 2, 1)]
+
+
+@pytest.mark.parametrize(
+    ("monitor", "query", "last_step"),
+    [
+        (monitors.TopicRates, "stream_topic_rates", ("seen", "mark")),
+        (monitors.DirectoryTotals, "stream_repo_totals", ("details", "upsert")),
+    ],
+)
+def test_a_batch_that_is_stopped_half_way_is_not_added_twice(spark, data_dir, tmp_path, monitor, query, last_step):
+    def job():
+        return monitor(ExportedTopics(spark, data_dir, files_per_batch=2), str(tmp_path))
+
+    crashing = job()
+    setattr(getattr(crashing, last_step[0]), last_step[1], lambda _: 1 / 0)
+    with pytest.raises(StreamingQueryException):
+        crashing.drain()
+    with stopped_at("codeloom.streaming.job.filesystem.write_json", StreamingQueryException):
+        job().drain()
+    assert_same_rows(job().catch_up(), run_sql(data_dir, sql.restatement(query)))
+
+
 def test_an_empty_manifest_is_a_failed_load(spark, tmp_path):
     report = Pipeline(spark, str(tmp_path)).load(tree_of(spark, {"tests/a.py": b""}))
     assert (report["status"], report["failed_stage"]) == ("FAIL", "discover")
@@ -104,7 +218,7 @@ def test_the_metadata_stream_resumes_and_applies_no_batch_twice(spark, tmp_path,
     job.drain()
     ingest.metadata_ingest(topics, stores).drain()
 
-    assert sorted(map(tuple, job.batches().collect())) == [(0, 2, 1, 1), (1, 3, 2, 0)]
+    assert sorted(map(tuple, job.batches().collect())) == [(0, 2, 1, 1, None), (1, 3, 2, 0, None)]
     documents = job.document_runs().select("file_id", "loc", "messages")
     assert sorted(map(tuple, documents.collect())) == [("f", 5, 2), ("g", None, 1)]
     lines = [(1, n, r.message) for n, r in enumerate(caplog.records) if r.name.startswith("codeloom")]
