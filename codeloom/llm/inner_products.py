@@ -9,7 +9,6 @@ one bounded block of queries (see ``norm_buckets``) and returns only what beats
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np

@@ -115,7 +115,8 @@ def _specific_edges(mentions: DataFrame, texts: DataFrame, settings: Bootstrap)
         f"filled >= {settings.min_specificity} * occurrences"
     )
     totals = summarise(counted.where("side = 0"), ["instance"], "sum(together) AS mentions")
-    return lookup_join(lookup_join(edges, stage(specific), ["side", "phrase"]), totals, ["instance"], keys_like=edges).selectExpr(
+    graph = lookup_join(edges, stage(specific), ["side", "phrase"])
+    return lookup_join(graph, totals, ["instance"], keys_like=edges).selectExpr(
         "xxhash64(side, phrase) AS pattern",
         "instances",
         "instance",

@@ -1,7 +1,7 @@
 """The five stages together, and the columns of the ready-made queries."""
 
 import hashlib
-import zlib
+from zlib import crc32
 
 import pytest
 
@@ -50,9 +50,12 @@ def packed(*ids):
         (
             queries.personal_data_spans,
             ["1.2.3.4 a@b.c", None],
-            [(0, 1, 1, 0, 0, sha256(b"email:8:13,ip:0:7"), "email:8:13,ip:0:7", 0), (1, 0, 0, 0, 0, sha256(b""), "", 0)],
+            [
+                (0, 1, 1, 0, 0, sha256(b"email:8:13,ip:0:7"), "email:8:13,ip:0:7", 0),
+                (1, 0, 0, 0, 0, sha256(b""), "", 0),
+            ],
         ),
-        (queries.packed_token_ids, ["!", None], [(0, 0, 2, zlib.crc32(packed(0, 2))), (1, 2, 1, zlib.crc32(packed(2)))]),
+        (queries.packed_token_ids, ["!", None], [(0, 0, 2, crc32(packed(0, 2))), (1, 2, 1, crc32(packed(2)))]),
         (queries.bpe_round_trip, ["A !"], [(0, 2, sha256(packed(320, 256)), sha256(b"a</w> !</w>"))]),
         (
             queries.repeated_passages,

@@ -13,6 +13,8 @@ from codeloom.llm import bwt
 from codeloom.llm.repeats import remove_repeats
 from tests.llm.corpus import documents, edited, prose, same_rows, with_odd_rows
 
+SHARD = st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=30)
+
 
 def brute_force(rows, window):
     texts, first = [(doc_id, (text or "").encode()) for doc_id, text in rows], {}
@@ -42,7 +44,7 @@ def corpus():
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=30), min_size=1, max_size=4), st.integers(1, 20))
+@given(st.lists(SHARD, min_size=1, max_size=4), st.integers(1, 20))
 def test_merging_equals_sorting_all_rotations(shards, depth):
     rotations = [(shard * (depth + 1))[start : start + depth] for shard in shards for start in range(len(shard))]
     shards = [np.array(shard, np.uint8) for shard in shards]

@@ -27,7 +27,8 @@ def varied_vectors(count, dimensions):
 
 @pytest.fixture
 def tiny_tiles(as_if_huge, monkeypatch):
-    for name, value in {"FIRST_SHELF_VECTORS": 12, "SHELF_COMPONENTS": 640, "BLOCK_COMPONENTS": 320, "MAX_SECTIONS": 4}.items():
+    sizes = {"FIRST_SHELF_VECTORS": 12, "SHELF_COMPONENTS": 640, "BLOCK_COMPONENTS": 320, "MAX_SECTIONS": 4}
+    for name, value in sizes.items():
         monkeypatch.setattr(f"codeloom.llm.inner_products.{name}", value)
     monkeypatch.setattr("codeloom.llm.norm_buckets.BUCKET_VECTORS", 16)
     monkeypatch.setattr("codeloom.llm.norm_buckets.SCATTER_COST", 2)
