@@ -1,9 +1,10 @@
 """Near-duplicate embeddings: random-hyperplane hashing, exact cosines, connected components.
 
-Identical vectors are hashed once and carry their number. The vectors of a bucket are compared
-by one matrix product, in bounded tiles if the bucket is large. A pair counts only in the first
-table in which it shares a bucket. A tile returns link counts and a spanning forest, so pairs
-never leave their task.
+Identical vectors are hashed once and carry their number. Every table first gets only a short
+sketch of further signs per vector, whatever its dimension. The vector itself follows to the
+buckets in which another sketch is close to its own. There all cosines are one matrix product, in
+bounded tiles if the bucket is large. A pair counts only in the first table in which it shares a
+bucket. A tile returns link counts and a spanning forest, so pairs never leave their task.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from codeloom.llm.arrays import as_lists, as_matrix
-from codeloom.llm.groups import TILE, into_tiles, linked_classes, map_groups
+from codeloom.llm.arrays import as_lists, as_matrix, flat_bytes
+from codeloom.llm.groups import TILE, GroupWork, into_tiles, linked_classes, map_groups
 from codeloom.llm.vectors import IS_FINITE, one_per_id
 from codeloom.plans.blocks import lowest_connected
 from codeloom.plans.grouping import summarise
@@ -29,6 +30,11 @@ from codeloom.plans.staging import stage, stage_measured
 BUCKET_VECTORS = 256
 TILE_VECTORS = 1024
 MIN_BITS = 6
+SKETCH_BITS = 256
+# Sketches are close if they differ by at most this many standard deviations more than on the threshold.
+SKETCH_TOLERANCE = 6
+
+_BUCKET = ["table_no", "bucket"]
 
 
 @dataclass(frozen=True)
@@ -56,6 +62,11 @@ class Hyperplanes:
         signs = (vectors @ normals > 0).reshape(len(vectors), self.tables, self.bits)
         return signs @ (1 << np.arange(self.bits))
 
+    def sketches(self, vectors: np.ndarray) -> pa.Array:
+        """The signs of each vector on ``SKETCH_BITS`` hyperplanes that no table uses."""
+        normals = np.random.default_rng([self.seed, 1]).standard_normal((self.dimensions, SKETCH_BITS))
+        return pa.array(map(bytes, np.packbits(vectors @ normals > 0, axis=1)), pa.binary())
+
 
 def embedding_components(
     vectors: DataFrame, threshold: float = 0.9, recall: float = 0.999, seed: int = 0
@@ -100,24 +111,49 @@ def embedding_components(
 def _compare_buckets(distinct: DataFrame, planes: Hyperplanes, threshold: float) -> DataFrame:
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normals = planes.normals()
-        for batch in batches:
-            buckets = planes.buckets(_scaled(batch["embedding"], planes.dimensions), normals)
-            offsets = np.arange(len(buckets) + 1) * planes.tables
-            yield batch.append_column("buckets", as_lists(buckets.ravel(), offsets))
-
-    hashed = distinct.mapInArrow(hash_vectors, distinct.selectExpr("*", "array(bigint(NULL)) AS buckets").schema)
-    entries = stage(hashed).selectExpr(*distinct.columns, "posexplode(buckets) AS (table_no, bucket)")
-    keys = ["table_no", "bucket"]
-    large = summarise(entries, keys, f"ceil(count(*) / {TILE_VECTORS}) AS blocks").where("blocks > 1")
-    blocked = lookup_join(entries, stage(large), keys, "left").selectExpr(
+        for batch in (batch.slice(n, TILE_VECTORS) for batch in batches for n in range(0, len(batch), TILE_VECTORS)):
+            vectors = _scaled(batch["embedding"], planes.dimensions)
+            buckets = as_lists(planes.buckets(vectors, normals).ravel(), np.arange(len(vectors) + 1) * planes.tables)
+            yield pa.record_batch(
+                {"original": batch["original"], "sketch": planes.sketches(vectors), "buckets": buckets}
+            )
+
+    hashed = stage(distinct.mapInArrow(hash_vectors, "original bigint, sketch binary, buckets array<bigint>"))
+    entries = hashed.selectExpr("original", "sketch", "posexplode(buckets) AS (table_no, bucket)")
+    close = _map_tiles(entries, partial(_screen_tiles, threshold), "original bigint, table_no int, bucket bigint")
+    wanted = summarise(close, ["original"], "collect_set(struct(table_no, bucket)) AS buckets")
+    candidates = stage(distinct.join(wanted, "original")).selectExpr(*distinct.columns, "inline(buckets)")
+    compare = partial(_compare_tiles, planes, threshold)
+    return _map_tiles(candidates, compare, "original bigint, root bigint, partners bigint")
+
+
+def _map_tiles(entries: DataFrame, work: GroupWork, schema: str) -> DataFrame:
+    """Bring every two entries of a bucket together in exactly one tile."""
+    large = summarise(entries, _BUCKET, f"ceil(count(*) / {TILE_VECTORS}) AS blocks").where("blocks > 1")
+    blocked = lookup_join(entries, stage(large), _BUCKET, "left").selectExpr(
         "*", "pmod(xxhash64(original), coalesce(blocks, 1)) AS block"
     )
-    return map_groups(
-        into_tiles(blocked, "coalesce(blocks, 1)").drop("blocks"),
-        [*keys, *TILE],
-        partial(_compare_tiles, planes, threshold),
-        "original bigint, root bigint, partners bigint",
-    )
+    return map_groups(into_tiles(blocked, "coalesce(blocks, 1)").drop("blocks"), [*_BUCKET, *TILE], work, schema)
+
+
+def _sides(batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per tile: the rows of its low and of its high block, and which of their combinations are its pairs."""
+    blocks, lows, highs = (batch[name].to_numpy() for name in ("block", *TILE))
+    for start, end in pairwise(tiles):
+        low, high = (start + np.flatnonzero(blocks[start:end] == side[start]) for side in (lows, highs))
+        yield low, high, (low[:, None] < high) | (lows[start] != highs[start])
+
+
+def _screen_tiles(threshold: float, batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The entries whose sketch is close to another one in their tile."""
+    chance = math.acos(threshold) / math.pi
+    limit = SKETCH_BITS * chance + SKETCH_TOLERANCE * math.sqrt(SKETCH_BITS * chance * (1 - chance) + 1)
+    words = flat_bytes(batch["sketch"])[0].view(np.uint64).reshape(len(batch), -1).T
+    is_close = np.zeros(len(batch), bool)
+    for low, high, is_pair in _sides(batch, tiles):
+        is_pair &= sum((np.bitwise_count(word[low, None] ^ word[high]) for word in words), np.int16()) <= int(limit)
+        is_close[low[is_pair.any(axis=1)]] = is_close[high[is_pair.any(axis=0)]] = True
+    yield batch.select(["original", *_BUCKET]).filter(is_close)
 
 
 def _scaled(embeddings: pa.ListArray, dimensions: int) -> np.ndarray:
@@ -129,31 +165,23 @@ def _scaled(embeddings: pa.ListArray, dimensions: int) -> np.ndarray:
 def _compare_tiles(
     planes: Hyperplanes, threshold: float, batch: pa.RecordBatch, tiles: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """For each vector with new links in a tile: their number, and one vector that they connect it to."""
+    """For each entry with new links: their number, and one vector that they connect it to."""
     vectors, normals = _scaled(batch["embedding"], planes.dimensions), planes.normals()
     lengths = np.linalg.norm(vectors, axis=1)
-    ids, copies, tables, blocks, lows, highs = (
-        batch[name].to_numpy() for name in ("original", "copies", "table_no", "block", *TILE)
-    )
-    for start, end in pairwise(tiles):
-        low, high = (start + np.flatnonzero(blocks[start:end] == side[start]) for side in (lows, highs))
-        is_link = vectors[low] @ vectors[high].T / np.outer(lengths[low], lengths[high]) >= threshold
-        if lows[start] == highs[start]:
-            is_link = np.triu(is_link, 1)
-        has_link, is_linked = is_link.any(axis=1), is_link.any(axis=0)
-        low, high, is_link = low[has_link], high[is_linked], is_link[has_link][:, is_linked]
-        earlier = (planes.buckets(vectors[side], normals)[:, : tables[start]].T for side in (low, high))
+    ids, copies, tables = (batch[name].to_numpy() for name in ("original", "copies", "table_no"))
+    roots, partners = ids.copy(), np.zeros(len(batch), np.int64)
+    for low, high, is_link in _sides(batch, tiles):
+        is_link &= vectors[low] @ vectors[high].T / np.outer(lengths[low], lengths[high]) >= threshold
+        if not is_link.any():
+            continue
+        earlier = (planes.buckets(vectors[side], normals)[:, : tables[low[0]]].T for side in (low, high))
         for low_buckets, high_buckets in zip(*earlier):
+            is_link &= low_buckets[:, None] != high_buckets
             if not is_link.any():
                 break
-            is_link &= low_buckets[:, None] != high_buckets
-        if is_link.any():
-            left, right = np.nonzero(is_link)
-            roots = start + lowest_connected(low[left] - start, high[right] - start, end - start)
-            partners = np.zeros(end - start, np.int64)
-            partners[low - start] += is_link @ copies[high]
-            partners[high - start] += copies[low] @ is_link
-            found = np.flatnonzero(partners)
-            yield pa.record_batch(
-                {"original": ids[start + found], "root": ids[roots[found]], "partners": partners[found]}
-            )
+        else:
+            partners[low] += is_link @ copies[high]
+            partners[high] += copies[low] @ is_link
+            (left, right), rows = np.nonzero(is_link), np.union1d(low, high)
+            roots[rows] = ids[rows[lowest_connected(low[left] - rows[0], high[right] - rows[0], len(rows))]]
+    yield pa.record_batch({"original": ids, "root": roots, "partners": partners}).filter(partners > 0)
