@@ -70,21 +70,27 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return ids.mapInArrow(decode, "doc_id bigint, text string")
 
 
-def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """:func:`encode_texts` and :func:`decode_ids` in one pass, to see what a tokenizer makes of a corpus.
+def round_trip(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
+    """The columns of :func:`encode_texts` and the text that is ``decoded`` from them, in one pass.
 
-    Returns ``doc_id``, ``packed_ids`` (little-endian unsigned 32-bit integers) and ``decoded``.
+    With ``packed`` the ids are one binary value of little-endian unsigned 32-bit integers.
     """
     codec = per_worker(docs.sparkSession, tokenizer_path, Codec)
 
     def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ids = codec().encode(batch["text"])
+            ids, offsets = codec().encode(batch["text"])
             yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "packed_ids": as_packed_ids(*ids), "decoded": codec().decode(*ids)}
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_tokens": np.diff(offsets),
+                    "token_ids": as_packed_ids(ids, offsets) if packed else as_lists(ids, offsets),
+                    "decoded": codec().decode(ids, offsets),
+                }
             )
 
-    return text_rows(docs).mapInArrow(encode_and_decode, "doc_id bigint, packed_ids binary, decoded string")
+    schema = f"doc_id bigint, n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}, decoded string"
+    return text_rows(docs).mapInArrow(encode_and_decode, schema)
 
 
 class Codec:

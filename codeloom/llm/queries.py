@@ -105,11 +105,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    return bpe.round_trip(read_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER)).selectExpr(
-        "doc_id",
-        "length(packed_ids) DIV 4 AS n_tokens",
-        "sha2(packed_ids, 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
+    return bpe.round_trip(read_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER), packed=True).selectExpr(
+        "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 

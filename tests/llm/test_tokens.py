@@ -43,8 +43,8 @@ def test_encoding_and_decoding_agree_with_the_library(spark, name):
     same_rows(encoded.collect(), [(doc_id, len(row), row) for doc_id, row in ids])
     same_rows(bpe.decode_ids(encoded, path).collect(), [(doc_id, text) for (doc_id, _), text in zip(ids, texts)])
     same_rows(
-        bpe.round_trip(docs, path).collect(),
-        [(doc_id, np.array(row, "<u4").tobytes(), text) for (doc_id, row), text in zip(ids, texts)],
+        bpe.round_trip(docs, path, packed=True).collect(),
+        [(doc_id, len(row), np.array(row, "<u4").tobytes(), text) for (doc_id, row), text in zip(ids, texts)],
     )
     assert bpe.round_trip(docs.limit(0), path).count() == 0
 
