@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codeloom.llm.bpe import encode_texts
+from codeloom.llm.bpe import round_trip
 from codeloom.llm.mixing import mix_sources
 from codeloom.llm.near_duplicates import drop_near_duplicates
 from codeloom.llm.personal_data import redact_personal_data
@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``token_ids`` for every row of the mix."""
-    return encode_texts(docs, tokenizer_file(WORD_TOKENIZER))
+    """``doc_id``, ``n_tokens``, ``token_ids`` and the text ``decoded`` from them, for every row of the mix."""
+    return round_trip(docs, tokenizer_file(WORD_TOKENIZER))
 
 
 STAGES = [
