@@ -28,7 +28,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert [row.doc_id for row in after["personal_data"] if row.text.endswith("Write to [EMAIL].")] == [7]
     words = [sum(len(r.text.split()) for r in after["mixing"] if r.source == source) for source in ("a", "b", None)]
     assert words == [3814, 1526, 763]
-    assert ids["bpe"] == ids["mixing"] and all(row.n_tokens == len(row.token_ids) > 0 for row in after["bpe"])
+    assert ids["bpe"] == ids["mixing"]
+    assert all(row.n_tokens == len(row.token_ids) == len(row.decoded.split()) > 0 for row in after["bpe"])
 
 
 def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
