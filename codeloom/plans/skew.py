@@ -1,9 +1,9 @@
 """Joins and shuffles that stay balanced when one key holds a large share of the rows.
 
-A narrow counting pass finds the heavy keys. Their rows are dealt into pieces by a hash of the
-row and of the partition that it is in. That parts even identical copies, yet a retried task
-deals its rows the same way. Other keys are left alone, and the result is always that of the
-plain operation.
+A narrow counting pass, run at once, finds the heavy keys. Their rows are dealt into pieces by a
+hash of the row and of the partition that it is in. That parts even identical copies, yet a retried
+task deals its rows the same way. Other keys are left alone, and the result is always that of the
+plain operation, which is also what runs if no key is heavy.
 """
 
 from __future__ import annotations
@@ -37,9 +37,9 @@ def lookup_join(
     Spark to broadcast. Otherwise heavy keys are salted; they are counted on ``keys_like`` if
     given, which should be a cheaper table with the same spread of keys as ``rows``.
     """
-    if fits_broadcast(lookup):
+    counted = rows if keys_like is None else keys_like
+    if fits_broadcast(lookup) or (heavy := _heavy_keys(keys, ROWS_PER_PIECE, pieces=counted)) is None:
         return rows.join(lookup, list(keys), how)
-    heavy = _heavy_keys(keys, ROWS_PER_PIECE, pieces=rows if keys_like is None else keys_like)
     dealt = _with_pieces(rows, heavy, keys).selectExpr(*rows.columns, _deal(rows, "piece"))
     copied = _with_pieces(lookup, heavy, keys).selectExpr(*lookup.columns, _copy("piece"))
     return dealt.join(copied, [*keys, "piece"], how).drop("piece")
@@ -54,6 +54,8 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     heavy = _heavy_keys(keys, TILE_SIDE, left_tiles=left, right_tiles=right)
     tile = [*keys, "left_tile", "right_tile"]
     tasks = max(tasks_to_expand(left), tasks_to_expand(right))
+    if heavy is None:
+        return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), list(keys))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -69,9 +71,8 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the rows of each key next to each other, in several partitions if the key is heavy."""
-    if fits_broadcast(rows):
+    if fits_broadcast(rows) or (heavy := _heavy_keys(keys, ROWS_PER_PIECE, pieces=rows)) is None:
         return rows.repartition(*keys)
-    heavy = _heavy_keys(keys, ROWS_PER_PIECE, pieces=rows)
     dealt = _with_pieces(rows, heavy, keys).selectExpr(*rows.columns, _deal(rows, "piece"))
     return dealt.repartition(*keys, "piece").sortWithinPartitions(*keys).drop("piece")
 
@@ -80,18 +81,20 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)}) AS key_hash"
 
 
-def _heavy_keys(keys: Sequence[str], rows_per_piece: int, **sides: DataFrame) -> DataFrame:
-    """How many pieces each side needs per heavy key. Keys that share a hash share their split."""
+def _heavy_keys(keys: Sequence[str], rows_per_piece: int, **sides: DataFrame) -> DataFrame | None:
+    """How many pieces each side needs per heavy key, if there is any. Keys that share a hash share their split."""
     hashed = {name: rows.selectExpr(_key_hash(keys)) for name, rows in sides.items()}
     pieces = (f"int(least(ceil({n} / {rows_per_piece}), {MAX_PIECES})) AS {n}" for n in sides)
     weight = " * ".join(sides)
-    return (
+    heaviest = (
         count_by(["key_hash"], **hashed)
         .selectExpr("key_hash", *pieces)
         .where(f"{weight} > 1")
         .orderBy(F.expr(f"-({weight})"), "key_hash")
         .limit(MAX_SPLIT_KEYS)
     )
+    found = heaviest.toArrow()
+    return heaviest.sparkSession.createDataFrame(found) if found.num_rows else None
 
 
 def _with_pieces(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:

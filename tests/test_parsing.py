@@ -8,7 +8,7 @@ from codeloom.operators.code_graph import CodeGraph
 from codeloom.operators.discovery import kept_files
 from codeloom.queries import parsing
 from tests.support.plain_graph import graphs_of, kept_tree
-from tests.support.tables import assert_same_rows, pick, rows_of, tree_of
+from tests.support.tables import assert_same_rows, pick, rows_of, save_rows, tree_of
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +83,27 @@ def test_extreme_files_never_stop_the_run(spark):
     assert {row["rel_path"] for row in rows_of(graph.errors)} == {"too_deep.py", "too_nested.py"}
     number = graph.syntax.where("rel_path = 'huge_number.py' AND node_type = 'Constant'").first()
     assert len(number.node_label) == 40 and number.node_label.isdigit()
+
+
+EDGE = "edge_id file_id src_id dst_id"
+NODE = "node_id file_id node_type node_label code_line start_line end_line scope_id"
+
+
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (parsing.syntax_paths, "node_id file_id node_path parent_id field_name sibling_index preorder"),
+        (parsing.syntax_nodes, NODE),
+        (parsing.external_symbols, NODE),
+        (parsing.ast_edges, f"{EDGE} field_name"),
+        (parsing.cfg_edges, f"{EDGE} flow_kind"),
+        (parsing.dfg_edges, f"{EDGE} var_name"),
+        (parsing.dfg_edges_ordered, f"{EDGE} var_name nearest"),
+        (parsing.call_edges, f"{EDGE} callee resolved"),
+        (parsing.all_edges, f"{EDGE} edge_type field_name flow_kind var_name callee file_hash"),
+        (parsing.parse_errors, "rel_path file_id error_type error_message"),
+    ],
+)
+def test_no_column_is_missing(spark, tmp_path, query, columns):
+    save_rows(tmp_path, "source_files", [])
+    assert sorted(query(spark, str(tmp_path)).columns) == sorted(columns.split())
