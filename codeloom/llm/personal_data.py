@@ -1,9 +1,9 @@
 """Find personal data with fixed rules, and bootstrap from their matches to identifiers they miss.
 
 An *instance* is a distinct rule match or identifier-like token. A *pattern* is the one or two
-words before a mention, or the two after it. Rule matches are the seeds. In each round a pattern
-is scored by the known instances among all that it surrounds, and confident patterns pass their
-score on to the others, which so become seeds for the next round.
+words before a mention, or the two after it. Rule matches are the seeds. In each iteration a
+pattern is scored by the known instances among all that it surrounds, and confident patterns pass
+their score on to the others, which so become seeds for the next one.
 
 Only *specific* patterns take part: those that stand next to an identifier in a good share of all
 their occurrences in the corpus. "reach me at" is specific and "the" is not, however many seeds
@@ -44,7 +44,7 @@ _CONTEXT_BYTES = np.array([b | 0x20 if chr(b).isalpha() else 0x20 for b in range
 class Bootstrap:
     """When patterns and instances are believed."""
 
-    rounds: int = 5
+    iterations: int = 5
     # Known instances that a pattern must surround.
     min_support: int = 3
     # Their summed score, as a share of all of the pattern's instances plus one.
@@ -129,7 +129,7 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataF
     graph = stage_measured(edges, "count(*) AS edges")
     scored_seeds = seeds.selectExpr("instance", "1D AS confidence")
     learned, total = scored_seeds.limit(0), 0.0
-    for _ in range(settings.rounds if graph.metrics["edges"] else 0):
+    for _ in range(settings.iterations if graph.metrics["edges"] else 0):
         evidence = lookup_join(graph.rows, scored_seeds.union(learned), ["instance"])
         # Decimal sums do not depend on the order of the rows, so reruns agree on every threshold.
         patterns = summarise(

@@ -26,6 +26,22 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
+# What highest_inner_products returns, restated for DuckDB by comparing all pairs.
+HIGHEST_INNER_PRODUCTS_SQL = """
+WITH integers AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS components
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.components, c.components)::BIGINT AS score
+    FROM integers q JOIN integers c ON c.vec_id != q.vec_id
+    WHERE q.vec_id % 20 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 20
+"""
+
 _IS_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 

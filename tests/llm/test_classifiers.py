@@ -61,6 +61,7 @@ def test_the_scorer_separates_unseen_junk_from_prose(spark):
     training = with_odd_rows([*(prose(n, 20 + 3 * n) for n in range(200)), *map(junk, range(60))])
     model = quality.fit_quality_model(documents(spark, training), sample_size=200)
     good = [*(prose(n, 100, parts) for n, parts in enumerate(SYLLABLES.values())), prose(0, 70_000)]
+    # The number and the address are made up.
     good += ["So.", "Call +1 (555) 010-0000 or see 10.0.0.1."]
     rows = [*enumerate([*good, *map(junk, range(100, 112)), None, "", "1 2 3"]), (0, good[0]), (None, good[1])]
     docs = documents(spark, rows)

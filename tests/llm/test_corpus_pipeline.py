@@ -9,6 +9,7 @@ import corpus_pipeline
 from codeloom.llm import queries
 from codeloom.plans.staging import stage
 from tests.llm.corpus import documents, edited, embeddings, junk, prose, same_rows
+from tests.support.tables import assert_same_rows, run_sql
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -75,3 +76,8 @@ def test_every_twentieth_vector_is_a_query(spark, tmp_path):
     embeddings(spark, rows, "float").write.parquet(str(tmp_path / "embeddings.parquet"))
     expected = [(0, 1, 7, 1984), (0, 2, -20, -64), (-20, 1, 7, 4096), (-20, 2, 0, -64)]
     same_rows(queries.highest_inner_products(spark, str(tmp_path)).collect(), expected)
+
+
+def test_highest_inner_products_match_their_sql(spark, samples):
+    folder = str(samples / "sf0.1")
+    assert_same_rows(queries.highest_inner_products(spark, folder), run_sql(folder, queries.HIGHEST_INNER_PRODUCTS_SQL))

@@ -68,8 +68,8 @@ def test_every_row_gets_its_rule_matches(spark):
     same_rows([(r.doc_id, [s[:3] for s in r.spans]) for r in found], [(n, plain_matches(t)) for n, t in rows])
 
 
-def test_specific_patterns_discover_identifiers_round_by_round(spark, as_if_huge):
-    assert discovered(spark, settings=Bootstrap(rounds=1)) == sorted([f"handle_{n}" for n in range(4)] * 2)
+def test_specific_patterns_discover_identifiers_step_by_step(spark, as_if_huge):
+    assert discovered(spark, settings=Bootstrap(iterations=1)) == sorted([f"handle_{n}" for n in range(4)] * 2)
     assert discovered(spark) == sorted([f"handle_{n}" for n in range(5)] * 2)
 
 
