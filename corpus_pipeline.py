@@ -16,7 +16,7 @@ from codeloom.llm.personal_data import redact_personal_data
 from codeloom.llm.pieces import tokenizer_file
 from codeloom.llm.quality import drop_low_quality, fit_quality_model
 from codeloom.llm.queries import SOURCE_WEIGHTS, WORD_TOKENIZER, read_documents
-from codeloom.plans.staging import stage
+from codeloom.plans.staging import stage_measured
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result to the shared folder."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written to the shared folder, and freed once the next one is complete.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
     for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+        written = stage_measured(apply_stage(spark, docs, sf_dir))
+        if previous:
+            previous.discard()
+        docs, previous = written.rows, written
     return docs
