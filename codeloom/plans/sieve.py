@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from codeloom.plans.grouping import summarise, union_all
 from codeloom.plans.sizing import fits_broadcast
-from codeloom.plans.staging import stage
+from codeloom.plans.staging import stage, stage_measured
 
 # The filter is a table of at most this many 64-bit words, which bounds its broadcast. Up to some
-# ten million keys it lets few strangers through; far beyond that it lets all rows through.
+# ten million keys it lets few strangers through. With this share of its bits set it is of no more use.
 SIEVE_WORDS = 1 << 21
+MAX_FILL = 0.5
 
 Wanted = tuple[Sequence[str], DataFrame]
 
@@ -21,16 +22,22 @@ Wanted = tuple[Sequence[str], DataFrame]
 def sift(rows: DataFrame, *wanted: Wanted) -> DataFrame:
     """All rows whose named columns equal a row of the table beside them, for any pair, and a few more.
 
-    The tables share one filter. If Spark would broadcast them all anyway, the rows are returned as they are.
+    The tables share one filter. If Spark would broadcast them all anyway, or if they overfill the
+    filter, the rows are returned as they are.
     """
     if all(fits_broadcast(table) for _, table in wanted):
         return rows
     hashes = union_all(table.selectExpr("xxhash64(*) AS key_hash") for _, table in wanted)
-    sieve = stage(summarise(hashes, [f"{_word('key_hash')} AS word_no"], f"bit_or({_bits('key_hash')}) AS word"))
+    sieve = stage_measured(
+        summarise(hashes, [f"{_word('key_hash')} AS word_no"], f"bit_or({_bits('key_hash')}) AS word"),
+        f"sum(bit_count(word)) > {MAX_FILL * 64 * SIEVE_WORDS} AS is_overfull",
+    )
+    if sieve.metrics["is_overfull"]:
+        return rows
     tested = rows.selectExpr("*", "false AS passes")
     for columns, _ in wanted:
         key_hash = f"xxhash64({', '.join(columns)})"
-        tested = tested.join(F.broadcast(sieve), F.expr(f"{_word(key_hash)} = word_no"), "left").selectExpr(
+        tested = tested.join(F.broadcast(sieve.rows), F.expr(f"{_word(key_hash)} = word_no"), "left").selectExpr(
             *rows.columns, f"passes OR ({_bits(key_hash)} & ~word) <=> 0 AS passes"
         )
     return stage(tested.where("passes").drop("passes"))
