@@ -20,14 +20,14 @@ Wanted = tuple[Sequence[str], DataFrame]
 
 
 def sift(rows: DataFrame, *wanted: Wanted) -> DataFrame:
-    """All rows whose named columns equal a row of the table beside them, for any pair, and a few more.
+    """All rows that match any of the tables in the columns named beside it, and a few more.
 
     The tables share one filter. If Spark would broadcast them all anyway, or if they overfill the
     filter, the rows are returned as they are.
     """
     if all(fits_broadcast(table) for _, table in wanted):
         return rows
-    hashes = union_all(table.selectExpr("xxhash64(*) AS key_hash") for _, table in wanted)
+    hashes = union_all(table.select(F.xxhash64(*columns).alias("key_hash")) for columns, table in wanted)
     sieve = stage_measured(
         summarise(hashes, [f"{_word('key_hash')} AS word_no"], f"bit_or({_bits('key_hash')}) AS word"),
         f"sum(bit_count(word)) > {MAX_FILL * 64 * SIEVE_WORDS} AS is_overfull",

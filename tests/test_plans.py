@@ -153,7 +153,7 @@ def test_a_hub_is_trimmed_off_without_a_search(spark, monkeypatch):
 
 def test_a_sieve_keeps_every_match_and_few_others(spark, as_if_huge):
     rows = spark.range(20_000).selectExpr("id", "-nullif(id DIV 2, 7) AS half")
-    sifted = sieve.sift(rows, (["id"], spark.range(100, 150)), (["half"], spark.range(-5009, -4999)))
+    sifted = sieve.sift(rows, (["id"], spark.range(100, 150)), (["half"], spark.range(-5009, -4999).toDF("half")))
     passed = {row["id"] for row in rows_of(sifted)}
     assert passed >= {*range(100, 150), *range(10_000, 10_020)} and len(passed) < 80
 
