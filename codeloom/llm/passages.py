@@ -69,7 +69,8 @@ def shared_passages(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
     def cut_shared(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         batch, runs = anchor_runs(chunk)
-        return pa.table(_passages(batch, _routed(runs, answers), window))
+        stretches = _joined(_routed(runs, answers), overhang=window - gram, long=4 * window)
+        return pa.table(_passages(batch, stretches, window, MAX_PASSAGE_WINDOWS))
 
     chunked = texts.selectExpr("*", f"int(pmod(xxhash64(doc_id, owner), {chunks})) AS chunk")
     anchors = chunked.groupBy("chunk").applyInArrow(
@@ -82,13 +83,16 @@ def shared_passages(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def finer_passages(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """All of ``texts`` as short passages, each routed by its one anchor."""
+    """All of ``texts`` as short passages, each routed by its one anchor.
+
+    Periodic text keeps one anchor for as long as it goes on. Cut short, it is a few passages again and again.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in cut_rows(flat_bytes(batch["bytes"])[1], 8 * STRIP_WINDOWS):
                 part = batch[first:last]
-                yield _passages(part, _anchor_runs(part["bytes"], window, gram), window)
+                yield _passages(part, _anchor_runs(part["bytes"], window, gram), window, max_windows=window)
 
     return texts.mapInArrow(cut, _schema(texts))
 
@@ -184,15 +188,26 @@ def _routed(runs: _Runs, answers: pa.Table) -> _Runs:
     return shared._replace(keys=routes.take(places.drop_null()).to_numpy())
 
 
-def _passages(batch: pa.RecordBatch, runs: _Runs, window: int) -> pa.RecordBatch:
-    """Join the runs that touch and share a route, and cut out their bytes."""
-    gaps = np.cumsum(runs.starts != np.roll(runs.ends, 1))
-    joined = run_offsets(runs.rows, runs.keys, gaps)
-    runs = runs.select(joined[:-1])._replace(ends=runs.ends[joined[1:] - 1])
-    parts = -((runs.starts - runs.ends) // MAX_PASSAGE_WINDOWS)
+def _joined(runs: _Runs, overhang: int, long: int) -> _Runs:
+    """Join the runs that touch and share a route, but keep both ends of a ``long`` stretch apart.
+
+    The ends reach up to ``overhang`` bytes into whatever surrounds the shared text. Without them,
+    a paragraph that many documents quote is the same passage in all of them.
+    """
+    stretches = run_offsets(runs.rows, runs.keys, np.cumsum(runs.starts != np.roll(runs.ends, 1)))
+    numbers = row_numbers(stretches)
+    starts, ends = runs.starts[stretches[:-1]][numbers], runs.ends[stretches[1:] - 1][numbers]
+    is_inner = (ends - starts >= long) & (runs.starts > starts + overhang) & (runs.ends < ends - overhang)
+    joined = run_offsets(numbers, is_inner)
+    return runs.select(joined[:-1])._replace(ends=runs.ends[joined[1:] - 1])
+
+
+def _passages(batch: pa.RecordBatch, runs: _Runs, window: int, max_windows: int) -> pa.RecordBatch:
+    """Cut out the bytes of each run, in parts of bounded length."""
+    parts = -((runs.starts - runs.ends) // max_windows)
     runs = runs.select(np.arange(len(parts)).repeat(parts))
-    starts = runs.starts + ranges(np.zeros_like(parts), parts) * MAX_PASSAGE_WINDOWS
-    ends = np.minimum(runs.ends, starts + MAX_PASSAGE_WINDOWS) + window - 1
+    starts = runs.starts + ranges(np.zeros_like(parts), parts) * max_windows
+    ends = np.minimum(runs.ends, starts + max_windows) + window - 1
     data, offsets = flat_bytes(batch["bytes"])
     raw = data.tobytes()
     return pa.record_batch(

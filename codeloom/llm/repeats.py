@@ -5,7 +5,7 @@
 3. The passages of some routes are dealt into shards in the order of their documents. The
    shards' Burrows-Wheeler transforms are merged (``bwt``), and each interval of equal windows
    names the first document that has the window.
-4. Those answers are joined back, and a window goes wherever it is not in its first document.
+4. One answer per passage is joined back. A window goes wherever it is not in its first document.
 
 A route with too much distinct text, such as that of a line on every page, is cut again by single
 anchors and then by single windows. No task ever holds more than a bounded number of bytes.
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from codeloom.llm import bwt
-from codeloom.llm.arrays import cut_rows, flat_bytes, ranges, run_offsets
+from codeloom.llm.arrays import as_lists, cut_rows, flat_bytes, ranges, run_offsets
 from codeloom.llm.groups import map_groups
 from codeloom.llm.passages import MAX_PASSAGE_WINDOWS, finer_passages, shared_passages
 from codeloom.plans.grouping import summarise
@@ -56,8 +56,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     )
     passages = shared_passages(texts.where("doc_id IS NOT NULL"), window, gram)
     with short_lived_shuffles(docs.sparkSession):
-        repeated = _first_documents(passages, window, [gram, window]).where("first_doc_id < doc_id")
-    spans = _maximal_spans(repeated.selectExpr(*_TEXT, "start", f"end + {window - 1} AS end"))
+        spans = _repeated_spans(passages, window, [gram, window])
     # Strings are only a way to concatenate in one step here; Spark does not inspect their bytes.
     kept = """binary(array_join(zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(bytes)),
         (from, to) -> string(substr(bytes, from + 1, to - from))), ''))"""
@@ -69,29 +68,28 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     )
 
 
-def _first_documents(passages: DataFrame, window: int, finer_grams: Sequence[int]) -> DataFrame:
-    """The windows of all passages, in runs (``start``, ``end``) with the same ``first_doc_id``."""
-    passages = stage(passages.selectExpr("*", "unhex(left(sha2(bytes, 256), 32)) AS digest"))
-    distinct = stage(summarise(passages, ["route", "digest", "bytes"], "min(doc_id) AS doc_id"))
-    sizes = summarise(distinct, ["route"], "sum(length(bytes)) AS size")
+def _repeated_spans(passages: DataFrame, window: int, finer_grams: Sequence[int]) -> DataFrame:
+    """For the texts that the passages were cut from, the ``spans`` that an earlier document has."""
+    passages = stage(passages.selectExpr("*", "length(bytes) AS size", "unhex(left(sha2(bytes, 256), 32)) AS digest"))
+    distinct = stage(summarise(passages, ["route", "digest", "size", "bytes"], "min(doc_id) AS doc_id"))
+    sizes = summarise(distinct, ["route"], "sum(size) AS size")
     crowded = stage_measured(sizes.where(f"size > {ROUTE_BYTES}").select("route"), "count(*) AS routes")
     if crowded.metrics["routes"] and finer_grams:
-        texts = lookup_join(distinct, crowded.rows, ["route"], "left_semi")
-        finer = finer_passages(texts.selectExpr("doc_id", "digest AS owner", "bytes"), window, finer_grams[0])
-        runs = _merged_runs(lookup_join(distinct, crowded.rows, ["route"], "left_anti"), window).union(
-            _first_documents(finer, window, finer_grams[1:]).drop("doc_id")
-        )
+        overflow, roomy = (lookup_join(distinct, crowded.rows, ["route"], how) for how in ("left_semi", "left_anti"))
+        texts = overflow.selectExpr("doc_id", "digest AS owner", "bytes")
+        spans = _repeated_spans(finer_passages(texts, window, finer_grams[0]), window, finer_grams[1:])
+        answers = _merged(roomy, window).union(texts.select(_TEXT).join(spans, _TEXT, "left"))
     else:
-        runs = _merged_runs(distinct, window)
-    places = passages.selectExpr(*_TEXT, "digest", "start AS origin")
-    return lookup_join(places, stage(runs), ["digest"]).selectExpr(
-        *_TEXT, "origin + start AS start", "origin + end AS end", "first_doc_id"
-    )
+        answers = _merged(distinct, window)
+    places = lookup_join(passages.selectExpr(*_TEXT, "digest", "size", "start AS origin"), stage(answers), ["digest"])
+    covered = places.selectExpr("*", "inline(if(doc_id = first_doc_id, spans, array((0L AS start, size AS end))))")
+    return _maximal_spans(covered.selectExpr(*_TEXT, "origin + start AS start", "origin + end AS end"))
 
 
-def _merged_runs(distinct: DataFrame, window: int) -> DataFrame:
-    schema = "digest binary, start bigint, end bigint, first_doc_id bigint"
-    return map_groups(distinct, ["route"], partial(_merge_routes, window), schema)
+def _merged(distinct: DataFrame, window: int) -> DataFrame:
+    """Each passage with its first document, and the spans of it that an even earlier one has."""
+    schema = "first_doc_id bigint, digest binary, spans array<struct<start: bigint, end: bigint>>"
+    return map_groups(distinct.drop("size"), ["route"], partial(_merge_routes, window), schema)
 
 
 def _merge_routes(window: int, batch: pa.RecordBatch, routes: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -104,19 +102,15 @@ def _merge_routes(window: int, batch: pa.RecordBatch, routes: np.ndarray) -> Ite
         counts = np.diff(offsets) - window + 1
         rows, starts = np.arange(len(counts)).repeat(counts), ranges(offsets[:-1], counts)
         documents = np.full(len(data), np.iinfo(np.int64).max)
-        documents[starts] = passages["doc_id"].to_numpy()[rows]
+        documents[starts] = own = passages["doc_id"].to_numpy()[rows]
         documents[suffixes] = np.minimum.reduceat(documents[suffixes], intervals[:-1]).repeat(np.diff(intervals))
 
-        runs = run_offsets(rows, documents[starts])
-        rows, starts = rows[runs[:-1]], starts[runs[:-1]]
-        yield pa.record_batch(
-            {
-                "digest": passages["digest"].take(rows),
-                "start": starts - offsets[rows],
-                "end": starts - offsets[rows] + np.diff(runs),
-                "first_doc_id": documents[starts],
-            }
-        )
+        repeated = np.flatnonzero(documents[starts] < own)
+        rows, starts = rows[repeated], (starts - offsets[rows])[repeated]
+        runs = run_offsets(rows, starts - np.arange(len(starts)))
+        spans = pa.StructArray.from_arrays([starts[runs[:-1]], starts[runs[1:] - 1] + window], ["start", "end"])
+        per_passage = as_lists(spans, np.searchsorted(rows[runs[:-1]], np.arange(len(offsets))))
+        yield pa.record_batch({"first_doc_id": passages["doc_id"], "digest": passages["digest"], "spans": per_passage})
 
 
 def _maximal_spans(covered: DataFrame) -> DataFrame:
