@@ -28,6 +28,7 @@ from codeloom.llm.groups import TILE, into_tiles, linked_classes, map_groups
 from codeloom.llm.probminhash import Shingles
 from codeloom.llm.texts import SLICE_BYTES, doc_id, text_rows, text_slices, whole_text
 from codeloom.plans.grouping import summarise
+from codeloom.plans.sieve import sift
 from codeloom.plans.skew import lookup_join
 from codeloom.plans.staging import short_lived_shuffles, stage, stage_measured
 
@@ -62,11 +63,11 @@ def near_duplicate_classes(docs: DataFrame, rule: NearCopy = NearCopy()) -> Data
     schema = "doc_id bigint, digest binary, size bigint, keys array<bigint>"
     sketches = stage(texts.mapInArrow(partial(_sketch, rule), schema))
     originals = summarise(sketches, ["digest"], "min(doc_id) AS dst", "count(*) AS copies").where("copies > 1")
-    marked = lookup_join(sketches, stage(originals), ["digest"], "left")
-
     with short_lived_shuffles(docs.sparkSession):
-        members = _members(marked.where("dst IS NULL OR dst = doc_id"))
-        near = _near_links(stage(members.join(docs.select(doc_id(), whole_text()), "doc_id")), rule)
+        marked = stage(lookup_join(sketches, stage(originals), ["digest"], "left").drop("digest"))
+        members = stage(_members(marked.where("dst IS NULL OR dst = doc_id")))
+        wanted = sift(docs.select(doc_id(), whole_text()), (["doc_id"], members))
+        near = _near_links(stage(members.join(wanted, "doc_id")), rule)
         classes = linked_classes(near.union(marked.where("dst != doc_id").select("doc_id", "dst")))
     everyone = sketches.selectExpr("doc_id AS id").distinct().join(classes, "id", "left")
     return everyone.selectExpr(
@@ -105,9 +106,10 @@ def _sketch(rule: NearCopy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 def _members(sketches: DataFrame) -> DataFrame:
     """Each document with its leaders, and a bit for every band in which it is in that leader's bucket."""
     entries = sketches.selectExpr("doc_id", "size", "posexplode(keys) AS (band, key)")
-    buckets = summarise(entries, ["key"], "min(doc_id) AS leader", "max(doc_id) AS last").where("leader < last")
+    buckets = summarise(entries, ["key"], "min(doc_id) AS leader", "max(doc_id) AS last")
+    shared = stage(buckets.where("leader < last").drop("last"))
     return summarise(
-        lookup_join(entries, stage(buckets.drop("last")), ["key"]),
+        lookup_join(sift(entries, (["key"], shared)), shared, ["key"]),
         ["doc_id", "leader"],
         "bit_or(shiftleft(1L, band % 64)) AS bands",
         "max(size) AS size",
