@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ KINDS = (*RULES, DISCOVERED)
 CONTEXT_CHARACTERS = 64
 # Phrases are counted only if they pass a bitmap of this many 64-bit words: 4 MB at any corpus size.
 SIEVE_WORDS = 1 << 19
+SLICES_PER_COUNT = 8
 
 _TEXT_KEY = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text)) AS text_key"
 _MENTION = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -160,13 +162,15 @@ def _count_phrases(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     bitmap[filled["place"].to_numpy()] = filled["bits"].to_numpy()
     sieve = texts.sparkSession.sparkContext.broadcast(bitmap)
 
+    def wanted_phrases(batch: pa.RecordBatch) -> np.ndarray:
+        words, offsets = _context_words(batch["text"])
+        pairs = _pair(words[:-1], words[1:])[np.diff(row_numbers(offsets)) == 0]
+        phrases = np.concatenate([words, pairs]).view(np.int64)
+        return phrases[sieve.value[phrases >> 6 & SIEVE_WORDS - 1] >> (phrases & 63) & 1 > 0]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words, offsets = _context_words(batch["text"])
-            pairs = _pair(words[:-1], words[1:])[np.diff(row_numbers(offsets)) == 0]
-            phrases = np.concatenate([words, pairs]).view(np.int64)
-            passes = sieve.value[phrases >> 6 & SIEVE_WORDS - 1] >> (phrases & 63) & 1
-            yield pa.record_batch(list(np.unique_counts(phrases[passes > 0])), ["phrase", "count"])
+        for found in batched(map(wanted_phrases, text_slices(batches)), SLICES_PER_COUNT):
+            yield pa.record_batch(list(np.unique_counts(np.concatenate(found))), ["phrase", "count"])
 
     counts = texts.select("text").mapInArrow(count, "phrase bigint, count bigint")
     return summarise(counts, ["phrase"], "sum(count) AS occurrences")
