@@ -16,8 +16,6 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
-        # Tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with an odd offset shows up any result that depends on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
