@@ -8,6 +8,7 @@ plain operation, which is also what runs if no key is heavy.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,9 @@ MAX_PIECES = 4096
 ROWS_PER_PIECE = 100_000
 TILE_SIDE = 256
 
+# Spark refuses to hash these types, also inside a struct or an array.
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
+
 
 def lookup_join(
     rows: DataFrame,
@@ -102,7 +106,8 @@ def _with_pieces(rows: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> Data
 
 
 def _deal(rows: DataFrame, piece: str) -> str:
-    salt = f"xxhash64(spark_partition_id(), {', '.join(rows.columns)})"
+    hashable = (name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind))
+    salt = f"xxhash64(spark_partition_id(), {', '.join(hashable)})"
     return f"if({piece}s > 1, int(pmod({salt}, {piece}s)), 0) AS {piece}"
 
 

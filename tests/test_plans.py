@@ -47,6 +47,12 @@ def test_lookup_join(spark, skewed, as_if_huge, how):
     assert_same_rows(skew.lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+def test_lookup_join_carries_columns_that_cannot_be_hashed(spark, skewed, as_if_huge):
+    rows = skewed.selectExpr("*", "struct(map('id', id) AS tags) AS nested", "parse_json(string(id)) AS loose")
+    joined = skew.lookup_join(rows, spark.range(1).toDF("key"), ["key"], "left")
+    assert sorted(joined.selectExpr("nested.tags.id", "bigint(loose)").collect()) == [(n, n) for n in range(300)]
+
+
 def test_a_hot_key_does_not_end_up_in_one_task(spark, skewed, as_if_huge):
     other = skewed.withColumnRenamed("id", "other_id")
     pairs = skew.pair_join(skewed, other, ["key"])
