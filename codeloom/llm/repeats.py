@@ -24,6 +24,7 @@ from codeloom.llm import bwt
 from codeloom.llm.arrays import as_lists, cut_rows, flat_bytes, ranges, run_offsets
 from codeloom.llm.groups import map_groups
 from codeloom.llm.passages import MAX_PASSAGE_WINDOWS, finer_passages, shared_passages
+from codeloom.llm.shared_ids import distinct_rows
 from codeloom.plans.grouping import summarise
 from codeloom.plans.skew import lookup_join
 from codeloom.plans.staging import short_lived_shuffles, stage, stage_measured
@@ -54,7 +55,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = docs.selectExpr(
         "bigint(doc_id)", "xxhash64(text) AS owner", "binary(coalesce(string(text), '')) AS bytes"
     )
-    passages = shared_passages(texts.where("doc_id IS NOT NULL"), window, gram)
+    passages = shared_passages(distinct_rows(texts.where("doc_id IS NOT NULL")), window, gram)
     with short_lived_shuffles(docs.sparkSession):
         spans = _repeated_spans(passages, window, [gram, window])
     # Strings are only a way to concatenate in one step here; Spark does not inspect their bytes.

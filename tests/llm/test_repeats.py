@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from codeloom.llm import bwt
+from codeloom.llm import bwt, passages
 from codeloom.llm.repeats import remove_repeats
 from tests.llm.corpus import documents, edited, prose, same_rows, with_odd_rows
 
@@ -69,6 +69,19 @@ def test_crowded_routes_are_cut_again_without_loss(spark, as_if_huge, monkeypatc
     check(spark, corpus(), 50)
 
 
+def test_a_much_repeated_row_is_searched_once(spark, monkeypatch):
+    anchor_runs = passages._anchor_runs
+
+    def runs_of_a_small_chunk(texts, *others):
+        if len(texts) > 3:
+            raise MemoryError(f"{len(texts)} texts in one chunk")
+        return anchor_runs(texts, *others)
+
+    monkeypatch.setattr(passages, "_anchor_runs", runs_of_a_small_chunk)
+    text = prose(1, 60)
+    check(spark, [(1, text[:100]), *[(2, text)] * 300, (3, text[-100:])], 50)
+
+
 @pytest.mark.parametrize("window", [1, 11])
 def test_other_windows_on_a_tiny_alphabet(spark, window):
     chance = random.Random(window)
