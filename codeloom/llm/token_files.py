@@ -19,14 +19,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codeloom.functions.sql import exprs
 from codeloom.llm import pfor
 from codeloom.llm.arrays import as_lists, as_packed_ids, cut_rows
 from codeloom.llm.pieces import PieceMemo, load_tokenizer, per_worker
+from codeloom.llm.shared_ids import shared_ids
 from codeloom.llm.texts import doc_id, text_slices, whole_text
 from codeloom.plans.grouping import summarise
 
 SEGMENT_IDS = 1 << 17
 ROW_GROUP_BYTES = 8 << 20
+# Range bounds are sampled and collected, so ties are broken by keys of a bounded size.
+_TIE_BREAKS = ("left(text, 32)", "xxhash64(text)")
 
 _SEGMENT = """file_no int, start_in_file bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint,
     doc_ids array<bigint>, doc_starts array<bigint>, block_starts array<bigint>, blocks binary"""
@@ -46,8 +50,8 @@ def write_token_files(
 
     ``percentile`` of a block's ids fit its width; the others become exceptions. A null or empty
     text is just the end id, and texts of any length are written whole. Null ids come first.
-    Rows that share an id are all written, in the order of their texts. An empty table gives a
-    folder that reads as empty.
+    Rows that share an id are all written, in the order of the first characters and then a hash
+    of their texts. An empty table gives a folder that reads as empty.
     """
     if not 0 <= percentile <= 100:
         raise ValueError("percentile must lie between 0 and 100")
@@ -62,7 +66,7 @@ def write_token_files(
                 yield _segment(batch["doc_id"][first:last], ids, offsets[first : last + 1], written, percentile)
             written += len(ids)
 
-    ordered = docs.select(doc_id(), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _in_id_order(docs.select(doc_id(), "text"))
     segments = ordered.select("doc_id", whole_text()).mapInArrow(to_segments, _SEGMENT)
     segments.write.options(**_WRITE_OPTIONS).parquet(path)
 
@@ -92,6 +96,15 @@ def read_token_files(
     )
 
 
+def _in_id_order(rows: DataFrame) -> DataFrame:
+    """Sort into ranges that can also part the rows of one id, and even copies of one row."""
+    if shared_ids(rows) is None:
+        return rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    order = exprs("doc_id", *_TIE_BREAKS)
+    ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    return ranges.sortWithinPartitions(*order)
+
+
 def _library_memo(definition: str) -> PieceMemo:
     tokenizer = load_tokenizer(definition)
 

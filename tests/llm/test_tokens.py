@@ -124,6 +124,13 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path, as_if_huge, mo
     assert len(files) > 1 and stored == [row[0] for row in ordered]
 
 
+def test_the_rows_of_one_id_are_written_by_several_tasks(spark, tmp_path, as_if_huge):
+    folder = tmp_path / "tokens"
+    write_token_files(documents(spark, [(7, "!")] * 300), str(folder), tokenizer_file(FILES[1]), end_id=2)
+    same_rows(read_token_files(spark, str(folder)).collect(), [(7, 2 * n, 2, [0, 2]) for n in range(300)])
+    assert max(sum(pq.read_table(file)["n_tokens"].to_pylist()) for file in folder.glob("*.parquet")) < 300
+
+
 def test_an_empty_table_gives_empty_token_files(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "tokens"), tokenizer_file(FILES[1]), end_id=2)
     assert read_token_files(spark, str(tmp_path / "tokens")).count() == 0
