@@ -3,7 +3,8 @@
 Every document gets a hash-random key. A range sort by source and key, and prefix sums over it,
 tell how many words of its source precede it. A source supplies as many whole epochs as fit its
 budget, and then its documents in key order up to the exact word at which the budget ends.
-Ranges cut through sources, so a source of any size is spread over many tasks.
+Ranges cut through sources, so a source of any size is spread over many tasks. Only keys and sizes
+are sorted: a text is taken where it is read, by comparing its key with the one at its source's cut.
 """
 
 from __future__ import annotations
@@ -16,16 +17,19 @@ from pyspark.sql import functions as F
 from codeloom.llm.texts import doc_id, spread, with_text
 from codeloom.plans.grouping import summarise
 from codeloom.plans.skew import lookup_join
-from codeloom.plans.staging import stage, stage_measured
+from codeloom.plans.staging import Staged, stage, stage_measured
+from codeloom.session import task_count
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
+COPIES_PER_RUN = 10_000
 
 # A source as a key that is never null: it sorts by code point, with the null source last.
 _SOURCE_KEY = "coalesce(concat('0', source), '1') AS source_key"
 _DOCUMENT = ["source_key", "random_key", "identity"]
+_PLACE = "struct(random_key, identity)"
 
 
 def plan_mix(
@@ -43,9 +47,9 @@ def plan_mix(
     source is a source and sorts last; null and empty texts have size 0; a null id is an id.
     Repeated rows each count and each get a row. An empty table gives no rows.
     """
-    planned = _plan(docs, weights, share, max_epochs, seed)
-    rows = planned.selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
-    return rows.selectExpr(
+    documents = _distinct_documents(docs, seed)
+    planned = _plan(documents.rows, weights, share, max_epochs)
+    return _numbered_copies(planned, documents.metrics["most_copies"]).selectExpr(
         "identity.doc_id",
         "size",
         "source_size",
@@ -62,17 +66,43 @@ def mix_sources(
 
     A document has one row per epoch that takes it, all with its own id. At most one row per
     source is cut short, after the last word of the budget. Rows without words are left out.
-    Rows that agree in id, source and text are copies, and any of them stands for all.
+    Rows that agree in id, source and text are copies. Each keeps its own further columns, except
+    where the budget ends among them: there any one stands for all in the last epoch.
     """
-    planned = _plan(docs, weights, share, max_epochs, seed)
-    taken = planned.selectExpr(*_DOCUMENT, "size", "epochs * size * copies + extra AS taken")
-    rows = _keyed(docs, seed, F.struct("*").alias("doc")).join(taken.where("taken > 0"), _DOCUMENT)
-    repeated = rows.dropDuplicates(_DOCUMENT).selectExpr(
-        "doc", "size", "explode(sequence(taken, 1, -size)) AS words_left"
+    planned = _plan(_distinct_documents(docs, seed).rows, weights, share, max_epochs)
+    at_cut = planned.where("cut >= words_before AND cut < words_before + size * copies")
+    cuts = stage_measured(
+        at_cut.selectExpr("source_key", f"{_PLACE} AS cut_place", "epochs", "size", "copies", "extra"),
+        "coalesce(max(copies), 0) AS most_copies",
     )
+    rows = _keyed(docs.where(F.col("text").rlike(NOT_SPACE)), seed, F.struct("*").alias("doc"))
+    placed = lookup_join(rows, cuts.rows, ["source_key"], keys_like=docs.selectExpr(_SOURCE_KEY))
     words = F.split("doc.text", f"(?<={NOT_SPACE})(?={SPACE})")
-    head = F.array_join(F.slice(words, 1, F.col("words_left").cast("int")), "")
-    return with_text(repeated, F.when(F.col("words_left") < F.col("size"), head))
+    head = F.array_join(F.slice(words, 1, F.col("cut_after").cast("int")), "")
+    return with_text(_taken_rows(placed, cuts.metrics["most_copies"]), F.when(F.col("cut_after").isNotNull(), head))
+
+
+def _taken_rows(placed: DataFrame, most_copies: int) -> DataFrame:
+    """Each ``doc`` as often as it is taken, with the word that it is ``cut_after``, or null if it is whole."""
+    ends_budget = f"{_PLACE} = cut_place AND extra > 0"
+    whole = f"array_repeat(bigint(NULL), int(epochs) + int({_PLACE} < cut_place))"
+    part = f"if({ends_budget} AND copies = 1, array(extra), array())"
+    taken = placed.selectExpr("doc", f"explode(concat({whole}, {part})) AS cut_after")
+    if most_copies < 2:
+        return taken
+    # Copies have one key, so they cannot tell which of them lie before the cut.
+    tied = placed.where(f"{ends_budget} AND copies > 1").dropDuplicates(["source_key"])
+    shared = _numbered_copies(tied, most_copies).selectExpr("doc", "size", "extra - copy * size AS words_left")
+    return taken.union(shared.where("words_left > 0").selectExpr("doc", "if(words_left < size, words_left, NULL)"))
+
+
+def _numbered_copies(documents: DataFrame, most_copies: int) -> DataFrame:
+    """One row per ``copy`` of each document. Very many copies are made by many tasks, run by run."""
+    runs = documents.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_RUN})) AS first_copy")
+    if most_copies > COPIES_PER_RUN:
+        runs = runs.repartition(task_count(documents.sparkSession), "random_key", "first_copy")
+    numbers = f"sequence(first_copy, least(first_copy + {COPIES_PER_RUN}, copies) - 1)"
+    return runs.selectExpr(*documents.columns, f"explode({numbers}) AS copy")
 
 
 def _keyed(docs: DataFrame, seed: int, payload: Column) -> DataFrame:
@@ -83,11 +113,17 @@ def _keyed(docs: DataFrame, seed: int, payload: Column) -> DataFrame:
     )
 
 
-def _plan(docs: DataFrame, weights: Weights, share: float, max_epochs: int, seed: int) -> DataFrame:
-    """Per distinct document, its source's whole ``epochs`` and the ``extra`` words of its ``copies``."""
+def _distinct_documents(docs: DataFrame, seed: int) -> Staged:
+    """The keys of the documents, each with its ``size`` and its number of ``copies``."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(f"{NOT_SPACE}+")).cast("long")
     sized = _keyed(spread(docs), seed, size.alias("size"))
-    documents = stage(summarise(sized, [*_DOCUMENT, "size"], "count(*) AS copies"))
+    return stage_measured(
+        summarise(sized, [*_DOCUMENT, "size"], "count(*) AS copies"), "coalesce(max(copies), 0) AS most_copies"
+    )
+
+
+def _plan(documents: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
+    """Per distinct document, its source's whole ``epochs`` and the ``extra`` words of its ``copies``."""
     placed = _with_sums_before(documents, _DOCUMENT, words_before="size * copies")
     budgets = _budgets(documents, weights, share, max_epochs)
     return lookup_join(placed, budgets, ["source_key"], keys_like=documents).selectExpr(

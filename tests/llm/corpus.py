@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts, names and numbers in these tests are made up."""
 
 import random
+import re
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -80,5 +81,10 @@ def same_rows(found, expected):
     assert sorted(map(tuple, found), key=repr) == sorted(map(tuple, expected), key=repr)
 
 
+def shuffles(table):
+    """Whether the plan that is left to run has a shuffle."""
+    return bool(re.search(r"\bExchange ", table._jdf.queryExecution().executedPlan().toString()))
+
+
 def _with_clashes(table):
     return table.withColumns({name: F.lit("clash") for name in CLASHING}).repartition(3)

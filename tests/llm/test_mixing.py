@@ -6,7 +6,8 @@ from collections import Counter
 import pytest
 
 from codeloom.llm.mixing import mix_sources, plan_mix
-from tests.llm.corpus import ODD_TEXTS, documents, prose, same_rows
+from codeloom.plans.staging import stage
+from tests.llm.corpus import ODD_TEXTS, documents, prose, same_rows, shuffles
 
 SOURCES = ["hot"] * 6 + ["Z", "a", "a", "é", "", None, "😀", "￮"]
 ROWS = [(n, prose(n, 5 + n % 40), None, SOURCES[n % len(SOURCES)]) for n in range(200)]
@@ -60,5 +61,22 @@ def test_the_mix_holds_what_the_plan_takes_however_the_input_is_split(spark):
     assert not re.search("Python|Pandas|InArrow", mixed._jdf.queryExecution().executedPlan().toString())
 
 
+def test_texts_are_taken_where_they_are_read(spark):
+    docs = stage(documents(spark, [(n, "one two three four", None, "ab"[n % 2]) for n in range(10)]))
+    mixed = mix_sources(docs, {"a": 3, "b": 1})
+    assert not shuffles(mixed)
+    expected = {("a", 18): 7, ("a", 7): 1, ("b", 18): 2, ("b", 7): 1}
+    assert Counter((row.source, row.n_chars) for row in mixed.collect()) == expected
+
+
+def test_a_budget_that_ends_among_many_copies(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr("codeloom.llm.mixing.COPIES_PER_RUN", 7)
+    docs = documents(spark, [(None, "one two three four")] * 50).selectExpr("*", "map('a', 1) AS tags")
+    assert Counter(row.taken for row in plan_mix(docs, [1], share=1.45).collect()) == {8: 22, 6: 1, 4: 27}
+    mixed = mix_sources(docs, [1], share=1.45).collect()
+    assert Counter(row.text for row in mixed) == {"one two three four": 72, "one two": 1}
+    assert all(row.tags == {"a": 1} for row in mixed)
+
+
 def test_an_empty_table(spark):
     assert plan_mix(documents(spark, []), [1]).count() == mix_sources(documents(spark, []), [1]).count() == 0
