@@ -19,15 +19,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.llm import probminhash
 from codeloom.llm.arrays import as_lists, cut_rows, flat_bytes
 from codeloom.llm.groups import TILE, into_tiles, linked_classes, map_groups
 from codeloom.llm.probminhash import Shingles
+from codeloom.llm.shared_ids import distinct_rows, merge_shared_ids
 from codeloom.llm.texts import SLICE_BYTES, doc_id, text_rows, text_slices, whole_text
-from codeloom.plans.grouping import summarise
+from codeloom.plans.grouping import first_per_key, summarise
 from codeloom.plans.sieve import sift
 from codeloom.plans.skew import lookup_join
 from codeloom.plans.staging import short_lived_shuffles, stage, stage_measured
@@ -66,7 +67,7 @@ def near_duplicate_classes(docs: DataFrame, rule: NearCopy = NearCopy()) -> Data
     with short_lived_shuffles(docs.sparkSession):
         marked = stage(lookup_join(sketches, stage(originals), ["digest"], "left").drop("digest"))
         members = stage(_members(marked.where("dst IS NULL OR dst = doc_id")))
-        wanted = sift(docs.select(doc_id(), whole_text()), (["doc_id"], members))
+        wanted = sift(distinct_rows(docs.select(doc_id(), whole_text())), (["doc_id"], members))
         near = _near_links(stage(members.join(wanted, "doc_id")), rule)
         classes = linked_classes(near.union(marked.where("dst != doc_id").select("doc_id", "dst")))
     everyone = sketches.selectExpr("doc_id AS id").distinct().join(classes, "id", "left")
@@ -78,14 +79,13 @@ def near_duplicate_classes(docs: DataFrame, rule: NearCopy = NearCopy()) -> Data
 def drop_near_duplicates(docs: DataFrame, rule: NearCopy = NearCopy()) -> DataFrame:
     """The rows of ``docs`` with just one of each class left: one row of its smallest id.
 
-    Rows with a null id are in no class, and all stay.
+    Of the rows of that id, one with the smallest text stays. Rows with a null id are in no class,
+    and all stay. The corpus is shuffled only if the ids to drop are too many to broadcast.
     """
-    dropped = near_duplicate_classes(docs, rule).where("NOT kept").select("doc_id")
-    rows = docs.select(doc_id(), F.struct("*").alias("doc")).where("doc_id IS NOT NULL")
-    numbered = rows.join(dropped, "doc_id", "left_anti").withColumn(
-        "copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc.text"))
-    )
-    return numbered.where("copy = 1").select("doc.*").union(docs.where("doc_id IS NULL"))
+    dropped = stage(near_duplicate_classes(docs, rule).where("NOT kept").select("doc_id"))
+    rows = docs.select(doc_id(), F.struct("*").alias("doc"))
+    one_per_id = merge_shared_ids(rows, partial(first_per_key, keys=["doc_id"], order=["doc.text"]))
+    return lookup_join(one_per_id, dropped, ["doc_id"], "left_anti", keys_like=rows).select("doc.*")
 
 
 def _sketch(rule: NearCopy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

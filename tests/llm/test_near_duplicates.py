@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from codeloom.llm import probminhash
+from codeloom.llm import near_duplicates, probminhash
 from codeloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from tests.llm.corpus import documents, edited, prose, same_rows, smallest_linked, with_odd_rows
+from codeloom.plans.staging import stage
+from tests.llm.corpus import documents, edited, prose, same_rows, shuffles, smallest_linked, with_odd_rows
 
 BASE = prose(1, 150)
 WEIGHTED = [BASE, edited(BASE, 1, 3), BASE + " " + BASE[:400] * 5, BASE[:500] * 2, "one two", ""]
@@ -93,5 +94,23 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     same_rows(kept.collect(), {row for row in docs.collect() if row.doc_id not in (1, 4, 5)})
 
 
+def test_few_copies_are_dropped_without_shuffling_the_corpus(spark):
+    kept = drop_near_duplicates(stage(documents(spark, [(1, BASE), (2, BASE), (3, "other")])))
+    assert not shuffles(kept) and sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
+def test_a_much_repeated_row_is_verified_once(spark, monkeypatch):
+    tile_links = near_duplicates._tile_links
+
+    def links_of_a_small_tile(tile, *others):
+        if tile.num_rows > 3:
+            raise MemoryError(f"{tile.num_rows} rows in one tile")
+        return tile_links(tile, *others)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", links_of_a_small_tile)
+    docs = documents(spark, [(1, BASE)] * 300 + [(1, "zzz"), (2, edited(BASE, 0, 1)), (None, "x"), (None, "x")])
+    same_rows(drop_near_duplicates(docs).select("doc_id", "text").collect(), [(1, BASE), (None, "x"), (None, "x")])
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
