@@ -56,13 +56,20 @@ def phone_numbers(text: str) -> Iterator[Span]:
 
 
 RULES = {"email": emails, "ip": ip_addresses, "card": card_numbers, "phone": phone_numbers}
+# Every match of a rule has one of these characters.
+RULE_CHARACTERS = "[0-9@]"
+
+
+def rule_matches(text: str) -> list[tuple[str, int, int]]:
+    """The kind, start and end of every match, rule by rule."""
+    return [(kind, start, end) for kind, rule in RULES.items() for start, end in rule(text)]
 
 
 def find_mentions(text: str) -> list[tuple[str | None, int, int]]:
     """The matches of the rules with their kinds, then the other identifier-like tokens without a kind."""
     if "@" not in text and not _IDENTIFIER_SIGN.search(text):
         return []
-    matches = [(kind, start, end) for kind, rule in RULES.items() for start, end in rule(text)]
+    matches = rule_matches(text)
     spans = sorted(match[1:] for match in matches)
     reach = [0, *accumulate((end for _, end in spans), max)]
     free = (span for span in _identifiers(text) if reach[bisect_left(spans, (span[1],))] <= span[0])

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.llm.arrays import as_strings, flat_bytes, row_numbers, scramble
-from codeloom.llm.mentions import RULES, find_mentions
+from codeloom.llm.mentions import RULE_CHARACTERS, RULES, find_mentions, rule_matches
 from codeloom.llm.texts import doc_id, split_words, text_rows, text_slices, whole_text, with_text
 from codeloom.plans.grouping import summarise
 from codeloom.plans.skew import lookup_join
@@ -65,7 +65,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     rules may overlap. Repeated rows and null ids get a row each; an empty table gives no rows.
     """
     keys = docs.select(doc_id(), whole_text()).selectExpr(_TEXT_KEY)
-    found = keys.join(_spans(docs, seeds, settings), "text_key", "left")
+    matched, discovered = _believed_mentions(docs, seeds, settings)
+    found = keys.join(_spans_per_text(matched.unionByName(discovered)), "text_key", "left")
     return found.selectExpr("text_key.doc_id", "coalesce(spans, array()) AS spans")
 
 
@@ -75,19 +76,23 @@ def redact_personal_data(
     """All rows and columns of ``docs``, with each span replaced by its kind, such as ``[EMAIL]``.
 
     Overlapping spans become one marker. A text without spans, null included, is left as it is.
-    An ``n_chars`` column follows the new text.
+    An ``n_chars`` column follows the new text. The rules are applied where a text is read, so the
+    corpus is shuffled only if the discovered spans are too many to broadcast.
     """
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(map(_redact, texts.to_pylist(), spans.to_pylist()), pa.string())
+        return pa.array(map(_redact, (text.as_py() for text in texts), spans.to_pylist()), pa.string())
 
     rows = docs.select(doc_id(), whole_text(), F.struct("*").alias("doc")).selectExpr(_TEXT_KEY, "doc")
-    found = rows.join(stage(_spans(docs, seeds, settings)), "text_key", "left")
-    return with_text(found, redacted(F.expr("if(spans IS NULL, NULL, make_valid_utf8(doc.text))"), "spans"))
+    _, discovered = _believed_mentions(docs, seeds, settings)
+    found = rows.join(stage(_spans_per_text(discovered)), "text_key", "left")
+    may_change = F.col("spans").isNotNull() | F.col("doc.text").rlike(RULE_CHARACTERS)
+    return with_text(found, redacted(F.when(may_change, F.make_valid_utf8("doc.text")), "spans"))
 
 
-def _spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
+def _believed_mentions(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
+    """The mentions that rules match, and those that ``seeds`` or confident patterns add."""
     texts = text_rows(docs)
     schema = """text_key struct<doc_id: bigint, text_hash: bigint>, kind string, start int, end int,
         instance bigint, word_before bigint, words_before bigint, words_after bigint"""
@@ -99,7 +104,11 @@ def _spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> Dat
 
     matched = mentions.where("kind IS NOT NULL").withColumn("confidence", F.lit(1.0))
     discovered = lookup_join(mentions.where("kind IS NULL"), added, ["instance"]).withColumn("kind", F.lit(DISCOVERED))
-    spans = matched.unionByName(discovered).withColumn("place", F.array_position(F.lit(list(KINDS)), F.col("kind")))
+    return matched, discovered
+
+
+def _spans_per_text(mentions: DataFrame) -> DataFrame:
+    spans = mentions.withColumn("place", F.array_position(F.lit(list(KINDS)), F.col("kind")))
     ordered = "sort_array(collect_set(struct(place, start, struct(kind, start, end, confidence) AS span)))"
     return summarise(spans, ["text_key"], f"{ordered}.span AS spans")
 
@@ -232,12 +241,15 @@ def _instances_of(seeds: DataFrame) -> DataFrame:
     return seeds.select(instance(F.coalesce("value", F.lit(""))).alias("instance"))
 
 
-def _redact(text: str | None, spans: list[dict] | None) -> str | None:
+def _redact(text: str | None, discovered: list[dict] | None) -> str | None:
+    """The text without its rule matches and discovered spans, or None if it has neither."""
+    spans = rule_matches(text) if text else []
+    spans += [(span["kind"], span["start"], span["end"]) for span in discovered or ()]
     if not spans:
         return None
     parts, done = [], 0
-    for span in sorted(spans, key=lambda span: (span["start"], -span["end"])):
-        if span["start"] >= done:
-            parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-        done = max(done, span["end"])
+    for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
     return "".join([*parts, text[done:]])

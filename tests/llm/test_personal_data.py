@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from codeloom.llm.mentions import find_mentions
 from codeloom.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
-from tests.llm.corpus import documents, prose, same_rows, with_odd_rows
+from codeloom.plans.staging import stage
+from tests.llm.corpus import documents, prose, same_rows, shuffles, with_odd_rows
 
 
 def digits(match):
@@ -84,3 +85,14 @@ def test_redaction_changes_only_the_spans(spark):
     expected = documents(spark, with_odd_rows([redacted, prose(0, 30)]))
     same_rows(redact_personal_data(docs).collect(), expected.collect())
     assert redact_personal_data(documents(spark, [])).count() == 0
+
+
+def test_rule_matches_are_redacted_without_shuffling_the_corpus(spark):
+    # The addresses are made up.
+    docs = stage(documents(spark, [(n, f"user{n}@example.org") for n in range(3000)]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        redacted = redact_personal_data(docs)
+        assert not shuffles(redacted) and {row.text for row in redacted.collect()} == {"[EMAIL]"}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
