@@ -38,8 +38,17 @@ REGIONS_PER_STRETCH = 32
 
 _COMPREHENSIONS = ("ListComp", "SetComp", "DictComp", "GeneratorExp")
 _PRIVATE_SCOPES = ("Lambda", *_COMPREHENSIONS)
-# Below these, an assignment expression is not sure to be evaluated.
-_SHORT_CIRCUITS = ("BoolOp", "IfExp", "Assert", "match_case", *_PRIVATE_SCOPES)
+# Below these steps of a path, an assignment expression is not sure to be evaluated.
+_SHORT_CIRCUITS = (
+    r"BoolOp/values\[[1-9]",
+    r"Compare/comparators\[[1-9]",
+    "IfExp/(body|orelse)",
+    "match_case/guard",
+    *(f"{node_type}/" for node_type in ("Assert", *_PRIVATE_SCOPES)),
+)
+_COMPOUND_TEST = ":(If|While)/test[^/]*:BoolOp"
+# Marks the second state of a binding, in the branch that is taken only after it.
+_REPLAYED = "+"
 # These bind a name without being definitions of the graph, so they only end earlier ones.
 _OTHER_BINDINGS = (*roles.FUNCTION_TYPES, "ClassDef", "alias", "ExceptHandler", "MatchAs", "MatchStar")
 _IS_DEFERRED = r"node_path RLIKE r':Lambda/body|:GeneratorExp/(?!generators\[0\]:comprehension/iter)'"
@@ -59,7 +68,7 @@ def reaching_definitions(syntax: DataFrame) -> DataFrame:
     shared = names.where("binder IS NULL").join(captured, "node_id", "left_anti")
     events, links = run_together(
         spark,
-        lambda: stage(_with_states(_events(shared, statements))),
+        lambda: stage(_with_states(_events(shared, statements, _full_branches(syntax)))),
         lambda: stage(block_links(syntax, statements)),
     )
     live = stage(live_blocks(statements, links))
@@ -77,7 +86,7 @@ def reaching_definitions(syntax: DataFrame) -> DataFrame:
         ["state"],
     ).selectExpr(
         "file_id",
-        f"if({is_shadow}, node_id, origin) AS src_id",
+        f"replace(if({is_shadow}, node_id, origin), '{_REPLAYED}') AS src_id",
         f"if({is_shadow}, origin, node_id) AS dst_id",
         f"replace(var_name, '{_SHADOW}') AS var_name",
     )
@@ -138,8 +147,21 @@ def _private_flows(names: DataFrame) -> DataFrame:
     return lookup_join(innermost, bound, key).select("file_id", "src_id", "dst_id", "var_name")
 
 
-def _events(names: DataFrame, statements: DataFrame) -> DataFrame:
-    """Place each name in its block; ``statement_no``, ``phase`` and ``step`` give the order there."""
+def _full_branches(syntax: DataFrame) -> DataFrame:
+    """For each ``statement`` that tests several operands, the ``branch`` that is taken only after all of them."""
+    operators = syntax.where(f"node_type IN ('And', 'Or') AND node_path RLIKE '{_COMPOUND_TEST}/[^/]*$'")
+    return operators.selectExpr(
+        "file_id",
+        f"{node_paths.nearest('node_path', ['If', 'While'])} AS statement",
+        "if(node_type = 'And', '#body.start', '#orelse.start') AS branch",
+    )
+
+
+def _events(names: DataFrame, statements: DataFrame, full_branches: DataFrame) -> DataFrame:
+    """Place each name in its block; ``statement_no``, ``phase`` and ``step`` give the order there.
+
+    The assignment expressions of a test are replayed in its full branch, where no operand was skipped.
+    """
     # With one more step on its path, a statement that binds its own name counts as its own owner.
     below = "node_path || '/self['"
     located = names.selectExpr(
@@ -164,17 +186,20 @@ def _events(names: DataFrame, statements: DataFrame) -> DataFrame:
         WHEN part IN ('target', 'targets', 'self') OR part = 'args' AND role != 'use' THEN 2
         ELSE 1 END"""
     placed = lookup_join(located, owners, ["file_id", "statement"])
-    events = placed.join(_inline_ends(names), "node_id", "left").selectExpr(
+    placed = placed.join(_inline_ends(names), "node_id", "left")
+    replayed = placed.where("is_inline").join(full_branches, ["file_id", "statement"])
+    undecided = f"if(branch IS NULL, node_path, regexp_replace(node_path, '^.*{_COMPOUND_TEST}', ''))"
+    events = union_all([placed, replayed]).selectExpr(
         "file_id",
         *_VARIABLE,
-        "node_id",
+        f"if(branch IS NULL, node_id, node_id || '{_REPLAYED}') AS node_id",
         "role",
         f"{REGION} AS region",
         f"{DEPTH} AS depth",
         "NOT (ends_statement AND ends_list) AS may_precede_exception",
-        f"is_inline AND {node_paths.nearest('node_path', _SHORT_CIRCUITS)} != '' AS is_optional",
-        f"xxhash64({block}) AS block",
-        f"if({opens_body}, -1, sibling_index) AS statement_no",
+        f"is_inline AND {undecided} RLIKE r':({'|'.join(_SHORT_CIRCUITS)})' AS is_optional",
+        f"xxhash64(coalesce(statement || branch, {block})) AS block",
+        f"if(branch IS NOT NULL OR {opens_body}, -1, sibling_index) AS statement_no",
         f"{phase} AS phase",
         "coalesce(value_end * 2 + 1, preorder * 2) AS step",
         f"role = 'use' AND {_IS_DEFERRED} AS is_deferred",

@@ -23,6 +23,13 @@ CASES = {
     "endless": ("x = 1\nwhile True:\n  x = 2\n  if c: break\nuse(x)", {(3, 5)}),
     "inline": ("x = 1\nwhile (x :=\n  f(x)):\n  use(x)", {(1, 3), (2, 3), (2, 4)}),
     "short_circuit": ("x = 1\nc and (x := 2)\nuse(x)", {(1, 3), (2, 3)}),
+    "first_operand": ("x = 1\n(x := 2) and c\nuse(x)", {(2, 3)}),
+    "chained": ("x = 1\na < b < (x := 2)\nuse(x)", {(1, 3), (2, 3)}),
+    "choice": ("x = 1\na if (x := 2) else b\nuse(x)\n(x := 3) if c else b\nuse(x)", {(2, 3), (2, 5), (4, 5)}),
+    "inline_in_case": ("x = 1\nmatch c:\n  case 1:\n    f(x := 2)\n    use(x)", {(4, 5)}),
+    "all_true": ("x = 1\nif c and (x := f()):\n  use(x)\nelse:\n  use(x)", {(2, 3), (1, 5), (2, 5)}),
+    "all_false": ("x = 1\nif c or (x := f()):\n  raise E(x)\nuse(x)", {(1, 3), (2, 3), (2, 4)}),
+    "nested_or": ("x = 1\nwhile c and (x := f()) and (d or\n  (x := g())):\n  use(x)", {(2, 4), (3, 4)}),
     "comprehension": ("x = 1\n[x\n  for x in\n  x]\nuse(x)", {(3, 2), (1, 4), (1, 5)}),
     "lambda": ("x = 1\nf = (lambda x:\n  x)\nuse(x)", {(2, 3), (1, 4)}),
     "class_body": ("x = 1\nclass C:\n  use(x)\n  x = 2\n  use(x)\nuse(x)", {(1, 3), (4, 5), (1, 6)}),
