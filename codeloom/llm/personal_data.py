@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from codeloom.llm.arrays import as_strings, flat_bytes, row_numbers, scramble
 from codeloom.llm.mentions import RULE_CHARACTERS, RULES, find_mentions, rule_matches
+from codeloom.llm.shared_ids import with_findings
 from codeloom.llm.texts import doc_id, split_words, text_rows, text_slices, whole_text, with_text
 from codeloom.plans.grouping import summarise
 from codeloom.plans.skew import lookup_join
@@ -64,10 +65,10 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     Texts of any length are searched whole; a null or empty one has no spans. Spans of different
     rules may overlap. Repeated rows and null ids get a row each; an empty table gives no rows.
     """
-    keys = docs.select(doc_id(), whole_text()).selectExpr(_TEXT_KEY)
+    keys = docs.select(doc_id(), whole_text()).selectExpr("doc_id", _TEXT_KEY)
     matched, discovered = _believed_mentions(docs, seeds, settings)
-    found = keys.join(_spans_per_text(matched.unionByName(discovered)), "text_key", "left")
-    return found.selectExpr("text_key.doc_id", "coalesce(spans, array()) AS spans")
+    found = with_findings(keys, _spans_per_text(matched.unionByName(discovered)), ["text_key"])
+    return found.selectExpr("doc_id", "coalesce(spans, array()) AS spans")
 
 
 def redact_personal_data(
@@ -84,9 +85,9 @@ def redact_personal_data(
     def redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array(map(_redact, (text.as_py() for text in texts), spans.to_pylist()), pa.string())
 
-    rows = docs.select(doc_id(), whole_text(), F.struct("*").alias("doc")).selectExpr(_TEXT_KEY, "doc")
+    rows = docs.select(doc_id(), whole_text(), F.struct("*").alias("doc")).selectExpr("doc_id", _TEXT_KEY, "doc")
     _, discovered = _believed_mentions(docs, seeds, settings)
-    found = rows.join(stage(_spans_per_text(discovered)), "text_key", "left")
+    found = with_findings(rows, stage(_spans_per_text(discovered)), ["text_key"])
     may_change = F.col("spans").isNotNull() | F.col("doc.text").rlike(RULE_CHARACTERS)
     return with_text(found, redacted(F.when(may_change, F.make_valid_utf8("doc.text")), "spans"))
 

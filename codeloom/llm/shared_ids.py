@@ -5,11 +5,12 @@ They are found from the id column alone, so a table of unique ids pays for no pa
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from codeloom.plans.grouping import summarise
+from codeloom.plans.sizing import fits_broadcast
 from codeloom.plans.skew import lookup_join
 from codeloom.plans.staging import stage_measured
 
@@ -32,3 +33,13 @@ def merge_shared_ids(rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Like ``distinct`` for rows whose id is not null, but aggregating only those that share one."""
     return merge_shared_ids(rows, lambda together: together.distinct())
+
+
+def with_findings(rows: DataFrame, findings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join what was found per document, on ``keys`` that only rows of one ``doc_id`` can share.
+
+    The copies of a much-repeated row are spread over several tasks.
+    """
+    if fits_broadcast(findings) or shared_ids(rows) is None:
+        return rows.join(findings, list(keys), "left")
+    return lookup_join(rows, findings, keys, "left")

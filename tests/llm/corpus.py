@@ -86,5 +86,11 @@ def shuffles(table):
     return bool(re.search(r"\bExchange ", table._jdf.queryExecution().executedPlan().toString()))
 
 
+def rows_and_tasks(table):
+    """The rows of a table, and the number of tasks that produced any."""
+    found = table.select(F.struct("*").alias("row"), F.spark_partition_id().alias("task")).collect()
+    return [each.row for each in found], len({each.task for each in found})
+
+
 def _with_clashes(table):
     return table.withColumns({name: F.lit("clash") for name in CLASHING}).repartition(3)

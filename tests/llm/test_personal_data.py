@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from codeloom.llm.mentions import find_mentions
 from codeloom.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from codeloom.plans.staging import stage
-from tests.llm.corpus import documents, prose, same_rows, shuffles, with_odd_rows
+from tests.llm.corpus import documents, prose, rows_and_tasks, same_rows, shuffles, with_odd_rows
 
 
 def digits(match):
@@ -96,3 +96,11 @@ def test_rule_matches_are_redacted_without_shuffling_the_corpus(spark):
         assert not shuffles(redacted) and {row.text for row in redacted.collect()} == {"[EMAIL]"}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_much_repeated_row_gets_its_spans_in_several_tasks(spark, as_if_huge):
+    docs = documents(spark, [(None, "ask a@b.c")] * 120).repartition(8)
+    found, tasks = rows_and_tasks(find_personal_data(docs))
+    assert tasks > 1 and found == [(None, [("email", 4, 9, 1.0)])] * 120
+    redacted, tasks = rows_and_tasks(redact_personal_data(docs))
+    assert tasks > 1 and [row.text for row in redacted] == ["ask [EMAIL]"] * 120
