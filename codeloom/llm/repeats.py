@@ -24,7 +24,7 @@ from codeloom.llm import bwt
 from codeloom.llm.arrays import as_lists, cut_rows, flat_bytes, ranges, run_offsets
 from codeloom.llm.groups import map_groups
 from codeloom.llm.passages import MAX_PASSAGE_WINDOWS, finer_passages, shared_passages
-from codeloom.llm.shared_ids import distinct_rows
+from codeloom.llm.shared_ids import distinct_rows, with_findings
 from codeloom.plans.grouping import summarise
 from codeloom.plans.skew import lookup_join
 from codeloom.plans.staging import short_lived_shuffles, stage, stage_measured
@@ -61,7 +61,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     # Strings are only a way to concatenate in one step here; Spark does not inspect their bytes.
     kept = """binary(array_join(zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(bytes)),
         (from, to) -> string(substr(bytes, from + 1, to - from))), ''))"""
-    return texts.join(spans, _TEXT, "left").selectExpr(
+    return with_findings(texts, spans, _TEXT).selectExpr(
         "doc_id",
         "bigint(length(bytes)) AS n_bytes",
         "coalesce(spans, array()) AS spans",

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from codeloom.llm import bwt, passages
 from codeloom.llm.repeats import remove_repeats
-from tests.llm.corpus import documents, edited, prose, same_rows, with_odd_rows
+from tests.llm.corpus import documents, edited, prose, rows_and_tasks, same_rows, with_odd_rows
 
 SHARD = st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=30)
 
@@ -91,3 +91,10 @@ def test_other_windows_on_a_tiny_alphabet(spark, window):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_a_window(spark, rows):
     check(spark, rows, 50)
+
+
+def test_a_much_repeated_row_is_cut_in_several_tasks(spark, as_if_huge):
+    passage = prose(0, 30)
+    docs = documents(spark, [(1, passage), *[(2, f"<{passage}>")] * 120]).repartition(8)
+    found, tasks = rows_and_tasks(remove_repeats(docs).where("doc_id = 2"))
+    assert tasks > 1 and [row.kept for row in found] == [b"<>"] * 120
