@@ -1,7 +1,7 @@
 """Small cases whose expected rows are written out by hand, sharing no constant with the library."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -41,6 +41,11 @@ def messages(*values, time=NOON):
     return table("msg_offset msg_partition msg_time msg_value", *rows)
 
 
+def log(*rows):
+    """Messages from (partition, offset, key, value), with the values as they are."""
+    return table("msg_partition msg_offset msg_key msg_value msg_time", *((*row, NOON) for row in rows))
+
+
 def test_every_exclusion_rule_and_its_near_misses(answer):
     folders = {f"pkg/{name}/build/a.py": (name, None) for name in "tests test .git __pycache__ build dist".split()}
     names = {
@@ -148,3 +153,150 @@ def test_the_required_fields_of_each_message(answer):
     missing = {(topic, name, "required") for topic, own in required.items() for name in f"{envelope} {own}".split()}
     mistyped = {("cpg.nodes", "node.end_line", "type"), ("cpg.metadata", "loc", "type")}
     assert set(found) == missing | mistyped | {("cpg.edges", "edge.type", "enum")}
+
+
+def test_top_directories_tie_by_code_point_and_count_excluded_files(answer):
+    tree = {"a/x.py": b"1", "a/setup.py": b"22", "B/x.py": b"333", "tests/x.py": b"4", "z.py": b"", "c/x.txt": b"5"}
+    columns = "dir_rank top_dir found excluded included included_bytes"
+    assert answer("files_by_top_dir", columns, source_files=table("rel_path file_bytes", *tree.items())) == [
+        (1, "B", 1, 0, 1, 3),
+        (2, "a", 2, 1, 1, 1),
+        (3, "z.py", 1, 0, 1, 0),
+        (4, "tests", 1, 1, 0, 0),
+    ]
+
+
+def test_a_move_is_a_removal_and_an_addition_and_line_ends_are_a_change(answer):
+    old = table("rel_path file_bytes", ("ends.py", b"x\n"), ("from.py", b"y"), ("same.py", b""))
+    new = table("rel_path file_bytes", ("ends.py", b"x\r\n"), ("to.py", b"y"), ("same.py", b""), ("setup.py", b""))
+    assert answer("manifest_diff", "rel_path change_kind needs_replay", source_files=old, revised_files=new) == [
+        ("ends.py", "changed", True),
+        ("from.py", "removed", False),
+        ("same.py", "unchanged", False),
+        ("to.py", "added", True),
+    ]
+
+
+def test_compaction_works_per_partition_and_obeys_only_a_last_null_value(answer):
+    kept = log((0, 1, "a", "{}"), (0, 2, "a", "{cut"), (1, 1, "a", "{}"), (0, 3, "back", None), (0, 4, "back", ""))
+    dropped = log((0, 5, "gone", "{}"), (0, 6, "gone", None), (0, 7, None, "{}"))
+    found = answer("compact_topics", "msg_key msg_partition msg_value superseded", node_messages=kept * 2 + dropped)
+    assert found == [("a", 0, "{cut", 1), ("a", 1, "{}", 0), ("back", 0, "", 1)]
+
+
+def test_an_error_is_retained_up_to_the_last_microsecond_of_its_week(answer):
+    week_ago = NOON - timedelta(days=7)
+    rows = [(0, NOON, "[]"), (1, week_ago, '{"message": 5}'), (2, week_ago - timedelta(microseconds=1), "{}")]
+    errors = table("msg_offset msg_time msg_value msg_partition", *((*row, 0) for row in rows * 2))
+    assert answer("error_retention", "msg_offset error_message", error_messages=errors) == [(0, None), (1, "5")]
+
+
+def test_partition_statistics_count_a_redelivery_once_and_a_wide_gap_once(answer):
+    sent = log((0, 3, "a", "é"), (0, 3, "a", "é"), (0, 4, "A", None), (0, 9, None, "abc"), (1, 5, None, None))
+    columns = "msg_partition messages redelivered first_offset last_offset gaps distinct_keys null_keys value_bytes"
+    found = answer("topic_partition_stats", columns, edge_messages=sent)
+    assert found == [(0, 3, 1, 3, 9, 1, 2, 1, 5), (1, 1, 0, 5, 5, 0, 0, 1, 0)]
+
+
+def test_split_keys_conflict_by_their_last_values_and_null_equals_null(answer):
+    first = log((0, 0, "agree", "old"), (0, 1, "agree", None), (0, 2, "differ", None), (0, 3, None, "x"))
+    second = log((2, 0, "agree", None), (2, 1, "differ", ""), (2, 2, None, "y"), (2, 3, "whole", "z"))
+    tables = {"node_messages": first + second * 2, "edge_messages": log((0, 0, "whole", "z"))}
+    found = answer("split_keys", "msg_key partition_list messages conflicting", **tables)
+    assert found == [("agree", [0, 2], 3, False), ("differ", [0, 2], 2, True)]
+
+
+def test_the_head_of_a_topic_looks_past_many_copies_of_its_first_message(answer):
+    nodes = log(*[(4, 0, None, None)] * 500, (3, 1, "late", ""), (2, 1, "next", ""))
+    found = answer("topic_head", "topic message_no msg_key", node_messages=nodes, error_messages=log((0, 7, "e", "")))
+    assert found == [("cpg.errors", 1, "e"), ("cpg.nodes", 1, None), ("cpg.nodes", 2, "next")]
+
+
+def test_duplicates_tell_repeats_from_conflicts(answer):
+    found = answer(
+        "duplicate_ids",
+        "store_name element_id copies variants",
+        graph_nodes=table("node_id file_hash", ("n", None), ("n", None), ("N", "h")),
+        graph_edges=table("edge_id src_id dst_id", "eab", "eab", "eba"),
+        file_documents=table("doc_id file_id file_hash", "1fh", ("2", "f", None)),
+    )
+    assert found == [("documents", "f", 2, 2), ("edges", "e", 3, 2), ("nodes", "n", 2, 1)]
+
+
+def test_edge_types_tie_by_code_point_with_null_last(answer):
+    rows = [(*"1ab", "cfg", "f"), (*"2ab", "CFG", None), (*"3ab", None, "f"), (*"4ab", "x", "f"), (*"4ba", "x", "g")]
+    edges = table("edge_id src_id dst_id edge_type file_id", *rows, rows[0])
+    found = answer("edges_by_type", "type_rank edge_type edges files edge_share", graph_edges=edges)
+    assert found == [(1, "x", 2, 2, 0.4), (2, "CFG", 1, 0, 0.2), (3, "cfg", 1, 1, 0.2), (4, None, 1, 1, 0.2)]
+
+
+def test_any_property_describes_a_node_and_a_loop_counts_at_both_ends(answer):
+    nodes = table("node_id end_line", ("bare", None), ("unlinked", None), ("described", 0))
+    loop, link = ("1", "bare", "bare", None), ("2", "described", "absent", "g")
+    edges = table("edge_id src_id dst_id file_id", loop, link, link, ("3", "described", "absent", "f"))
+    columns = "node_id node_state out_edges in_edges edge_file_id"
+    found = answer("placeholder_endpoints", columns, graph_nodes=nodes, graph_edges=edges)
+    assert found == [("absent", "missing", 0, 2, "f"), ("bare", "bare", 1, 1, None)]
+
+
+def test_totals_take_the_first_document_of_a_file_and_pass_32_bits(answer):
+    rows = [("10", "f", 2_000_000_000, {"n_ast": 3}), ("9", "f", 1, {"n_cfg": 1}), ("2", "g", 2_000_000_000, None)]
+    documents = table("doc_id file_id loc edge_counts", *rows)
+    assert answer("repo_totals", "files loc edges n_ast n_cfg", file_documents=documents) == [(2, 4 * 10**9, 0, 3, 0)]
+
+
+def test_null_is_a_file_and_a_hash_of_its_own_but_no_generation(answer):
+    nodes = table("node_id file_id file_hash", "afh", "afh", ("b", "f", None), ("c", None, None))
+    edges = table("edge_id src_id dst_id file_id file_hash", "eabfi", "ebafi", (*"xab", None, "h"))
+    columns = "file_id file_hash nodes edges file_nodes file_edges file_generations"
+    assert answer("generation_counts", columns, graph_nodes=nodes, graph_edges=edges) == [
+        ("f", "h", 1, 0, 2, 2, 2),
+        ("f", "i", 0, 2, 2, 2, 2),
+        ("f", None, 1, 0, 2, 2, 2),
+        (None, "h", 0, 1, 1, 1, 1),
+        (None, None, 1, 0, 1, 1, 1),
+    ]
+
+
+def test_a_sweep_spares_null_hashes_and_unlisted_files_but_detaches_their_edges(answer):
+    links = ["1aafo", "2ubgo", (*"3baf", None), "4anfh", "5bbfo"]
+    stores = {
+        "manifest_entries": table("rel_path file_id content_hash", ("f.py", "f", "h")),
+        "graph_nodes": table("node_id file_id file_hash", "afh", "bfo", "bfo", ("n", "f", None), "ugo"),
+        "graph_edges": table("edge_id src_id dst_id file_id file_hash", *links * 2),
+    }
+    assert answer("sweep_dry_run", "element_id reason current_hash", **stores) == [
+        ("1", "stale", "h"),
+        ("2", "detached", None),
+        ("3", "detached", "h"),
+        ("5", "stale", "h"),
+        ("b", "stale", "h"),
+    ]
+    columns = "nodes_before edges_before stale_nodes stale_edges detached_edges nodes_after edges_after"
+    assert answer("generation_sweep", columns, **stores) == [(3, 4, 1, 2, 1, 2, 1)]
+
+
+def test_the_last_usable_message_wins_and_the_others_get_their_first_fault(answer):
+    older, newer = '{"node": {"id": "n", "type": "Old", "label": "x"}}', '{"node": {"id": "n", "type": 7}}'
+    faulty = [None, "", f"{older} {older}", '{"node": {"id": null}}']
+    sent = log((0, 1, "n", older), (1, 1, None, newer), *((0, 2 + n, "n", value) for n, value in enumerate(faulty)))
+    stored = table("node_id node_type node_label", ("n", "Stored", "y"), ("other", "Stored", "z"))
+    found = answer("node_stream_upsert", "node_id node_type node_label", node_messages=sent * 2, graph_nodes=stored)
+    assert found == [("n", "7", None), ("other", "Stored", "z")]
+    found = answer("dead_letters", "msg_offset reason", node_messages=sent * 2)
+    assert found == [(2, "no_value"), (3, "not_object"), (4, "not_object"), (5, "missing_id")]
+
+
+def test_rates_count_by_the_hour_in_utc_and_ten_minutes_are_not_late(answer):
+    times = ["11:50:00Z", "11:49:59.999999Z", "17:30:00+05:30", "12:00:00"]
+    sent = messages(*({"event_time": f"2025-03-03T{time}"} for time in times))
+    found = answer("stream_topic_rates", "messages files late_messages hour_start", error_messages=sent * 2)
+    assert found == [(1, 0, 0, NOON), (2, 0, 1, NOON - timedelta(hours=1))]
+
+
+def test_a_burst_survives_five_minutes_exactly_and_replays_its_last_arrival(answer):
+    pause, tick = timedelta(minutes=5), timedelta(microseconds=1)
+    rows = [(9, NOON, None), (2, NOON + pause, b"x"), (3, NOON + 2 * pause + tick, None)]
+    saves = table("save_id saved_at file_bytes rel_path", *((*row, "a.txt") for row in rows * 2))
+    found = answer("stream_save_bursts", "saves replay_save_id content_hash burst_end", file_saves=saves)
+    assert found == [(1, 3, None, NOON + 2 * pause + tick), (2, 9, None, NOON + pause)]
