@@ -46,7 +46,8 @@ _SHORT_CIRCUITS = (
     "match_case/guard",
     *(f"{node_type}/" for node_type in ("Assert", *_PRIVATE_SCOPES)),
 )
-_COMPOUND_TEST = ":(If|While)/test[^/]*:BoolOp"
+# The test of a statement, down through any unary operators around it.
+_TEST = ":(If|While)/test[^/:]*(:UnaryOp/operand[^/:]*)*+"
 # Marks the second state of a binding, in the branch that is taken only after it.
 _REPLAYED = "+"
 # These bind a name without being definitions of the graph, so they only end earlier ones.
@@ -148,13 +149,17 @@ def _private_flows(names: DataFrame) -> DataFrame:
 
 
 def _full_branches(syntax: DataFrame) -> DataFrame:
-    """For each ``statement`` that tests several operands, the ``branch`` that is taken only after all of them."""
-    operators = syntax.where(f"node_type IN ('And', 'Or') AND node_path RLIKE '{_COMPOUND_TEST}/[^/]*$'")
-    return operators.selectExpr(
-        "file_id",
-        f"{node_paths.nearest('node_path', ['If', 'While'])} AS statement",
-        "if(node_type = 'And', '#body.start', '#orelse.start') AS branch",
+    """For each ``statement`` that tests several operands, the ``branch`` that is taken only after all of them.
+
+    That is the body for ``and`` and the other branch for ``or``; each ``not`` around them swaps the two.
+    """
+    tests = summarise(
+        syntax.where(f"field_name = 'op' AND node_path RLIKE '{_TEST}:(BoolOp|UnaryOp)/[^/]*$'"),
+        ["file_id", f"{node_paths.nearest('node_path', ['If', 'While'])} AS statement"],
+        "if(count_if(node_type != 'And') % 2 = 0, '#body.start', '#orelse.start') AS branch",
+        "every(node_type IN ('And', 'Or', 'Not')) AND bool_or(node_type != 'Not') AS is_compound",
     )
+    return tests.where("is_compound").drop("is_compound")
 
 
 def _events(names: DataFrame, statements: DataFrame, full_branches: DataFrame) -> DataFrame:
@@ -188,7 +193,7 @@ def _events(names: DataFrame, statements: DataFrame, full_branches: DataFrame) -
     placed = lookup_join(located, owners, ["file_id", "statement"])
     placed = placed.join(_inline_ends(names), "node_id", "left")
     replayed = placed.where("is_inline").join(full_branches, ["file_id", "statement"])
-    undecided = f"if(branch IS NULL, node_path, regexp_replace(node_path, '^.*{_COMPOUND_TEST}', ''))"
+    undecided = f"if(branch IS NULL, node_path, regexp_replace(node_path, '^.*{_TEST}:BoolOp', ''))"
     events = union_all([placed, replayed]).selectExpr(
         "file_id",
         *_VARIABLE,

@@ -124,7 +124,8 @@ def _with_libraries(spark: SparkSession, data_dir: str) -> DataFrame:
 def _syntax(tree: DataFrame) -> DataFrame:
     columns = (name for name in NODE_COLUMNS if name not in ("code_line", "end_line"))
     rows = syntax_rows(kept_files(tree), ("rel_path", "file_id", *columns))
-    return stage(rows.where("(field_name IN ('ctx', 'op', 'ops') AND parent_type != 'BoolOp') IS NOT true"))
+    is_unread = "field_name IN ('ctx', 'op', 'ops') AND parent_type NOT IN ('BoolOp', 'UnaryOp')"
+    return stage(rows.where(f"({is_unread}) IS NOT true"))
 
 
 def _graph(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -29,6 +29,10 @@ CASES = {
     "inline_in_case": ("x = 1\nmatch c:\n  case 1:\n    f(x := 2)\n    use(x)", {(4, 5)}),
     "all_true": ("x = 1\nif c and (x := f()):\n  use(x)\nelse:\n  use(x)", {(2, 3), (1, 5), (2, 5)}),
     "all_false": ("x = 1\nif c or (x := f()):\n  raise E(x)\nuse(x)", {(1, 3), (2, 3), (2, 4)}),
+    "not_all": ("x = 1\nif not (c and (x := f())):\n  raise E(x)\nuse(x)", {(1, 3), (2, 3), (2, 4)}),
+    "not_any": ("x = 1\nwhile not (c or (x := f())):\n  use(x)\nuse(x)", {(2, 3), (1, 4), (2, 4)}),
+    "not_twice": ("x = 1\nif not not (c and (x := f())):\n  use(x)", {(2, 3)}),
+    "inverted": ("x = 1\nif ~(c and (x := f())):\n  use(x)\nelse:\n  use(x)", {(1, 3), (2, 3), (1, 5), (2, 5)}),
     "nested_or": ("x = 1\nwhile c and (x := f()) and (d or\n  (x := g())):\n  use(x)", {(2, 4), (3, 4)}),
     "comprehension": ("x = 1\n[x\n  for x in\n  x]\nuse(x)", {(3, 2), (1, 4), (1, 5)}),
     "lambda": ("x = 1\nf = (lambda x:\n  x)\nuse(x)", {(2, 3), (1, 4)}),
