@@ -55,7 +55,7 @@ class GroupedTable(KeyedTable):
 
     def _write(self, rows: DataFrame, version: Version) -> None:
         hashed = rows.withColumn("group_hash", F.xxhash64(*self._group)).sortWithinPartitions("group_hash")
-        hashed.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(version.path)
+        hashed.write.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet(version.path, "append")
 
 
 class SeenMessages:
