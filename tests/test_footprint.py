@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from codeloom.plans import skew
 from codeloom.plans.staging import stage
+from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.stores import Stores, merge_messages
 from tests.support.tables import assert_same_rows, frame
 
@@ -60,3 +61,20 @@ def test_a_large_batch_is_merged_without_shuffling_its_rows(spark, tmp_path, pla
     expected = [{"node_id": key, "code_line": f"line {offset}"} for key, offset in latest.items()]
     assert_same_rows(nodes.read().select("node_id", "code_line"), expected)
     assert shuffled(*plans) and shuffled(*plans).isdisjoint({"node_id", "code_line"})
+
+
+def test_a_table_with_large_changes_is_read_without_a_shuffle(spark, tmp_path, plans):
+    table, model, history = KeyedTable(spark, str(tmp_path), {"key": "int", "value": "int"}, ["key"]), {}, []
+    for step, keys in enumerate([range(3000), range(0, 3000, 7), range(2500, 3500), range(2800), range(200)]):
+        rows = frame(spark, [(key, step) for key in keys], "key int, value int")
+        if step % 2:
+            table.delete(rows)
+            model = {key: value for key, value in model.items() if key not in keys}
+        else:
+            table.upsert(rows)
+            model = model | dict.fromkeys(keys, step)
+        history.append((table.read(), model))
+    for rows, expected in history:
+        assert not shuffled(plan_of(rows))
+        assert_same_rows(rows, [{"key": key, "value": value} for key, value in expected.items()])
+    assert not any(path in file for path in table.superseded_paths() for file in table.read().inputFiles())
