@@ -3,31 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codeloom.functions.sql import quote
-from codeloom.plans.grouping import union_all
+from codeloom.plans.concurrency import run_together
 from codeloom.plans.staging import measure
 from codeloom.sources.message_formats import Topic
 from codeloom.sources.outputs import Output
 
+# A gzipped file is read by one task, so its size is bounded.
+LINES_PER_FILE = 500_000
+
 
 def write_event_files(messages: Mapping[Topic, DataFrame], path: str) -> dict[str, int]:
-    """Replace the output at ``path`` with ``{"key": ..., "value": {...}}`` lines.
+    """Replace the output at ``path`` with gzipped ``{"key": ..., "value": {...}}`` lines.
 
     Keys are hexadecimal ids and values are JSON already, so neither needs escaping. Returns the
     number of messages per topic.
     """
-    line = """concat('{"key":"', msg_key, '","value":', msg_value, '}') AS line"""
-    lines = union_all(
-        rows.selectExpr(f"{quote(topic.name)} AS topic", line) for topic, rows in messages.items()
-    )
-    counts = (f"count_if(topic = {quote(topic.name)}) AS `{topic.name}`" for topic in messages)
-    lines, observed = measure(lines, *counts)
-    with Output(lines.sparkSession, path).new_version() as version:
-        lines.write.partitionBy("topic").text(version.path)
-    return observed.get
+    spark = next(iter(messages.values())).sparkSession
+    with Output(spark, path).new_version() as version:
+        writes = (partial(_write_lines, rows, f"{version.path}/topic={topic.name}") for topic, rows in messages.items())
+        counts = run_together(spark, *writes)
+    return {topic.name: count for topic, count in zip(messages, counts)}
 
 
 def read_event_files(spark: SparkSession, path: str, value_type: str = "string") -> DataFrame:
@@ -38,3 +37,10 @@ def read_event_files(spark: SparkSession, path: str, value_type: str = "string")
     reader = spark.read.schema(f"key string, value {value_type}, topic string")
     lines = reader.json(Output(spark, path).current_path())
     return lines.selectExpr("topic", "key AS msg_key", "value AS msg_value")
+
+
+def _write_lines(messages: DataFrame, folder: str) -> int:
+    line = """concat('{"key":"', msg_key, '","value":', msg_value, '}') AS line"""
+    lines, observed = measure(messages.selectExpr(line), "count(*) AS lines")
+    lines.write.option("maxRecordsPerFile", LINES_PER_FILE).text(folder, compression="gzip")
+    return observed.get["lines"]

@@ -1,5 +1,7 @@
 """Large jobs keep wide rows out of shuffles, and leave little on disk."""
 
+import gzip
+import json
 import random
 import re
 from pathlib import Path
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from codeloom.plans import skew
 from codeloom.plans.staging import stage
+from codeloom.sources import event_files, message_formats
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.stores import Stores, merge_messages
 from tests.support.tables import assert_same_rows, frame
@@ -78,3 +81,14 @@ def test_a_table_with_large_changes_is_read_without_a_shuffle(spark, tmp_path, p
         assert not shuffled(plan_of(rows))
         assert_same_rows(rows, [{"key": key, "value": value} for key, value in expected.items()])
     assert not any(path in file for path in table.superseded_paths() for file in table.read().inputFiles())
+
+
+def test_event_files_are_gzipped_json_lines_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(event_files, "LINES_PER_FILE", 40)
+    sent = spark.range(100, numPartitions=1).selectExpr("string(id) AS msg_key", "to_json(struct(id)) AS msg_value")
+    messages = {message_formats.NODES: sent, message_formats.ERRORS: sent.where("msg_key = ''")}
+    assert event_files.write_event_files(messages, str(tmp_path)) == {"cpg.nodes": 100, "cpg.errors": 0}
+    parts = [gzip.decompress(part.read_bytes()).splitlines() for part in tmp_path.glob("*/topic=cpg.nodes/part-*")]
+    assert sorted(map(len, parts)) == [20, 40, 40]
+    assert sorted(json.loads(line)["value"]["id"] for part in parts for line in part) == list(range(100))
+    assert_same_rows(event_files.read_event_files(spark, str(tmp_path)).drop("topic"), sent)
