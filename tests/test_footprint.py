@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from codeloom.operators import topic_upkeep
 from codeloom.plans import skew
 from codeloom.plans.staging import stage
 from codeloom.sources import event_files, message_formats
@@ -92,3 +93,19 @@ def test_event_files_are_gzipped_json_lines_of_bounded_length(spark, tmp_path, m
     assert sorted(map(len, parts)) == [20, 40, 40]
     assert sorted(json.loads(line)["value"]["id"] for part in parts for line in part) == list(range(100))
     assert_same_rows(event_files.read_event_files(spark, str(tmp_path)).drop("topic"), sent)
+
+
+def test_key_histories_are_gathered_by_file_and_follow_a_key_that_moves(spark, plans):
+    sent = [("stays", "a", "h1"), ("moves", "a", "h1"), ("stays", "a", "h2"), ("moves", "b", "h3"), (None, None, None)]
+    rows = [
+        ("nodes", key, 0, offset, json.dumps({"file_id": file_id, "file_hash": file_hash}))
+        for offset, (key, file_id, file_hash) in enumerate(sent)
+    ]
+    layout = "topic string, msg_key string, msg_partition int, msg_offset bigint, msg_value string"
+    found = topic_upkeep.key_histories(frame(spark, rows, layout)).drop("topic", "msg_partition").collect()
+    assert sorted(map(tuple, found), key=str) == [
+        ("moves", 2, "h1", "h3"),
+        ("stays", 2, "h1", "h2"),
+        (None, 1, None, None),
+    ]
+    assert "hashpartitioning(piece" in plans[0] and len(inputs_of("Exchange", plans[0])) == 1
