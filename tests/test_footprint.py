@@ -5,14 +5,16 @@ import json
 import random
 import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from codeloom.operators import topic_upkeep
+from codeloom.jobs import proofs
+from codeloom.operators import audit, topic_upkeep
 from codeloom.plans import skew
 from codeloom.plans.staging import stage
-from codeloom.sources import event_files, message_formats
+from codeloom.sources import event_files, message_formats, schemas
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.stores import Stores, merge_messages
 from tests.support.tables import assert_same_rows, frame
@@ -109,3 +111,26 @@ def test_key_histories_are_gathered_by_file_and_follow_a_key_that_moves(spark, p
         (None, 1, None, None),
     ]
     assert "hashpartitioning(piece" in plans[0] and len(inputs_of("Exchange", plans[0])) == 1
+
+
+def test_snapshots_leave_no_shuffle_behind(spark, tmp_path, monkeypatch):
+    def held_shuffles():
+        tracker = spark._jsc.sc().env().mapOutputTracker()
+        return set(re.findall(r"\d+", tracker.shuffleStatuses().keySet().mkString(" ")))
+
+    def judge(before, *_):
+        left.append(held_shuffles() - earlier)
+        return before
+
+    rows = spark.range(50).selectExpr(*(f"string(id) AS {name}" for name in ("node_id", "edge_id", "file_id")))
+    stored = [schemas.conform(rows, layout) for layout in (schemas.NODE, schemas.EDGE, schemas.DOCUMENT)]
+    pipeline = SimpleNamespace(
+        spark=spark,
+        stores=SimpleNamespace(read=lambda: stored),
+        manifest=SimpleNamespace(entries=schemas.conform(rows, schemas.MANIFEST_ENTRY)),
+        replay=lambda _: SimpleNamespace(receipts=None),
+    )
+    monkeypatch.setattr(audit, "replay_verdicts", judge)
+    earlier, left = held_shuffles(), []
+    proofs.judge_replay(pipeline, rows, str(tmp_path))
+    assert left == [set()]
