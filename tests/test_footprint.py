@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from codeloom.jobs import proofs
-from codeloom.operators import audit, topic_upkeep
+from codeloom.operators import audit, sweep, topic_upkeep
 from codeloom.plans import skew
 from codeloom.plans.staging import stage
 from codeloom.sources import event_files, message_formats, schemas
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.stores import Stores, merge_messages
-from tests.support.tables import assert_same_rows, frame
+from tests.support.tables import assert_same_rows, frame, rows_of
 
 
 def plan_of(rows):
@@ -134,3 +134,14 @@ def test_snapshots_leave_no_shuffle_behind(spark, tmp_path, monkeypatch):
     earlier, left = held_shuffles(), []
     proofs.judge_replay(pipeline, rows, str(tmp_path))
     assert left == [set()]
+
+
+def test_only_stale_elements_are_joined_when_every_file_was_replayed(spark, plans, monkeypatch):
+    rows = spark.range(1000).selectExpr(
+        "string(id) AS node_id", "string(id % 7) AS file_id", "if(id < 3, 'old', 'new') AS file_hash"
+    )
+    entries = spark.range(7).selectExpr("string(id) AS file_id", "'new' AS content_hash")
+    joined = []
+    monkeypatch.setattr(sweep, "lookup_join", lambda *args: joined.append(args[0].count()) or skew.lookup_join(*args))
+    stale = sweep.superseded_elements(rows, schemas.empty_table(spark, schemas.EDGE), entries)
+    assert sorted(row["element_id"] for row in rows_of(stale)) == ["0", "1", "2"] and joined == [3]
