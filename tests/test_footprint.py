@@ -145,3 +145,8 @@ def test_only_stale_elements_are_joined_when_every_file_was_replayed(spark, plan
     monkeypatch.setattr(sweep, "lookup_join", lambda *args: joined.append(args[0].count()) or skew.lookup_join(*args))
     stale = sweep.superseded_elements(rows, schemas.empty_table(spark, schemas.EDGE), entries)
     assert sorted(row["element_id"] for row in rows_of(stale)) == ["0", "1", "2"] and joined == [3]
+
+
+def test_clustered_rows_of_a_key_are_neighbours(spark):
+    keys = [row.key for row in skew.cluster_by(spark.range(400).selectExpr("id % 40 AS key"), ["key"]).collect()]
+    assert len(keys) == 400 and sum(left != right for left, right in zip(keys, keys[1:])) == 39
