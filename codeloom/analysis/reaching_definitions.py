@@ -27,6 +27,7 @@ from codeloom.analysis.basic_blocks import (
 )
 from codeloom.functions import ids, node_paths, roles
 from codeloom.functions.sql import is_one_of
+from codeloom.plans import masks
 from codeloom.plans.concurrency import run_together
 from codeloom.plans.grouping import summarise, union_all
 from codeloom.plans.ordering import following, previous, with_running
@@ -53,6 +54,7 @@ _REPLAYED = "+"
 # These bind a name without being definitions of the graph, so they only end earlier ones.
 _OTHER_BINDINGS = (*roles.FUNCTION_TYPES, "ClassDef", "alias", "ExceptHandler", "MatchAs", "MatchStar")
 _IS_DEFERRED = r"node_path RLIKE r':Lambda/body|:GeneratorExp/(?!generators\[0\]:comprehension/iter)'"
+_IS_NESTED_USE = f"role = 'use' AND node_path RLIKE ':({'|'.join(_PRIVATE_SCOPES)})/'"
 _SHADOW = "later "
 
 _VARIABLE = ["scope_id", "var_name"]
@@ -61,21 +63,24 @@ _VARIABLE = ["scope_id", "var_name"]
 def reaching_definitions(syntax: DataFrame) -> DataFrame:
     """The data-flow edges of staged syntax rows that some execution path can realise."""
     spark = syntax.sparkSession
-    names = _names(syntax)
-    statements, private = run_together(
-        spark, lambda: stage(statements_in_blocks(syntax)), lambda: stage(_private_flows(names))
+    statements, names = run_together(
+        spark, lambda: stage(statements_in_blocks(syntax)), lambda: stage(_names(syntax))
+    )
+    private, links = run_together(
+        spark, lambda: stage(_private_flows(names)), lambda: stage(block_links(syntax, statements))
     )
     captured = private.selectExpr("dst_id AS node_id")
-    shared = names.where("binder IS NULL").join(captured, "node_id", "left_anti")
-    events, links = run_together(
+    shared = _join_some(names.where("binder IS NULL"), _IS_NESTED_USE, captured, "left_anti")
+    events, live = run_together(
         spark,
         lambda: stage(_with_states(_events(shared, statements, _full_branches(syntax)))),
-        lambda: stage(block_links(syntax, statements)),
+        lambda: stage(live_blocks(statements, links).selectExpr("scope_id", "xxhash64(block) AS block")),
+    )
+    hashed = links.where("kind != 'control'").selectExpr(
+        "* EXCEPT (block, successor)", "xxhash64(block) AS block", "xxhash64(successor) AS successor"
     )
-    live = stage(live_blocks(statements, links))
-    links = stage(lookup_join(links.where("kind != 'control'"), live, ["scope_id", "block"], "left_semi"))
-    live = live.selectExpr("scope_id", "xxhash64(block) AS block")
-    events = stage(lookup_join(events, live, ["scope_id", "block"], "left_semi"))
+    links = stage(lookup_join(hashed, live, ["scope_id", "block"], "left_semi"))
+    events = _in_live_blocks(events, live)
     definitions = events.where("role = 'definition'").selectExpr(
         "node_id AS vertex", "node_id AS origin", "depth", "scope_id AS locality"
     )
@@ -100,6 +105,19 @@ def reaching_definitions(syntax: DataFrame) -> DataFrame:
     )
 
 
+def _join_some(names: DataFrame, can_match: str, other: DataFrame, how: str) -> DataFrame:
+    """A left or anti join on ``node_id`` that shuffles only the names that ``can_match``."""
+    return union_all([names.where(can_match).join(other, "node_id", how), names.where(f"({can_match}) IS NOT true")])
+
+
+def _in_live_blocks(events: DataFrame, live: DataFrame) -> DataFrame:
+    """The staged events of ``live`` blocks. Only their block and address are shuffled."""
+    addressed = masks.with_address(events)
+    dead = lookup_join(addressed.select(*live.columns, *masks.ADDRESS), live, live.columns, "left_anti")
+    mask = stage(masks.as_mask(dead))
+    return masks.unmasked(addressed, mask, mask.count()).drop(*masks.ADDRESS)
+
+
 def _names(syntax: DataFrame) -> DataFrame:
     """Every use and binding of a name. ``binder`` is the lambda or comprehension that owns one."""
     role = f"""CASE WHEN {roles.IS_USE} THEN 'use' WHEN {roles.IS_DEFINITION} THEN 'definition'
@@ -115,7 +133,8 @@ def _names(syntax: DataFrame) -> DataFrame:
         "bool_or(field_name = 'value') AS assigns",
     ).drop("parent_id")
     named = syntax.where(f"{is_one_of('node_type', ('Name', 'arg', *_OTHER_BINDINGS))} AND node_label != ''")
-    return named.join(last_targets, "node_id", "left").where("assigns IS NOT false").selectExpr(
+    marked = _join_some(named, "field_name IN ('target', 'targets')", last_targets, "left")
+    return marked.where("assigns IS NOT false").selectExpr(
         "file_id",
         "scope_id",
         "node_id",
@@ -133,7 +152,7 @@ def _private_flows(names: DataFrame) -> DataFrame:
     """Uses of a lambda's parameter or a comprehension's variable, which no other binding reaches."""
     key = [*_VARIABLE, "binder"]
     bound = names.where("binder IS NOT NULL").selectExpr(*key, "node_id AS src_id")
-    nested = names.where(f"role = 'use' AND node_path RLIKE ':({'|'.join(_PRIVATE_SCOPES)})/'")
+    nested = names.where(_IS_NESTED_USE)
     binders = node_paths.enclosing("node_path", _PRIVATE_SCOPES)
     # Default values and the first iterable are evaluated outside.
     inside = nested.selectExpr("* EXCEPT (binder)", f"explode({binders}) AS binder").where(
@@ -169,13 +188,11 @@ def _events(names: DataFrame, statements: DataFrame, full_branches: DataFrame) -
     """
     # With one more step on its path, a statement that binds its own name counts as its own owner.
     below = "node_path || '/self['"
-    located = names.selectExpr(
-        "*",
-        f"{node_paths.nearest(below, STATEMENT_TYPES)} AS statement",
-        f"{node_paths.field_in_nearest(below, STATEMENT_TYPES)} AS part",
-    )
+    statement = node_paths.nearest(below, STATEMENT_TYPES)
+    owner_key = f"xxhash64({statement}) AS owner_key"
+    located = _join_some(names, "is_inline", _inline_ends(names), "left").selectExpr("*", owner_key)
     owners = statements.selectExpr(
-        "file_id", "node_path AS statement", "node_type AS owner", "sibling_index", "block", "ends_list"
+        "file_id", "xxhash64(node_path) AS owner_key", "node_type AS owner", "sibling_index", "block", "ends_list"
     )
     # Parameters, loop targets and captured names are bound on the way into the body, and
     # the later items of a with statement are already under the protection of the first.
@@ -190,8 +207,9 @@ def _events(names: DataFrame, statements: DataFrame, full_branches: DataFrame) -
         WHEN is_inline THEN if({node_paths.nearest("node_path", _COMPREHENSIONS)} = '', 1, 0)
         WHEN part IN ('target', 'targets', 'self') OR part = 'args' AND role != 'use' THEN 2
         ELSE 1 END"""
-    placed = lookup_join(located, owners, ["file_id", "statement"])
-    placed = placed.join(_inline_ends(names), "node_id", "left")
+    placed = lookup_join(located, owners, ["file_id", "owner_key"]).selectExpr(
+        "*", f"{statement} AS statement", f"{node_paths.field_in_nearest(below, STATEMENT_TYPES)} AS part"
+    )
     replayed = placed.where("is_inline").join(full_branches, ["file_id", "statement"])
     undecided = f"if(branch IS NULL, node_path, regexp_replace(node_path, '^.*{_TEST}:BoolOp', ''))"
     events = union_all([placed, replayed]).selectExpr(
@@ -265,13 +283,8 @@ def _state_links(events: DataFrame, links: DataFrame) -> DataFrame:
     )
     stretches = f"sequence(first_region DIV {REGIONS_PER_STRETCH}, last_region DIV {REGIONS_PER_STRETCH})"
     travelling = variables.where("travels").selectExpr("*", f"explode({stretches}) AS stretch")
-    hashed = links.selectExpr(
-        "* EXCEPT (block, successor)",
-        "xxhash64(block) AS block",
-        "xxhash64(successor) AS successor",
-        f"region DIV {REGIONS_PER_STRETCH} AS stretch",
-    )
-    copies = pair_join(travelling, hashed, ["scope_id", "stretch"])
+    stretched = links.selectExpr("*", f"region DIV {REGIONS_PER_STRETCH} AS stretch")
+    copies = pair_join(travelling, stretched, ["scope_id", "stretch"])
     steps = stage(copies.where("region BETWEEN first_region AND last_region"))
     in_block = [*_VARIABLE, "block"]
     bindings = events.where("role != 'use'")

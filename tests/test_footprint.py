@@ -10,14 +10,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from codeloom.analysis.reaching_definitions import reaching_definitions
 from codeloom.jobs import proofs
-from codeloom.operators import audit, sweep, topic_upkeep
+from codeloom.operators import audit, sweep, syntax, topic_upkeep
+from codeloom.operators.discovery import kept_files
 from codeloom.plans import skew
 from codeloom.plans.staging import stage
 from codeloom.sources import event_files, message_formats, schemas
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.stores import Stores, merge_messages
-from tests.support.tables import assert_same_rows, frame, rows_of
+from tests.support.tables import assert_same_rows, frame, rows_of, tree_of
 
 
 def plan_of(rows):
@@ -150,3 +152,10 @@ def test_only_stale_elements_are_joined_when_every_file_was_replayed(spark, plan
 def test_clustered_rows_of_a_key_are_neighbours(spark):
     keys = [row.key for row in skew.cluster_by(spark.range(400).selectExpr("id % 40 AS key"), ["key"]).collect()]
     assert len(keys) == 400 and sum(left != right for left, right in zip(keys, keys[1:])) == 39
+
+
+def test_data_flow_finds_live_events_without_shuffling_them(spark, plans):
+    files = kept_files(tree_of(spark, {"a.py": b"def f(a):\n    b = (c := a)\n    return b, c\n    print(a)\n"}))
+    flows = reaching_definitions(stage(syntax.syntax_rows(files, ["file_id", *syntax.NODE_COLUMNS])))
+    assert sorted(row["var_name"] for row in rows_of(flows)) == ["a", "b", "c"]
+    assert shuffled(*plans).isdisjoint({"sees_entry", "is_last"})
