@@ -26,11 +26,16 @@ def fits_one_block(row_count: int) -> bool:
 def map_blocks(
     rows: DataFrame, combine: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Apply ``combine`` to consecutive blocks of each partition, and add each one's ``block_id``."""
+    """Apply ``combine`` to consecutive blocks of each partition, and add each one's ``block_id``.
+
+    If the rows have a ``locality``, a block ends where that changes, unless one of them fills it.
+    ``combine`` does not see that column.
+    """
+    block_rows = ROWS_PER_BLOCK
 
     def combine_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block_id, block in zip(count(TaskContext.get().partitionId() << 32), _blocks(batches)):
-            combined = combine(block)
+        for block_id, block in zip(count(TaskContext.get().partitionId() << 32), _blocks(batches, block_rows)):
+            combined = combine(block.select([name for name in block.schema.names if name != "locality"]))
             yield combined.append_column("block_id", pa.array(np.full(combined.num_rows, block_id)))
 
     return rows.mapInArrow(combine_partition, f"{schema}, block_id bigint")
@@ -94,13 +99,23 @@ def mutually_reachable(sources: np.ndarray, targets: np.ndarray, vertices: int)
     return pivots
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
     block, size = [], 0
     for batch in batches:
         block.append(batch)
         size += batch.num_rows
-        if size >= ROWS_PER_BLOCK:
-            yield pa.concat_batches(block)
-            block, size = [], 0
+        if size >= block_rows:
+            rows = pa.concat_batches(block)
+            end = _last_boundary(rows)
+            yield rows.slice(0, end)
+            block, size = [rows.slice(end)], size - end
     if size:
         yield pa.concat_batches(block)
+
+
+def _last_boundary(rows: pa.RecordBatch) -> int:
+    if "locality" not in rows.schema.names:
+        return rows.num_rows
+    localities = rows["locality"].to_numpy(zero_copy_only=False)
+    others = np.flatnonzero(localities != localities[-1])
+    return int(others[-1]) + 1 if len(others) else rows.num_rows

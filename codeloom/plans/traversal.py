@@ -60,8 +60,8 @@ def all_origins(links: DataFrame, seeds: DataFrame) -> DataFrame:
 def _search(links: DataFrame, seeds: DataFrame, hops: int, every_origin: bool) -> DataFrame:
     known = with_locality(seeds, "vertex").selectExpr("vertex", "NULL AS via", "origin", "hops", "locality")
     ways = with_locality(links, "src").selectExpr("dst", "src", "NULL", str(hops), "locality")
-    blocks = cluster_by(known.union(ways), ["locality"]).drop("locality")
-    return _search_blocks(blocks, hops, every_origin)
+    rows = known.union(ways).selectExpr("* EXCEPT (locality)", "xxhash64(locality) AS locality")
+    return _search_blocks(cluster_by(rows, ["locality"]), hops, every_origin)
 
 
 def _search_blocks(blocks: DataFrame, hops: int, every_origin: bool) -> DataFrame:

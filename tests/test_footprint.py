@@ -14,7 +14,7 @@ from codeloom.analysis.reaching_definitions import reaching_definitions
 from codeloom.jobs import proofs
 from codeloom.operators import audit, sweep, syntax, topic_upkeep
 from codeloom.operators.discovery import kept_files
-from codeloom.plans import skew
+from codeloom.plans import skew, traversal
 from codeloom.plans.staging import stage
 from codeloom.sources import event_files, message_formats, schemas
 from codeloom.sources.keyed_table import KeyedTable
@@ -159,3 +159,16 @@ def test_data_flow_finds_live_events_without_shuffling_them(spark, plans):
     flows = reaching_definitions(stage(syntax.syntax_rows(files, ["file_id", *syntax.NODE_COLUMNS])))
     assert sorted(row["var_name"] for row in rows_of(flows)) == ["a", "b", "c"]
     assert shuffled(*plans).isdisjoint({"sees_entry", "is_last"})
+
+
+def test_a_search_within_files_ends_in_its_blocks_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr("codeloom.plans.blocks.ROWS_PER_BLOCK", 100)
+    monkeypatch.setattr(traversal, "_keep_best", lambda *_: pytest.fail("a file was cut in two"))
+    links = spark.range(1800).selectExpr("string(id) AS src", "string(id + 300) AS dst", "id % 300 AS locality")
+    seeds = spark.range(300).selectExpr("string(id) AS vertex", "string(id) AS origin", "0 AS hops", "id AS locality")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 25)
+    try:
+        found = rows_of(traversal.all_origins(links, seeds))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert_same_rows(found, [{"vertex": str(n), "origin": str(n % 300), "hops": n // 300} for n in range(2100)])
