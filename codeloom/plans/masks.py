@@ -78,6 +78,15 @@ def unmasked(rows: DataFrame, mask: DataFrame, chunks: int) -> DataFrame:
     return rows.join(F.broadcast(bits) if chunks <= MAX_BROADCAST_CHUNKS else bits, F.expr(is_masked), "left_anti")
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Like ``rows.distinct()``, for rows that are much wider than a digest."""
+    if not is_worth_masking(rows) or any(kind not in ("string", "int", "bigint") for _, kind in rows.dtypes):
+        return rows.distinct()
+    addressed = with_address(stage(rows))
+    copies = stage(as_mask(outranked(addressed.selectExpr(*key_digest(rows.columns), *ADDRESS))))
+    return unmasked(addressed, copies, copies.count()).drop(*ADDRESS)
+
+
 def _chunk() -> str:
     return f"row_no DIV {64 * WORDS_PER_CHUNK}"
 

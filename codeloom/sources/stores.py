@@ -11,9 +11,9 @@ from codeloom.functions import ids
 from codeloom.functions.sql import struct_of
 from codeloom.plans.concurrency import run_together
 from codeloom.plans.grouping import count_by, first_per_key, last_per_key
-from codeloom.plans.masks import is_worth_masking
+from codeloom.plans.masks import distinct_rows, is_worth_masking
 from codeloom.plans.sizing import estimated_bytes
-from codeloom.plans.staging import stage_measured
+from codeloom.plans.staging import stage_measured, temporary_staging
 from codeloom.sources import filesystem, schemas
 from codeloom.sources.keyed_table import REWRITE_SHARE, KeyedTable
 from codeloom.sources.message_formats import EDGES, NODES, Topic
@@ -124,12 +124,13 @@ class Stores:
         documents: DataFrame | None = None,
     ) -> Stores:
         """Replace the given stores with copies of exports, whose repeated rows count once."""
+
+        def copy(table: KeyedTable, rows: DataFrame) -> None:
+            with temporary_staging(self.spark):
+                table.replace(distinct_rows(rows))
+
         exports = {self.nodes: nodes, self.edges: edges, self.documents: documents}
-        copies = [
-            partial(table.replace, rows.distinct())
-            for table, rows in exports.items()
-            if rows is not None
-        ]
+        copies = [partial(copy, table, rows) for table, rows in exports.items() if rows is not None]
         run_together(self.spark, *copies)
         return self
 

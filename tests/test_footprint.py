@@ -172,3 +172,11 @@ def test_a_search_within_files_ends_in_its_blocks_however_many_there_are(spark,
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert_same_rows(found, [{"vertex": str(n), "origin": str(n % 300), "hops": n // 300} for n in range(2100)])
+
+
+def test_an_export_is_restored_without_shuffling_its_rows(spark, tmp_path, plans):
+    layout = "node_id string, node_label string, code_line string"
+    rows = [("a", "x", None), ("a", None, "x"), ("b", None, None), ("b", "", None)]
+    stores = Stores(spark, str(tmp_path)).restore(nodes=frame(spark, rows * 3, layout))
+    assert_same_rows(stores.nodes.read().select("node_id", "node_label", "code_line"), frame(spark, rows, layout))
+    assert "code_line" not in shuffled(*plans)
