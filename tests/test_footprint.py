@@ -16,7 +16,7 @@ from codeloom.operators import audit, sweep, syntax, topic_upkeep
 from codeloom.operators.discovery import kept_files
 from codeloom.plans import skew, traversal
 from codeloom.plans.staging import stage
-from codeloom.sources import event_files, message_formats, schemas
+from codeloom.sources import databases, event_files, message_formats, schemas
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.stores import Stores, merge_messages
 from tests.support.tables import assert_same_rows, frame, rows_of, tree_of
@@ -180,3 +180,12 @@ def test_an_export_is_restored_without_shuffling_its_rows(spark, tmp_path, plans
     stores = Stores(spark, str(tmp_path)).restore(nodes=frame(spark, rows * 3, layout))
     assert_same_rows(stores.nodes.read().select("node_id", "node_label", "code_line"), frame(spark, rows, layout))
     assert "code_line" not in shuffled(*plans)
+
+
+def test_a_folder_graph_lists_its_edges_without_shuffling_them(spark, tmp_path, plans):
+    graph = databases.FolderGraph(spark, str(tmp_path))
+    rows = spark.range(20).selectExpr("string(id) AS id", "'a' AS src_id", "'b' AS dst_id", "'AST' AS type")
+    graph.merge_edges(rows)
+    graph.delete_edges(rows.where("length(id) = 2"))
+    assert "src_id" not in shuffled(plan_of(graph.records()))
+    assert sorted(row["record_id"] for row in rows_of(graph.records())) == list("0123456789ab")
