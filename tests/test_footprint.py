@@ -189,3 +189,12 @@ def test_a_folder_graph_lists_its_edges_without_shuffling_them(spark, tmp_path,
     graph.delete_edges(rows.where("length(id) = 2"))
     assert "src_id" not in shuffled(plan_of(graph.records()))
     assert sorted(row["record_id"] for row in rows_of(graph.records())) == list("0123456789ab")
+
+
+def test_a_merge_is_audited_without_shuffling_the_stores(spark, plans):
+    layout, fields = "id string, label string, imports array<string>", ["id", "label", "imports"]
+    before = frame(spark, [("a", None, ["x", None]), ("b", None, []), ("c", None, None)], layout)
+    after = frame(spark, [("a", None, [None, "x"]), ("b", "", []), ("c", None, None), ("d", "", [])], layout)
+    effect = audit.merge_effect(before, after, ["id"], fields)
+    assert "id" not in shuffled(plan_of(effect))
+    assert rows_of(effect) == [{"inserted": 1, "changed": 2, "unchanged": 1, "rows_after": 4, "repeated_keys": 0}]
