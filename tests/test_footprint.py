@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from codeloom.analysis.reaching_definitions import reaching_definitions
 from codeloom.jobs import proofs
+from codeloom.jobs.pipeline import Pipeline
 from codeloom.operators import audit, sweep, syntax, topic_upkeep
 from codeloom.operators.discovery import kept_files
 from codeloom.plans import skew, traversal
@@ -198,3 +199,12 @@ def test_a_merge_is_audited_without_shuffling_the_stores(spark, plans):
     effect = audit.merge_effect(before, after, ["id"], fields)
     assert "id" not in shuffled(plan_of(effect))
     assert rows_of(effect) == [{"inserted": 1, "changed": 2, "unchanged": 1, "rows_after": 4, "repeated_keys": 0}]
+
+
+def test_a_backfill_stores_nodes_in_order_without_sorting_them(spark, tmp_path, plans):
+    pipeline = Pipeline(spark, str(tmp_path))
+    pipeline.backfill(tree_of(spark, {f"m{number}.py": b"x = 1\n" for number in range(30)}))
+    assert not any("code_line" in columns for columns in inputs_of("Sort", *plans))
+    stored = rows_of(pipeline.stores.nodes.read().selectExpr("input_file_name() AS part", "file_id"))
+    assert len(stored) == 150
+    assert all(a["file_id"] <= b["file_id"] for a, b in zip(stored, stored[1:]) if a["part"] == b["part"])
