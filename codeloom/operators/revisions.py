@@ -21,6 +21,8 @@ from codeloom.plans.staging import stage
 from codeloom.sources.schemas import EDGE_COUNT_COLUMNS, Schema, ddl
 
 IDS_PER_RUN = 1_000
+# A file with no more nodes or edges than this, a few MB of ids, is not cut into runs.
+MAX_UNCUT_IDS = 100_000
 DIGESTS_PER_BATCH = 10_000
 
 _DIGEST: Schema = {
@@ -126,7 +128,8 @@ def summarise_revision(old_tree: DataFrame, new_tree: DataFrame) -> DataFrame:
 
 def compare_parses(first: CodeGraph, second: CodeGraph) -> DataFrame:
     """Each file's fingerprint in the first parse, and whether the second parse agrees."""
-    digits = f"int(ceil(log(16, greatest(greatest(num_ast_nodes, num_edges) / {IDS_PER_RUN}, 1))))"
+    size = "greatest(num_ast_nodes, num_edges)"
+    digits = f"if({size} > {MAX_UNCUT_IDS}, int(ceil(log(16, greatest({size} / {IDS_PER_RUN}, 1)))), 0)"
     files = stage(metadata.file_counts(first.syntax).selectExpr("rel_path", "file_id", f"{digits} AS digits"))
     large = files.where("digits > 0").drop("rel_path")
     again = _fingerprints(second, large).selectExpr("file_id", "struct(*) AS again")
@@ -148,6 +151,7 @@ def _fingerprints(graph: CodeGraph, large_files: DataFrame) -> DataFrame:
 
     Ids are hashes, so their first ``digits`` cut a large file into even runs that are sorted and
     joined in parallel. Only SHA-256 itself, which has no parts, then streams over the runs.
+    A file of a single run is hashed where it was sorted, so its ids are shuffled only once.
     """
     sized = lookup_join(graph.elements, large_files, ["file_id"], "left", keys_like=graph.syntax)
     runs = summarise(
@@ -155,14 +159,16 @@ def _fingerprints(graph: CodeGraph, large_files: DataFrame) -> DataFrame:
         ["file_id", "file_hash", "element_kind AS kind", "left(element_id, coalesce(digits, 0)) AS run"],
         "sort_array(collect_set(element_id)) AS ids",
     )
-    digests = (
-        runs.selectExpr("file_id", "file_hash", "kind", "run", "size(ids)", "array_join(ids, ',')")
+    text = "if(run = '', sha2(array_join(ids, ','), 256), array_join(ids, ',')) AS text"
+    runs = stage(runs.selectExpr("file_id", "file_hash", "kind", "run", "size(ids) AS id_count", text))
+    streamed = (
+        runs.where("run != ''")
         .repartition("file_id", "kind")
         .sortWithinPartitions("file_id", "kind", "run")
         .mapInArrow(_digest_runs, ddl(_DIGEST))
     )
     return summarise(
-        digests,
+        streamed.union(runs.where("run = ''").drop("run")),
         ["file_id", "file_hash"],
         *(f"sum(if(kind = '{kind}', ids, 0)) AS {kind}s" for kind in ("node", "edge")),
         *(

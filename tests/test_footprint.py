@@ -13,7 +13,8 @@ from pyspark.sql import DataFrameWriter
 from codeloom.analysis.reaching_definitions import reaching_definitions
 from codeloom.jobs import proofs
 from codeloom.jobs.pipeline import Pipeline
-from codeloom.operators import audit, sweep, syntax, topic_upkeep
+from codeloom.operators import audit, revisions, sweep, syntax, topic_upkeep
+from codeloom.operators.code_graph import CodeGraph
 from codeloom.operators.discovery import kept_files
 from codeloom.plans import skew, traversal
 from codeloom.plans.staging import stage
@@ -208,3 +209,13 @@ def test_a_backfill_stores_nodes_in_order_without_sorting_them(spark, tmp_path,
     stored = rows_of(pipeline.stores.nodes.read().selectExpr("input_file_name() AS part", "file_id"))
     assert len(stored) == 150
     assert all(a["file_id"] <= b["file_id"] for a, b in zip(stored, stored[1:]) if a["part"] == b["part"])
+
+
+def test_only_huge_files_shuffle_their_ids_again_for_the_same_fingerprint(spark, monkeypatch):
+    graph, staged = CodeGraph(kept_files(tree_of(spark, {"long.py": b"x = 1\n" * 400, "empty.py": b""}))), []
+    monkeypatch.setattr(revisions, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    uncut = rows_of(revisions.compare_parses(graph, graph))
+    assert [len(row.text) for row in staged[-1].collect()] == [64] * 3
+    monkeypatch.setattr(revisions, "MAX_UNCUT_IDS", 1000)
+    assert_same_rows(revisions.compare_parses(graph, graph), uncut)
+    assert staged[-1].count() == 33
