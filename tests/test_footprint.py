@@ -1,5 +1,6 @@
 """Large jobs keep wide rows out of shuffles, and leave little on disk."""
 
+import gc
 import gzip
 import json
 import random
@@ -7,6 +8,7 @@ import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -219,3 +221,11 @@ def test_only_huge_files_shuffle_their_ids_again_for_the_same_fingerprint(spark,
     monkeypatch.setattr(revisions, "MAX_UNCUT_IDS", 1000)
     assert_same_rows(revisions.compare_parses(graph, graph), uncut)
     assert staged[-1].count() == 33
+
+
+def test_the_parser_seldom_searches_for_cycles():
+    files = pa.record_batch({"path": ["a.py"], "id": ["a"], "hash": ["h"], "bytes": [b"x = f(1)\n" * 3000]})
+    gc.collect()
+    threshold, searches = gc.get_threshold(), gc.get_stats()[0]["collections"]
+    assert sum(map(len, syntax._parse_batches({"node_id": "string"}, iter([files])))) == 21_001
+    assert gc.get_stats()[0]["collections"] - searches <= 2 and gc.get_threshold() == threshold
