@@ -18,7 +18,7 @@ from codeloom.plans.staging import stage
 from codeloom.sources import filesystem
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.message_formats import COMPACTED_TOPICS, TOPICS
-from codeloom.sources.outputs import Output, read_summary, write_summary, write_table
+from codeloom.sources.outputs import Output, read_summary, write_parquet, write_summary, write_table
 from codeloom.sources.schemas import EDGE_KEY, NODE, POSITION
 from codeloom.sources.stores import Stores
 from codeloom.sources.topics import FolderTopics, TopicReader, Topics
@@ -49,7 +49,7 @@ def cut_and_recover(topics: FolderTopics, path: str, now: datetime | None = None
     spark, record = topics.spark, Output(topics.spark, f"{path}/uncut")
     if not any(record.versions()) or filesystem.exists(spark, f"{record.current_path()}/_REPORTED"):
         with record.new_version() as version:
-            _tally(topics, "messages_before").write.parquet(f"{version.path}/elements")
+            write_parquet(_tally(topics, "messages_before"), f"{version.path}/elements")
             filesystem.write_json(spark, f"{version.path}/summary.json", _sizes(topics))
     cut_topics(topics, now)
     stores = _rebuilt(topics, f"{path}/stores")

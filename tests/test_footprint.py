@@ -229,3 +229,12 @@ def test_the_parser_seldom_searches_for_cycles():
     threshold, searches = gc.get_threshold(), gc.get_stats()[0]["collections"]
     assert sum(map(len, syntax._parse_batches({"node_id": "string"}, iter([files])))) == 21_001
     assert gc.get_stats()[0]["collections"] - searches <= 2 and gc.get_threshold() == threshold
+
+
+def test_cutting_a_topic_shuffles_its_values_once(spark):
+    sent = spark.range(40).selectExpr(
+        "id DIV 2 AS msg_offset", "0 AS msg_partition", "id DIV 20 AS msg_key", "id DIV 2 AS msg_value"
+    )
+    kept = topic_upkeep.cut(schemas.conform(sent, {"topic": "string", **schemas.MESSAGE}), message_formats.NODES)
+    assert len(inputs_of("Exchange", plan_of(kept))) == 1
+    assert sorted((row.msg_key, row.msg_value) for row in kept.collect()) == [("0", "9"), ("1", "19")]
