@@ -20,10 +20,11 @@ from codeloom.operators.code_graph import CodeGraph
 from codeloom.operators.discovery import kept_files
 from codeloom.plans import skew, traversal
 from codeloom.plans.staging import stage
+from codeloom.queries import sql, streams
 from codeloom.sources import databases, event_files, message_formats, schemas
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.stores import Stores, merge_messages
-from tests.support.tables import assert_same_rows, frame, rows_of, tree_of
+from tests.support.tables import assert_same_rows, frame, rows_of, run_sql, tree_of
 
 
 def plan_of(rows):
@@ -238,3 +239,9 @@ def test_cutting_a_topic_shuffles_its_values_once(spark):
     kept = topic_upkeep.cut(schemas.conform(sent, {"topic": "string", **schemas.MESSAGE}), message_formats.NODES)
     assert len(inputs_of("Exchange", plan_of(kept))) == 1
     assert sorted((row.msg_key, row.msg_value) for row in kept.collect()) == [("0", "9"), ("1", "19")]
+
+
+def test_edges_are_streamed_in_without_shuffling_them(spark, data_dir, plans):
+    expected = run_sql(data_dir, sql.restatement("edge_stream_upsert"))
+    assert_same_rows(streams.edge_stream_upsert(spark, data_dir), expected)
+    assert "edge_id" not in shuffled(*plans)
