@@ -245,3 +245,9 @@ def test_edges_are_streamed_in_without_shuffling_them(spark, data_dir, plans):
     expected = run_sql(data_dir, sql.restatement("edge_stream_upsert"))
     assert_same_rows(streams.edge_stream_upsert(spark, data_dir), expected)
     assert "edge_id" not in shuffled(*plans)
+
+
+def test_a_maintenance_cycle_shuffles_no_node_properties(spark, data_dir, plans):
+    expected = run_sql(data_dir, sql.restatement("drain_and_sweep"))
+    assert_same_rows(streams.drain_and_sweep(spark, data_dir), expected)
+    assert "code_line" not in shuffled(*plans)
