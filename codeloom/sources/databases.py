@@ -12,6 +12,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from codeloom.plans.grouping import union_all
+from codeloom.plans.sieve import matching
+from codeloom.plans.sizing import fits_broadcast
 from codeloom.sources.keyed_table import KeyedTable
 from codeloom.sources.schemas import DOCUMENT, EDGE, EDGE_COUNT_COLUMNS, NODE, Schema
 
@@ -129,27 +131,30 @@ class FolderGraph:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._nodes = KeyedTable(spark, f"{path}/nodes", NODE_RECORD, ["id"])
         self._edges = KeyedTable(spark, f"{path}/edges", EDGE_RECORD, ["id", "src_id", "dst_id"])
-        # Ends have a table of their own, so that nodes and edges can be merged at the same time.
+        # Ends that come before their node have their own table, so that nodes and edges can be merged side by side.
         self._ends = KeyedTable(spark, f"{path}/ends", {"id": "string"}, ["id"])
 
     def merge_nodes(self, records: DataFrame) -> None:
-        self._nodes.upsert(records)
+        self._nodes.apply(records)
 
     def merge_edges(self, records: DataFrame) -> None:
-        self._ends.upsert(records.selectExpr("explode(array(src_id, dst_id)) AS id").distinct())
-        self._edges.upsert(records)
+        ends, nodes = records.selectExpr("explode(array(src_id, dst_id)) AS id").distinct(), self._nodes.read()
+        if fits_broadcast(records):
+            nodes = nodes.join(ends, "id", "left_semi")
+        self._ends.upsert(ends.join(nodes, "id", "left_anti"))
+        self._edges.apply(records)
 
     def delete_edges(self, keys: DataFrame) -> None:
-        self._edges.delete(keys)
+        self._edges.apply(keys, deleted=True)
 
     def delete_nodes(self, keys: DataFrame) -> None:
-        self._ends.delete(keys)
-        self._nodes.delete(keys)
+        self._ends.apply(keys, deleted=True)
+        self._nodes.apply(keys, deleted=True)
 
     def records(self) -> DataFrame:
         """Every node and edge, with its non-null properties as sorted ``name=value`` texts."""
-        nodes, ends = self._nodes.read(), ("src_id", "dst_id")
-        nodes = union_all([nodes, self._ends.read().join(nodes, "id", "left_anti")])
+        nodes, early, ends = self._nodes.read(), self._ends.read(), ("src_id", "dst_id")
+        nodes = union_all([nodes, early.join(matching(nodes.select("id"), early), "id", "left_anti")])
         edge_properties = [name for name in EDGE_RECORD if name not in ends]
         edges = _listing(self._edges.read(), EDGE_LABEL, ["id", *ends], _texts(edge_properties))
         return _listing(nodes, NODE_LABEL, ["id", "''", "''"], _texts(list(NODE_RECORD))).union(edges)

@@ -19,7 +19,10 @@ from codeloom.sources.databases import (
 
 @dataclass(frozen=True)
 class Mirror:
-    """Takes rows of the stores, and returns how many records it sent. Either database may be absent."""
+    """Takes rows of the stores, and returns how many records it sent. Either database may be absent.
+
+    Nodes and edges are not copied before they are sent, so they should come from a store or a staged table.
+    """
 
     graph: GraphDatabase | None = None
     documents: DocumentDatabase | None = None
@@ -37,7 +40,7 @@ class Mirror:
 
     def merge_documents(self, documents: DataFrame) -> int:
         """Upsert documents, of which there must be one per file."""
-        return _send(self.documents.merge_documents, document_records(documents)) if self.documents else 0
+        return _stage_and_send(self.documents.merge_documents, document_records(documents)) if self.documents else 0
 
     def delete_elements(self, elements: DataFrame) -> int:
         """Delete what a sweep listed, edges before nodes."""
@@ -50,10 +53,16 @@ class Mirror:
     def delete_documents(self, documents: DataFrame) -> int:
         """Delete the documents of these files."""
         files = documents.select("file_id").distinct()
-        return _send(self.documents.delete_documents, files) if self.documents else 0
+        return _stage_and_send(self.documents.delete_documents, files) if self.documents else 0
 
 
 def _send(write: Callable[[DataFrame], None], records: DataFrame) -> int:
+    if count := records.count():
+        write(records)
+    return count
+
+
+def _stage_and_send(write: Callable[[DataFrame], None], records: DataFrame) -> int:
     """Staging gives the count, and lets a task that the database turned away retry without recomputing."""
     staged = stage_measured(records, "count(*) AS records")
     if staged.metrics["records"]:

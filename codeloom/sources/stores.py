@@ -192,22 +192,23 @@ class Stores:
         return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, sort_by="file_id")
 
 
-def merge_messages(table: KeyedTable, rows: DataFrame, first_offset: int) -> None:
+def merge_messages(table: KeyedTable, rows: DataFrame, first_offset: int) -> DataFrame:
     """Upsert the latest of the staged ``rows`` per key, unless the table holds a later message.
 
     ``first_offset`` is the smallest offset among ``rows``. Only stored rows from there on can
     be later, so while a topic is consumed in order Parquet statistics skip nearly all of them.
     A batch that is about as large as a small table is merged with it into a new full copy.
     Of a large batch only keys and positions are shuffled.
+
+    Returns those of the ``rows`` that are now stored. They are the same when merged a second time.
     """
     if is_worth_masking(rows):
-        table.merge(rows, POSITION)
-        return
+        return table.merge(rows, POSITION)
     rows = schemas.conform(rows, table.schema)
     if estimated_bytes(rows) >= REWRITE_SHARE * table.size_in_bytes():
-        table.replace(last_per_key(rows.unionByName(table.read()), table.key, POSITION))
-        return
+        merged = table.replace(last_per_key(rows.unionByName(table.read()), table.key, POSITION))
+        return merged.where(f"msg_offset >= {first_offset}").join(rows.select(*POSITION), list(POSITION), "left_semi")
     recent = table.read().where(f"msg_offset >= {first_offset}")
     rivals = recent.selectExpr(*table.key, f"{_POSITION} AS stored")
     latest = last_per_key(rows, table.key, POSITION).join(rivals, table.key, "left")
-    table.upsert(latest.where(f"stored IS NULL OR {_POSITION} >= stored"))
+    return table.upsert(latest.where(f"stored IS NULL OR {_POSITION} >= stored"))

@@ -61,9 +61,9 @@ class GraphIngest(StreamJob):
             writes.append(partial(merge_messages, self.table, usable(batch.rows), counts["first_offset"]))
         if counts["unusable"]:
             writes.append(partial(self.dead_letters.upsert, _unusable(batch.rows).distinct()))
-        run_together(self.spark, *writes)
+        written = run_together(self.spark, *writes)
         if self.forward:
-            counts["forwarded"] = self.forward(_written_by(batch, self.table))
+            counts["forwarded"] = self.forward(written[0]) if counts["usable"] else 0
         return counts
 
 

@@ -106,9 +106,11 @@ class SaveReplay(StreamJob):
     def _write_graph(self, graph: CodeGraph, files: DataFrame) -> None:
         """Upsert, then sweep. No element has the hash of broken content or of a deletion."""
         nodes, edges = self.stores.nodes, self.stores.edges
-        run_together(self.spark, lambda: nodes.upsert(graph.nodes), lambda: edges.upsert(graph.edges))
-        self.stores.mirror.merge_nodes(graph.nodes)
-        self.stores.mirror.merge_edges(graph.edges)
+        new_nodes, new_edges = run_together(
+            self.spark, lambda: nodes.upsert(graph.nodes), lambda: edges.upsert(graph.edges)
+        )
+        self.stores.mirror.merge_nodes(new_nodes)
+        self.stores.mirror.merge_edges(new_edges)
         current = files.selectExpr("file_id", "coalesce(last.content_hash, '') AS content_hash")
         self.stores.delete_elements(
             superseded_elements(nodes.read(), edges.read(), current), are_unloaded=True

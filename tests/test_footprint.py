@@ -23,7 +23,9 @@ from codeloom.plans.staging import stage
 from codeloom.queries import sql, streams
 from codeloom.sources import databases, event_files, message_formats, schemas
 from codeloom.sources.keyed_table import KeyedTable
+from codeloom.sources.mirror import Mirror
 from codeloom.sources.stores import Stores, merge_messages
+from codeloom.streaming import ingest
 from tests.support.tables import assert_same_rows, frame, rows_of, run_sql, tree_of
 
 
@@ -251,3 +253,33 @@ def test_a_maintenance_cycle_shuffles_no_node_properties(spark, data_dir, plans)
     expected = run_sql(data_dir, sql.restatement("drain_and_sweep"))
     assert_same_rows(streams.drain_and_sweep(spark, data_dir), expected)
     assert "code_line" not in shuffled(*plans)
+
+
+def test_forwarded_edges_are_written_once_and_only_missing_ends_are_kept(spark, tmp_path, plans):
+    def edges(start, end, kind):
+        columns = ("id AS edge_id", "id AS src_id", "id + 1 AS dst_id", f"'{kind}' AS edge_type")
+        return stage(schemas.conform(spark.range(start, end).selectExpr(*columns), schemas.EDGE))
+
+    def ids_written(table):
+        return spark.read.schema("id string").parquet(f"{tmp_path}/{table}/v*")
+
+    graph, first, second = databases.FolderGraph(spark, str(tmp_path)), edges(0, 40, "AST"), edges(35, 45, "CFG")
+    mirror = Mirror(graph)
+    mirror.merge_nodes(schemas.conform(spark.range(44).toDF("node_id"), schemas.NODE))
+    assert [mirror.merge_edges(first), mirror.merge_edges(second)] == [40, 10]
+    assert [ids_written("edges").count(), ids_written("ends").distinct().count()] == [50, 2]
+    assert sorted(row["properties"] for row in rows_of(graph.records())) == sorted(
+        [[f"id={n}"] for n in range(46)] + [[f"id={n}", "type=AST" if n < 35 else "type=CFG"] for n in range(45)]
+    )
+
+
+def test_the_winners_of_a_batch_are_forwarded_without_a_shuffle(spark, tmp_path, plans):
+    layout = schemas.NODE | {"topic": "string", **schemas.MESSAGE, "reason": "string"}
+    stores, forwarded = Stores(spark, str(tmp_path)), []
+    letters = stores.dead_letters(message_formats.NODES)
+    for sent in ([("a", 5, 0), ("b", 1, 0)], *[[("a", 2, 0), ("b", 3, 0), ("b", 4, 0), ("b", 4, 0)]] * 2):
+        batch = schemas.conform(frame(spark, sent, "node_id string, msg_offset bigint, msg_partition int"), layout)
+        ingest.GraphIngest(batch, stores.nodes, letters, str(tmp_path), forwarded.append).apply(batch, 0)
+    winners = [sorted(map(tuple, rows.select("node_id", "msg_offset").collect())) for rows in forwarded]
+    assert winners == [[("a", 5), ("b", 1)], [("b", 4)], [("b", 4)]]
+    assert not shuffled(*map(plan_of, forwarded))
