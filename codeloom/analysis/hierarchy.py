@@ -18,6 +18,9 @@ from codeloom.plans.traversal import all_origins
 
 Order = list[str] | None
 
+# Classes are put in order a few at a time, whose families have about so many members together.
+MEMBERS_PER_BATCH = 20_000
+
 # A base, or what is left of it without its subscripts: the path of its class, and its place there.
 _BASE = r"r'^(.*:ClassDef)/bases\[(\d+)\]:(?:Subscript/value\[0\]:)*+\w+$'"
 
@@ -93,7 +96,7 @@ def _declared_bases(syntax: DataFrame) -> DataFrame:
 
 
 def _linearise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _bounded(batches):
         orders: dict[str, Order] = {}
         for family in batch["family"]:
             unordered = {member: bases for member, bases in family.as_py() if member not in orders}
@@ -107,6 +110,16 @@ def _linearise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"class_id": batch["class_id"], "classes": found})
 
 
+def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        start = members = 0
+        for end, family in enumerate(batch["family"], 1):
+            members += len(family)
+            if members >= MEMBERS_PER_BATCH or end == batch.num_rows:
+                yield batch[start:end]
+                start, members = end, 0
+
+
 def _merge(own: str, orders: Sequence[Order]) -> Order:
     """C3: again and again, take the first head of an order that no order still has further back."""
     if None in orders:

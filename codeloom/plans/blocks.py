@@ -24,19 +24,20 @@ def fits_one_block(row_count: int) -> bool:
 
 
 def map_blocks(
-    rows: DataFrame, combine: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame, combine: Callable[[pa.RecordBatch], pa.RecordBatch | Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Apply ``combine`` to consecutive blocks of each partition, and add each one's ``block_id``.
 
     If the rows have a ``locality``, a block ends where that changes, unless one of them fills it.
-    ``combine`` does not see that column.
+    ``combine`` does not see that column. It may yield a large result in parts.
     """
     block_rows = ROWS_PER_BLOCK
 
     def combine_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block_id, block in zip(count(TaskContext.get().partitionId() << 32), _blocks(batches, block_rows)):
             combined = combine(block.select([name for name in block.schema.names if name != "locality"]))
-            yield combined.append_column("block_id", pa.array(np.full(combined.num_rows, block_id)))
+            for part in [combined] if isinstance(combined, pa.RecordBatch) else combined:
+                yield part.append_column("block_id", pa.array(np.full(part.num_rows, block_id)))
 
     return rows.mapInArrow(combine_partition, f"{schema}, block_id bigint")
 
@@ -107,10 +108,12 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.R
         if size >= block_rows:
             rows = pa.concat_batches(block)
             end = _last_boundary(rows)
+            # The rest is copied, because a slice would keep the whole block alive.
+            block, size = [pa.concat_batches([rows.slice(end)])], size - end
             yield rows.slice(0, end)
-            block, size = [rows.slice(end)], size - end
     if size:
-        yield pa.concat_batches(block)
+        rows, block = pa.concat_batches(block), []
+        yield rows
 
 
 def _last_boundary(rows: pa.RecordBatch) -> int:

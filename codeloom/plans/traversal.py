@@ -19,6 +19,7 @@ Their state is one table of (``vertex``, ``via``, ``origin``, ``hops``, ``fresh`
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -35,6 +36,8 @@ from codeloom.plans.staging import Staged, stage, stage_measured
 TILING_THRESHOLD = 200_000_000
 # A block that fans out more than this leaves the rest to the passes, which spread it evenly.
 STEPS_PER_BLOCK = 2_000_000
+# A block's paths are kept as numbers, and spelled out only so many at a time.
+ROWS_PER_BATCH = 10_000
 
 _PATH = ("vertex", "origin", "hops")
 _UNREACHED = np.iinfo(np.int64).max
@@ -140,22 +143,39 @@ def _keep_best(rows: DataFrame, every_origin: bool) -> Staged:
     )
 
 
-def _search_block(hops_per_link: int, every_origin: bool, block: pa.RecordBatch) -> pa.RecordBatch:
+def _search_block(hops_per_link: int, every_origin: bool, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The block's links and the paths that follow from its rows alone, each with its piece."""
-    ways, seeds = block.filter(block["via"].is_valid()), block.filter(block["via"].is_null())
-    ids = pa.concat_arrays([ways["via"], ways["vertex"], seeds["vertex"]]).dictionary_encode()
-    sources, targets, starts = np.split(ids.indices.to_numpy().astype(np.int64), [len(ways), 2 * len(ways)])
-    names = seeds["origin"].unique().sort()
-    known = (starts, pc.index_in(seeds["origin"], names).to_numpy(), seeds["hops"].to_numpy())
+    is_link = block["via"].is_valid().to_numpy(zero_copy_only=False)
+    ways, seeds = np.flatnonzero(is_link), np.flatnonzero(~is_link)
+    via, vertex = pa.chunked_array([block["via"], block["vertex"]]).dictionary_encode().chunks
+    origin, ids = block["origin"].dictionary_encode(), vertex.dictionary
+    names, ranks = origin.dictionary.sort(), pc.rank(origin.dictionary).to_numpy().astype(np.int64) - 1
+    sources, targets = _codes(via, ways), _codes(vertex, ways)
+    known = (_codes(vertex, seeds), ranks[_codes(origin, seeds)], block["hops"].take(seeds).to_numpy())
     expand = _every_origin if every_origin else partial(_nearest_origin, hops_per_link)
-    (vertices, origins, hops), waiting = expand(Links(sources, targets, len(ids.dictionary)), np.array(known))
+    (vertices, origins, hops), waiting = expand(Links(sources, targets, len(ids)), np.array(known))
 
-    columns = [ids.dictionary.take(vertices), pa.nulls(len(hops)), names.take(origins), hops.astype(np.int32)]
-    rows = pa.concat_batches([ways, pa.record_batch(columns, block.schema)])
-    roots = lowest_connected(sources, targets, len(ids.dictionary))
-    pieces = roots[np.append(targets, vertices)]
-    cut_short = np.isin(pieces, roots[waiting])
-    return rows.append_column("piece_no", pa.array(pieces)).append_column("is_cut_short", pa.array(cut_short))
+    roots = lowest_connected(sources, targets, len(ids))
+    is_cut_short = np.isin(roots, roots[waiting])
+
+    def with_piece(rows: pa.RecordBatch, ends: np.ndarray) -> pa.RecordBatch:
+        rows = rows.append_column("piece_no", pa.array(roots[ends]))
+        return rows.append_column("is_cut_short", pa.array(is_cut_short[ends]))
+
+    for part in _parts(len(ways)):
+        yield with_piece(block.take(ways[part]), targets[part])
+    for part in _parts(len(hops)):
+        ends = vertices[part]
+        columns = [ids.take(ends), pa.nulls(len(ends)), names.take(origins[part]), hops[part].astype(np.int32)]
+        yield with_piece(pa.record_batch(columns, block.schema), ends)
+
+
+def _codes(encoded: pa.DictionaryArray, places: np.ndarray) -> np.ndarray:
+    return encoded.indices.take(places).to_numpy().astype(np.int64)
+
+
+def _parts(rows: int) -> Iterator[slice]:
+    return (slice(start, start + ROWS_PER_BATCH) for start in range(0, rows, ROWS_PER_BATCH))
 
 
 def _nearest_origin(hops_per_link: int, links: Links, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,16 +191,33 @@ def _nearest_origin(hops_per_link: int, links: Links, seeds: np.ndarray) -> tupl
 
 def _every_origin(links: Links, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Likewise, breadth first over pairs of origin and vertex, with one hop per link."""
-    width, steps_left, seen, paths = len(links.degrees), STEPS_PER_BLOCK, set(), []
+    width, steps_left, seen, paths = len(links.degrees), STEPS_PER_BLOCK, _NumberSet(), []
     while seeds.size:
         hops = seeds[2].min()
         (vertices, origins, _), later = seeds[:, seeds[2] == hops], seeds[:, seeds[2] > hops]
-        new = set((origins * width + vertices).tolist()) - seen
-        origins, vertices = np.divmod(np.fromiter(new, np.int64, len(new)), width)
+        new = seen.add(origins * width + vertices)
+        origins, vertices = np.divmod(new, width)
         if (steps_left := steps_left - links.degrees[vertices].sum()) < 0:
             break
-        seen |= new
         paths.append([vertices, origins, np.full(len(new), hops)])
         places, targets = links.follow(vertices)
         seeds = np.hstack([later, [targets, origins[places], np.full(len(places), hops + 1)]])
     return np.hstack([*paths, seeds]), seeds[0]
+
+
+class _NumberSet:
+    """Eight bytes per number. Recent ones have a short array of their own, so that adding a few is cheap."""
+
+    def __init__(self) -> None:
+        self._older = self._recent = np.array([_UNREACHED])
+
+    def add(self, numbers: np.ndarray) -> np.ndarray:
+        """Add ``numbers``, and return those that are new."""
+        new = np.unique(numbers)
+        for known in (self._older, self._recent):
+            new = new[known[known.searchsorted(new)] != new]
+        self._recent = np.sort(np.append(self._recent, new), kind="stable")
+        if len(self._recent) > ROWS_PER_BATCH:
+            self._older = np.sort(np.append(self._older, self._recent), kind="stable")
+            self._recent = np.array([_UNREACHED])
+        return new

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from codeloom.analysis import hierarchy
 from codeloom.analysis.reaching_definitions import reaching_definitions
 from codeloom.jobs import proofs
 from codeloom.jobs.pipeline import Pipeline
@@ -283,3 +284,24 @@ def test_the_winners_of_a_batch_are_forwarded_without_a_shuffle(spark, tmp_path,
     winners = [sorted(map(tuple, rows.select("node_id", "msg_offset").collect())) for rows in forwarded]
     assert winners == [[("a", 5), ("b", 1)], [("b", 4)], [("b", 4)]]
     assert not shuffled(*map(plan_of, forwarded))
+
+
+def test_a_block_that_fans_out_spells_out_its_paths_in_small_batches():
+    names = [f"{number:024}" for number in range(300)]
+    columns = [names + names[1:] + names[:1], [None] * 300 + names, names + [None] * 300, [0] * 300 + [1] * 300]
+    ring = pa.record_batch(columns, ["vertex", "via", "origin", "hops"])
+    parts = list(traversal._search_block(1, True, ring))
+    assert max(map(len, parts)) <= 10_000
+    paths = [row for part in parts for row in part.to_pylist() if row["origin"]]
+    found = sorted((int(row["origin"]), int(row["vertex"]), row["hops"]) for row in paths)
+    assert found == [(origin, vertex, (vertex - origin) % 300) for origin in range(300) for vertex in range(300)]
+
+
+def test_deep_families_are_put_in_order_a_few_at_a_time():
+    names = [str(number) for number in range(400)]
+    bases = [(name, names[:number][-1:]) for number, name in enumerate(names)]
+    families = pa.array([bases[: number + 1] for number in range(400)], pa.map_(pa.string(), pa.list_(pa.string())))
+    parts = list(hierarchy._linearise(iter([pa.record_batch({"class_id": names, "family": families})])))
+    assert max(len(part["classes"].flatten()) for part in parts) < 21_000
+    found = [row for part in parts for row in part.to_pylist()]
+    assert found == [{"class_id": name, "classes": names[number::-1]} for number, name in enumerate(names)]
