@@ -14,8 +14,11 @@ from codeloom.functions import ids
 from codeloom.operators import metadata
 from codeloom.operators.code_graph import CodeGraph
 from codeloom.operators.discovery import kept_files
+from codeloom.operators.edges import ALL_INPUT, all_edges, external_symbols
 from codeloom.operators.syntax import syntax_rows
 from codeloom.plans.grouping import summarise, union_all
+from codeloom.plans.masks import KEY_DIGEST, key_digest
+from codeloom.plans.sieve import matching
 from codeloom.plans.skew import lookup_join
 from codeloom.plans.staging import stage
 from codeloom.sources.schemas import EDGE_COUNT_COLUMNS, Schema, ddl
@@ -33,6 +36,7 @@ _DIGEST: Schema = {
     "digest": "string",
 }
 _ELEMENT = ["element_kind", "element_id", "element_type", "file_id"]
+_KINDS = {"nodes": "is_node", "edges": "NOT is_node"}
 _FATES = {"survived": "in_old AND in_new", "stale": "NOT in_new", "new": "NOT in_old"}
 _SUMMARY_METRICS = {
     "files": "int(loc IS NOT NULL)",
@@ -64,26 +68,16 @@ def element_changes(old: CodeGraph, new: CodeGraph) -> DataFrame:
 
 
 def id_survival(manifest_changes: DataFrame, old: CodeGraph, new: CodeGraph) -> DataFrame:
-    """Per path of a manifest diff, how many node and edge ids survive, go stale or are new."""
-    sides = union_all(
-        graph.elements.selectExpr("file_id", "element_kind", "element_id", f"{is_new} AS is_new")
-        for graph, is_new in ((old, False), (new, True))
-    )
-    presence = summarise(
-        sides,
-        ["element_id", "element_kind", "file_id"],
-        "bool_or(NOT is_new) AS in_old",
-        "bool_or(is_new) AS in_new",
-    )
-    counts = summarise(
-        presence,
-        ["file_id"],
-        *(
-            f"count_if(element_kind = '{kind}' AND {condition}) AS {kind}s_{fate}"
-            for kind in ("node", "edge")
-            for fate, condition in _FATES.items()
-        ),
-    )
+    """Per path of a manifest diff, how many node and edge ids survive, go stale or are new.
+
+    All ids of both graphs are folded into a 128-bit digest per file where they are derived. Only the
+    files whose digests disagree have their ids shuffled and matched one by one.
+    """
+    tallies = stage(_tally_ids(_ids_of_both(old.syntax, new.syntax)))
+    unsettled = stage(tallies.where("NOT is_settled").select("file_id"))
+    parts = (stage(matching(graph.syntax.select(*dict.fromkeys(ALL_INPUT)), unsettled)) for graph in (old, new))
+    matched = _match_ids(_ids_of_both(*parts))
+    counts = matched.join(unsettled, "file_id", "left_semi").unionByName(tallies.where("is_settled").drop("is_settled"))
     return (
         manifest_changes.join(counts, "file_id", "left")
         .fillna(0)
@@ -146,6 +140,63 @@ def compare_parses(first: CodeGraph, second: CodeGraph) -> DataFrame:
     )
 
 
+def _ids_of_both(old_syntax: DataFrame, new_syntax: DataFrame) -> DataFrame:
+    """Every node and edge id of two parses. A file has each id once per parse, unless it was given twice."""
+    return union_all(
+        rows.selectExpr(
+            "file_id",
+            f"{kind}_id AS element_id",
+            f"{kind == 'node'} AS is_node",
+            f"{is_root} AS is_root",
+            f"{is_new} AS is_new",
+        )
+        for syntax, is_new in ((old_syntax, False), (new_syntax, True))
+        for rows, kind, is_root in (
+            (syntax, "node", "parent_type IS NULL"),
+            (external_symbols(syntax.drop("rel_path", "file_hash")), "node", "false"),
+            (all_edges(syntax), "edge", "false"),
+        )
+    )
+
+
+def _tally_ids(elements: DataFrame) -> DataFrame:
+    """The fates per file, which hold if it ``is_settled``: it has the same ids in both parses, or is in only one."""
+    totals = summarise(
+        elements.selectExpr("*", *key_digest(["is_node", "element_id"])),
+        ["file_id"],
+        "count_if(is_node) AS nodes",
+        "count_if(NOT is_node) AS edges",
+        "count_if(is_root AND NOT is_new) AS old_roots",
+        "count_if(is_root AND is_new) AS new_roots",
+        " AND ".join(f"bit_xor({half}) = 0" for half in KEY_DIGEST) + " AS cancels_out",
+    )
+    return totals.selectExpr("*", "old_roots > 0 AS in_old", "new_roots > 0 AS in_new").selectExpr(
+        "file_id",
+        "old_roots + new_roots = 1 OR old_roots = 1 AND new_roots = 1 AND cancels_out AS is_settled",
+        *(
+            f"if({condition}, {kind} DIV (old_roots + new_roots), 0) AS {kind}_{fate}"
+            for kind in _KINDS
+            for fate, condition in _FATES.items()
+        ),
+    )
+
+
+def _match_ids(elements: DataFrame) -> DataFrame:
+    """The fates per file, from the fate of each id."""
+    key = ["element_id", "is_node", "file_id"]
+    # The two rows of an id come from different tasks, so nothing could be combined before the shuffle.
+    presence = summarise(elements.repartition(*key), key, "bool_or(NOT is_new) AS in_old", "bool_or(is_new) AS in_new")
+    return summarise(
+        presence,
+        ["file_id"],
+        *(
+            f"count_if({is_of_kind} AND {condition}) AS {kind}_{fate}"
+            for kind, is_of_kind in _KINDS.items()
+            for fate, condition in _FATES.items()
+        ),
+    )
+
+
 def _fingerprints(graph: CodeGraph, large_files: DataFrame) -> DataFrame:
     """Per file, the number and the SHA-256 of its sorted node ids and edge ids.
 

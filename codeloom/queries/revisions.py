@@ -29,7 +29,7 @@ def element_id_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every node and edge of the files that a revision edited."""
     trees = read_tables(spark, data_dir, *_TREES)
     edited = stage(edited_paths(*trees))
-    return revisions.element_changes(*proofs.parse_both(*(listed_files(t, edited) for t in trees)))
+    return revisions.element_changes(*proofs.parse_both(*(listed_files(t, edited) for t in trees), with_lines=True))
 
 
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
