@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeloom.functions.sql import quote
-from codeloom.plans.grouping import count_by, summarise, with_totals
+from codeloom.plans.grouping import count_by, summarise, union_all, with_totals
 from codeloom.plans.ordering import first_distinct, with_rank
+from codeloom.plans.sieve import split
 from codeloom.plans.skew import lookup_join
 from codeloom.plans.staging import stage
 from codeloom.sources.schemas import EDGE, EDGE_KEY, NODE
@@ -34,17 +35,23 @@ def edge_ends(edges: DataFrame) -> DataFrame:
 
 
 def with_known_ends(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """A store's edges, telling for each end whether it is a stored node or only a placeholder."""
-    flagged = edges
+    """A store's edges, telling for each end whether it is a stored node or only a placeholder.
+
+    The placeholders are found from ids alone. Only the edges that may touch one take part in a join.
+    """
+    ends = edges.selectExpr("explode(array(src_id, dst_id)) AS node_id").distinct()
+    placeholders = stage(ends.join(nodes, "node_id", "left_anti"))
+    suspects, others = split(edges, *(([end], placeholders.toDF(end)) for end in ("src_id", "dst_id")))
+    flagged = suspects
     for end in ("src", "dst"):
-        known = nodes.selectExpr(f"node_id AS {end}_id", f"true AS {end}_known")
-        flagged = lookup_join(flagged, known, [f"{end}_id"], "left", keys_like=edges)
-    return flagged.selectExpr(
+        missing = placeholders.selectExpr(f"node_id AS {end}_id", f"true AS {end}_missing")
+        flagged = lookup_join(flagged, missing, [f"{end}_id"], "left", keys_like=suspects)
+    return union_all([flagged, others]).selectExpr(
         *EDGE_KEY,
         "edge_type",
         *_GENERATION,
-        "src_known IS true AS src_known",
-        "dst_known IS true AS dst_known",
+        "src_id IS NOT NULL AND src_missing IS NULL AS src_known",
+        "dst_id IS NOT NULL AND dst_missing IS NULL AS dst_known",
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from codeloom.plans import skew
 from codeloom.plans.grouping import summarise
 from codeloom.plans.sizing import estimated_bytes, fits_broadcast
-from codeloom.plans.staging import stage
+from codeloom.plans.staging import stage, stage_measured
 
 ADDRESS = {"row_file": "bigint", "row_no": "bigint"}
 KEY_DIGEST = ["key_high", "key_low"]
@@ -24,6 +24,8 @@ MIN_BYTES = 256 << 10
 WORDS_PER_CHUNK = 16
 # Some 50 MB, which cover over 250 million rows. A larger mask is joined like any other table.
 MAX_BROADCAST_CHUNKS = 1 << 18
+# The hashes of up to so many repeated rows are broadcast.
+MAX_REPEATED_ROWS = 1 << 20
 
 
 def is_worth_masking(rows: DataFrame) -> bool:
@@ -79,9 +81,27 @@ def unmasked(rows: DataFrame, mask: DataFrame, chunks: int) -> DataFrame:
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Like ``rows.distinct()``, for rows that are much wider than a digest."""
+    """Like ``rows.distinct()``, for rows that are much wider than a digest and can be read several times.
+
+    A row whose hash occurs once has no copy and stays where it is. The others are staged, so that
+    a mask can drop the copies. Only if they are very many is the whole table staged.
+    """
     if not is_worth_masking(rows) or any(kind not in ("string", "int", "bigint") for _, kind in rows.dtypes):
         return rows.distinct()
+    hashed = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
+    # Nearly all hashes occur once, so counting them before the shuffle would only widen them.
+    counts = summarise(hashed.select("row_hash").repartition("row_hash"), ["row_hash"], "count(*) AS times")
+    repeated = stage_measured(counts.where("times > 1"), "coalesce(sum(times), 0) AS rows")
+    if not repeated.metrics["rows"]:
+        return rows
+    if repeated.metrics["rows"] > MAX_REPEATED_ROWS:
+        return _without_copies(rows)
+    hashes = F.broadcast(repeated.rows.select("row_hash"))
+    single, alike = (hashed.join(hashes, "row_hash", how).drop("row_hash") for how in ("left_anti", "left_semi"))
+    return single.union(_without_copies(alike))
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
     addressed = with_address(stage(rows))
     copies = stage(as_mask(outranked(addressed.selectExpr(*key_digest(rows.columns), *ADDRESS))))
     return unmasked(addressed, copies, copies.count()).drop(*ADDRESS)

@@ -25,22 +25,27 @@ def sift(rows: DataFrame, *wanted: Wanted) -> DataFrame:
     The tables share one filter. If Spark would broadcast them all anyway, or if they overfill the
     filter, the rows are returned as they are.
     """
+    return split(rows, *wanted)[0]
+
+
+def split(rows: DataFrame, *wanted: Wanted) -> tuple[DataFrame, DataFrame]:
+    """The rows that :func:`sift` lets through, and the others, which surely match nothing."""
     if all(fits_broadcast(table) for _, table in wanted):
-        return rows
+        return rows, rows.where("false")
     hashes = union_all(table.select(F.xxhash64(*columns).alias("key_hash")) for columns, table in wanted)
     sieve = stage_measured(
         summarise(hashes, [f"{_word('key_hash')} AS word_no"], f"bit_or({_bits('key_hash')}) AS word"),
         f"sum(bit_count(word)) > {MAX_FILL * 64 * SIEVE_WORDS} AS is_overfull",
     )
     if sieve.metrics["is_overfull"]:
-        return rows
+        return rows, rows.where("false")
     tested = rows.selectExpr("*", "false AS passes")
     for columns, _ in wanted:
         key_hash = f"xxhash64({', '.join(columns)})"
         tested = tested.join(F.broadcast(sieve.rows), F.expr(f"{_word(key_hash)} = word_no"), "left").selectExpr(
             *rows.columns, f"passes OR ({_bits(key_hash)} & ~word) <=> 0 AS passes"
         )
-    return stage(tested.where("passes").drop("passes"))
+    return stage(tested.where("passes").drop("passes")), tested.where("NOT passes").drop("passes")
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:

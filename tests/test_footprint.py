@@ -16,10 +16,10 @@ from codeloom.analysis import hierarchy
 from codeloom.analysis.reaching_definitions import reaching_definitions
 from codeloom.jobs import proofs
 from codeloom.jobs.pipeline import Pipeline
-from codeloom.operators import audit, revisions, sweep, syntax, topic_upkeep
+from codeloom.operators import audit, inspection, revisions, sweep, syntax, topic_upkeep
 from codeloom.operators.code_graph import CodeGraph
 from codeloom.operators.discovery import kept_files
-from codeloom.plans import skew, traversal
+from codeloom.plans import masks, skew, traversal
 from codeloom.plans.grouping import summarise
 from codeloom.plans.staging import stage
 from codeloom.queries import sql, streams
@@ -329,3 +329,31 @@ def test_only_files_whose_ids_differ_have_them_matched_one_by_one(spark, tmp_pat
         *[("twice.py", False, 5, 0, 0, 0, 4, 0, 0)] * 4,
     ]
     assert matched == [2] and not any("code_line" in columns for columns in inputs_of("WriteFiles", *plans))
+
+
+def test_only_edges_at_a_placeholder_are_joined_to_flag_their_ends(spark, plans, monkeypatch):
+    def watched(rows, *args, **options):
+        joined.append(rows.count())
+        return skew.lookup_join(rows, *args, **options)
+
+    joined, nodes = [], spark.range(1, 1000).selectExpr("string(id) AS node_id")
+    links = spark.range(1000).selectExpr("id AS edge_id", "id AS src_id", "id + 1 AS dst_id")
+    monkeypatch.setattr(inspection, "lookup_join", watched)
+    flagged = inspection.with_known_ends(nodes, schemas.conform(links, schemas.EDGE))
+    expected = [{"edge_id": str(n), "src_known": n > 0, "dst_known": n < 999} for n in range(1000)]
+    assert_same_rows(flagged.select("edge_id", "src_known", "dst_known"), expected)
+    assert joined == [2, 2]
+
+
+def test_an_export_is_staged_only_if_very_many_rows_are_repeated(spark, plans, monkeypatch):
+    # Spark's hash skips nulls, so the first two rows share theirs.
+    rows = [("a", "x", None), ("a", None, "x"), ("b", "", ""), ("c", "y", "z")]
+    layout = "id string, label string, code string"
+    export, expected = (frame(spark, some, layout) for some in (rows + rows[1:3], rows))
+    staged = []
+    monkeypatch.setattr(masks, "stage", lambda table: staged.append(stage(table)) or staged[-1])
+    assert_same_rows(masks.distinct_rows(export), expected)
+    assert staged[0].count() == 5
+    monkeypatch.setattr(masks, "MAX_REPEATED_ROWS", 4)
+    assert_same_rows(masks.distinct_rows(export), expected)
+    assert staged[2].count() == 6
