@@ -76,7 +76,8 @@ def synchronise(topics: TopicReader, stores: Stores, entries: DataFrame) -> Data
     """
     stores.copy_to_mirror()
     drain_into_stores(topics, stores)
-    return stores.delete_elements(sweep.stale_elements(stores.nodes.read(), stores.edges.read(), entries))
+    stale = sweep.stale_elements(stores.nodes.read(), stores.edges.read(), entries, may_repeat=False)
+    return stores.delete_elements(stale)
 
 
 def maintenance_cycle(topics: TopicReader, stores: Stores, entries: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from codeloom.jobs.pipeline import Pipeline
 from codeloom.operators import audit, inspection, revisions, sweep, syntax, topic_upkeep
 from codeloom.operators.code_graph import CodeGraph
 from codeloom.operators.discovery import kept_files
-from codeloom.plans import masks, skew, traversal
+from codeloom.plans import masks, sizing, skew, traversal
 from codeloom.plans.grouping import summarise
 from codeloom.plans.staging import stage
 from codeloom.queries import sql, streams
@@ -357,3 +357,17 @@ def test_an_export_is_staged_only_if_very_many_rows_are_repeated(spark, plans, m
     monkeypatch.setattr(masks, "MAX_REPEATED_ROWS", 4)
     assert_same_rows(masks.distinct_rows(export), expected)
     assert staged[2].count() == 6
+
+
+def test_a_maintenance_cycle_does_not_regroup_swept_elements_or_whole_documents(spark, data_dir, plans):
+    streams.drain_and_sweep(spark, data_dir)
+    keys = re.findall(r"hashpartitioning\((.*)\)", "\n".join(plans))
+    assert keys and not any("element_id" in key or ("imports" in key and "msg_offset" in key) for key in keys)
+
+
+def test_a_sorted_table_is_written_in_splits_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_SORTED_SPLIT_BYTES", 64 << 10, raising=False)
+    rows, setting = stage(spark.range(160, numPartitions=16)), spark._jconf.filesMaxPartitionBytes()
+    written = KeyedTable(spark, str(tmp_path), {"id": "bigint"}, ["id"], sort_by="id").replace(rows)
+    assert_same_rows(written, rows)
+    assert len(written.inputFiles()) == 16 and spark._jconf.filesMaxPartitionBytes() == setting
